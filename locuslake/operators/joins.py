@@ -21,11 +21,7 @@ _SALT = "_salt"
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    sample: float = HOT_KEY_SAMPLE,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """An inner or left join in which the hot keys of ``rows`` are spread over all tasks.
 
@@ -35,7 +31,7 @@ def salted_join(
     """
     types = dict(rows.dtypes)
     key_hash = "xxhash64(" + ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys) + ")"
-    sampled = rows.sample(fraction=sample, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=HOT_KEY_SAMPLE, seed=0)
     hot_hashes = sampled.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
     if not hot_hashes:
         return rows.join(table, list(keys), how)
