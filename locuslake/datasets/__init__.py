@@ -58,7 +58,7 @@ CATALOG: dict[str, Callable[..., Dataset]] = {
 }
 
 
-def find_dataset(name: str, **options: object) -> Dataset:
+def find_dataset(name: str, /, **options: object) -> Dataset:
     """The catalogue's dataset of this name, with the options of its function."""
     if name not in CATALOG:
         raise UnknownDataset(f"no dataset {name!r}; choose from {', '.join(sorted(CATALOG))}")

@@ -51,10 +51,10 @@ def _verdict(voters: str, vote_of_voter: str) -> str:
     return f"aggregate({voters}, 0L, (tally, voter) -> tally + {vote_of_voter}, tally -> {label})"
 
 
-def _letter_vote(token: str) -> str:
-    votes = dict.fromkeys(DAMAGING_CALLS, _DAMAGING_UNIT) | dict.fromkeys(BENIGN_CALLS, 1)
-    entries = ", ".join(f"'{call}', {vote}L" for call, vote in votes.items())
-    return f"coalesce(map({entries})[{token}], 0L)"
+def _by_letter(token: str, damaging: str, benign: str) -> str:
+    meanings = dict.fromkeys(DAMAGING_CALLS, damaging) | dict.fromkeys(BENIGN_CALLS, benign)
+    entries = ", ".join(f"'{call}', {meaning}" for call, meaning in meanings.items())
+    return f"map({entries})[{token}]"
 
 
 def predictor_vote(flags: str, calls: str) -> Column:
@@ -64,13 +64,26 @@ def predictor_vote(flags: str, calls: str) -> Column:
     can't be aligned (some predictors make one call per variant), so all of its tokens vote.
     """
     flags, calls = quoted(flags), quoted(calls)
+
+    def token_at(position: str) -> str:
+        return f"substring_index(substring_index({calls}, ';', {position}), ';', -1)"
+
+    def majority(voters: str, token: str) -> str:
+        return _verdict(voters, f"coalesce({_by_letter(token, f'{_DAMAGING_UNIT}L', '1L')}, 0L)")
+
+    # Nearly always one token votes. That case needs no tally and so stays in generated code.
+    def sole_vote(token: str) -> str:
+        return _by_letter(token, literal(DAMAGE), literal(NON_DAMAGE))
+
     too_short = f"substring_index({calls}, ';', {flags}.transcripts - 1) = {calls}"
-    every_token = _verdict(f"split({calls}, ';')", _letter_vote("voter"))
-    token_at_voter = f"substring_index(substring_index({calls}, ';', voter), ';', -1)"
-    flagged_tokens = _verdict(f"{flags}.positions", _letter_vote(token_at_voter))
     return F.expr(
-        f"CASE WHEN {flags}.positions IS NULL OR {calls} IS NULL THEN NULL"
-        f" WHEN {too_short} THEN {every_token} ELSE {flagged_tokens} END"
+        f"""CASE
+            WHEN {flags}.positions IS NULL OR {calls} IS NULL THEN NULL
+            WHEN {flags}.transcripts > 1 AND NOT contains({calls}, ';') THEN {sole_vote(calls)}
+            WHEN {too_short} THEN {majority(f"split({calls}, ';')", "voter")}
+            WHEN size({flags}.positions) = 1 THEN {sole_vote(token_at(f"{flags}.positions[0]"))}
+            ELSE {majority(f"{flags}.positions", token_at("voter"))}
+        END"""
     )
 
 

@@ -32,7 +32,7 @@ def count_value_kinds(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         df.selectExpr(f"array({values}) AS cells", "1 AS weight")
         .union(blank)
-        .selectExpr("weight", "posexplode(cells) AS (place, cell)")
+        .selectExpr("weight", "posexplode_outer(cells) AS (place, cell)")
         .groupBy("place", F.expr(narrowest_type("cell")).alias("kind"))
         .agg(F.sum("weight").alias("value_count"))
         .selectExpr(f"array({labels})[place] AS column_name", "kind", "value_count")

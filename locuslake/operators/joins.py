@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,28 +17,40 @@ MAX_BROADCAST_BYTES = 16 << 20
 # A key is hot if it holds this share of the rows, so there are never more than 500 of them.
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
+# Salts are hashed to tasks, so it takes several per task for the load to even out.
+SALTS_PER_TASK = 32
 
 _SALT = "_salt"
 
 
+def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
+    """The share of the rows that each hot key holds, by the key's hash, going by a sample."""
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    largest = sample.rollup("key_hash").count().orderBy(F.desc("count"))
+    counts = dict(largest.take(1 + math.ceil(1 / HOT_KEY_SHARE)))
+    total = counts.pop(None, 0)
+    return {key: count / total for key, count in counts.items() if count >= HOT_KEY_SHARE * total}
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An inner or left join in which the hot keys of ``rows`` are spread over all tasks.
+    """An inner or left join in which the hot keys of ``rows`` are spread over many tasks.
 
-    Only ``table``'s rows for those keys are copied. The sample just decides which keys to spread;
-    the result is the same whatever it finds. The salt depends on a row and its input partition
-    alone, so a retried task sends each row to the same place.
+    Only ``table``'s rows for those keys are copied, in proportion to the key's share. The sample
+    just decides which keys to spread; the result is the same whatever it finds. The salt depends on
+    a row and its input partition alone, so a retried task sends each row to the same place.
     """
     types = dict(rows.dtypes)
-    key_hash = "xxhash64(" + ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys) + ")"
-    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    hot_hashes = sampled.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
-    if not hot_hashes:
+    typed_keys = ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys)
+    key_hash = f"xxhash64({typed_keys})"
+    shares = _hot_shares(rows, key_hash)
+    if not shares:
         return rows.join(table, list(keys), how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {tasks}, 1)"
+    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = ", ".join(f"{key}L, {math.ceil(share * salts)}" for key, share in shares.items())
+    spread = f"coalesce(map({entries})[{key_hash}], 1)"
     salt = f"pmod(xxhash64(spark_partition_id(), *), {spread})"
     salted = rows.selectExpr("*", f"int({salt}) AS {_SALT}")
     copied = table.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {_SALT}")

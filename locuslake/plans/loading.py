@@ -16,7 +16,8 @@ from locuslake.operators.keys import cluster_by_locus, harmonize_key
 from locuslake.operators.unions import union_tagged
 from locuslake.operators.values import cast_columns
 from locuslake.runtime import filesystem
-from locuslake.runtime.parallel import map_concurrently
+from locuslake.runtime.parallel import leaves_cores_idle, map_concurrently
+from locuslake.runtime.session import compilable_stages
 from locuslake.runtime.workspace import scratch_path
 from locuslake.sinks import parquet
 from locuslake.sources.deliveries import Delivery
@@ -125,7 +126,7 @@ def _prepare(table: Table, delivery: Delivery, path: str, options: LoadOptions)
     spark = delivery.spark
     fields = _fields(table, delivery)
     # A gzip shard is read by one task. If that leaves cores idle, share out the remaining work.
-    cluster = len(fields.inputFiles()) < spark.sparkContext.defaultParallelism
+    cluster = leaves_cores_idle(delivery.scan())
     if options.chromosomes is None:
         return shape_table(table, fields, options, cluster).drop(SOURCE)
 
@@ -179,8 +180,11 @@ def load_dataset(
         return dict(zip(paths, map_concurrently(spark, attempt, dataset.tables)))
 
     broken = report_broken_files(delivery)
-    rows = for_each_table(lambda table: _prepare(table, delivery, paths[table.name], options))
-    stored = for_each_table(lambda table: _write(table, rows[table.name], paths[table.name], options))
+    with compilable_stages(spark):
+        rows = for_each_table(lambda table: _prepare(table, delivery, paths[table.name], options))
+        stored = for_each_table(
+            lambda table: _write(table, rows[table.name], paths[table.name], options)
+        )
     return Loaded(stored, failures, broken)
 
 

@@ -88,7 +88,8 @@ def predictor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         _call_patterns(rows, predictors)
-        .selectExpr("*", "posexplode(calls) AS (b, call_b)")
+        # A plain explode would add a test for empty arrays to the scan, repeating every vote there.
+        .selectExpr("*", "posexplode_outer(calls) AS (b, call_b)")
         .selectExpr("*", "posexplode(slice(calls, 1, b)) AS (a, call_a)")
         .groupBy("a", "b")
         .agg(*counts)

@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs together, so that small ones don't leave the cluster idle."""
+"""Keeping the cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,3 +24,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a plain scan has at most half as many tasks as the cluster has cores."""
+    return 2 * scan.select().rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism

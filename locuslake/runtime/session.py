@@ -1,10 +1,19 @@
-"""The Spark session of the command line. Library functions work in any session."""
+"""Session settings. The command line starts its own session; library functions work in any."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of more bytecode than this to machine code. Spark fuses a whole
+# stage into one method, which for a table of some 15 to 100 parsed columns is larger.
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+COMPILABLE_METHOD_BYTES = "8000"
+
 DEFAULT_SETTINGS = {
+    METHOD_LIMIT_SETTING: COMPILABLE_METHOD_BYTES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,3 +33,30 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+_limit_lock = threading.Lock()
+_limit_users: Counter[SparkSession] = Counter()
+
+
+@contextmanager
+def compilable_stages(spark: SparkSession) -> Iterator[None]:
+    """Within this block, don't fuse a stage that the JVM would then have to interpret.
+
+    That makes loading a wide table several times faster. A session's own choice is respected, and
+    the setting is withdrawn when the last concurrent block ends.
+    """
+    with _limit_lock:
+        is_ours = spark in _limit_users or spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+        if is_ours:
+            _limit_users[spark] += 1
+            spark.conf.set(METHOD_LIMIT_SETTING, COMPILABLE_METHOD_BYTES)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _limit_lock:
+                _limit_users[spark] -= 1
+                if not _limit_users[spark]:
+                    del _limit_users[spark]
+                    spark.conf.unset(METHOD_LIMIT_SETTING)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from locuslake.errors import MissingInput
 from locuslake.functions.paths import base_name, decoded_uri, matches_glob
+from locuslake.runtime.parallel import leaves_cores_idle
 from locuslake.runtime.workspace import materialize
 from locuslake.sources.formats import TextFormat
 from locuslake.sources.headers import (
@@ -46,6 +47,10 @@ class Delivery(ABC):
         of a format without header. Raises ``MissingInput`` if there is no such file.
         """
 
+    @abstractmethod
+    def scan(self) -> DataFrame:
+        """The scan that all reading starts from, which decides how many tasks share it."""
+
     def broken_files(self) -> DataFrame | None:
         """``file_path`` and ``reason`` of files that were set aside, if this form can have any."""
         return None
@@ -74,6 +79,9 @@ class TextFiles(Delivery):
         rows = reader.csv(self._path, schema=None if text.header else text_schema(names))
         return rows.withColumn(SOURCE, decoded_uri(F.col("_metadata.file_path")))
 
+    def scan(self) -> DataFrame:
+        return self._reader("*").text(self._path)
+
     def _reader(self, files: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=files)
 
@@ -96,10 +104,15 @@ class WholeFiles(Delivery):
         if not summary.names:
             raise _missing(files)
         records = self.records(text, files)
-        if summary.longest_file > LINES_PER_BLOCK:
+        if summary.longest_file > LINES_PER_BLOCK or (
+            summary.lines > LINES_PER_BLOCK and leaves_cores_idle(self.scan())
+        ):
             records = records.hint("rebalance")
         return fields_by_header(records, text, summary)
 
+    def scan(self) -> DataFrame:
+        return self._files
+
     def headers(self, text: TextFormat, files: str = "*") -> DataFrame:
         """Each file's ``header``, with the numbers of its first and last significant line."""
         return self._lines(text, files).selectExpr(
@@ -149,6 +162,9 @@ class NumberedLines(Delivery):
             records = self._beside_headers(lines, headers).where("line_no > header_no")
         return fields_by_header(records, text, summary)
 
+    def scan(self) -> DataFrame:
+        return self._lines
+
     @staticmethod
     def _beside_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         """Join by file and block of lines, so that no file's lines all meet in one task."""

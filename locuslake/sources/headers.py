@@ -27,12 +27,14 @@ class HeaderSummary:
         uniform: Whether every file has exactly these names in this order.
         line_no: The line on which all headers stand, if it is the same in every file.
         longest_file: The most lines that one file has.
+        lines: About how many lines they have together.
     """
 
     names: tuple[str, ...]
     uniform: bool
     line_no: int | None
     longest_file: int
+    lines: int
 
 
 def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
@@ -42,7 +44,8 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
     """
     columns = (
         headers.select("header_no", "last_no", text.header_names("header").alias("names"))
-        .selectExpr("*", "posexplode(names) AS (place, name)")
+        .selectExpr("*", "posexplode_outer(names) AS (place, name)")
+        .where("name IS NOT NULL")
         .groupBy("name")
         .agg(
             F.expr("count(*) AS files"),
@@ -51,6 +54,7 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
             F.expr("bool_or(array_position(names, name) <= place) AS repeated"),
             F.expr("IF(min(header_no) = max(header_no), min(header_no), NULL) AS header_no"),
             F.expr("max(last_no) AS last_no"),
+            F.expr("sum(last_no) AS lines"),
         )
         .take(MAX_COLUMNS + 1)
     )
@@ -65,6 +69,7 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
         uniform=in_every_file and all(column.fixed for column in columns),
         line_no=line_numbers.pop() if len(line_numbers) == 1 else None,
         longest_file=max((column.last_no for column in columns), default=0),
+        lines=max((column.lines for column in columns), default=0),
     )
 
 

@@ -196,6 +196,9 @@ class LandedFields(Delivery):
             rows = rows.where(f"{is_comment} IS NOT TRUE")
         return rows
 
+    def scan(self) -> DataFrame:
+        return self._landed
+
 
 def landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landing table. Its schema is declared, so planning opens no file."""

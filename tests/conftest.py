@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from locuslake.operators import joins
 from locuslake.runtime.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An input folder of small landing tables with odd rows and hot keys."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
 def any_ansi_mode(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.ansi.enabled", request.param)

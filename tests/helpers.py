@@ -18,7 +18,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string
 
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding in the last place can't change the order of rows."""
-    exact = [None if isinstance(value, float) else value for value in row]
+    exact = [float if isinstance(value, float) else value for value in row]
     reals = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
     return repr(exact), reals
 
