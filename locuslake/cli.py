@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.datasets import CATALOG, find_dataset
 from locuslake.datasets.spec import Dataset
 from locuslake.errors import LoadFailed, LocusLakeError
-from locuslake.jobs import JOBS
+from locuslake.jobs import EXAMPLES, JOBS
 from locuslake.operators.counts import preview
 from locuslake.plans import batches
 from locuslake.plans.loading import LoadOptions, load_dataset
@@ -118,7 +118,7 @@ def _import_hgmd(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on an input folder and store its result below the output folder."""
-    job = JOBS[args.job]
+    job = (JOBS | EXAMPLES)[args.job]
     options = _options(job, args.option)
     if "output" in inspect.signature(job).parameters:
         _show(job(spark, args.input_dir, output=args.output, **options))
@@ -135,7 +135,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _print_names() -> None:
-    for title, functions in (("Datasets", CATALOG), ("Jobs", JOBS)):
+    for title, functions in (("Datasets", CATALOG), ("Jobs", JOBS), ("Examples", EXAMPLES)):
         print(f"{title}:")
         for name, function in functions.items():
             print(f"  {name:<30} {inspect.getdoc(function).splitlines()[0]}")
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--version", required=True, help="for example HGMD2024Q1")
     add("--ending", default=".txt", help="what follows the table's name in a member's name")
 
-    command("run", _run, folder, options, output)("job", choices=JOBS, metavar="JOB")
+    command("run", _run, folder, options, output)("job", choices=JOBS | EXAMPLES, metavar="JOB")
 
     add = command("preview", _preview)
     add("table", help="the table's folder")

@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from locuslake.cookbook import expressions, reading, shaping, storing
 from locuslake.plans import (
     annotation,
     batches,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     score_streams,
     clinical_streams,
 )
+EXAMPLE_MODULES = (reading, shaping, expressions, storing)
 
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
@@ -58,3 +60,4 @@ def jobs_in(module: ModuleType) -> dict[str, Job]:
 
 
 JOBS = {name: job for module in JOB_MODULES for name, job in jobs_in(module).items()}
+EXAMPLES = {name: job for module in EXAMPLE_MODULES for name, job in jobs_in(module).items()}

@@ -112,7 +112,7 @@ def merged_enhancers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def transcription_starts(spark: SparkSession, folder: str) -> DataFrame:
+def _transcription_starts(spark: SparkSession, folder: str) -> DataFrame:
     """The positions (``tss``) at which human transcripts start, with the smallest gene id there."""
     tss = "CASE orientation WHEN '+' THEN start WHEN '-' THEN `end` END AS tss"
     placements = views.primary_placements(spark, folder).where(F.col("taxon") == HUMAN_TAXON)
@@ -127,7 +127,7 @@ def transcription_starts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_gene(spark: SparkSession, folder: str) -> DataFrame:
     """Assign each open-chromatin cluster to the gene whose transcription start is nearest."""
     clusters = views.open_chromatin(spark, folder).select(*INTERVAL_KEY).distinct()
-    reaches = materialize(catchments(transcription_starts(spark, folder), "tss"))
+    reaches = materialize(catchments(_transcription_starts(spark, folder), "tss"))
     distance = "greatest(0, start - tss, tss - `end`)"
     candidate = f"IF(tss IS NULL, NULL, struct({distance} AS distance, gene_id, tss))"
     return (

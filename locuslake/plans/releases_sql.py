@@ -4,11 +4,13 @@ from locuslake.operators.consensus_sql import DAMAGE_PRED_COUNT, VERDICTS
 from locuslake.sources.landing_sql import (
     CANONICAL,
     CLINICAL_RECORDS,
+    COMMA,
     DASH,
     DOT,
     FREQUENCIES,
     KEY,
     MISSENSE_ROWS,
+    NO_MARKER,
     PREDICTOR_ROWS,
     PRIMARY,
     SPAN,
@@ -20,19 +22,13 @@ from locuslake.sources.landing_sql import (
     real,
     span_key,
     text,
+    text_fields,
     variant_key,
 )
 
-_COMMA = "','"
-_NONE = "''"
 _FIRST_FOUR = ("f[1]", "f[2]", "f[3]", "f[4]")
 
 
-def _texts(first: int, marker: str, *names: str) -> str:
-    """Consecutive text fields of a record, from field number ``first``."""
-    return ", ".join(f'{text(f"f[{i}]", marker)} AS "{name}"' for i, name in enumerate(names, first))
-
-
 def _kept(marker: str, *names: str) -> str:
     """Text columns that keep their names."""
     return ", ".join(f"{text(name, marker)} AS {name}" for name in names)
@@ -58,7 +54,7 @@ CLINVAR = f"""
     FROM {CLINICAL_RECORDS} WHERE {PRIMARY}"""
 
 INTERVAR = f"""
-    SELECT {span_key(*_FIRST_FOUR, "f[5]")}, {_texts(6, _NONE, "InterVar_automated")},
+    SELECT {span_key(*_FIRST_FOUR, "f[5]")}, {text_fields(6, NO_MARKER, "InterVar_automated")},
         {integer("f[7]", "INT")} AS PVS1, {integer("f[8]", "INT")} AS PM2,
         {integer("f[9]", "INT")} AS BA1
     FROM {line_records("intervar")} WHERE {PRIMARY}"""
@@ -71,7 +67,7 @@ ALLOFUS_REGENERON = f"""
     SELECT * FROM {FREQUENCIES} WHERE cohort IN ('allofus', 'regeneron') AND {PRIMARY}"""
 
 ANNOVAR_GENOME = f"""
-    SELECT {span_key(*_FIRST_FOUR, "f[5]", DOT)}, {_texts(6, DOT, "Func", "Gene", "ExonicFunc")}
+    SELECT {span_key(*_FIRST_FOUR, "f[5]", DOT)}, {text_fields(6, DOT, "Func", "Gene", "ExonicFunc")}
     FROM {line_records("annovar_genome")}"""
 
 CADD_SPLICE = f"""
@@ -88,24 +84,24 @@ REMM = f"""
     FROM {line_records("remm", header=False, comments=True)}"""
 
 CLINMAVE = rf"""
-    SELECT {variant_key("f[2]", "f[3]", "f[4]", "f[5]")}, {_texts(1, _NONE, "Identifier")},
-        {_texts(6, _NONE, "Molecular_consequence")},
+    SELECT {variant_key("f[2]", "f[3]", "f[4]", "f[5]")}, {text_fields(1, NO_MARKER, "Identifier")},
+        {text_fields(6, NO_MARKER, "Molecular_consequence")},
         CASE WHEN f[7] = 'NA' THEN 'NaN'::DOUBLE ELSE {real("f[7]")} END AS Functional_score,
-        {_texts(8, _NONE, "Assay__type")}, file_name AS source_file,
+        {text_fields(8, NO_MARKER, "Assay__type")}, file_name AS source_file,
         regexp_extract(file_name, 'variants_(.*)\.csv$', 1) AS gene_name
-    FROM {file_records("clinmave", _COMMA)} WHERE file_name LIKE '%.csv' AND {PRIMARY}"""
+    FROM {file_records("clinmave", COMMA)} WHERE file_name LIKE '%.csv' AND {PRIMARY}"""
 
 COSMIC_NONCODING = f"""
     SELECT {span_key("f[3]", "f[4]", "f[5]", "f[6]", "f[7]")},
-        {_texts(1, _NONE, "GENOMIC_MUTATION_ID", "SAMPLE_NAME")},
-        {_texts(4, _NONE, "GENOME_START", "GENOME_STOP", "GENOMIC_WT_ALLELE")},
-        {_texts(7, _NONE, "GENOMIC_MUT_ALLELE", "ZYGOSITY")}
+        {text_fields(1, NO_MARKER, "GENOMIC_MUTATION_ID", "SAMPLE_NAME")},
+        {text_fields(4, NO_MARKER, "GENOME_START", "GENOME_STOP", "GENOMIC_WT_ALLELE")},
+        {text_fields(7, NO_MARKER, "GENOMIC_MUT_ALLELE", "ZYGOSITY")}
     FROM {line_records("cosmic_noncoding")}"""
 
 AUTOPVS1 = f"""
     SELECT {chromosome("id[1]")} AS chromosome, {integer("id[2]")} AS start,
         id[3] AS reference, id[4] AS alternate,
-        {_texts(1, DOT, "vcf_id", "symbol", "Feature", "consequence", "strength")}
+        {text_fields(1, DOT, "vcf_id", "symbol", "Feature", "consequence", "strength")}
     FROM (SELECT f, string_split({text("f[1]", DOT)}, '-') AS id FROM {line_records("autopvs1")})"""
 
 ALPHAMISSENSE_HG38 = f"SELECT * EXCLUDE (file_set) FROM {MISSENSE_ROWS} WHERE file_set = 'hg38'"
@@ -114,12 +110,12 @@ ALPHAMISSENSE_ISOFORMS = f"""
     SELECT * EXCLUDE (file_set, uniprot_id) FROM {MISSENSE_ROWS} WHERE file_set = 'isoforms'"""
 
 PRIMATEAI_3D = f"""
-    SELECT {variant_key(*_FIRST_FOUR, DOT)}, {_texts(5, DOT, "ensembl_transcript_ID")},
+    SELECT {variant_key(*_FIRST_FOUR, DOT)}, {text_fields(5, DOT, "ensembl_transcript_ID")},
         {real("f[6]")} AS score_PAI3D, {real("f[7]")} AS percentile_PAI3D
-    FROM {line_records("primateai_3d", _COMMA)}"""
+    FROM {line_records("primateai_3d", COMMA)}"""
 
 PROMOTERAI = f"""
-    SELECT {variant_key(*_FIRST_FOUR, DOT)}, {_texts(5, DOT, "gene")},
+    SELECT {variant_key(*_FIRST_FOUR, DOT)}, {text_fields(5, DOT, "gene")},
         {integer("f[6]", "INT")} AS strand, {integer("f[7]")} AS tss_pos,
         {real("f[8]", "FLOAT")} AS promoterAI
     FROM {line_records("promoterai")}"""
@@ -140,28 +136,28 @@ ENCODE_DNASE = f"""
     FROM dnase_clusters"""
 
 PANELAPP_FOLDER = f"""
-    SELECT {_texts(1, _NONE, "Gene_Symbol", "Sources_semicolon_separated", "Phenotypes")},
-        {_texts(4, _NONE, "Mode_of_inheritance_")}, {integer("f[5]", "INT")} AS Rating,
-        {_texts(6, _NONE, "Position_Chromosome", "Position_GRCh38_Start", "Position_GRCh38_End")},
+    SELECT {text_fields(1, NO_MARKER, "Gene_Symbol", "Sources_semicolon_separated", "Phenotypes")},
+        {text_fields(4, NO_MARKER, "Mode_of_inheritance_")}, {integer("f[5]", "INT")} AS Rating,
+        {text_fields(6, NO_MARKER, "Position_Chromosome", "Position_GRCh38_Start", "Position_GRCh38_End")},
         file_name
     FROM (
         SELECT file_name, list_transform(f, lambda t: trim(t, ' ')) AS f
         FROM {line_records("panelapp_folder", quoting=False)})"""
 
 DBNSFP_GENE = f"""
-    SELECT {_texts(1, DOT, "Gene_name")}, {chromosome("f[2]", DOT)} AS chromosome,
-        {_texts(3, DOT, "Gene_old_names")}, {real("f[4]")} AS P_HI,
-        {_texts(5, DOT, "Function_description", "Expression_tissue")}
+    SELECT {text_fields(1, DOT, "Gene_name")}, {chromosome("f[2]", DOT)} AS chromosome,
+        {text_fields(3, DOT, "Gene_old_names")}, {real("f[4]")} AS P_HI,
+        {text_fields(5, DOT, "Function_description", "Expression_tissue")}
     FROM {line_records("dbnsfp_gene")}"""
 
 COSMIC_GENE_CENSUS = f"""
-    SELECT {_texts(1, _NONE, "Gene_Symbol", "Name")},
+    SELECT {text_fields(1, NO_MARKER, "Gene_Symbol", "Name")},
         coalesce({integer("f[3]")}, CASE f[1]
             WHEN 'HMGN2P46' THEN 283651 WHEN 'MALAT1' THEN 378938 WHEN 'MDS2' THEN 259283
         END) AS Entrez_GeneId,
         {integer("f[4]", "INT")} AS Tier,
-        {_texts(5, _NONE, "Tumour_Types_Somatic_", "Role_in_Cancer")}
-    FROM {line_records("cosmic_gene_census", _COMMA)}"""
+        {text_fields(5, NO_MARKER, "Tumour_Types_Somatic_", "Role_in_Cancer")}
+    FROM {line_records("cosmic_gene_census", COMMA)}"""
 
 GENE_INFO = f"""
     SELECT gene_id AS GeneID, taxon AS tax_id, {_kept(DASH, "Symbol")},
@@ -175,35 +171,35 @@ GENE2REFSEQ = f"""
         {text("rna_accession", DASH)} AS RNA_nucleotide_accession_version,
         {text("protein_accession", DASH)} AS protein_accession_version,
         {text("genomic_accession", DASH)} AS genomic_nucleotide_accession_version,
-        {_kept(_NONE, "orientation")}, {_kept(DASH, "assembly", "Symbol")},
+        {_kept(NO_MARKER, "orientation")}, {_kept(DASH, "assembly", "Symbol")},
         {integer("start_pos")} AS start, {integer("end_pos")} AS "end"
     FROM refseq_mappings"""
 
 HGNC = f"""
-    SELECT {_texts(1, DOT, "hgnc_id", "symbol", "name", "prev_symbol")},
+    SELECT {text_fields(1, DOT, "hgnc_id", "symbol", "name", "prev_symbol")},
         {day("f[5]")} AS date_modified, {integer("f[6]")} AS entrez_id
     FROM {line_records("hgnc")}"""
 
 MIDB = f"""
-    SELECT {_texts(1, DOT, "gene", "disease", "inheritance")},
+    SELECT {text_fields(1, DOT, "gene", "disease", "inheritance")},
         {integer("f[4]", "INT")} AS evidence_count
-    FROM {line_records("midb", _COMMA)}"""
+    FROM {line_records("midb", COMMA)}"""
 
 MORBID_GENES = f"""
-    SELECT {_texts(1, _NONE, "Gene_Symbol")}, {real("f[2]")} AS Morbid_Score,
+    SELECT {text_fields(1, NO_MARKER, "Gene_Symbol")}, {real("f[2]")} AS Morbid_Score,
         {integer("f[3]", "INT")} AS Pathogenic_count_all,
-        {_texts(4, _NONE, "Sources__curated", "Panel_core")}
-    FROM {line_records("morbid_genes", _COMMA)}"""
+        {text_fields(4, NO_MARKER, "Sources__curated", "Panel_core")}
+    FROM {line_records("morbid_genes", COMMA)}"""
 
 RVIS = f"""
-    SELECT {_texts(1, "'NA'", "GENE")}, {real("f[2]")} AS RVIS, {real("f[3]")} AS RVIS_percentile,
+    SELECT {text_fields(1, "'NA'", "GENE")}, {real("f[2]")} AS RVIS, {real("f[3]")} AS RVIS_percentile,
         {real("f[4]")} AS OE_ratio
     FROM {line_records("rvis")}"""
 
 GENCC = f"""
-    SELECT {_texts(1, _NONE, "uuid", "gene_symbol", "disease_title", "classification_title")},
-        {_texts(5, _NONE, "submitter_title")}, {day("f[6]")} AS submitted_as_date,
-        {_texts(7, _NONE, "notes")}
+    SELECT {text_fields(1, NO_MARKER, "uuid", "gene_symbol", "disease_title", "classification_title")},
+        {text_fields(5, NO_MARKER, "submitter_title")}, {day("f[6]")} AS submitted_as_date,
+        {text_fields(7, NO_MARKER, "notes")}
     FROM (
         SELECT list_transform(f, lambda t: replace(t, chr(10), ' ')) AS f
         FROM {file_records("gencc", "chr(9)")})"""
@@ -215,21 +211,21 @@ _SCORES_BY_LETTER = ", ".join(
 ESM_SCORES = rf"""
     SELECT regexp_replace(file_name, '_LLR\.csv$', '') AS uniprot_id,
         {text("f[list_position(h, 'residue')]", DOT)} AS residue, {_SCORES_BY_LETTER}
-    FROM {file_records("esm_scores", _COMMA)}"""
+    FROM {file_records("esm_scores", COMMA)}"""
 
 _MISSENSE_FILES = line_records("alphamissense_scores", comments=True)
-_SUBSTITUTION = f"""{_texts(2, _NONE, "protein_variant")}, NULL::DOUBLE AS mean_am_pathogenicity,
-    {real("f[3]")} AS am_pathogenicity, {_texts(4, _NONE, "am_class")}"""
+_SUBSTITUTION = f"""{text_fields(2, NO_MARKER, "protein_variant")}, NULL::DOUBLE AS mean_am_pathogenicity,
+    {real("f[3]")} AS am_pathogenicity, {text_fields(4, NO_MARKER, "am_class")}"""
 
 ALPHAMISSENSE_SCORES = f"""
     WITH records AS (SELECT file_name[:-8] AS table_name, f FROM {_MISSENSE_FILES})
-    SELECT table_name, NULL AS transcript_id, {_texts(1, _NONE, "uniprot_id")}, {_SUBSTITUTION}
+    SELECT table_name, NULL AS transcript_id, {text_fields(1, NO_MARKER, "uniprot_id")}, {_SUBSTITUTION}
     FROM records WHERE table_name = 'AlphaMissense_aa_substitutions'
     UNION ALL BY NAME
-    SELECT table_name, {_texts(1, _NONE, "transcript_id")}, {_SUBSTITUTION}
+    SELECT table_name, {text_fields(1, NO_MARKER, "transcript_id")}, {_SUBSTITUTION}
     FROM records WHERE table_name = 'AlphaMissense_isoforms_aa_substitutions'
     UNION ALL BY NAME
-    SELECT table_name, {_texts(1, _NONE, "transcript_id")}, {real("f[2]")} AS mean_am_pathogenicity
+    SELECT table_name, {text_fields(1, NO_MARKER, "transcript_id")}, {real("f[2]")} AS mean_am_pathogenicity
     FROM records WHERE table_name = 'AlphaMissense_gene_hg38'"""
 
 OLIDA = f"""
@@ -257,7 +253,7 @@ _FOLDER_SEPARATOR = """CASE lower(split_part(file_path, '/', 2))
     ELSE split_part(file_path, '/', 2) END"""
 
 GENERIC_TABLE = f"""
-    SELECT split_part(file_path, '/', 2) AS separator, {_texts(1, _NONE, "sample_id", "gene")},
+    SELECT split_part(file_path, '/', 2) AS separator, {text_fields(1, NO_MARKER, "sample_id", "gene")},
         {integer("f[3]", "INT")} AS read_depth, {real("f[4]")} AS allele_fraction,
-        try_cast(f[5] AS BOOLEAN) AS passed, {day("f[6]")} AS collected, {_texts(7, _NONE, "note")}
+        try_cast(f[5] AS BOOLEAN) AS passed, {day("f[6]")} AS collected, {text_fields(7, NO_MARKER, "note")}
     FROM {file_records("generic", _FOLDER_SEPARATOR)}"""

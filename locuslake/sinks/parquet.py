@@ -1,11 +1,14 @@
 """Parquet writers. Each returns the table as it now lies in storage."""
 
 import logging
+import posixpath
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.errors import TableExists
+from locuslake.runtime.parallel import map_concurrently
 from locuslake.sources.stored import scan_parquet
 
 logger = logging.getLogger(__name__)
@@ -70,3 +73,14 @@ def write_if_absent(df: DataFrame, path: str) -> DataFrame:
             raise TableExists(path) from error
         raise
     return _stored(df, path)
+
+
+def write_bundle(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str
+) -> dict[str, DataFrame]:
+    """Write several tables side by side, each to ``<root>/<name>``, replacing earlier ones."""
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(tables[name], posixpath.join(root, name))
+
+    return dict(zip(tables, map_concurrently(spark, write, tables)))

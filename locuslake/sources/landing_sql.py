@@ -60,6 +60,12 @@ def fields(line: str, separator: str) -> str:
         lambda t: CASE WHEN t LIKE '"%"' THEN replace(t[2:-2], '""', '"') ELSE t END)"""
 
 
+def text_fields(first: int, marker: str, *names: str) -> str:
+    """Consecutive fields of the record ``f`` as named text, from field number ``first``."""
+    numbered = enumerate(names, first)
+    return ", ".join(text(f"f[{number}]", marker) + f' AS "{name}"' for number, name in numbered)
+
+
 def line_records(
     dataset: str,
     separator: str = "chr(9)",
@@ -92,6 +98,8 @@ def file_records(dataset: str, separator: str) -> str:
         WHERE regexp_matches(line, '\S'))"""
 
 
+NO_MARKER = "''"
+COMMA = "','"
 DOT = "'.'"
 DASH = "'-'"
 COHORT_MARKER = "CASE cohort WHEN 'gnomad' THEN '.' END"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.functions.paths import base_name
 from locuslake.operators.inference import infer_types
 from locuslake.operators.values import cast_columns, nullify_marker, trim_fields
+from locuslake.sources.deliveries import Delivery
 from locuslake.sources.files import open_files
 from locuslake.sources.formats import TextFormat
 from locuslake.sources.headers import SOURCE
@@ -41,6 +42,18 @@ def with_source_file(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, base_name(SOURCE))
 
 
+def read_text(
+    delivery: Delivery,
+    text: TextFormat,
+    types: Mapping[str, str] | None = None,
+    files: str = "*",
+    infer: bool = False,
+) -> DataFrame:
+    """The records of a delivery's matching files as a typed table, with the ``SOURCE`` column."""
+    types = types or {}
+    return type_fields(delivery.fields(text, files, list(types)), text, types, infer)
+
+
 def scan_delimited(
     spark: SparkSession,
     path: str,
@@ -64,7 +77,6 @@ def scan_delimited(
         file_by_file: Match fields by each file's own header, and set damaged files aside.
         source_file: The name of a column to add with each row's file name.
     """
-    types = types or {}
     delivery = open_files(spark, path, file_by_file or text.verbatim)
-    rows = type_fields(delivery.fields(text, files, list(types)), text, types, infer)
+    rows = read_text(delivery, text, types, files, infer)
     return (with_source_file(rows, source_file) if source_file else rows).drop(SOURCE)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from locuslake.cookbook import expressions, reading, shaping
 from locuslake.plans import batches, delivery_checks, releases
 from tests.helpers import assert_rows
 
@@ -71,8 +72,20 @@ def interval(chromosome, start, end):
     return (chromosome or "").removeprefix("chr") or None, integer(start), integer(end)
 
 
+def id_and_symbol(text):
+    return padded(text.split("_") if text else [], 2)
+
+
 def gene_row(fields):
-    return *interval(*fields[1:4]), *padded(fields[0].split("_") if fields[0] else [], 2)
+    return *interval(*fields[1:4]), *id_and_symbol(fields[0])
+
+
+def class_lists(text):
+    def phenotypes(tag, segment):
+        written_tag, _, body = segment.partition("[")
+        return (body.partition("]")[0] if written_tag == tag else "").split(",")
+
+    return padded(list(map(phenotypes, CLASS_TAGS, text.split("~") if text else [])), 6)
 
 
 @pytest.fixture(scope="module")
@@ -101,14 +114,8 @@ def test_hgmd_gene_lite(spark, unpacked):
 
 
 def test_hgmd_gene_sorted(spark, unpacked):
-    def phenotypes(tag, segment):
-        written_tag, _, body = segment.partition("[")
-        return (body.partition("]")[0] if written_tag == tag else "").split(",")
-
-    expected = [
-        (*gene_row(f), *padded(list(map(phenotypes, CLASS_TAGS, f[4].split("~") if f[4] else [])), 6))
-        for f in unpacked.records("hgmd", "hg38_HGMD2024Q1_gene_sorted.txt", ".")
-    ]
+    records = unpacked.records("hgmd", "hg38_HGMD2024Q1_gene_sorted.txt", ".")
+    expected = [(*gene_row(f), *class_lists(f[4])) for f in records]
     assert_rows(releases.hgmd_gene_sorted(spark, unpacked.folder), expected)
 
 
@@ -167,3 +174,23 @@ def test_archive_manifest(spark, unpacked):
             ]
     assert any(row[-1] for row in expected)
     assert_rows(delivery_checks.archive_manifest(spark, unpacked.folder), expected)
+
+
+def test_worked_examples(spark, unpacked):
+    def fields(release, pattern):
+        return [record[:-1] for record in unpacked.records(release, pattern)]
+
+    folder = unpacked.folder
+    assert_rows(reading.compressed_regions(spark, folder), fields("green_db", "*"))
+
+    mutations = fields("hgmd", "hg38_HGMD2023Q3_variant.txt")
+    assert_rows(reading.archived_mutations(spark, folder), mutations)
+    renamed = shaping.mutations_without_version_tag(spark, folder)
+    assert renamed.columns[5:8] == ["id", "variant_class", "symbol"]
+    assert_rows(renamed, mutations)
+
+    genes = fields("hgmd", "hg38_HGMD2024Q1_gene_sorted.txt")
+    keys = [(f[0], *id_and_symbol(f[0])) for f in genes]
+    assert_rows(expressions.gene_ids_and_symbols(spark, folder), keys)
+    classes = [(f[4], *class_lists(f[4])) for f in genes]
+    assert_rows(expressions.phenotypes_by_mutation_class(spark, folder), classes)
