@@ -59,7 +59,9 @@ def _show(df: DataFrame) -> None:
     df.show(SHOWN_ROWS, truncate=80)
 
 
-def _load_files(spark: SparkSession, dataset: Dataset, output: str, args: argparse.Namespace) -> None:
+def _load_files(
+    spark: SparkSession, dataset: Dataset, output: str, args: argparse.Namespace
+) -> None:
     path = args.input_file or args.input_dir
     if not path:
         raise LocusLakeError("name an input with --input-file or --input-dir")
@@ -120,7 +122,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on an input folder and store its result below the output folder."""
     job = (JOBS | EXAMPLES)[args.job]
     options = _options(job, args.option)
-    if "output" in inspect.signature(job).parameters:
+    if inspect.signature(job).parameters.keys() & {"output", "options"}:
         _show(job(spark, args.input_dir, output=args.output, **options))
     else:
         result = job(spark, args.input_dir, **options)

@@ -48,7 +48,8 @@ def names_without_dots(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_symbols_and_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """A keep-list fixes the order of columns, and names with spaces need no quoting."""
-    return names.select_columns(reading.comma_separated_census(spark, folder), ["Tier", "Gene Symbol"])
+    census = reading.comma_separated_census(spark, folder)
+    return names.select_columns(census, ["Tier", "Gene Symbol"])
 
 
 def evidence_without_transcripts(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,8 @@ def intervals_on_primary_chromosomes(spark: SparkSession, folder: str) -> DataFr
 
 def human_placements(spark: SparkSession, folder: str) -> DataFrame:
     """One organism out of an all-organism release; the filter reaches the scan."""
-    return filters.filter_equals(landing_table(spark, folder, "refseq_mappings"), "taxon", HUMAN_TAXON)
+    placements = landing_table(spark, folder, "refseq_mappings")
+    return filters.filter_equals(placements, "taxon", HUMAN_TAXON)
 
 
 def variants_with_canonical_transcript(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,9 @@ def genes_in_one_file(spark: SparkSession, folder: str, output: str | None = Non
     return parquet.write_single_file(genes, table_path(spark, output, "gene_symbols"))
 
 
-def clusters_by_chromosome(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clusters_by_chromosome(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """One folder per chromosome, so that readers can skip the others."""
     clusters = views.open_chromatin(spark, folder).select(*INTERVAL_KEY)
     return parquet.write_partitioned(clusters, table_path(spark, output, "clusters"))

@@ -4,7 +4,9 @@ from locuslake.datasets.spec import Dataset, Table
 from locuslake.sources.formats import TextFormat, resolve_separator
 
 
-def generic_table(name: str = "generic", separator: str = "comma", null_marker: str = "") -> Dataset:
+def generic_table(
+    name: str = "generic", separator: str = "comma", null_marker: str = ""
+) -> Dataset:
     """Any delimited text with a header; names stay as they are and types are inferred."""
     text = TextFormat(resolve_separator(separator), null_marker=null_marker or None)
     return Dataset.of(Table(name, text, columns={}))

@@ -40,6 +40,10 @@ def dbnsfp_gene() -> Dataset:
     return Dataset.of(table)
 
 
+def _fill_census_ids(df: DataFrame) -> DataFrame:
+    return patch_nulls(df, "Gene Symbol", "Entrez GeneId", CENSUS_MISSING_IDS)
+
+
 def cosmic_gene_census(separator: str = "comma") -> Dataset:
     """COSMIC's Cancer Gene Census, with three known gaps in its gene ids filled."""
     table = Table(
@@ -51,10 +55,7 @@ def cosmic_gene_census(separator: str = "comma") -> Dataset:
             "Tier": "int",
             **typed("string", "Tumour Types (Somatic)", "Role in Cancer"),
         },
-        steps=[
-            partial(patch_nulls, key="Gene Symbol", target="Entrez GeneId", known=CENSUS_MISSING_IDS),
-            sanitize_collapse,
-        ],
+        steps=[_fill_census_ids, sanitize_collapse],
         layout=Layout.SINGLE_FILE,
     )
     return Dataset.of(table)

@@ -51,8 +51,11 @@ def encode_hmm() -> Dataset:
     text = TextFormat(header=False, null_marker=".")
     steps = [partial(to_one_based, columns=["start", "thickStart"])]
     stems = [f"wgEncodeBroadHmm{cell_line}HMM" for cell_line in CELL_LINES]
-    tables = [Table(stem, text, columns, BED_KEY, steps=steps, files=f"{stem}.bed") for stem in stems]
-    return Dataset("encode_hmm", tables, tolerated=(LocusLakeError, PySparkException, Py4JJavaError))
+    tables = [
+        Table(stem, text, columns, BED_KEY, steps=steps, files=f"{stem}.bed") for stem in stems
+    ]
+    any_failure = (LocusLakeError, PySparkException, Py4JJavaError)
+    return Dataset("encode_hmm", tables, tolerated=any_failure)
 
 
 def encode_dnase() -> Dataset:

@@ -6,7 +6,7 @@ from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
-from locuslake.errors import MissingInput
+from locuslake.errors import MissingInput, SchemaError
 from locuslake.sources.formats import TextFormat
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,6 +30,7 @@ class Table:
         columns: The types of the provider's known columns, in file order. They name the fields of
             a format without header. With a header, further columns pass through.
         key: For each column of the shared key, the provider's column that it comes from.
+        parsed_key: Adds the key instead, where it has to be parsed out of a field.
         keep_source: Sources of the key that also stay under the provider's name.
         steps: What is done to the typed and keyed rows, in order.
         files: A glob for the base names of its files or archive members.
@@ -40,11 +41,17 @@ class Table:
     text: TextFormat
     columns: Mapping[str, str]
     key: Mapping[str, str] = field(default_factory=dict)
+    parsed_key: Step | None = None
     keep_source: Sequence[str] = ()
     steps: Sequence[Step] = ()
     files: str = "*"
     layout: Layout = Layout.PLAIN
 
+    @property
+    def is_located(self) -> bool:
+        """Whether its rows have a chromosome and a start."""
+        return bool(self.parsed_key) or {"chromosome", "start"} <= {*self.key, *self.columns}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -70,6 +77,8 @@ class Dataset:
 
     def by_chromosome(self) -> "Dataset":
         """The same release, with every table stored in one folder per chromosome."""
+        if not all(table.is_located for table in self.tables):
+            raise SchemaError(f"not every table of {self.delivery} has a chromosome and a start")
         tables = [replace(table, layout=Layout.BY_CHROMOSOME) for table in self.tables]
         return replace(self, tables=tables)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.datasets.spec import Dataset, Layout, Table, typed
+from locuslake.datasets.spec import Dataset, Layout, Step, Table, typed
 from locuslake.functions.genomic import KEY_TYPES, SPAN_KEY, VARIANT_KEY, parse_variant_id
 from locuslake.functions.lists import split_list
 from locuslake.functions.paths import key_from_filename
@@ -63,7 +63,7 @@ def _variant_key(*sources: str) -> dict[str, str]:
     return dict(zip(VARIANT_KEY, sources, strict=True))
 
 
-def _dbnsfp(name: str, keep_dots: bool, *steps) -> Dataset:
+def _dbnsfp(name: str, keep_dots: bool, *steps: Step) -> Dataset:
     cleaning = [] if keep_dots else [sanitize_dots]
     table = Table(
         name,
@@ -229,7 +229,8 @@ def autopvs1() -> Dataset:
         "autopvs1",
         DOT_MARKED,
         typed("string", "vcf_id", "SYMBOL", "Feature", "consequence", "strength"),
-        steps=[_key_from_vcf_id, partial(rename_columns, mapping={"SYMBOL": "symbol"})],
+        parsed_key=_key_from_vcf_id,
+        steps=[partial(rename_columns, mapping={"SYMBOL": "symbol"})],
         layout=Layout.BY_CHROMOSOME,
     )
     return Dataset.of(table)

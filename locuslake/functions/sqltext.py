@@ -4,6 +4,8 @@ Operators that touch every column of a wide table state their work as SQL text:
 one call, whereas each ``Column`` method is a call of its own into the JVM.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def literal_array(texts: Iterable[str]) -> str:
+    """``texts`` as an array of string literals."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def column(value: Column | str) -> Column:
     """The column of exactly this name; an expression is returned as it is."""
     return F.col(quoted(value)) if isinstance(value, str) else value

@@ -31,7 +31,8 @@ def canonical_flags(flags: str) -> Column:
     """Parse a flag list into ``transcripts`` (its length) and the flagged ``positions``, from 1."""
     tokens = f"split({quoted(flags)}, ';')"
     numbered = f"transform({tokens}, (flag, i) -> IF(flag = '{CANONICAL_FLAG}', i + 1, 0))"
-    return F.expr(f"struct(size({tokens}) AS transcripts, array_remove({numbered}, 0) AS positions)")
+    positions = f"array_remove({numbered}, 0)"
+    return F.expr(f"struct(size({tokens}) AS transcripts, {positions} AS positions)")
 
 
 def _label(damaging: str, benign: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.errors import SchemaError
-from locuslake.functions.sqltext import literal, quoted
-from locuslake.functions.values import narrowest_type
+from locuslake.functions.sqltext import literal_array, quoted
+from locuslake.functions.values import narrowest_type, typed_value
 from locuslake.operators.unions import one_row
 
 # The kinds of value that each type holds, narrowest type first. A string holds anything.
@@ -27,7 +27,7 @@ def count_value_kinds(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Returns ``column_name``, ``kind`` (null for missing values) and ``value_count``: at most eight
     rows per column, and at least one even if the table is empty.
     """
-    values, labels = ", ".join(map(quoted, names)), ", ".join(map(literal, names))
+    values = ", ".join(map(quoted, names))
     blank = one_row(df.sparkSession, f"array_repeat(string(NULL), {len(names)})", "0")
     return (
         df.selectExpr(f"array({values}) AS cells", "1 AS weight")
@@ -35,7 +35,7 @@ def count_value_kinds(df: DataFrame, names: Sequence[str]) -> DataFrame:
         .selectExpr("weight", "posexplode_outer(cells) AS (place, cell)")
         .groupBy("place", F.expr(narrowest_type("cell")).alias("kind"))
         .agg(F.sum("weight").alias("value_count"))
-        .selectExpr(f"array({labels})[place] AS column_name", "kind", "value_count")
+        .selectExpr(f"{literal_array(names)}[place] AS column_name", "kind", "value_count")
     )
 
 
@@ -54,6 +54,30 @@ def profile_numbers(df: DataFrame) -> DataFrame:
     return counted.selectExpr("column_name", inferred, *classes)
 
 
+def unreadable_values(
+    df: DataFrame, types: Mapping[str, str], nan_marker: str | None = None
+) -> DataFrame:
+    """Count the texts that can't be read as their column's ``wanted_type``, in one pass."""
+
+    def rejected(name: str) -> str:
+        value = typed_value(f"string({quoted(name)})", types[name], nan_marker)
+        return f"IF({value} IS NULL, string({quoted(name)}), NULL)"
+
+    names = [name for name in df.columns if types.get(name, "string") != "string"]
+    return (
+        df.selectExpr(f"posexplode(array({', '.join(map(rejected, names))})) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("row_count"))
+        .selectExpr(
+            f"{literal_array(names)}[place] AS column_name",
+            f"{literal_array(types[name] for name in names)}[place] AS wanted_type",
+            "value",
+            "row_count",
+        )
+    )
+
+
 def _holds(type_name: str, kinds: Set[str]) -> bool:
     return type_name == "string" or kinds <= HELD_KINDS.get(type_name, set())
 

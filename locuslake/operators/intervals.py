@@ -1,12 +1,13 @@
 """Joining and merging closed intervals, given as ``chromosome``, ``start`` and ``end``.
 
 No step is partitioned by chromosome alone, so neither a large chromosome nor a very long interval
-concentrates work in one task. All functions expect ``start <= end`` and no nulls in the three.
+concentrates work in one task. All functions expect ``start <= end`` and no nulls in these three
+columns or in those that they group by.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Each level of bins is 2**6 times coarser than the one below.
@@ -72,13 +73,12 @@ def overlap_join(
     left_levels = [level for is_left, level in levels if is_left]
     right_levels = [level for is_left, level in levels if not is_left]
 
+    left_bins = _in_bins(left_rows, "start", "`end`", "left_level", right_levels)
+    right_bins = _in_bins(right_rows, "right_start", "right_end", "right_level", left_levels)
+    # Size estimates don't see the copies that binning makes, so rule out a broadcast. Both sides
+    # are then plain shuffles, in which adaptive execution splits a crowded bin.
     pairs = (
-        _in_bins(left_rows, "start", "`end`", "left_level", right_levels)
-        .join(
-            # Size estimates don't see the copies that binning makes, so rule out a broadcast.
-            _in_bins(right_rows, "right_start", "right_end", "right_level", left_levels).hint("merge"),
-            ["chromosome", "level", "bin_no"],
-        )
+        left_bins.join(right_bins.hint("merge"), ["chromosome", "level", "bin_no"])
         .where(
             """start <= right_end AND right_start <= `end`
             AND level = greatest(left_level, right_level)
@@ -104,10 +104,13 @@ def label_regions(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def opens_run(start: str, reach: str) -> str:
         return f"({reach} IS NULL OR {start} > try_add({reach}, 1)) IS TRUE"
 
+    def opening(start: str, reach: str) -> Column:
+        return F.expr(f"IF({opens_run(start, reach)}, {start}, NULL)")
+
     local = (
         intervals.withColumn("tile", F.shiftright("start", TILE_BITS))
         .withColumn("reach", F.max("end").over(in_tile.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("opening", F.expr(f"IF({opens_run('start', 'reach')}, start, NULL)"))
+        .withColumn("opening", opening("start", "reach"))
         .withColumn("local_start", F.max("opening").over(in_tile))
         .drop("reach", "opening")
     )
@@ -115,7 +118,7 @@ def label_regions(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         local.groupBy(*group, "tile")
         .agg(F.max("local_start").alias("last_start"), F.max("end").alias("tile_end"))
         .withColumn("incoming_end", F.max("tile_end").over(earlier_tiles))
-        .withColumn("opening", F.expr(f"IF({opens_run('last_start', 'incoming_end')}, last_start, NULL)"))
+        .withColumn("opening", opening("last_start", "incoming_end"))
         .withColumn("incoming_start", F.max("opening").over(earlier_tiles))
         .select(*group, "tile", "incoming_start", "incoming_end")
     )

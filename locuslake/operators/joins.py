@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.sqltext import quoted
 from locuslake.runtime import filesystem
+from locuslake.runtime.parallel import shuffle_tasks
 from locuslake.runtime.workspace import materialize, scratch_path
 
 # The largest table, in bytes of Parquet, that is sent to every executor.
@@ -48,7 +49,7 @@ def salted_join(
     if not shares:
         return rows.join(table, list(keys), how)
 
-    salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     entries = ", ".join(f"{key}L, {math.ceil(share * salts)}" for key, share in shares.items())
     spread = f"coalesce(map({entries})[{key_hash}], 1)"
     salt = f"pmod(xxhash64(spark_partition_id(), *), {spread})"

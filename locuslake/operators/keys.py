@@ -9,6 +9,7 @@ from locuslake.functions.genomic import KEY_TYPES, strip_chr
 from locuslake.functions.sqltext import column, quoted
 from locuslake.operators.names import rename_columns, require_columns, select_columns
 from locuslake.operators.values import cast_columns
+from locuslake.runtime.parallel import leaves_cores_idle
 
 # Rows are clustered by windows of 2**22 bases, about 750 of them in a human genome.
 LOCUS_WINDOW_BITS = 22
@@ -52,3 +53,15 @@ def cluster_by_locus(df: DataFrame) -> DataFrame:
     """
     windowed = df.withColumn("locus_window", F.shiftright("start", LOCUS_WINDOW_BITS))
     return windowed.hint("rebalance", "chromosome", "locus_window").drop("locus_window")
+
+
+def share_out(rows: DataFrame, scan: DataFrame, by: str = "chromosome") -> DataFrame:
+    """Spread rows over all cores, by locus, if the ``scan`` that they come from has too few tasks.
+
+    A gzip shard is read by one task, so a release of 24 shards would leave most of a cluster idle
+    while it is voted on and encoded. A scan with enough tasks isn't shuffled.
+    """
+    if not leaves_cores_idle(scan):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by, F.shiftright("start", LOCUS_WINDOW_BITS))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.functions.sqltext import literal, quoted
+from locuslake.functions.sqltext import literal, literal_array, quoted
 
 MASK_BITS = 63
 
@@ -44,8 +44,8 @@ class LabelSet:
         """The sorted labels of the set in column ``collected``."""
         if self.labels is None:
             return F.col(collected)
-        labels = ", ".join(map(literal, self.labels))
-        return F.expr(f"filter(array({labels}), (label, i) -> getbit({quoted(collected)}, i) = 1)")
+        labels = literal_array(self.labels)
+        return F.expr(f"filter({labels}, (label, i) -> getbit({quoted(collected)}, i) = 1)")
 
     def size(self, collected: str) -> Column:
         """The number of labels of the set in column ``collected``."""

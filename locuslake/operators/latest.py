@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locuslake.functions.sqltext import quoted
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's one row that is greatest by the ``order`` columns.
@@ -12,11 +14,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Remaining ties go by the other columns, so the choice never depends on the order of the rows.
     """
     others = [name for name in df.columns if name not in (*keys, *order)]
-    chosen = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("chosen"))
-    return chosen.select(*keys, "chosen.*").select(df.columns)
+    ranked = ", ".join(map(quoted, [*order, *others]))
+    chosen = df.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS chosen"))
+    return chosen.selectExpr(
+        *(quoted(name) if name in keys else f"chosen.{quoted(name)}" for name in df.columns)
+    )
 
 
-def top_per_group(df: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_group(
+    df: DataFrame, group: str, order: Sequence[Column | str], count: int
+) -> DataFrame:
     """Each group's first ``count`` rows, numbered by ``place`` from 1.
 
     Spark applies a bound on a row number inside every map task, so a huge group sends only

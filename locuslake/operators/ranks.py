@@ -66,7 +66,8 @@ def with_rank_shares(df: DataFrame, targets: Mapping[str, str]) -> DataFrame:
 
     def shares_of(name: str) -> SideTable:
         columns = F.col("score").alias(name), F.col("share").alias(targets[name])
-        return shares.narrowed(lambda rows: rows.where(F.col("score_name") == name).select(*columns))
+        is_own = F.col("score_name") == name
+        return shares.narrowed(lambda rows: rows.where(is_own).select(*columns))
 
     for name in targets:
         df = shares_of(name).join_to(df, [name])

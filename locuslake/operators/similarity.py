@@ -20,7 +20,9 @@ from locuslake.runtime.workspace import materialize
 MAX_SIZE_FOR_PAIRS = 128
 
 
-def _signatures(sets: DataFrame, needed_share: Fraction, by_pairs: str, by_singles: str) -> DataFrame:
+def _signatures(
+    sets: DataFrame, needed_share: Fraction, by_pairs: str, by_singles: str
+) -> DataFrame:
     """Each set's signatures, given the share of its items that a partner must have.
 
     ``at_most`` is the overlap that the set can reach if the signature's items are the first shared

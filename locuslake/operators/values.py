@@ -65,7 +65,8 @@ def conform(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def flatten_newlines(df: DataFrame) -> DataFrame:
     """Turn each line feed in a text column into one space."""
-    return _replace(df, {name: rf"replace({quoted(name)}, '\n', ' ')" for name in _text_columns(df)})
+    flattened = {name: rf"replace({quoted(name)}, '\n', ' ')" for name in _text_columns(df)}
+    return _replace(df, flattened)
 
 
 def trim_fields(df: DataFrame, except_: Iterable[str] = ()) -> DataFrame:

@@ -44,10 +44,11 @@ def annotate_variants(spark: SparkSession, folder: str, output: str | None = Non
         F.explode_outer(F.array_remove(split_list("clnsig", "|"), "")).alias("significance"),
     )
     significances = LabelSet.of(clinical, "significance")
+    gnomad = views.frequencies(spark, folder, views.GNOMAD)
     stacked = union_by_name(
         [
             views.predictor_rows(spark, folder).select(*VARIANT_KEY, "cadd_phred", "revel_score"),
-            views.frequencies(spark, folder, views.GNOMAD).selectExpr(*VARIANT_KEY, "af AS gnomad_af"),
+            gnomad.selectExpr(*VARIANT_KEY, "af AS gnomad_af"),
             views.missense_rows(spark, folder).select(*VARIANT_KEY, "am_pathogenicity"),
             clinical,
         ]
@@ -130,7 +131,7 @@ def rare_damaging_variants(
     )
     frequencies = highest_frequency(views.frequencies(spark, folder), "max_af")
     return (
-        damaging.join(frequencies.hint("merge"), list(VARIANT_KEY), "left")
+        damaging.join(frequencies, list(VARIANT_KEY), "left")
         .where(F.col("max_af").isNull() | (F.col("max_af") < max_frequency))
         .select(*reported, "max_af", "disease_count")
     )

@@ -64,7 +64,7 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
         delivery.broken_files(),
         stored.groupBy("file_path").agg(F.count("*").alias("stored_rows")),
     ]
-    status = "CASE WHEN found IS NULL THEN 'missing' WHEN reason IS NULL THEN 'ok' ELSE 'failed' END"
+    status = "IF(found, IF(reason IS NULL, 'ok', 'failed'), 'missing')"
     report = (
         union_by_name(facts)
         .groupBy("file_path")
@@ -125,7 +125,9 @@ def imported_hgmd_versions(spark: SparkSession, output: str) -> set[str]:
     return {entry["version"] for entry in Ledger(spark, output).entries() if "version" in entry}
 
 
-def import_hgmd_version(archives: Delivery, version: str, output: str, ending: str = ".txt") -> None:
+def import_hgmd_version(
+    archives: Delivery, version: str, output: str, ending: str = ".txt"
+) -> None:
     """Import one version beside any others. Importing a finished version again changes nothing."""
     if version not in imported_hgmd_versions(archives.spark, output):
         load_dataset(hgmd.hgmd_release(version, ending), archives, output)
@@ -157,11 +159,15 @@ def hgmd_release(
             rows = _rows_at(spark, posixpath.join(root, table.name))
         else:
             rows = shape_table(table, empty_fields(spark, table))
-        counts = rows.selectExpr("count(*) AS row_count", "count(chromosome, start) AS located_rows")
+        counts = rows.selectExpr(
+            "count(*) AS row_count", "count(chromosome, start) AS located_rows"
+        )
         return _labelled(counts, table_name=table.name, version=version)
 
     return union_by_name(
-        summary(version, table) for version in versions for table in hgmd.hgmd_release(version).tables
+        summary(version, table)
+        for version in versions
+        for table in hgmd.hgmd_release(version).tables
     )
 
 

@@ -49,7 +49,8 @@ def standing_records(records: DataFrame) -> DataFrame:
 
     There is one row per variation and release, so a window over a variation stays small.
     """
-    calendar = records.select("release_date").distinct().agg(F.sort_array(F.collect_set("release_date")))
+    days = records.select("release_date").distinct()
+    calendar = days.agg(F.sort_array(F.collect_set("release_date")))
     return (
         latest_per_key(records, ["variation_id", "release_date"], RECORD_ORDER[1:])
         .withColumn("calendar", calendar.scalar())
@@ -76,16 +77,17 @@ def release_changes(records: DataFrame) -> DataFrame:
     return (
         standing_records(records.select("variation_id", *RECORD_ORDER, *VARIANT_KEY, "clnsig"))
         .withColumn("new", state)
-        .withColumns({"old": F.lag("new").over(life), "next_seen": F.lead("release_date").over(life)})
+        .withColumn("old", F.lag("new").over(life))
+        .withColumn("next_seen", F.lead("release_date").over(life))
         .selectExpr(
             "variation_id",
             f"""stack(2,
                 release_date, {on_arrival}, {old_clnsig}, clnsig,
                 next_release, {on_leaving}, clnsig, string(NULL)
-            ) AS (changed_in, change, old_clnsig, new_clnsig)""",
+            ) AS (release_date, change, old_clnsig, new_clnsig)""",
         )
         .where("change IS NOT NULL")
-        .selectExpr("changed_in AS release_date", "variation_id", "change", "old_clnsig", "new_clnsig")
+        .select("release_date", "variation_id", "change", "old_clnsig", "new_clnsig")
     )
 
 
@@ -120,7 +122,8 @@ def upsert_by_month(records: DataFrame, path: str) -> DataFrame:
     table = MergedTable(spark, path, records.schema, _current_record)
 
     dated = records.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
-    batches = {f"{month:%Y-%m}/{rows}": month for month, rows in dated.groupBy("month").count().collect()}
+    months = dated.groupBy("month").count().collect()
+    batches = {f"{month:%Y-%m}/{rows}": month for month, rows in months}
     pending = sorted(batches.keys() - table.merged_batches())
     if pending:
         # Sorting the input into months once spares every batch a scan of all of it.

@@ -25,7 +25,8 @@ _STANDING = f"""
 CLINVAR_RELEASE_DIFF = f"""
     WITH {_STANDING},
     compared AS (
-        SELECT coalesce(b.n, a.n + 1) AS n, coalesce(b.variation_id, a.variation_id) AS variation_id,
+        SELECT coalesce(b.n, a.n + 1) AS n,
+            coalesce(b.variation_id, a.variation_id) AS variation_id,
             CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed'
                 WHEN a.locus IS DISTINCT FROM b.locus THEN 'moved'
                 WHEN a.clnsig IS DISTINCT FROM b.clnsig THEN 'reclassified' END AS change,

@@ -1,6 +1,6 @@
 """What the checks on delivered files return, in DuckDB SQL."""
 
-from locuslake.sources.landing_sql import fields, real
+from locuslake.sources.landing_sql import DOT, NO_MARKER, fields, integer, real, text
 
 HEADER_DRIFT = """
     WITH counted AS (
@@ -45,3 +45,50 @@ INFER_COLUMN_TYPES = rf"""
         count(*) FILTER (kind = 'real') AS real_count,
         count(*) FILTER (kind = 'text') AS text_count
     FROM cells GROUP BY dataset, column_name"""
+
+
+def _rejected(dataset: str, rows: str, marker: str, integers: dict, reals: dict) -> str:
+    """One table's unreadable values; the mappings lead from provider headers to its columns."""
+    return " UNION ALL ".join(
+        f"""SELECT '{dataset}' AS dataset, '{header}' AS column_name, '{kind}' AS wanted_type,
+            {column} AS value, count(*) AS row_count
+        FROM ({rows}) WHERE {text(column, marker)} IS NOT NULL AND {read(column)} IS NULL
+        GROUP BY {column}"""
+        for kind, read, columns in (("bigint", integer, integers), ("double", real, reals))
+        for header, column in columns.items()
+    )
+
+
+REJECTED_VALUES = " UNION ALL ".join(
+    [
+        _rejected(
+            "dbnsfp_variant",
+            "FROM dbnsfp_variants",
+            DOT,
+            {"pos(1-based)": "pos", "hg19_pos(1-based)": "hg19_pos"},
+            {
+                "REVEL_score": "revel_score",
+                "CADD_phred": "cadd_phred",
+                "GERP++_RS": "gerp_rs",
+                "phyloP score ": "phylop_score",
+                "fathmm-XF_coding_score": "fathmm_xf_coding_score",
+                "gnomAD4.1_joint_AF": "joint_af",
+            },
+        ),
+        _rejected(
+            "gnomad",
+            "FROM allele_frequencies WHERE cohort = 'gnomad'",
+            DOT,
+            {"Start": "start_pos", "End": "end_pos", "ac": "ac", "an": "an"},
+            {name: name for name in ("af", "af_afr", "af_eas", "af_nfe")},
+        ),
+        _rejected("clinvar", "FROM clinvar_records", NO_MARKER, {"start": "pos"}, {}),
+        _rejected(
+            "alphamissense_hg38",
+            "FROM missense_scores WHERE file_set = 'hg38' AND coalesce(chrom, '') NOT LIKE '#%'",
+            NO_MARKER,
+            {"start": "pos"},
+            {"am_pathogenicity": "am_pathogenicity"},
+        ),
+    ]
+)

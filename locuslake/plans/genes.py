@@ -3,24 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.datasets.genes import rvis
+from locuslake.datasets import find_dataset
 from locuslake.functions.genomic import normalized_gene_name
 from locuslake.functions.lists import split_list
+from locuslake.functions.sqltext import literal_array
 from locuslake.operators.graphs import connected_components
 from locuslake.operators.joins import lookup
+from locuslake.operators.unions import union_by_name
 from locuslake.plans.loading import read_release
+from locuslake.runtime.parallel import map_concurrently
 from locuslake.runtime.workspace import table_path
 from locuslake.sinks.parquet import write_parquet
 from locuslake.sources import views
 
+# GenCC's classifications that support a gene-disease link, strongest first.
+SUPPORTING_VALIDITY = ("Definitive", "Strong", "Moderate", "Supportive", "Limited")
+
 
 def gene_names(genes: DataFrame) -> DataFrame:
     """Each gene's normalised names, with ``is_symbol`` telling its symbol from its aliases."""
     names = F.concat(F.array("symbol"), F.coalesce(split_list("synonyms", "|"), F.array()))
     return (
         genes.select("gene_id", F.posexplode(names).alias("place", "written"))
-        .select("gene_id", normalized_gene_name("written").alias("name"), F.expr("place = 0 AS is_symbol"))
+        .withColumn("name", normalized_gene_name("written"))
         .where("name IS NOT NULL")
+        .selectExpr("gene_id", "name", "place = 0 AS is_symbol")
     )
 
 
@@ -46,7 +53,7 @@ def resolve_gene_symbols(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .withColumn("name", normalized_gene_name("genename"))
     )
-    return used.join(candidates.hint("merge"), "name", "left").selectExpr(
+    return used.join(candidates, "name", "left").selectExpr(
         "genename",
         "row_count",
         "coalesce(matched_by, 'none') AS matched_by",
@@ -78,7 +85,7 @@ def gene_annotation_table(spark: SparkSession, folder: str, output: str | None =
         )
     )
     intolerance = (
-        read_release(spark, folder, rvis())
+        read_release(spark, folder, find_dataset("rvis"))
         .groupBy(F.col("GENE").alias("symbol"))
         .agg(F.min("RVIS").alias("rvis"))
     )
@@ -94,6 +101,30 @@ def gene_annotation_table(spark: SparkSession, folder: str, output: str | None =
     return write_parquet(table, table_path(spark, output, "gene_annotations"))
 
 
+def gene_disease_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gene symbol, what five curated lists say about its role in disease, side by side."""
+    validities = literal_array(SUPPORTING_VALIDITY)
+    strongest = f"min(nullif(array_position({validities}, classification_title), 0))"
+    # Per provider, the column that names the gene and what its records are reduced to.
+    summaries = {
+        "gencc": ("gene_symbol", f"get({validities}, int({strongest}) - 1) AS validity"),
+        "midb": ("gene", "count(DISTINCT disease) AS inherited_diseases"),
+        "morbid_genes": ("Gene_Symbol", "max(Morbid_Score) AS morbid_score"),
+        "panelapp_folder": ("Gene_Symbol", "count(DISTINCT file_name) AS panel_count"),
+        "cosmic_gene_census": ("Gene_Symbol", "min(Tier) AS cancer_tier"),
+    }
+
+    def summarize(provider: str) -> DataFrame:
+        gene, summary = summaries[provider]
+        records = read_release(spark, folder, find_dataset(provider))
+        return records.groupBy(normalized_gene_name(gene).alias("symbol")).agg(F.expr(summary))
+
+    stacked = union_by_name(map_concurrently(spark, summarize, summaries))
+    statements = (F.max(name).alias(name) for name in stacked.columns if name != "symbol")
+    named = stacked.where("symbol IS NOT NULL").groupBy("symbol")
+    return named.agg(F.count("*").alias("provider_count"), *statements)
+
+
 def gene_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the human genes that shared names tie together; within a group, names are unsafe keys.
 
@@ -110,7 +141,9 @@ def gene_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
     links = lookup(names, shared, ["name"], "inner").withColumnRenamed("gene_id", "b")
     linked = connected_components(links)
-    groups = linked.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = linked.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
     grouped = lookup(linked, groups, ["component"]).withColumnRenamed("node", "gene_id")
     return genes.join(grouped, "gene_id", "left").selectExpr(
         "gene_id", "coalesce(first, gene_id) AS group_id", "coalesce(size, 1) AS group_size"

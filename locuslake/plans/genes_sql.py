@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from locuslake.plans.releases_sql import RVIS
+from locuslake.plans import releases_sql
 from locuslake.sources.landing_sql import DASH, HUMAN_GENES, PREDICTOR_ROWS, integer, text
 
 
@@ -37,7 +37,8 @@ GENE_ANNOTATION_TABLE = f"""
         SELECT gene_id, count(DISTINCT {text("term_id", DASH)}) AS terms,
             count(DISTINCT {text("disease_id", DASH)}) AS diseases
         FROM gene_phenotypes GROUP BY gene_id),
-    intolerance AS (SELECT GENE AS symbol, min(RVIS) AS rvis FROM ({RVIS}) GROUP BY GENE)
+    intolerance AS (
+        SELECT GENE AS symbol, min(RVIS) AS rvis FROM ({releases_sql.RVIS}) GROUP BY GENE)
     SELECT gene_id, symbol, chromosome, start, "end", coalesce(accessions, 0) AS transcript_count,
         coalesce(terms, 0) AS term_count, coalesce(diseases, 0) AS disease_count, rvis
     FROM {HUMAN_GENES} LEFT JOIN transcripts USING (gene_id) LEFT JOIN phenotypes USING (gene_id)
@@ -45,8 +46,29 @@ GENE_ANNOTATION_TABLE = f"""
 
 GENE_ALIAS_GROUPS = f"""
     WITH RECURSIVE links AS (
-        SELECT DISTINCT a.gene_id AS a, b.gene_id AS b FROM {_NAMES} a JOIN {_NAMES} b USING (name)),
+        SELECT DISTINCT a.gene_id AS a, b.gene_id AS b
+        FROM {_NAMES} a JOIN {_NAMES} b USING (name)),
     reached(gene_id, other) AS (
         SELECT gene_id, gene_id FROM {HUMAN_GENES}
         UNION SELECT gene_id, b FROM reached JOIN links ON other = a)
     SELECT gene_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY gene_id"""
+
+GENE_DISEASE_EVIDENCE = f"""
+    WITH records AS (
+        SELECT 1 AS provider, gene_symbol AS written, classification_title
+            FROM ({releases_sql.GENCC})
+        UNION ALL BY NAME SELECT 2 AS provider, gene AS written, disease FROM ({releases_sql.MIDB})
+        UNION ALL BY NAME SELECT 3 AS provider, Gene_Symbol AS written, Morbid_Score AS score
+            FROM ({releases_sql.MORBID_GENES})
+        UNION ALL BY NAME SELECT 4 AS provider, Gene_Symbol AS written, file_name
+            FROM ({releases_sql.PANELAPP_FOLDER})
+        UNION ALL BY NAME SELECT 5 AS provider, Gene_Symbol AS written, Tier
+            FROM ({releases_sql.COSMIC_GENE_CENSUS}))
+    SELECT {_normalized("written")} AS symbol, count(DISTINCT provider) AS provider_count,
+        arg_min(classification_title, list_position(
+            ['Definitive', 'Strong', 'Moderate', 'Supportive', 'Limited'], classification_title)
+        ) AS validity,
+        CASE WHEN bool_or(provider = 2) THEN count(DISTINCT disease) END AS inherited_diseases,
+        max(score) AS morbid_score, nullif(count(DISTINCT file_name), 0) AS panel_count,
+        min(Tier) AS cancer_tier
+    FROM records WHERE symbol IS NOT NULL GROUP BY symbol"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.functions.genomic import SPAN_KEY, VARIANT_KEY, is_bases, on_primary_chromosome
+from locuslake.functions.sqltext import literal_array
 from locuslake.operators.filters import filter_complete_keys, filter_primary_chromosomes
 from locuslake.operators.keys import harmonize_key
 from locuslake.operators.labels import LabelSet
@@ -14,6 +15,7 @@ from locuslake.sources import views
 from locuslake.sources.landing import landing_table
 
 BASES = ("A", "C", "G", "T")
+PURINES = ("A", "G")
 
 # Sketches of 2**14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -88,7 +90,7 @@ def reference_base_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     sources = LabelSet.of(keys, "source")
     single_base = F.col("reference").isin(*BASES, *map(str.lower, BASES))
     tallies = ", ".join(f"count_if(reference IN ('{base}', '{base.lower()}'))" for base in BASES)
-    bases = "array(" + ", ".join(f"'{base}'" for base in BASES) + ")"
+    bases = literal_array(BASES)
     return (
         filter_primary_chromosomes(keys)
         .where(single_base & (F.col("start") >= 1))
@@ -128,6 +130,32 @@ def provider_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def transition_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, the ratio of transitions to transversions among its different substitutions.
+
+    Observed human variants have about 2, and a list of all possible substitutions has 0.5. A ratio
+    that moves between releases points to swapped columns or calling errors.
+    """
+    keys = views.source_keys(spark, folder)
+    sources = LabelSet.of(keys, "source")
+    old, new = F.col("reference"), F.col("alternate")
+    return (
+        filter_complete_keys(filter_primary_chromosomes(keys))
+        .where(old.isin(*BASES) & new.isin(*BASES) & (old != new))
+        .groupBy(*VARIANT_KEY)
+        .agg(sources.collect().alias("held_by"))
+        .groupBy("held_by", (old.isin(*PURINES) == new.isin(*PURINES)).alias("is_transition"))
+        .count()
+        .withColumn("source", F.explode(sources.members("held_by")))
+        .groupBy("source")
+        .agg(
+            F.expr("sum(IF(is_transition, count, 0)) AS transitions"),
+            F.expr("sum(IF(is_transition, 0, count)) AS transversions"),
+        )
+        .withColumn("ratio", F.try_divide("transitions", "transversions"))
+    )
+
+
 def approx_distinct_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the different variants per source and chromosome, with totals named ``all``.
 

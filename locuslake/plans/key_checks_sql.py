@@ -49,3 +49,11 @@ EXACT_DISTINCT_VARIANTS = f"""
         SELECT source, chromosome, count(*) AS row_count,
             count(DISTINCT ({KEY})) AS distinct_variants
         FROM {SOURCE_KEYS} WHERE {COMPLETE} AND {PRIMARY} GROUP BY CUBE (source, chromosome))"""
+
+TRANSITION_RATIOS = f"""
+    SELECT source, count(*) FILTER (change IN ('AG', 'GA', 'CT', 'TC')) AS transitions,
+        count(*) - transitions AS transversions, transitions / nullif(transversions, 0) AS ratio
+    FROM (
+        SELECT DISTINCT source, {KEY}, reference || alternate AS change FROM {SOURCE_KEYS}
+        WHERE {COMPLETE} AND {PRIMARY} AND reference <> alternate)
+    WHERE regexp_full_match(change, '[ACGT][ACGT]') GROUP BY source"""

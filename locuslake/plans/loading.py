@@ -12,11 +12,11 @@ from locuslake.datasets.spec import Dataset, Layout, Table
 from locuslake.errors import LoadFailed, SchemaError
 from locuslake.functions.sqltext import quoted
 from locuslake.operators.inference import infer_types
-from locuslake.operators.keys import cluster_by_locus, harmonize_key
+from locuslake.operators.keys import harmonize_key, share_out
 from locuslake.operators.unions import union_tagged
 from locuslake.operators.values import cast_columns
 from locuslake.runtime import filesystem
-from locuslake.runtime.parallel import leaves_cores_idle, map_concurrently
+from locuslake.runtime.parallel import map_concurrently
 from locuslake.runtime.session import compilable_stages
 from locuslake.runtime.workspace import scratch_path
 from locuslake.sinks import parquet
@@ -78,13 +78,22 @@ class Loaded:
 
 
 def shape_table(
-    table: Table, fields: DataFrame, options: LoadOptions = DEFAULT_OPTIONS, cluster: bool = False
+    table: Table,
+    fields: DataFrame,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    scan: DataFrame | None = None,
 ) -> DataFrame:
-    """Type, key and transform raw fields, clustering them by locus on request. ``SOURCE`` stays."""
+    """Type, key and transform a batch or stream of raw fields. The ``SOURCE`` column stays.
+
+    Given the ``scan`` that the fields come from, the steps are shared out if it has too few tasks.
+    """
     rows = type_fields(fields, table.text, {**table.columns, **options.types}, options.infer_types)
     if table.key:
         rows = harmonize_key(rows, table.key, table.keep_source)
-        rows = cluster_by_locus(rows) if cluster else rows
+    if table.parsed_key:
+        rows = table.parsed_key(rows)
+    if scan is not None:
+        rows = share_out(rows, scan)
     for step in table.steps:
         rows = step(rows)
     return rows
@@ -100,11 +109,6 @@ def _fields(table: Table, delivery: Delivery) -> DataFrame:
     return delivery.fields(table.text, table.files, list(table.columns))
 
 
-def read_table(table: Table, delivery: Delivery, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """A table's finished rows, without writing them."""
-    return shape_table(table, _fields(table, delivery), options).drop(SOURCE)
-
-
 def _fit_to_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Give reloaded rows the types of the folders that they will lie beside."""
     wanted, found = dict(stored.dtypes), dict(rows.dtypes)
@@ -118,21 +122,16 @@ def _fit_to_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _prepare(table: Table, delivery: Delivery, path: str, options: LoadOptions) -> DataFrame:
-    if table.layout is not Layout.BY_CHROMOSOME:
-        if options.chromosomes is not None:
-            raise ValueError(f"{table.name} isn't stored by chromosome; load all of it")
-        return read_table(table, delivery, options)
-
-    spark = delivery.spark
-    fields = _fields(table, delivery)
-    # A gzip shard is read by one task. If that leaves cores idle, share out the remaining work.
-    cluster = leaves_cores_idle(delivery.scan())
+    spark, fields = delivery.spark, _fields(table, delivery)
+    scan = delivery.scan() if table.layout is Layout.BY_CHROMOSOME else None
     if options.chromosomes is None:
-        return shape_table(table, fields, options, cluster).drop(SOURCE)
+        return shape_table(table, fields, options, scan).drop(SOURCE)
+    if table.layout is not Layout.BY_CHROMOSOME:
+        raise SchemaError(f"{table.name} isn't stored by chromosome; load all of it")
 
     is_reload = any(name.startswith("chromosome=") for name in filesystem.list_names(spark, path))
     options = replace(options, infer_types=options.infer_types and not is_reload)
-    rows = shape_table(table, fields, options, cluster).drop(SOURCE)
+    rows = shape_table(table, fields, options, scan).drop(SOURCE)
     rows = rows.where(F.col("chromosome").isin(list(options.chromosomes)))
     return _fit_to_stored(rows, scan_parquet(spark, path)) if is_reload else rows
 
@@ -208,7 +207,7 @@ def load_release(
 def read_release(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The finished rows of a one-table dataset in an input folder, without writing them."""
     (table,) = dataset.tables
-    return read_table(table, open_dataset(spark, folder, dataset))
+    return shape_table(table, raw_fields(spark, folder, dataset)).drop(SOURCE)
 
 
 def raw_fields(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:

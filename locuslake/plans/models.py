@@ -73,12 +73,14 @@ def classify(variants: DataFrame, scores: Sequence[str]) -> Scored:
 
     learner = LogisticRegression(family="binomial", regParam=PRIOR_ROWS / training_rows, tol=1e-4)
     predicted = learner.fit(featured.where(training)).transform(featured)
-    rows = predicted.select(*variants.columns, vector_to_array("probability")[1].alias("probability"))
+    probability = vector_to_array("probability")[1].alias("probability")
+    rows = predicted.select(*variants.columns, probability)
 
     held_out = rows.where("label IS NOT NULL AND held_out")
     if not held_out.agg(F.expr("min(label) < max(label)")).first()[0]:
         return Scored(rows, None)
-    return Scored(rows, BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    return Scored(rows, evaluator.evaluate(held_out))
 
 
 def regress(variants: DataFrame, target: str, scores: Sequence[str]) -> Scored:
@@ -88,9 +90,11 @@ def regress(variants: DataFrame, target: str, scores: Sequence[str]) -> Scored:
     if not training_rows:
         return Scored(variants.withColumn("predicted", F.lit(UNINFORMED)), None)
 
-    learner = LinearRegression(labelCol=target, solver="normal", regParam=PRIOR_ROWS / training_rows)
+    penalty = PRIOR_ROWS / training_rows
+    learner = LinearRegression(labelCol=target, solver="normal", regParam=penalty)
     predicted = learner.fit(featured.where(training)).transform(featured)
-    rows = predicted.select(*variants.columns, F.expr("least(greatest(prediction, 0D), 1D) AS predicted"))
+    clipped = F.expr("least(greatest(prediction, 0D), 1D) AS predicted")
+    rows = predicted.select(*variants.columns, clipped)
     error = rows.where("held_out").agg(F.expr(f"sqrt(avg(pow(predicted - {target}, 2)))"))
     return Scored(rows, error.first()[0])
 
@@ -99,7 +103,7 @@ def pathogenicity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Give every variant a probability of being pathogenic, learned from clinical assertions."""
     scores = best_scores(views.predictor_rows(spark, folder), views.PREDICTOR_SCORES)
     labels = pathogenicity_labels(views.clinical_records(spark, folder))
-    labelled = scores.join(labels.hint("merge"), list(VARIANT_KEY), "left")
+    labelled = scores.join(labels, list(VARIANT_KEY), "left")
     scored = classify(materialize(labelled.selectExpr("*", HELD_OUT)), views.PREDICTOR_SCORES)
     logger.info("held-out area under the ROC curve: %s", scored.held_out_metric)
     return scored.rows.select(*VARIANT_KEY, "label", "held_out", "probability")

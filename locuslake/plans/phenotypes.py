@@ -9,6 +9,7 @@ from locuslake.functions.lists import split_list
 from locuslake.operators.graphs import shortest_paths
 from locuslake.operators.joins import lookup
 from locuslake.operators.similarity import similar_sets
+from locuslake.runtime.parallel import shuffle_tasks
 from locuslake.runtime.workspace import materialize
 from locuslake.sources import views
 
@@ -43,8 +44,9 @@ def phenotype_information_content(spark: SparkSession, folder: str) -> DataFrame
 
     # A gene has at most one row per term. With them in one task, the many repeated ancestors of
     # its terms collapse without a further shuffle.
+    by_gene = annotations.repartition(shuffle_tasks(spark), "gene_id")
     reached = (
-        lookup(annotations.repartition("gene_id"), ancestors, ["term_id"], "inner")
+        lookup(by_gene, ancestors, ["term_id"], "inner")
         .groupBy("gene_id", F.col("ancestor_id").alias("term_id"))
         .agg(F.expr("min(distance) = 0 AS is_direct"))
     )

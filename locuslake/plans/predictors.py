@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locuslake.datasets.variants import clinmave
 from locuslake.functions.genomic import VARIANT_KEY
-from locuslake.functions.sqltext import literal
+from locuslake.functions.sqltext import literal_array
 from locuslake.functions.votes import DAMAGE
 from locuslake.operators import consensus
 from locuslake.operators.filters import filter_canonical, filter_complete_keys
@@ -16,6 +17,7 @@ from locuslake.operators.ranks import exact_median, with_rank_shares
 from locuslake.operators.unions import one_row
 from locuslake.operators.values import cast_columns, nullify_marker
 from locuslake.plans.clinical import pathogenicity_labels
+from locuslake.plans.loading import read_release
 from locuslake.runtime.workspace import materialize
 from locuslake.sources import views
 
@@ -48,9 +50,8 @@ def canonical_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def predictor_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each predictor's own verdict on every variant, which the consensus count hides."""
     rows = views.predictor_rows(spark, folder)
-    targets = {
-        name: name.removesuffix(consensus.PREDICTOR_TAG) for name in consensus.predictor_columns(rows)
-    }
+    predictors = consensus.predictor_columns(rows)
+    targets = {name: name.removesuffix(consensus.PREDICTOR_TAG) for name in predictors}
     return consensus.with_verdicts(rows, targets).select(*VARIANT_KEY, *targets.values())
 
 
@@ -62,9 +63,8 @@ def _call_patterns(rows: DataFrame, predictors: Sequence[str], *by: str) -> Data
     """
     verdicts = consensus.with_verdicts(rows, dict(zip(predictors, predictors)))
     calls = ", ".join(f"{name} = '{DAMAGE}'" for name in predictors)
-    blank = one_row(
-        rows.sparkSession, *("NULL" for _ in by), f"array_repeat(boolean(NULL), {len(predictors)})", "0"
-    )
+    no_calls = f"array_repeat(boolean(NULL), {len(predictors)})"
+    blank = one_row(rows.sparkSession, *["NULL"] * len(by), no_calls, "0")
     counted = verdicts.selectExpr(*by, f"array({calls}) AS calls").groupBy(*by, "calls")
     return counted.agg(F.count("*").alias("weight")).union(blank)
 
@@ -73,10 +73,6 @@ def _weight_where(**conditions: str) -> list[Column]:
     return [F.expr(f"sum(IF({test}, weight, 0)) AS {name}") for name, test in conditions.items()]
 
 
-def _name_at(names: Sequence[str], place: str) -> str:
-    return f"array({', '.join(map(literal, names))})[{place}]"
-
-
 def predictor_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two predictors agree, which shows the redundant votes in the consensus."""
     rows = filter_canonical(views.predictor_rows(spark, folder))
@@ -94,8 +90,8 @@ def predictor_agreement(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("a", "b")
         .agg(*counts)
         .selectExpr(
-            f"{_name_at(predictors, 'a')} AS predictor_a",
-            f"{_name_at(predictors, 'b')} AS predictor_b",
+            f"{literal_array(predictors)}[a] AS predictor_a",
+            f"{literal_array(predictors)}[b] AS predictor_b",
             *("both_count", "agree_count", "both_damaging"),
             "try_divide(agree_count, both_count) AS agreement",
         )
@@ -107,7 +103,8 @@ def predictor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     rows = filter_complete_keys(filter_canonical(views.predictor_rows(spark, folder)))
     predictors = consensus.predictor_columns(rows)
     labels = pathogenicity_labels(views.clinical_records(spark, folder))
-    cases = lookup(rows.select(*VARIANT_KEY, consensus.FLAGS, *predictors), labels, VARIANT_KEY, "inner")
+    calls = rows.select(*VARIANT_KEY, consensus.FLAGS, *predictors)
+    cases = lookup(calls, labels, VARIANT_KEY, "inner")
 
     voted, damaging = "size(array_compact(calls))", "size(filter(calls, call -> call))"
     majority = f"IF({voted} > 0, 2 * {damaging} >= {voted}, NULL)"
@@ -123,7 +120,7 @@ def predictor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("place")
         .agg(*counts)
         .selectExpr(
-            f"{_name_at([*predictors, 'consensus'], 'place')} AS predictor",
+            f"{literal_array([*predictors, 'consensus'])}[place] AS predictor",
             *("tp", "fp", "fn", "tn"),
             "try_divide(tp, tp + fn) AS sensitivity",
             "try_divide(tn, tn + fp) AS specificity",
@@ -187,3 +184,26 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr("score_name", f"array{PERCENTS}[place] AS percent", "value_count", "estimate")
     )
+
+
+def assay_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per assayed gene, how well CADD follows measured function (Pearson's ``correlation``).
+
+    Assays are independent of the clinical assertions on which many predictors were trained.
+    """
+    measured = (
+        filter_complete_keys(read_release(spark, folder, clinmave()))
+        .where("gene_name <> '' AND Functional_score IS NOT NULL AND NOT isnan(Functional_score)")
+        .groupBy("gene_name", *VARIANT_KEY)
+        .agg(F.avg("Functional_score").alias("function"))
+    )
+    scored = views.predictor_rows(spark, folder).select(*VARIANT_KEY, "cadd_phred").dropna()
+    spread = F.stddev_pop("function") * F.stddev_pop("score")
+    correlation = F.try_divide(F.covar_pop("function", "score"), spread)
+    return (
+        lookup(scored, measured, VARIANT_KEY, "inner")
+        .groupBy("gene_name", *VARIANT_KEY, "function")
+        .agg(F.max("cadd_phred").alias("score"))
+        .groupBy("gene_name")
+        .agg(F.count("*").alias("variant_count"), correlation.alias("correlation"))
+    )

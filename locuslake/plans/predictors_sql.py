@@ -4,6 +4,7 @@ from itertools import combinations
 
 from locuslake.operators.consensus_sql import PREDICTORS, VERDICTS
 from locuslake.plans.clinical_sql import PATHOGENICITY_LABELS
+from locuslake.plans.releases_sql import CLINMAVE
 from locuslake.sources.landing_sql import CANONICAL, COMPLETE, DOT, KEY, PREDICTOR_ROWS, real, text
 
 CANONICAL_TRANSCRIPTS = f"""
@@ -82,3 +83,12 @@ RANK_SCORES = f"""
     FROM (
         SELECT {KEY}, max(cadd_phred) AS cadd_phred, max(revel_score) AS revel_score
         FROM {PREDICTOR_ROWS} WHERE {COMPLETE} GROUP BY ALL)"""
+
+ASSAY_CONCORDANCE = f"""
+    WITH measured AS (
+        SELECT gene_name, {KEY}, avg(Functional_score) AS x FROM ({CLINMAVE})
+        WHERE gene_name <> '' AND isfinite(Functional_score) GROUP BY ALL),
+    predicted AS (SELECT {KEY}, max(cadd_phred) AS y FROM {PREDICTOR_ROWS} GROUP BY ALL)
+    SELECT gene_name, count(*) AS variant_count,
+        CASE WHEN isfinite(corr(x, y)) THEN corr(x, y) END AS correlation
+    FROM measured JOIN predicted USING ({KEY}) WHERE y IS NOT NULL GROUP BY gene_name"""

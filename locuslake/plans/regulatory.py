@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.datasets.variants import remm
+from locuslake.datasets.variants import cosmic_noncoding, remm
 from locuslake.functions.genomic import HUMAN_TAXON, INTERVAL_KEY, SPAN_KEY
 from locuslake.operators.filters import filter_complete_keys
 from locuslake.operators.intervals import catchments, label_regions, merge_intervals, overlap_join
 from locuslake.operators.joins import lookup
 from locuslake.operators.labels import LabelSet
 from locuslake.plans.loading import read_release
-from locuslake.runtime.parallel import map_concurrently
-from locuslake.runtime.workspace import materialize
+from locuslake.runtime.workspace import materialize, materialize_all
 from locuslake.sources import views
 
 IS_ENHANCER = "contains(state_name, 'Enhancer')"
@@ -29,10 +28,9 @@ def _population_variants(spark: SparkSession, folder: str) -> DataFrame:
 def variant_chromatin_states(spark: SparkSession, folder: str) -> DataFrame:
     """For every population variant, the chromatin states it touches and in how many cell lines."""
     # After merging, a base is in at most one segment per cell line and state.
-    merged = merge_intervals(views.chromatin_segments(spark, folder).fillna("", "state_name"), TRACK)
-    variants, segments = map_concurrently(
-        spark, materialize, [_population_variants(spark, folder), merged.replace("", None, "state_name")]
-    )
+    named = views.chromatin_segments(spark, folder).fillna("", "state_name")
+    merged = merge_intervals(named, TRACK).replace("", None, "state_name")
+    variants, segments = materialize_all(_population_variants(spark, folder), merged)
     files, states = LabelSet.of(segments, "file_name"), LabelSet.of(segments, "state_name")
     return (
         overlap_join(variants, segments, keep_left=True)
@@ -59,9 +57,7 @@ def variant_position_scores(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max("probability").alias("probability"))
         .dropna()
     )
-    variants, positions = map_concurrently(
-        spark, materialize, [_population_variants(spark, folder), scores]
-    )
+    variants, positions = materialize_all(_population_variants(spark, folder), scores)
     return (
         overlap_join(variants, positions.withColumn("end", F.col("start")), POSITION_BIN_BITS)
         .groupBy(*SPAN_KEY)
@@ -79,8 +75,9 @@ def dnase_state_overlap(spark: SparkSession, folder: str) -> DataFrame:
     Both sides are merged into disjoint regions first, so overlaps can simply be added up.
     """
     segments = views.chromatin_segments(spark, folder).where("state_name IS NOT NULL")
-    merged = [merge_intervals(segments, TRACK), merge_intervals(views.open_chromatin(spark, folder))]
-    regions, open_regions = map_concurrently(spark, materialize, merged)
+    regions, open_regions = materialize_all(
+        merge_intervals(segments, TRACK), merge_intervals(views.open_chromatin(spark, folder))
+    )
     shared = "least(`end`, right_end) - greatest(start, right_start) + 1"
     return (
         overlap_join(regions, open_regions, keep_left=True)
@@ -112,6 +109,27 @@ def merged_enhancers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def open_chromatin_mutations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region of open chromatin, its somatic mutations and the samples that carry one.
+
+    A region hit by different mutations in many samples is a candidate cancer regulatory element.
+    """
+    mutations = (
+        read_release(spark, folder, cosmic_noncoding())
+        .where("chromosome IS NOT NULL AND start BETWEEN 1 AND `end`")
+        .select(*INTERVAL_KEY, "GENOMIC_MUTATION_ID", "SAMPLE_NAME")
+    )
+    merged = merge_intervals(views.open_chromatin(spark, folder))
+    return (
+        overlap_join(*materialize_all(merged, mutations))
+        .groupBy(*INTERVAL_KEY)
+        .agg(
+            F.count_distinct("GENOMIC_MUTATION_ID").alias("mutation_count"),
+            F.count_distinct("SAMPLE_NAME").alias("sample_count"),
+        )
+    )
+
+
 def _transcription_starts(spark: SparkSession, folder: str) -> DataFrame:
     """The positions (``tss``) at which human transcripts start, with the smallest gene id there."""
     tss = "CASE orientation WHEN '+' THEN start WHEN '-' THEN `end` END AS tss"

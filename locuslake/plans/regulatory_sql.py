@@ -1,6 +1,6 @@
 """What the regulatory analyses return, in DuckDB SQL."""
 
-from locuslake.plans.releases_sql import REMM
+from locuslake.plans.releases_sql import COSMIC_NONCODING, REMM
 from locuslake.sources.landing_sql import (
     CHROMATIN_SEGMENTS,
     COMPLETE,
@@ -88,3 +88,11 @@ NEAREST_GENE = f"""
     FROM (SELECT DISTINCT * FROM {OPEN_CHROMATIN}) LEFT JOIN sites USING (chromosome)
     QUALIFY row_number() OVER (
         PARTITION BY chromosome, start, "end" ORDER BY distance, gene_id, tss) = 1"""
+
+OPEN_CHROMATIN_MUTATIONS = f"""
+    SELECT r.chromosome, low AS start, high AS "end",
+        count(DISTINCT GENOMIC_MUTATION_ID) AS mutation_count,
+        count(DISTINCT SAMPLE_NAME) AS sample_count
+    FROM {_merged(OPEN_CHROMATIN, "chromosome")} r JOIN ({COSMIC_NONCODING}) m
+        ON r.chromosome = m.chromosome AND low <= m."end" AND m.start <= high
+    WHERE m.start >= 1 AND m.start <= m."end" GROUP BY r.chromosome, low, high"""

@@ -1,10 +1,14 @@
 """One job per provider release: load it from an input folder and return what was stored.
 
-Each job writes its tables below ``output``, or to scratch storage without one; the ``datasets``
-package says what it does to the records. Stored tables keep the cleaned provider names, such as
-``GERP++_RS``. In the returned rows, the few names that SQL would need to quote are plain.
+The ``datasets`` package says what each does to the records. All take the same options: ``output``,
+the folder below which the tables are written (scratch storage by default), and the fields of
+``LoadOptions``, such as ``single_file=True`` or ``chromosomes=["X", "Y"]``.
+
+Stored tables keep the cleaned provider names, such as ``GERP++_RS``. In the returned rows, the few
+names that SQL would need to quote are plain.
 """
 
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,7 @@ from locuslake.operators.counts import log_rows_per_chromosome
 from locuslake.operators.names import rename_columns
 from locuslake.operators.unions import union_tagged
 from locuslake.operators.values import conform
-from locuslake.plans.loading import DEFAULT_OPTIONS, LoadOptions, load_dataset, load_release
+from locuslake.plans.loading import LoadOptions, load_dataset, load_release
 from locuslake.runtime.parallel import map_concurrently
 from locuslake.runtime.workspace import table_path
 from locuslake.sources.landing import file_delivery, landed_files
@@ -47,224 +51,233 @@ SAMPLE_CALL_TYPES = {
 
 
 def _load(
-    spark: SparkSession, folder: str, dataset: Dataset, output: str | None, tag: str | None = None
+    spark: SparkSession,
+    folder: str,
+    dataset: Dataset,
+    tag: str | None = None,
+    output: str | None = None,
+    **options: Any,
 ) -> DataFrame:
-    return rename_columns(load_release(spark, folder, dataset, output).rows(tag), PLAIN_NAMES)
+    loaded = load_release(spark, folder, dataset, output, LoadOptions(**options))
+    return rename_columns(loaded.rows(tag), PLAIN_NAMES)
 
 
-def dbnsfp_consensus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dbnsfp_consensus(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Count, for each variant on a canonical transcript, the predictors that call it damaging."""
-    return _load(spark, folder, variants.dbnsfp_consensus(), output)
+    return _load(spark, folder, variants.dbnsfp_consensus(), **options)
 
 
-def dbnsfp_variant(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dbnsfp_variant(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the whole predictor release, without filter or vote."""
-    return _load(spark, folder, variants.dbnsfp_variant(), output)
+    return _load(spark, folder, variants.dbnsfp_variant(), **options)
 
 
-def clinvar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clinvar(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load clinical assertions on the primary chromosomes."""
-    return _load(spark, folder, variants.clinvar(), output)
+    return _load(spark, folder, variants.clinvar(), **options)
 
 
-def intervar(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def intervar(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load automated variant classifications on the primary chromosomes."""
-    return _load(spark, folder, variants.intervar(), output)
+    return _load(spark, folder, variants.intervar(), **options)
 
 
-def gnomad(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def gnomad(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the main population frequency release."""
-    return _load(spark, folder, variants.gnomad(), output)
+    return _load(spark, folder, variants.gnomad(), **options)
 
 
-def allofus_regeneron(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def allofus_regeneron(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the two biobank frequency releases."""
-    return _load(spark, folder, variants.allofus_regeneron(), output)
+    return _load(spark, folder, variants.allofus_regeneron(), **options)
 
 
-def annovar_genome(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def annovar_genome(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load genome-wide gene-region annotations, and log the rows written per chromosome."""
-    stored = _load(spark, folder, variants.annovar_genome(), output)
+    stored = _load(spark, folder, variants.annovar_genome(), **options)
     log_rows_per_chromosome("annovar_genome", stored)
     return stored
 
 
-def cadd_splice(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cadd_splice(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load splice scores from headerless per-chromosome files."""
-    return _load(spark, folder, variants.cadd_splice(), output)
+    return _load(spark, folder, variants.cadd_splice(), **options)
 
 
-def mutformer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def mutformer(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load a protein language model's missense scores."""
-    return _load(spark, folder, variants.mutformer(), output)
+    return _load(spark, folder, variants.mutformer(), **options)
 
 
-def remm(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def remm(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load per-position regulatory scores."""
-    return _load(spark, folder, variants.remm(), output)
+    return _load(spark, folder, variants.remm(), **options)
 
 
-def clinmave(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clinmave(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load per-gene functional assay files into one table."""
-    return _load(spark, folder, variants.clinmave(), output)
+    return _load(spark, folder, variants.clinmave(), **options)
 
 
-def cosmic_noncoding(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cosmic_noncoding(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load somatic non-coding mutations."""
-    return _load(spark, folder, variants.cosmic_noncoding(), output)
+    return _load(spark, folder, variants.cosmic_noncoding(), **options)
 
 
-def autopvs1(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def autopvs1(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Combine the shards of a loss-of-function evidence release, and log the rows written."""
-    stored = _load(spark, folder, variants.autopvs1(), output)
+    stored = _load(spark, folder, variants.autopvs1(), **options)
     log_rows_per_chromosome("autopvs1", stored)
     return stored
 
 
-def alphamissense_hg38(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def alphamissense_hg38(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load missense pathogenicity scores for canonical transcripts."""
-    return _load(spark, folder, variants.alphamissense_hg38(), output)
+    return _load(spark, folder, variants.alphamissense_hg38(), **options)
 
 
-def alphamissense_isoforms(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
+def alphamissense_isoforms(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load missense pathogenicity scores for all isoforms."""
-    return _load(spark, folder, variants.alphamissense_isoforms(), output)
+    return _load(spark, folder, variants.alphamissense_isoforms(), **options)
 
 
-def primateai_3d(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def primateai_3d(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load structure-based missense scores."""
-    return _load(spark, folder, variants.primateai_3d(), output)
+    return _load(spark, folder, variants.primateai_3d(), **options)
 
 
-def promoterai(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def promoterai(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load promoter variant scores."""
-    return _load(spark, folder, variants.promoterai(), output)
+    return _load(spark, folder, variants.promoterai(), **options)
 
 
-def encode_hmm(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def encode_hmm(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Convert the chromatin state files of nine cell lines to 1-based interval tables."""
-    return _load(spark, folder, regions.encode_hmm(), output, "table_name")
+    return _load(spark, folder, regions.encode_hmm(), "table_name", **options)
 
 
-def encode_dnase(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def encode_dnase(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Convert open-chromatin clusters to a 1-based interval table."""
-    return _load(spark, folder, regions.encode_dnase(), output)
+    return _load(spark, folder, regions.encode_dnase(), **options)
 
 
-def green_db(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def green_db(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load regulatory regions from gzip and block-gzip files, setting broken ones aside."""
-    return _load(spark, folder, regions.green_db(), output)
+    return _load(spark, folder, regions.green_db(), **options)
 
 
-def panelapp(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def panelapp(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load archives of gene panels into one table."""
-    return _load(spark, folder, regions.panelapp(), output)
+    return _load(spark, folder, regions.panelapp(), **options)
 
 
-def panelapp_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def panelapp_folder(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load a folder of gene panels in which quotes are data."""
-    return _load(spark, folder, regions.panelapp_folder(), output)
+    return _load(spark, folder, regions.panelapp_folder(), **options)
 
 
-def hgmd_variant(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hgmd_variant(
+    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+) -> DataFrame:
     """Load the mutations of the current catalogue version from its archives."""
-    return _load(spark, folder, hgmd.hgmd_variant(), output)
+    return _load(spark, folder, hgmd.hgmd_variant(version), **options)
 
 
-def hgmd_gene_lite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hgmd_gene_lite(
+    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+) -> DataFrame:
     """Load each gene's mutation classes from the current catalogue version."""
-    return _load(spark, folder, hgmd.hgmd_gene_lite(), output)
+    return _load(spark, folder, hgmd.hgmd_gene_lite(version), **options)
 
 
-def hgmd_gene_sorted(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hgmd_gene_sorted(
+    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+) -> DataFrame:
     """Load each gene's phenotypes by mutation class from the current catalogue version."""
-    return _load(spark, folder, hgmd.hgmd_gene_sorted(), output)
+    return _load(spark, folder, hgmd.hgmd_gene_sorted(version), **options)
 
 
-def dbnsfp_gene(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dbnsfp_gene(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the gene table of the predictor release."""
-    return _load(spark, folder, genes.dbnsfp_gene(), output)
+    return _load(spark, folder, genes.dbnsfp_gene(), **options)
 
 
-def cosmic_gene_census(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cosmic_gene_census(
+    spark: SparkSession, folder: str, separator: str = "comma", **options: Any
+) -> DataFrame:
     """Load the cancer gene census."""
-    return _load(spark, folder, genes.cosmic_gene_census(), output)
+    return _load(spark, folder, genes.cosmic_gene_census(separator), **options)
 
 
-def gene_info(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def gene_info(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the human genes of the all-organism gene catalogue."""
-    return _load(spark, folder, genes.gene_info(), output)
+    return _load(spark, folder, genes.gene_info(), **options)
 
 
-def gene2refseq(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def gene2refseq(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load transcript placements."""
-    return _load(spark, folder, genes.gene2refseq(), output)
+    return _load(spark, folder, genes.gene2refseq(), **options)
 
 
-def hgnc(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hgnc(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the approved gene names."""
-    return _load(spark, folder, genes.hgnc(), output)
+    return _load(spark, folder, genes.hgnc(), **options)
 
 
-def midb(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def midb(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load genes' diseases and modes of inheritance."""
-    return _load(spark, folder, genes.midb(), output)
+    return _load(spark, folder, genes.midb(), **options)
 
 
-def morbid_genes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def morbid_genes(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the list of disease genes."""
-    return _load(spark, folder, genes.morbid_genes(), output)
+    return _load(spark, folder, genes.morbid_genes(), **options)
 
 
-def rvis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rvis(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load gene intolerance scores."""
-    return _load(spark, folder, genes.rvis(), output)
+    return _load(spark, folder, genes.rvis(), **options)
 
 
-def gencc(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def gencc(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load gene-disease validity submissions whose quoted fields span lines."""
-    return _load(spark, folder, genes.gencc(), output)
+    return _load(spark, folder, genes.gencc(), **options)
 
 
-def esm_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def esm_scores(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Combine per-protein score files. Every amino acid is returned, even if no file scores it."""
-    stored = _load(spark, folder, proteins.esm_scores(), output)
+    stored = _load(spark, folder, proteins.esm_scores(), **options)
     return conform(stored, {"uniprot_id": "string", **proteins.ESM_COLUMNS})
 
 
-def alphamissense_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def alphamissense_scores(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the gene-level and the two protein-level missense score tables."""
-    return _load(spark, folder, proteins.alphamissense_scores(), output, "table_name").select(
+    return _load(spark, folder, proteins.alphamissense_scores(), "table_name", **options).select(
         *("table_name", "transcript_id", "uniprot_id", "protein_variant"),
         *("mean_am_pathogenicity", "am_pathogenicity", "am_class"),
     )
 
 
-def hpo_annotations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hpo_annotations(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load disease-to-phenotype annotations literally from the release archives."""
-    return _load(spark, folder, phenotypes.hpo_annotations(), output)
+    return _load(spark, folder, phenotypes.hpo_annotations(), **options)
 
 
-def hpo_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def hpo_tables(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the gene, disease and ontology tables of a phenotype release."""
-    return _load(spark, folder, phenotypes.hpo_tables(), output, "table_name")
+    return _load(spark, folder, phenotypes.hpo_tables(), "table_name", **options)
 
 
-def olida(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def olida(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the seven tables of an oligogenic disease release."""
-    return _load(spark, folder, phenotypes.olida(), output, "table_name").select(
+    return _load(spark, folder, phenotypes.olida(), "table_name", **options).select(
         *("table_name", "Entry_Id", "Associated_Variants", "Disease_Name", "Final_Score", "Genes"),
         *("Title__Year", "Gene_Name", "chromosome", "start", "start_raw", "reference", "alternate"),
     )
 
 
 def generic_table(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    spark: SparkSession, folder: str, output: str | None = None, **options: Any
 ) -> DataFrame:
     """Convert each landed folder ``generic/<separator>/`` to a table of its own.
 
@@ -280,7 +293,7 @@ def generic_table(
     def convert(separator: str) -> DataFrame:
         dataset = generic.generic_table(f"by_{quote(separator, safe='')}", separator)
         delivery = file_delivery(files.where(F.col("separator") == separator))
-        stored = load_dataset(dataset, delivery, root, options).rows()
+        stored = load_dataset(dataset, delivery, root, LoadOptions(**options)).rows()
         return conform(rename_columns(stored, PLAIN_NAMES), SAMPLE_CALL_TYPES)
 
     tables = map_concurrently(spark, convert, separators)

@@ -46,7 +46,8 @@ _DBNSFP_COLUMNS = f"""{KEY}, {_kept(DOT, "aaref", "aaalt")}, {integer("hg19_pos"
 
 DBNSFP_VARIANT = f"SELECT {_DBNSFP_COLUMNS} FROM {PREDICTOR_ROWS}"
 
-DBNSFP_CONSENSUS = f"SELECT {_DBNSFP_COLUMNS}, {DAMAGE_PRED_COUNT} FROM {VERDICTS} WHERE {CANONICAL}"
+DBNSFP_CONSENSUS = f"""
+    SELECT {_DBNSFP_COLUMNS}, {DAMAGE_PRED_COUNT} FROM {VERDICTS} WHERE {CANONICAL}"""
 
 CLINVAR = f"""
     SELECT {KEY}, variation_id AS VariationID, string_split(clnsig, '|') AS clin_sig,
@@ -67,7 +68,8 @@ ALLOFUS_REGENERON = f"""
     SELECT * FROM {FREQUENCIES} WHERE cohort IN ('allofus', 'regeneron') AND {PRIMARY}"""
 
 ANNOVAR_GENOME = f"""
-    SELECT {span_key(*_FIRST_FOUR, "f[5]", DOT)}, {text_fields(6, DOT, "Func", "Gene", "ExonicFunc")}
+    SELECT {span_key(*_FIRST_FOUR, "f[5]", DOT)},
+        {text_fields(6, DOT, "Func", "Gene", "ExonicFunc")}
     FROM {line_records("annovar_genome")}"""
 
 CADD_SPLICE = f"""
@@ -138,7 +140,8 @@ ENCODE_DNASE = f"""
 PANELAPP_FOLDER = f"""
     SELECT {text_fields(1, NO_MARKER, "Gene_Symbol", "Sources_semicolon_separated", "Phenotypes")},
         {text_fields(4, NO_MARKER, "Mode_of_inheritance_")}, {integer("f[5]", "INT")} AS Rating,
-        {text_fields(6, NO_MARKER, "Position_Chromosome", "Position_GRCh38_Start", "Position_GRCh38_End")},
+        {text_fields(6, NO_MARKER, "Position_Chromosome")},
+        {text_fields(7, NO_MARKER, "Position_GRCh38_Start", "Position_GRCh38_End")},
         file_name
     FROM (
         SELECT file_name, list_transform(f, lambda t: trim(t, ' ')) AS f
@@ -192,14 +195,14 @@ MORBID_GENES = f"""
     FROM {line_records("morbid_genes", COMMA)}"""
 
 RVIS = f"""
-    SELECT {text_fields(1, "'NA'", "GENE")}, {real("f[2]")} AS RVIS, {real("f[3]")} AS RVIS_percentile,
-        {real("f[4]")} AS OE_ratio
+    SELECT {text_fields(1, "'NA'", "GENE")}, {real("f[2]")} AS RVIS,
+        {real("f[3]")} AS RVIS_percentile, {real("f[4]")} AS OE_ratio
     FROM {line_records("rvis")}"""
 
 GENCC = f"""
-    SELECT {text_fields(1, NO_MARKER, "uuid", "gene_symbol", "disease_title", "classification_title")},
-        {text_fields(5, NO_MARKER, "submitter_title")}, {day("f[6]")} AS submitted_as_date,
-        {text_fields(7, NO_MARKER, "notes")}
+    SELECT {text_fields(1, NO_MARKER, "uuid", "gene_symbol", "disease_title")},
+        {text_fields(4, NO_MARKER, "classification_title", "submitter_title")},
+        {day("f[6]")} AS submitted_as_date, {text_fields(7, NO_MARKER, "notes")}
     FROM (
         SELECT list_transform(f, lambda t: replace(t, chr(10), ' ')) AS f
         FROM {file_records("gencc", "chr(9)")})"""
@@ -214,23 +217,27 @@ ESM_SCORES = rf"""
     FROM {file_records("esm_scores", COMMA)}"""
 
 _MISSENSE_FILES = line_records("alphamissense_scores", comments=True)
-_SUBSTITUTION = f"""{text_fields(2, NO_MARKER, "protein_variant")}, NULL::DOUBLE AS mean_am_pathogenicity,
+_SUBSTITUTION = f"""
+    {text_fields(2, NO_MARKER, "protein_variant")}, NULL::DOUBLE AS mean_am_pathogenicity,
     {real("f[3]")} AS am_pathogenicity, {text_fields(4, NO_MARKER, "am_class")}"""
 
 ALPHAMISSENSE_SCORES = f"""
     WITH records AS (SELECT file_name[:-8] AS table_name, f FROM {_MISSENSE_FILES})
-    SELECT table_name, NULL AS transcript_id, {text_fields(1, NO_MARKER, "uniprot_id")}, {_SUBSTITUTION}
+    SELECT table_name, NULL AS transcript_id, {text_fields(1, NO_MARKER, "uniprot_id")},
+        {_SUBSTITUTION}
     FROM records WHERE table_name = 'AlphaMissense_aa_substitutions'
     UNION ALL BY NAME
     SELECT table_name, {text_fields(1, NO_MARKER, "transcript_id")}, {_SUBSTITUTION}
     FROM records WHERE table_name = 'AlphaMissense_isoforms_aa_substitutions'
     UNION ALL BY NAME
-    SELECT table_name, {text_fields(1, NO_MARKER, "transcript_id")}, {real("f[2]")} AS mean_am_pathogenicity
+    SELECT table_name, {text_fields(1, NO_MARKER, "transcript_id")},
+        {real("f[2]")} AS mean_am_pathogenicity
     FROM records WHERE table_name = 'AlphaMissense_gene_hg38'"""
 
 OLIDA = f"""
     WITH records AS (
-        SELECT lower(file_name[:-5]) AS kind, list_transform(f, lambda t: {text("t", "'N.A.'")}) AS f
+        SELECT lower(file_name[:-5]) AS kind,
+            list_transform(f, lambda t: {text("t", "'N.A.'")}) AS f
         FROM {line_records("olida")})
     SELECT 'OLIDA_' || kind AS table_name, f[1] AS Entry_Id,
         CASE kind WHEN 'combination' THEN f[2] END AS Associated_Variants,
@@ -253,7 +260,9 @@ _FOLDER_SEPARATOR = """CASE lower(split_part(file_path, '/', 2))
     ELSE split_part(file_path, '/', 2) END"""
 
 GENERIC_TABLE = f"""
-    SELECT split_part(file_path, '/', 2) AS separator, {text_fields(1, NO_MARKER, "sample_id", "gene")},
+    SELECT split_part(file_path, '/', 2) AS separator,
+        {text_fields(1, NO_MARKER, "sample_id", "gene")},
         {integer("f[3]", "INT")} AS read_depth, {real("f[4]")} AS allele_fraction,
-        try_cast(f[5] AS BOOLEAN) AS passed, {day("f[6]")} AS collected, {text_fields(7, NO_MARKER, "note")}
+        try_cast(f[5] AS BOOLEAN) AS passed, {day("f[6]")} AS collected,
+        {text_fields(7, NO_MARKER, "note")}
     FROM {file_records("generic", _FOLDER_SEPARATOR)}"""

@@ -9,16 +9,15 @@ from locuslake.functions.genomic import SPAN_KEY
 from locuslake.functions.paths import key_from_filename
 from locuslake.operators import counts
 from locuslake.operators.filters import filter_not_null
-from locuslake.operators.keys import harmonize_key
+from locuslake.operators.keys import share_out
 from locuslake.operators.unions import union_by_name
-from locuslake.plans.loading import load_release, raw_fields
+from locuslake.plans.loading import load_release, open_dataset, shape_table
 from locuslake.runtime.parallel import map_concurrently
 from locuslake.runtime.workspace import table_path
 from locuslake.sinks.parquet import write_partitioned
 from locuslake.sources import views
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.stored import scan_parquet
-from locuslake.sources.tables import clean_fields
 
 # The chromosome in a shard's name: from the first "chr" to the next dot.
 FILED_CHROMOSOME = r"chr([^.]*)\."
@@ -31,7 +30,8 @@ def count_by_chromosome(spark: SparkSession, folder: str, output: str | None = N
     """
 
     def store_and_count(dataset: Dataset) -> DataFrame:
-        ((name, stored),) = load_release(spark, folder, dataset.by_chromosome(), output).tables.items()
+        loaded = load_release(spark, folder, dataset.by_chromosome(), output)
+        ((name, stored),) = loaded.tables.items()
         return counts.count_by_chromosome(stored).select(F.lit(name).alias("table_name"), "*")
 
     datasets = [variants.dbnsfp_variant(), variants.gnomad(), variants.alphamissense_hg38()]
@@ -66,10 +66,12 @@ def partition_audit(spark: SparkSession, folder: str, output: str | None = None)
 
     def audit(dataset: Dataset) -> DataFrame:
         (table,) = dataset.tables
-        rows = harmonize_key(clean_fields(raw_fields(spark, folder, dataset), table.text), table.key)
+        delivery = open_dataset(spark, folder, dataset)
+        rows = shape_table(table, delivery.fields(table.text, table.files, list(table.columns)))
         filed = rows.withColumn("filed_under", key_from_filename(SOURCE, FILED_CHROMOSOME))
         path = table_path(spark, output, f"{table.name}_as_filed")
-        stored = write_partitioned(filed.drop(SOURCE), path, by="filed_under")
+        shared = share_out(filed.drop(SOURCE), delivery.scan(), by="filed_under")
+        stored = write_partitioned(shared, path, by="filed_under")
         return compare_layout(stored, "filed_under").select(F.lit(table.name).alias("dataset"), "*")
 
     sharded = [variants.annovar_genome(), variants.cadd_splice()]
@@ -82,17 +84,19 @@ def chosen_chromosomes(
     """Store population frequencies by chromosome and read back those that match a pattern."""
     rows = views.frequencies(spark, folder, views.GNOMAD).select(*SPAN_KEY, "af")
     path = table_path(spark, output, "gnomad_af")
-    write_partitioned(rows, path)
+    write_partitioned(share_out(rows, scan=rows), path)
     return scan_parquet(spark, path, chromosomes, rows.schema)
 
 
 def preview_frequencies(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
     """The first population frequencies in key order, for a look at a fresh load."""
     columns = [*SPAN_KEY, "af"]
-    return counts.preview(views.frequencies(spark, folder, views.GNOMAD).select(columns), rows, columns)
+    frequencies = views.frequencies(spark, folder, views.GNOMAD).select(columns)
+    return counts.preview(frequencies, rows, order_by=columns)
 
 
 def genes_with_aliases(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the human genes and list, from the stored table, those that have aliases."""
     stored = load_release(spark, folder, genes.gene_info(), output).rows()
-    return filter_not_null(stored, "alias").selectExpr("GeneID AS gene_id", "Symbol AS symbol", "alias")
+    names = stored.selectExpr("GeneID AS gene_id", "Symbol AS symbol", "alias")
+    return filter_not_null(names, "alias")

@@ -28,4 +28,10 @@ def map_concurrently(
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a plain scan has at most half as many tasks as the cluster has cores."""
-    return 2 * scan.select().rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    tasks = scan.select().rdd.getNumPartitions()
+    return 2 * tasks <= scan.sparkSession.sparkContext.defaultParallelism
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before small ones are combined."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

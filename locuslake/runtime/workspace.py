@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.runtime import filesystem
+from locuslake.runtime.parallel import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,3 +52,8 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(first: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables at the same time."""
+    return map_concurrently(first.sparkSession, materialize, [first, *others])

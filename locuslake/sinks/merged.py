@@ -1,7 +1,7 @@
 """A stored table with one row per key, into which batches of rows are merged."""
 
-import itertools
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,22 @@ from locuslake.sinks.ledger import Entry, Ledger
 SMALL_PART_BYTES = 4 << 20
 
 
+def _first_outgrown(sizes: Sequence[int]) -> int:
+    """The place of the oldest part that is about as small as all newer ones together."""
+    for place, size in enumerate(sizes):
+        if size <= sum(sizes[place + 1 :]) + SMALL_PART_BYTES:
+            return place
+    return len(sizes)
+
+
 class MergedTable:
     """Parquet folders, and a ledger whose last entry says which of them make up the table.
 
     A merge writes one new folder and then its entry, so a stop at any point leaves the previous
     state readable. A batch is combined with the newest parts only until an older part is larger
     than all of them together: a small batch doesn't rewrite a large table, and the number of parts
-    stays logarithmic.
+    stays logarithmic. Folders of earlier runs are never removed here; those that the last entry
+    doesn't name can be deleted between runs.
 
     Args:
         spark: The session.
@@ -42,6 +51,7 @@ class MergedTable:
         self._schema = schema
         self._combine = combine
         self._ledger = Ledger(spark, path)
+        self._own_folders: set[str] = set()
 
     def merged_batches(self) -> set[str]:
         """The names of the batches that have been merged."""
@@ -51,14 +61,10 @@ class MergedTable:
         """Insert the new keys of ``rows`` and update the known ones."""
         state = self._ledger.last() or {"parts": [], "replaced": []}
         parts = state["parts"]
-        sizes = [part["bytes"] for part in parts]
-        outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]) + SMALL_PART_BYTES)
-        first = next(outgrown, len(parts))
+        first = _first_outgrown([part["bytes"] for part in parts])
         kept, replaced = parts[:first], parts[first:]
 
-        # Folders are reused, but not those of this state or the one before, which may have readers.
-        in_use = {part["folder"] for part in parts + state["replaced"]}
-        folder = next(name for n in itertools.count() if (name := f"part-{n}") not in in_use)
+        folder = self._free_folder(in_use=parts + state["replaced"])
         target = posixpath.join(self._path, folder)
         rows = rows.unionByName(self._read(replaced)) if replaced else rows
         self._combine(rows).write.parquet(target, mode="overwrite")
@@ -74,6 +80,13 @@ class MergedTable:
         rows = self._read(state["parts"])
         return rows if len(state["parts"]) == 1 else self._combine(rows)
 
+    def _free_folder(self, in_use: Sequence[Entry]) -> str:
+        """A folder that this run wrote and no reader can still need, or else a new one."""
+        reusable = self._own_folders - {part["folder"] for part in in_use}
+        folder = min(reusable, default=f"part-{uuid.uuid4().hex}")
+        self._own_folders.add(folder)
+        return folder
+
     def _read(self, parts: Sequence[Entry]) -> DataFrame:
         folders = (posixpath.join(self._path, part["folder"]) for part in parts)
         return self._spark.read.schema(self._schema).parquet(*folders)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from locuslake.errors import MissingInput
 from locuslake.functions.paths import base_name, decoded_uri, matches_glob
+from locuslake.operators.joins import lookup
 from locuslake.runtime.parallel import leaves_cores_idle
 from locuslake.runtime.workspace import materialize
 from locuslake.sources.formats import TextFormat
@@ -18,10 +19,10 @@ from locuslake.sources.headers import (
     fields_by_position,
     summarize_headers,
 )
-from locuslake.sources.packed import unpack_lines
+from locuslake.sources.packed import is_split, unpack_lines
 
-# A long file's lines are shared among tasks in blocks of this many.
-LINES_PER_BLOCK = 20_000
+# Up to this many lines aren't worth a shuffle to share their parsing among tasks.
+FEW_LINES = 20_000
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -104,8 +105,8 @@ class WholeFiles(Delivery):
         if not summary.names:
             raise _missing(files)
         records = self.records(text, files)
-        if summary.longest_file > LINES_PER_BLOCK or (
-            summary.lines > LINES_PER_BLOCK and leaves_cores_idle(self.scan())
+        if summary.longest_file > FEW_LINES or (
+            summary.lines > FEW_LINES and leaves_cores_idle(self.scan())
         ):
             records = records.hint("rebalance")
         return fields_by_header(records, text, summary)
@@ -114,9 +115,9 @@ class WholeFiles(Delivery):
         return self._files
 
     def headers(self, text: TextFormat, files: str = "*") -> DataFrame:
-        """Each file's ``header``, with the numbers of its first and last significant line."""
+        """Each file's ``header``, with its ``header_no`` and the file's ``line_count``."""
         return self._lines(text, files).selectExpr(
-            SOURCE, "get(lines, 0) AS header", "1 AS header_no", "size(lines) AS last_no"
+            SOURCE, "get(lines, 0) AS header", "1 AS header_no", "size(lines) AS line_count"
         )
 
     def records(self, text: TextFormat, files: str = "*") -> DataFrame:
@@ -134,7 +135,10 @@ class WholeFiles(Delivery):
 
 
 class NumberedLines(Delivery):
-    """Files given line by line, as rows of ``file_path``, ``line_no`` and ``line_text``."""
+    """Files given line by line, as rows of ``file_path``, a rising ``line_no`` and ``line_text``.
+
+    If all files have the same header on the same line, their records are never shuffled.
+    """
 
     def __init__(self, lines: DataFrame) -> None:
         super().__init__(lines.sparkSession)
@@ -151,7 +155,7 @@ class NumberedLines(Delivery):
         headers = lines.groupBy(SOURCE).agg(
             F.expr("min_by(line, line_no) AS header"),
             F.expr("min(line_no) AS header_no"),
-            F.expr("max(line_no) AS last_no"),
+            F.expr("count(*) AS line_count"),
         )
         summary = summarize_headers(headers, text)
         if not summary.names:
@@ -159,20 +163,12 @@ class NumberedLines(Delivery):
         if summary.uniform and summary.line_no is not None and not text.verbatim:
             records = lines.where(f"line_no > {summary.line_no}")
         else:
-            records = self._beside_headers(lines, headers).where("line_no > header_no")
+            records = lookup(lines, headers, [SOURCE], "inner").where("line_no > header_no")
         return fields_by_header(records, text, summary)
 
     def scan(self) -> DataFrame:
         return self._lines
 
-    @staticmethod
-    def _beside_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        """Join by file and block of lines, so that no file's lines all meet in one task."""
-        blocks = f"sequence(header_no DIV {LINES_PER_BLOCK}, last_no DIV {LINES_PER_BLOCK})"
-        return lines.selectExpr("*", f"line_no DIV {LINES_PER_BLOCK} AS block").join(
-            headers.selectExpr("*", f"explode({blocks}) AS block"), [SOURCE, "block"]
-        )
-
 
 class PackedFiles(NumberedLines):
     """Archives and compressed files, one per row of ``file_path`` and ``file_bytes``.
@@ -184,8 +180,14 @@ class PackedFiles(NumberedLines):
     def __init__(self, files: DataFrame) -> None:
         self._unpacked = materialize(unpack_lines(files))
         intact = self._unpacked.where("damage IS NULL")
+        if is_split(files):
+            # The task that finds damage can't hold back the lines of the file's other pieces.
+            intact = intact.join(self.broken_files(), "file_path", "left_anti")
         super().__init__(intact.selectExpr("member_path AS file_path", "line_no", "line_text"))
 
+    def scan(self) -> DataFrame:
+        return self._unpacked
+
     def broken_files(self) -> DataFrame:
-        broken = self._unpacked.where("damage IS NOT NULL")
-        return broken.selectExpr("file_path", "damage AS reason")
+        damaged = self._unpacked.where("damage IS NOT NULL")
+        return damaged.groupBy("file_path").agg(F.min("damage").alias("reason"))

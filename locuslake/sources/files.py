@@ -9,8 +9,12 @@ from locuslake.errors import MissingInput
 from locuslake.sources.deliveries import Delivery, PackedFiles, TextFiles, WholeFiles
 from locuslake.sources.packed import GZIP_ENDINGS, TAR_ENDINGS
 
-# Larger files aren't loaded into a row; the task that unpacks one streams it from its path.
-MAX_INLINE_BYTES = 128 << 20
+# Larger files aren't loaded into a row. Tasks read them by path, in pieces if they are block gzip.
+MAX_INLINE_BYTES = 64 << 20
+PIECE_BYTES = 8 << 20
+
+# A plain file up to this size can be split into its lines within one row.
+MAX_WHOLE_FILE_BYTES = 256 << 20
 
 # Packings that Spark's own text readers don't recognise.
 FOREIGN_ENDINGS = (*TAR_ENDINGS, ".bgz")
@@ -26,24 +30,32 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         raise
 
 
-def files_to_unpack(listing: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """A listing as ``file_path`` and ``file_bytes``, the latter null for very large files."""
-    small = listing.where(f"length <= {max_inline_bytes}").select("path", "content")
-    large = listing.where(f"length > {max_inline_bytes}").selectExpr("path", "binary(NULL)")
-    return small.union(large).toDF("file_path", "file_bytes")
+def files_to_unpack(listing: DataFrame) -> DataFrame:
+    """A listing as input for unpacking: small files with their bytes, large ones as pieces."""
+    small = listing.where(f"length <= {MAX_INLINE_BYTES}").selectExpr("path", "content", "NULL")
+    pieces = (
+        listing.where(f"length > {MAX_INLINE_BYTES}")
+        .selectExpr("path", f"explode(sequence(0L, length - 1, {PIECE_BYTES}L)) AS offset")
+        .selectExpr("path", "binary(NULL)", f"array(offset, offset + {PIECE_BYTES})")
+        .repartition(listing.sparkSession.sparkContext.defaultParallelism)
+    )
+    return small.union(pieces).toDF("file_path", "file_bytes", "piece")
 
 
 def open_files(spark: SparkSession, path: str, file_by_file: bool = False) -> Delivery:
     """Open a file, a folder with its subfolders, or a glob.
 
-    With ``file_by_file``, each file stands for itself: its own header names its fields, and a
-    damaged one is set aside. Without, the files are shards of one table and take the faster way
-    through Spark's CSV reader, unless they are packed in a way that it can't read.
+    With ``file_by_file``, each file stands for itself: its own header names its fields, a damaged
+    one is set aside, and a large block-gzip file is shared among tasks. Without, the files are
+    shards of one table and go straight through Spark's CSV reader, one task per gzip file, unless
+    they are packed in a way that it can't read.
     """
     listing = list_files(spark, path)
     needs_unpacking = FOREIGN_ENDINGS + (GZIP_ENDINGS if file_by_file else ())
     if any(name.endswith(needs_unpacking) for name in listing.inputFiles()):
         return PackedFiles(files_to_unpack(listing))
-    if file_by_file:
+    if not file_by_file:
+        return TextFiles(spark, path)
+    if listing.where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
         return WholeFiles(listing.selectExpr("path AS file_path", "content AS file_bytes"))
-    return TextFiles(spark, path)
+    return PackedFiles(files_to_unpack(listing))

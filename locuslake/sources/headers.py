@@ -38,12 +38,12 @@ class HeaderSummary:
 
 
 def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
-    """Summarise one row per file of ``header``, ``header_no`` and ``last_no``.
+    """Summarise one row per file of ``header``, ``header_no`` and ``line_count``.
 
     One row per column name is collected, however many files and orders of names there are.
     """
     columns = (
-        headers.select("header_no", "last_no", text.header_names("header").alias("names"))
+        headers.select("header_no", "line_count", text.header_names("header").alias("names"))
         .selectExpr("*", "posexplode_outer(names) AS (place, name)")
         .where("name IS NOT NULL")
         .groupBy("name")
@@ -53,8 +53,8 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
             F.expr("min(place) = max(place) AS fixed"),
             F.expr("bool_or(array_position(names, name) <= place) AS repeated"),
             F.expr("IF(min(header_no) = max(header_no), min(header_no), NULL) AS header_no"),
-            F.expr("max(last_no) AS last_no"),
-            F.expr("sum(last_no) AS lines"),
+            F.expr("max(line_count) AS longest"),
+            F.expr("sum(line_count) AS lines"),
         )
         .take(MAX_COLUMNS + 1)
     )
@@ -68,7 +68,7 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
         names=tuple(name for _, name in sorted((column.place, column.name) for column in columns)),
         uniform=in_every_file and all(column.fixed for column in columns),
         line_no=line_numbers.pop() if len(line_numbers) == 1 else None,
-        longest_file=max((column.last_no for column in columns), default=0),
+        longest_file=max((column.longest for column in columns), default=0),
         lines=max((column.lines for column in columns), default=0),
     )
 
@@ -86,10 +86,8 @@ def fields_by_header(records: DataFrame, text: TextFormat, summary: HeaderSummar
         records = records.where("line <> header")
     if summary.uniform:
         return fields_by_position(records, text, summary.names)
-    split = records.select(
-        SOURCE, text.split_fields("line").alias("fields"), text.header_names("header").alias("names")
-    )
-    return split.selectExpr(
+    arrays = {"fields": text.split_fields("line"), "names": text.header_names("header")}
+    return records.withColumns(arrays).selectExpr(
         *(
             f"get(fields, int(array_position(names, {literal(name)})) - 1) AS {quoted(name)}"
             for name in summary.names

@@ -5,12 +5,14 @@ step runs in Python. Members are streamed in blocks and never extracted: a membe
 ever data, and no name can make a job write anywhere.
 
 The input is a table of ``file_path`` and ``file_bytes``. Where the bytes are null, the file is too
-large for a row and is streamed from its path.
+large for a row and is streamed from its path. Such a file can also be given as several rows, each
+with a byte range ``piece``; if it is block gzip, these are then unpacked by different tasks.
 """
 
 import gzip
 import hashlib
 import io
+import re
 import sys
 import tarfile
 import zlib
@@ -22,6 +24,7 @@ import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
@@ -32,6 +35,12 @@ GZIP_ENDINGS = (".gz", ".bgz", ".tgz")
 TAR_ENDINGS = (".tar", ".tar.gz", ".tgz")
 BLOCK_BYTES = 4 << 20
 
+# How every block of a BGZF file begins (SAM specification, section 4.1), and how long one can be.
+BGZF_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00", re.DOTALL)
+BGZF_MAX_BLOCK_BYTES = 1 << 16
+# Deflate can't pack more bytes, and so more lines, than this into one byte.
+MAX_LINES_PER_BYTE = 1032
+
 # Damage to the content. Storage errors are not among these: they fail the task, which is retried.
 DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError)
 
@@ -59,9 +68,16 @@ def unpack_lines(files: DataFrame) -> DataFrame:
     """The numbered lines of every file and archive member.
 
     A file that can't be unpacked to its end gives no lines, only one row with its ``damage``.
-    ``member_path`` is unique per member and ends in the member's name.
+    ``member_path`` is unique per member and ends in the member's name. For a file in pieces, damage
+    stops only its own piece, and line numbers rise but skip from one piece to the next.
     """
-    return files.select("file_path", "file_bytes").mapInArrow(_line_batches, LINES_SCHEMA)
+    piece = F.col("piece") if is_split(files) else F.lit(None).cast("array<bigint>")
+    return files.select("file_path", "file_bytes", piece).mapInArrow(_line_batches, LINES_SCHEMA)
+
+
+def is_split(files: DataFrame) -> bool:
+    """Whether a table of files can hold several pieces of one file."""
+    return "piece" in files.columns
 
 
 def list_members(files: DataFrame) -> DataFrame:
@@ -82,18 +98,18 @@ class _CheckedHeader(tarfile.TarInfo):
             raise tarfile.ReadError(f"archive ends before its end marker: {error}") from error
 
 
-def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes | None]]:
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
-        for path, content in zip(*batch.columns):
-            yield path.as_py(), content.as_py()
+        for values in zip(*batch.columns):
+            yield [value.as_py() for value in values]
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
+def _open(path: str, content: bytes | None = None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
     store, location = arrow_fs.FileSystem.from_uri(uri)
-    return store.open_input_stream(location, compression=None, buffer_size=BLOCK_BYTES)
+    return io.BufferedReader(store.open_input_file(location), BLOCK_BYTES)
 
 
 def _blocks(stream: BinaryIO) -> Iterator[bytes]:
@@ -121,15 +137,6 @@ def _members(path: str, content: bytes | None) -> Iterator[tuple[str | None, Bin
             pass
 
 
-def _find_damage(path: str, content: bytes | None) -> str | None:
-    try:
-        for _ in _members(path, content):
-            pass
-    except DAMAGE as error:
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
 def _line_blocks(stream: BinaryIO) -> Iterator[list[str]]:
     encoding = "utf-8-sig"
     for block in _blocks(stream):
@@ -138,16 +145,65 @@ def _line_blocks(stream: BinaryIO) -> Iterator[list[str]]:
         yield text.replace("\r\n", "\n").removesuffix("\n").split("\n")
 
 
+def _next_bgzf_block(stream: BinaryIO, offset: int) -> int:
+    """Where the first block at or after ``offset`` begins, or else the file's end."""
+    size = stream.seek(0, io.SEEK_END)
+    for start in range(offset, size, BGZF_MAX_BLOCK_BYTES):
+        stream.seek(start)
+        if header := BGZF_HEADER.search(stream.read(2 * BGZF_MAX_BLOCK_BYTES)):
+            return start + header.start()
+    return size
+
+
+def _bgzf_piece(path: str, start: int, end: int) -> BinaryIO:
+    """The text of the blocks that begin in a byte range.
+
+    As with any split of a text file, a piece reads on through the next line end, and leaves its own
+    first line to the piece before.
+    """
+    with _open(path) as stream:
+        first, last = _next_bgzf_block(stream, start), _next_bgzf_block(stream, end)
+        stream.seek(first)
+        own = gzip.GzipFile(fileobj=io.BytesIO(stream.read(last - first))).read()
+        text = io.BytesIO(own + gzip.GzipFile(fileobj=stream, mode="rb").readline())
+    if start > 0:
+        text.readline()
+    return text
+
+
+def _is_bgzf_text(path: str) -> bool:
+    if path.endswith(TAR_ENDINGS) or not path.endswith(GZIP_ENDINGS):
+        return False
+    with _open(path) as stream:
+        return bool(BGZF_HEADER.match(stream.read(BGZF_MAX_BLOCK_BYTES)))
+
+
+def _verified_members(
+    path: str, content: bytes | None, piece: list[int] | None
+) -> Iterable[tuple[str | None, BinaryIO]]:
+    """The members that one input row stands for. Any damage is raised before the first is read."""
+    if piece and _is_bgzf_text(path):
+        return [(None, _bgzf_piece(path, *piece))]
+    if piece and piece[0] > 0:
+        return []
+    # A first pass finds damage, so that the second can pass lines on without holding them.
+    for _ in _members(path, content):
+        pass
+    return _members(path, content)
+
+
 def _line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(LINES_SCHEMA)
-    for path, content in _files(batches):
-        # A first pass finds damage, so that the second can pass lines on without holding them.
-        if damage := _find_damage(path, content):
+    for path, content, piece in _rows(batches):
+        try:
+            members = _verified_members(path, content, piece)
+        except DAMAGE as error:
+            damage = f"{type(error).__name__}: {error}"
             yield pa.RecordBatch.from_pylist([{"file_path": path, "damage": damage}], schema)
             continue
-        for member_no, (name, stream) in enumerate(_members(path, content), start=1):
+        for member_no, (name, stream) in enumerate(members, start=1):
             member_path = path if name is None else f"{path}/{member_no}/{name}"
-            first = 1
+            first = 1 + (piece[0] * MAX_LINES_PER_BYTE if piece else 0)
             for lines in _line_blocks(stream):
                 count = len(lines)
                 paths = [pa.repeat(path, count), pa.repeat(member_path, count)]
@@ -168,7 +224,7 @@ def _describe(stream: BinaryIO) -> dict[str, object]:
 
 def _manifest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(MANIFEST_SCHEMA)
-    for path, content in _files(batches):
+    for path, content in _rows(batches):
         try:
             rows = [
                 {"member_no": member_no, "member": name, "broken": False, **_describe(stream)}

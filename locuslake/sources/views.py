@@ -17,7 +17,13 @@ from locuslake.operators.values import cast_columns, nullify_marker
 from locuslake.sources.landing import landing_table
 
 GNOMAD = "gnomad"
-PREDICTOR_SCORES = ("revel_score", "cadd_phred", "gerp_rs", "phylop_score", "fathmm_xf_coding_score")
+PREDICTOR_SCORES = (
+    "revel_score",
+    "cadd_phred",
+    "gerp_rs",
+    "phylop_score",
+    "fathmm_xf_coding_score",
+)
 
 VARIANT_SOURCES = dict(zip(VARIANT_KEY, ("chrom", "pos", "ref_allele", "alt_allele")))
 SPAN_SOURCES = dict(zip(SPAN_KEY, ("chrom", "start_pos", "end_pos", "ref_allele", "alt_allele")))

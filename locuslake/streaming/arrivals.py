@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from locuslake.runtime import filesystem
 from locuslake.sources.deliveries import text_schema
@@ -18,14 +18,17 @@ FILES_PER_BATCH = 1000
 _NEVER_TOO_OLD = "36500d"
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+
+
 def landing_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A landing table as a stream of the part files that are added to it."""
     # As a glob, the path may be a single file too; a plain path would have to be a folder.
     path = posixpath.join(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", _NEVER_TOO_OLD).parquet(path)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def field_stream(
@@ -42,10 +45,11 @@ def field_stream(
     """
     shards = posixpath.join(folder, release)
     if filesystem.exists(spark, shards):
-        reader = spark.readStream.schema(text_schema(headers)).options(**text.csv_options())
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD).csv(shards)
+        reader = _reader(spark, files_per_batch).options(**text.csv_options())
+        return reader.schema(text_schema(headers)).csv(shards)
     layout = FIELD_TABLES[release]
-    return layout.provider_fields(landing_stream(spark, folder, layout.table, files_per_batch), headers)
+    landed = landing_stream(spark, folder, layout.table, files_per_batch)
+    return layout.provider_fields(landed, headers)
 
 
 def catch_up(writer: DataStreamWriter, table: str) -> None:

@@ -55,7 +55,8 @@ def append_annotated(records: DataFrame, frequencies: DataFrame, path: str) -> D
 
 
 def _first_and_last(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("variation_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    ends = F.min("first").alias("first"), F.max("last").alias("last")
+    return spans.groupBy("variation_id").agg(*ends)
 
 
 def watch_reclassifications(records: DataFrame, path: str) -> DataFrame:
@@ -65,7 +66,8 @@ def watch_reclassifications(records: DataFrame, path: str) -> DataFrame:
         "variation_id", assertion.alias("first"), assertion.alias("last")
     )
     table = MergedTable(records.sparkSession, path, spans.schema, _first_and_last)
-    catch_up(spans.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), batch)), path)
+    writer = spans.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), batch))
+    catch_up(writer, path)
     return (
         table.read()
         .where("first.significance <> last.significance")
@@ -99,6 +101,6 @@ def stream_clinvar_reclassified(
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Watch arriving clinical records for variations that no longer have their first significance."""
+    """Watch arriving clinical records for variations whose significance is no longer the first."""
     records = _arriving_records(spark, folder, files_per_batch)
     return watch_reclassifications(records, table_path(spark, output, "clinvar_significance"))

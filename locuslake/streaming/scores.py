@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.datasets.proteins import substitution_scores
 from locuslake.datasets.variants import DBNSFP_COLUMNS, dbnsfp_consensus
 from locuslake.functions.genomic import VARIANT_KEY
-from locuslake.plans.loading import LoadOptions, shape_table
+from locuslake.plans.loading import LoadOptions, open_dataset, shape_table
 from locuslake.runtime.workspace import table_path
 from locuslake.sources.stored import scan_parquet
 from locuslake.streaming.arrivals import FILES_PER_BATCH, catch_up, field_stream, landing_stream
@@ -28,11 +28,13 @@ def stream_consensus(
     dataset = dbnsfp_consensus()
     (table,) = dataset.tables
     fields = field_stream(spark, folder, dataset.delivery, table.text, headers, files_per_batch)
-    shaped = shape_table(table, fields, LoadOptions(infer_types=False), cluster=True)
+    arrived = open_dataset(spark, folder, dataset).scan()
+    shaped = shape_table(table, fields, LoadOptions(infer_types=False), scan=arrived)
     rows = shaped.select(*VARIANT_KEY, "genename", "DamagePredCount")
 
     path = table_path(spark, output, "damage_consensus")
-    catch_up(rows.writeStream.format("parquet").partitionBy("chromosome").option("path", path), path)
+    writer = rows.writeStream.format("parquet").partitionBy("chromosome")
+    catch_up(writer.option("path", path), path)
     return scan_parquet(spark, path, schema=rows.schema)
 
 

@@ -1,9 +1,10 @@
 """Comparing results, and making small provider files."""
 
-import gzip
 import io
 import math
+import struct
 import tarfile
+import zlib
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -50,7 +51,8 @@ def run_sql(folder: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection.sql(sql)
 
 
@@ -84,9 +86,16 @@ def tar(members: Mapping[str, bytes]) -> bytes:
 
 
 def block_gzip(content: bytes, block_bytes: int = 16) -> bytes:
-    """Gzip in many blocks, whose boundaries fall inside lines."""
+    """BGZF in many blocks, whose boundaries fall inside lines, with the closing empty block."""
+
+    def block(data: bytes) -> bytes:
+        deflated = zlib.compress(data, wbits=-15)
+        header = b"\x1f\x8b\x08\x04" + bytes(6) + b"\x06\x00BC\x02\x00"
+        trailer = struct.pack("<II", zlib.crc32(data), len(data))
+        return header + struct.pack("<H", len(deflated) + 25) + deflated + trailer
+
     starts = range(0, len(content), block_bytes)
-    return b"".join(gzip.compress(content[start : start + block_bytes]) for start in starts)
+    return b"".join(block(content[start : start + block_bytes]) for start in starts) + block(b"")
 
 
 def write_files(folder: Path, files: Mapping[str, bytes]) -> str:

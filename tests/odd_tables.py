@@ -25,14 +25,21 @@ ARROW_TYPES = {
     "binary": pa.binary(),
 }
 
-CHROMOSOMES = [*["1", "chr1", "21", "chrX"] * 4, "22", "Chr7", "M", "chr", "chrchr2", "2a", "01", "."]
-POSITIONS = [*["100", "65536", "70000"] * 4, "101", "100.7", " 100 ", "+65535", "0", "-3", "12?", "."]
-ALLELES = [*["A", "C", "G"] * 5, "T", "a", "N", "-", "-", "CG", "ACG", "AGG", "AG", "ACGT" * 900, "."]
-REALS = ["0.5", "0.25", "1e-5", "3E-2", " 0.75", "-0.0", "0", "21.", ".5", "n/a", "NaN", "1e999", "."]
-GENES = [*["HOT"] * 6, "AB1", "ab1", " AB1", "CD2", "OLD3", "MALAT1", "ÉF4", "éf4", "NONE", "-", "."]
+CHROMOSOMES = ["1", "chr1", "21", "chrX"] * 4
+CHROMOSOMES += ["22", "Chr7", "M", "chr", "chrchr2", "2a", "01", "."]
+POSITIONS = ["100", "65536", "70000"] * 4
+POSITIONS += ["101", "100.7", " 100 ", "+65535", "0", "-3", "12?", "."]
+ALLELES = ["A", "C", "G"] * 5
+ALLELES += ["T", "a", "N", "-", "-", "CG", "ACG", "AGG", "AG", "ACGT" * 900, "."]
+REALS = ["0.5", "0.25", "1e-5", "3E-2", " 0.75", "-0.0", "0", "21.", ".5"]
+REALS += ["n/a", "NaN", "1e999", "."]
+GENES = ["HOT"] * 6
+GENES += ["AB1", "ab1", " AB1", "CD2", "OLD3", "MALAT1", "ÉF4", "éf4", "NONE", "-", "."]
 SIGNIFICANCES = [*["Pathogenic", "Benign"] * 2, "Likely_benign|x", "|Benign", "a||a", "pathogenic"]
 STATES = ["4_Enhancer", "5_Enhancer", "weak_enhancer", "1_Promoter", "."]
-TEXTS = ["plain", " padded ", "a, b", 'say "hi"', "back\\slash", "é;β|", "#x", "NA", "N.A.", ".", "-"]
+TEXTS = ["plain", " padded ", "a, b", 'say "hi"', "back\\slash", "é;β|", "#x"]
+TEXTS += ["NA", "N.A.", ".", "-"]
+COHORTS = ["gnomad", "gnomad", "allofus", "regeneron", "o'ther"]
 RELEASES = [date(2024, 1, 8), date(2024, 4, 8), date(2024, 7, 8), date(2024, 10, 8)]
 
 LINE_DATASETS = (
@@ -118,7 +125,7 @@ class OddRows:
         return [
             {
                 **self.key("start_pos"),
-                "cohort": self.random.choice(["gnomad", "gnomad", "allofus", "regeneron", "o'ther"]),
+                "cohort": self.random.choice(COHORTS),
                 "end_pos": self.pick([*POSITIONS, "9000000000000"]),
                 "ac": self.pick(["0", "1", "2", "5.9", "-1", "x"]),
                 "an": self.pick(["0", "4", "10", "20", "."]),
@@ -265,7 +272,8 @@ class OddRows:
             files[f"clinmave/v1/{name}"] = self.file_lines(find_dataset("clinmave").tables[0], 30)
         headers = {"P1": "residue,A,C", "P2-2": "C,U,residue,A", "P3 (é)": "residue,A", "P4": "A"}
         for protein, header in headers.items():
-            choices = [["M 1", "K 2", "."] if name == "residue" else REALS for name in header.split(",")]
+            names = header.split(",")
+            choices = [["M 1", "K 2", "."] if name == "residue" else REALS for name in names]
             records = [",".join(self.pick(values) or "" for values in choices) for _ in range(12)]
             files[f"esm_scores/{protein}_LLR.csv"] = [header, *records, "M 1", "M 1,1,2,3,4,5"]
         (submissions,) = find_dataset("gencc").tables

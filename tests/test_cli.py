@@ -24,7 +24,8 @@ def test_convert_prefers_the_file_and_keeps_names(spark, tmp_path):
 
 
 def test_load_takes_options_and_declared_types(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.bed": tsv("#Chromosome¦Start¦End¦id", "chr1¦0¦9¦007")})
+    regions = tsv("#Chromosome¦Start¦End¦id", "chr1¦0¦9¦007")
+    folder = write_files(tmp_path / "in", {"a.bed": regions})
     choices = ["--option", "zero_based=true", "--type", "id=string"]
     assert run("load", "green_db", "-D", folder, "-O", tmp_path, *choices) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "green_db")), [("1", 1, 9, "007")])
@@ -58,9 +59,9 @@ def test_ingest_finishes_the_good_files_and_then_fails(spark, tmp_path):
 
 
 def test_build_run_and_preview(data_root, tmp_path, capsys):
-    folder = data_root / "sf0.001"
-    assert run("build", "rvis", "-D", folder, "-O", tmp_path) == 0
-    assert run("run", "top_variants_per_gene", "-D", folder, "-O", tmp_path, "--option", "count=1") == 0
+    folders = ["-D", data_root / "sf0.001", "-O", tmp_path]
+    assert run("build", "rvis", *folders) == 0
+    assert run("run", "top_variants_per_gene", *folders, "--option", "count=1") == 0
     capsys.readouterr()
     assert run("preview", tmp_path / "top_variants_per_gene", "--order-by", "genename") == 0
     assert "cadd_phred" in capsys.readouterr().out

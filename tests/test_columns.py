@@ -98,8 +98,9 @@ def test_marker_spares_exempt_and_numeric_columns(spark):
 
 
 def test_patches_fill_only_nulls(spark):
-    df = spark.createDataFrame([("A", None), ("A", 7), ("a", None), (None, None)], "g string, n long")
-    assert_rows(patch_nulls(df, "g", "n", {"A": 1}), [("A", 1), ("A", 7), ("a", None), (None, None)])
+    untouched = [("A", 7), ("a", None), (None, None)]
+    df = spark.createDataFrame([("A", None), *untouched], "g string, n long")
+    assert_rows(patch_nulls(df, "g", "n", {"A": 1}), [("A", 1), *untouched])
 
 
 def test_only_line_feeds_are_flattened(spark):
@@ -108,8 +109,8 @@ def test_only_line_feeds_are_flattened(spark):
 
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_key_has_fixed_types_and_no_prefix(spark):
-    spellings = texts(spark, "chr1", "X", "chrM", "chr1_alt", "Chr2", "chrchr3", "4chr", "chr", None)
-    keyed = harmonize_key(spellings, {"chromosome": "value"})
+    spellings = ["chr1", "X", "chrM", "chr1_alt", "Chr2", "chrchr3", "4chr", "chr", None]
+    keyed = harmonize_key(texts(spark, *spellings), {"chromosome": "value"})
     expected = ["1", "X", "M", "1_alt", "Chr2", "chr3", "4chr", None, None]
     assert_rows(keyed, zip(expected))
     assert_rows(filter_primary_chromosomes(keyed), [("1",), ("X",)])
@@ -132,7 +133,11 @@ def test_bed_starts_become_one_based(spark):
         (parse_gene_key, {"12_ABC": ("12", "ABC"), "12_AB_C": ("12", "AB"), "12": ("12", None)}),
         (
             parse_variant_id,
-            {"chrY-100-A-G": ("Y", 100, "A", "G"), "Y-x-A": ("Y", None, "A", None), None: (None,) * 4},
+            {
+                "chrY-100-A-G": ("Y", 100, "A", "G"),
+                "Y-x-A": ("Y", None, "A", None),
+                None: (None,) * 4,
+            },
         ),
         (
             parse_class_lists,

@@ -42,7 +42,8 @@ ALOFT_CASES = [
 
 
 def check_verdicts(spark, predictor, cases):
-    df = spark.createDataFrame([case[:2] for case in cases], text_schema(["VEP_canonical", predictor]))
+    schema = text_schema(["VEP_canonical", predictor])
+    df = spark.createDataFrame([case[:2] for case in cases], schema)
     assert_rows(with_verdicts(df, {predictor: "verdict"}), cases)
 
 
@@ -76,7 +77,7 @@ def token_lists(*tokens):
     )
 )
 def test_letter_votes_equal_a_plain_count(spark, rows):
-    cases = [(";".join(flags), ";".join(calls), balance_verdict(flags, calls)) for flags, calls in rows]
+    cases = [(*map(";".join, lists), balance_verdict(*lists)) for lists in rows]
     check_verdicts(spark, "SIFT_pred", cases)
 
 
@@ -87,7 +88,8 @@ def test_vote_label(spark):
 
 
 def test_consensus_finds_predictors_by_name_and_keeps_all_columns(spark):
-    columns = ["VEP_canonical", "a.1_pred", "b-c_pred_v2", "c_pred", "MutationTaster_pred", "Aloft_pred"]
+    predictors = ["a.1_pred", "b-c_pred_v2", "c_pred", "MutationTaster_pred", "Aloft_pred"]
+    columns = ["VEP_canonical", *predictors]
     rows = [(".;YES", "T;D", "D;B", None, "D;D", ".;Recessive"), ("YES", *[None] * 5)]
     result = damage_consensus(spark.createDataFrame(rows, text_schema(columns)))
     assert result.columns == [*columns, "DamagePredCount"]

@@ -36,7 +36,8 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 
 def test_distinct_variant_estimates(spark, folder):
-    exact = {row[:2]: row[2:] for row in run_sql(folder, key_checks_sql.EXACT_DISTINCT_VARIANTS).fetchall()}
+    counted = run_sql(folder, key_checks_sql.EXACT_DISTINCT_VARIANTS).fetchall()
+    exact = {row[:2]: row[2:] for row in counted}
     found = rows_of(key_checks.approx_distinct_variants(spark, folder))
     assert sorted(row[:2] for row in found) == sorted(exact)
     for source, chromosome, row_count, estimate in found:
@@ -82,7 +83,10 @@ def test_imputation_beats_every_straight_line(spark, folder):
 
 @pytest.mark.parametrize(
     "fit",
-    [lambda df: models.classify(df, ["x", "gap"]), lambda df: models.regress(df, "label", ["x", "gap"])],
+    [
+        lambda df: models.classify(df, ["x", "gap"]),
+        lambda df: models.regress(df, "label", ["x", "gap"]),
+    ],
     ids=["classify", "regress"],
 )
 class TestModelsOnOddRows:
@@ -102,7 +106,9 @@ class TestModelsOnOddRows:
         assert outputs[0] == outputs[1]
         assert all(0 <= value <= 1 for value in outputs[0])
 
-    @pytest.mark.parametrize("training", [[], [(0.5, 1, False)], [(0.5, 0, False), (0.7, 0, False)]])
+    @pytest.mark.parametrize(
+        "training", [[], [(0.5, 1, False)], [(0.5, 0, False), (0.7, 0, False)]]
+    )
     def test_too_little_training_data_still_gives_values(self, spark, fit, training):
         outputs = self.outputs(spark, fit, [*training, (None, None, False), (0.1, 1, True)])
         assert all(0 <= value <= 1 for value in outputs)

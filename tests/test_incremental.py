@@ -57,7 +57,8 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, odd_folder, tmp_pat
 def test_the_consensus_stream_reads_text_shards(spark, tmp_path):
     def shard(position):
         fields = {"#chr": "chr2", "pos(1-based)": position, "VEP_canonical": "YES", "LRT_pred": "D"}
-        return tsv("¦".join(DBNSFP_COLUMNS), "¦".join(fields.get(name, ".") for name in DBNSFP_COLUMNS))
+        record = dict.fromkeys(DBNSFP_COLUMNS, ".") | fields
+        return tsv("¦".join(record), "¦".join(record.values()))
 
     for position in ("5", "6"):
         write_files(tmp_path / "dbnsfp", {f"{position}.tsv": shard(position)})
@@ -65,7 +66,9 @@ def test_the_consensus_stream_reads_text_shards(spark, tmp_path):
     assert_rows(stored, [("2", start, None, None, None, "1_1") for start in (5, 6)])
 
 
-def test_a_stopped_upsert_goes_on_with_the_unfinished_month(spark, odd_folder, tmp_path, monkeypatch):
+def test_a_stopped_upsert_goes_on_with_the_unfinished_month(
+    spark, odd_folder, tmp_path, monkeypatch
+):
     attempts, append = [], Ledger.append
 
     def stop_once_in_december(ledger, **entry):
@@ -83,29 +86,33 @@ def test_a_stopped_upsert_goes_on_with_the_unfinished_month(spark, odd_folder, t
     assert attempts == ["2024-11", "2024-12", "2024-12", "2025-01"]
 
 
+def valued(ids, value):
+    return ids.selectExpr("id", f"bigint({value}) AS value")
+
+
 @pytest.fixture
 def greatest_values(spark, tmp_path):
-    schema = spark.range(0).selectExpr("id", "id AS value").schema
-    return MergedTable(
-        spark, str(tmp_path), schema, lambda rows: rows.groupBy("id").agg(F.max("value").alias("value"))
-    )
+    def combine(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    return MergedTable(spark, str(tmp_path), valued(spark.range(0), "0").schema, combine)
 
 
 def test_a_failed_merge_leaves_the_previous_state_readable(spark, greatest_values):
     assert greatest_values.read().isEmpty()
-    greatest_values.merge("first", spark.range(2).selectExpr("id", "1L AS value"))
+    greatest_values.merge("first", valued(spark.range(2), 1))
     with pytest.raises(Exception, match="lost"):
-        greatest_values.merge("second", spark.range(3).selectExpr("id", "bigint(raise_error('lost')) AS value"))
+        greatest_values.merge("second", valued(spark.range(3), "raise_error('lost')"))
     assert_rows(greatest_values.read(), [(0, 1), (1, 1)])
     assert greatest_values.merged_batches() == {"first"}
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, greatest_values, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "SMALL_PART_BYTES", 0)
-    greatest_values.merge("large", spark.range(50_000).selectExpr("id", "0L AS value"))
+    greatest_values.merge("large", valued(spark.range(50_000), 0))
     large = data_files(tmp_path)
     for number in range(1, 7):
-        greatest_values.merge(str(number), spark.range(-1, 2).selectExpr("id", f"{number}L AS value"))
+        greatest_values.merge(str(number), valued(spark.range(-1, 2), number))
 
     assert large.items() <= data_files(tmp_path).items()
     assert len(list(tmp_path.glob("part-*"))) <= 6

@@ -20,6 +20,7 @@ from tests.helpers import assert_rows, data_files, tar, tsv, write_files
 
 DBNSFP_HEADER = "#chr¦pos(1-based)¦ref¦alt¦VEP_canonical¦new.1 (x) ¦New_pred¦Aloft_pred"
 GNOMAD_FILE = tsv("#Chr¦Start¦End¦Ref¦Alt¦af", "chr7¦12.0¦12¦A¦G¦0.5")
+REGIONS_FILE = gzip.compress(tsv("#Chromosome¦Start¦End", "chr1¦5¦9"))
 GENE_FILE = tsv("#tax_id¦GeneID¦Synonyms¦chromosome", "9606¦1¦a|b¦7", "10090¦2¦-¦1")
 
 
@@ -30,7 +31,8 @@ def shard(*records):
 def hgmd_archive(version, kinds=("gene_lite", "gene_sorted", "variant")):
     genes = tsv("#EntrezGeneID_GeneSymbol¦Chr¦Start¦End¦Phenotypes", "1_A¦chr1¦5¦9¦DM[x]")
     variants = tsv(f"#Chr¦Start¦End¦Ref¦Alt¦{version}_GENE", "chr1¦5¦5¦A¦-¦A", ".¦5¦5¦A¦-¦A")
-    return tar({f"hg38_{version}_{kind}.txt": genes if "gene" in kind else variants for kind in kinds})
+    contents = {"gene_lite": genes, "gene_sorted": genes, "variant": variants}
+    return tar({f"hg38_{version}_{kind}.txt": contents[kind] for kind in kinds})
 
 
 @pytest.fixture
@@ -60,12 +62,16 @@ def test_one_variant_has_one_key_through_any_provider(load):
         "cadd_splice": tsv("7¦12¦12¦A¦G¦1"),
     }
     for name, content in deliveries.items():
-        assert_rows(load(name, {"f.txt": content}).rows().select(*VARIANT_KEY), [("7", 12, "A", "G")])
+        stored = load(name, {"f.txt": content}).rows()
+        assert_rows(stored.select(*VARIANT_KEY), [("7", 12, "A", "G")])
 
 
 def test_gzip_shards_become_folders_and_unknown_columns_pass_through(spark, load, tmp_path):
     load("dbnsfp_consensus", {"old.gz": shard("9¦1¦A¦C¦YES¦1¦D¦.")})
-    files = {"1.gz": shard("1¦5¦A¦C¦YES¦.¦D¦.", "1¦6¦A¦C¦.¦2¦D¦."), "2.gz": shard("2¦7¦G¦T¦YES¦0.5¦T¦.")}
+    files = {
+        "1.gz": shard("1¦5¦A¦C¦YES¦.¦D¦.", "1¦6¦A¦C¦.¦2¦D¦."),
+        "2.gz": shard("2¦7¦G¦T¦YES¦0.5¦T¦."),
+    }
     load("dbnsfp_consensus", files)
 
     path = str(tmp_path / "dbnsfp_consensus")
@@ -114,17 +120,16 @@ def test_an_incomplete_bundle_writes_nothing(load, tmp_path):
 
 
 def test_a_delivery_of_only_broken_files_keeps_the_earlier_table(load, tmp_path):
-    regions = gzip.compress(tsv("#Chromosome¦Start¦End", "chr1¦5¦9"))
-    load("green_db", {"a.bed.gz": regions})
+    load("green_db", {"a.bed.gz": REGIONS_FILE})
     before = data_files(tmp_path)
-    loaded = load("green_db", {"a.bed.gz": regions[:-5]})
+    loaded = load("green_db", {"a.bed.gz": REGIONS_FILE[:-5]})
     assert loaded.failures and loaded.broken_files.count() == 1
     assert data_files(tmp_path) == before
 
 
 def test_reading_chosen_chromosomes_skips_the_other_folders(spark, tmp_path):
-    rows = spark.createDataFrame([(name, 1) for name in ("2", "20", "21", "3")], ["chromosome", "n"])
-    parquet.write_partitioned(rows, str(tmp_path))
+    rows = [(name, 1) for name in ("2", "20", "21", "3")]
+    parquet.write_partitioned(spark.createDataFrame(rows, ["chromosome", "n"]), str(tmp_path))
     for path in (tmp_path / "chromosome=3").glob("*.parquet"):
         path.write_bytes(b"reading this would fail")
     assert_rows(scan_parquet(spark, str(tmp_path), "2?"), [(1, "20"), (1, "21")])
@@ -138,7 +143,8 @@ def test_reloading_chromosomes_withdraws_rows_and_keeps_absent_ones(spark, tmp_p
     parquet.write_partitioned(old, path)
     untouched = data_files(tmp_path / "chromosome=1")
     for _ in range(2):
-        assert_rows(batches.reload_chromosomes(new, path, ["X", "Y"]), [("1", 1), ("X", 6), ("Y", 4)])
+        stored = batches.reload_chromosomes(new, path, ["X", "Y"])
+        assert_rows(stored, [("1", 1), ("X", 6), ("Y", 4)])
     assert data_files(tmp_path / "chromosome=1") == untouched
 
 
@@ -168,7 +174,7 @@ def test_a_stopped_build_resumes_without_redoing_or_doubling(spark, tmp_path):
     spark.range(5).write.parquet(str(output / "green_db"))
     finished = data_files(output / "gnomad")
 
-    write_files(tmp_path / "in", {"green_db/a.gz": gzip.compress(tsv("#Chromosome¦Start¦End", "1¦5¦9"))})
+    write_files(tmp_path / "in", {"green_db/a.gz": REGIONS_FILE})
     report = batches.build_catalog(spark, request, folder, str(output))
     assert_rows(report, [("gnomad", 1, 1), ("green_db", 2, 1), ("gene_info", 2, 1)])
     assert data_files(output / "gnomad") == finished

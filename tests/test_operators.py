@@ -41,7 +41,12 @@ def test_overlap_join_finds_each_pair_once(spark, bin_bits):
     joined = intervals.overlap_join(
         spark.createDataFrame(left, INTERVALS), spark.createDataFrame(right, INTERVALS), bin_bits
     )
-    pairs = [(*a, *b[1:]) for a in left for b in right if a[0] == b[0] and a[1] <= b[2] >= b[1] <= a[2]]
+    pairs = [
+        (name, start, end, other_start, other_end)
+        for name, start, end in left
+        for other_name, other_start, other_end in right
+        if name == other_name and max(start, other_start) <= min(end, other_end)
+    ]
     assert_rows(joined, pairs)
 
 
@@ -71,7 +76,10 @@ def test_a_catchment_holds_every_base_that_its_site_is_nearest_to(spark, monkeyp
 @pytest.mark.usefixtures("many_partitions")
 def test_ranks_and_medians_of_groups_that_span_slices(spark):
     generator = random.Random(5)
-    groups = {name: [generator.randrange(150) / 4 for _ in range(size)] for name, size in enumerate([1, 2, 3, 4, 400, 401])}
+    groups = {
+        name: [generator.randrange(150) / 4 for _ in range(size)]
+        for name, size in enumerate([1, 2, 3, 4, 400, 401])
+    }
     rows = [(name, value) for name, values in groups.items() for value in values]
     df = spark.createDataFrame([*rows, (0, None), (9, None)], "g int, v double")
     medians = [(name, statistics.median(values)) for name, values in groups.items()]
@@ -103,7 +111,8 @@ def test_label_sets_agree_in_both_representations(spark, label_count):
     rows = [*((1, label) for label in labels * 2), (2, labels[-1]), (2, None), (3, None)]
     df = spark.createDataFrame(rows, "g int, label string")
     sets = LabelSet.of(df, "label")
-    found = df.groupBy("g").agg(sets.collect().alias("s")).select("g", sets.members("s"), sets.size("s"))
+    collected = df.groupBy("g").agg(sets.collect().alias("s"))
+    found = collected.select("g", sets.members("s"), sets.size("s"))
     assert_rows(found, [(1, labels, label_count), (2, labels[-1:], 1), (3, [], 0)])
 
 

@@ -168,10 +168,9 @@ def test_archive_manifest(spark, unpacked):
         if ".tar" in path and members is None:
             expected.append((path, 0, None, None, None, None, True))
         elif ".tar" in path:
-            expected += [
-                (path, n, name, len(data), data.count(b"\n"), hashlib.sha256(data).hexdigest(), False)
-                for n, (name, data) in enumerate(members, start=1)
-            ]
+            for number, (name, data) in enumerate(members, start=1):
+                digest = hashlib.sha256(data).hexdigest()
+                expected.append((path, number, name, len(data), data.count(b"\n"), digest, False))
     assert any(row[-1] for row in expected)
     assert_rows(delivery_checks.archive_manifest(spark, unpacked.folder), expected)
 

@@ -9,13 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from locuslake.errors import MissingInput, SchemaError
-from locuslake.sources import deliveries
+from locuslake.functions.paths import base_name
 from locuslake.sources.deliveries import NumberedLines, PackedFiles
 from locuslake.sources.files import files_to_unpack, list_files, open_files
 from locuslake.sources.formats import TextFormat, resolve_separator
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.packed import BLOCK_BYTES, list_members, unpack_lines
-from locuslake.sources.tables import scan_delimited
+from locuslake.sources.tables import read_text, scan_delimited
 from tests.helpers import assert_rows, block_gzip, tar, tsv, write_files
 
 # For each way a file can arrive: how it is packed, and whether files are read one by one.
@@ -108,8 +108,8 @@ def test_a_header_must_not_repeat_a_name(spark, tmp_path):
         scan_delimited(spark, path, TextFormat(), file_by_file=True)
 
 
-def test_lines_find_their_header_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(deliveries, "LINES_PER_BLOCK", 2)
+@pytest.mark.usefixtures("nothing_fits_in_memory")
+def test_lines_find_the_header_of_their_own_file(spark):
     files = {"a": ["#", "#", "#", "x\ty", "1\t2", "x\ty", "3\t4"], "b": ["y\tx", "5\t6"]}
     rows = [(path, n, line) for path, lines in files.items() for n, line in enumerate(lines, 1)]
     lines = spark.createDataFrame(rows, ["file_path", "line_no", "line_text"])
@@ -125,7 +125,8 @@ def test_missing_files(spark, tmp_path, scan):
 
 
 @pytest.mark.parametrize("max_inline_bytes", [1 << 20, 0], ids=["in a row", "streamed"])
-def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, max_inline_bytes):
+def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, monkeypatch, max_inline_bytes):
+    monkeypatch.setattr("locuslake.sources.files.MAX_INLINE_BYTES", max_inline_bytes)
     table = tsv("n", *map(str, range(100)))
     archive = tar({"a.tsv": table, "b.tsv": table})
     broken = {
@@ -136,17 +137,34 @@ def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, max_inline_bytes):
         "cut_between_members.tar": archive[:1024],
     }
     path = write_files(tmp_path, {**broken, "good.tar": tar({"./../../c.tsv": tsv("n", "-1")})})
-    delivery = PackedFiles(files_to_unpack(list_files(spark, path), max_inline_bytes))
+    delivery = PackedFiles(files_to_unpack(list_files(spark, path)))
     assert_rows(delivery.fields(TextFormat()).drop(SOURCE), [("-1",)])
     reported = {row.file_path.rpartition("/")[2] for row in delivery.broken_files().collect()}
     assert reported == set(broken)
     assert not (tmp_path.parents[1] / "c.tsv").exists()
 
 
+@pytest.mark.parametrize("piece_bytes", [30, 700])
+def test_a_large_block_gzip_file_is_unpacked_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr("locuslake.sources.files.MAX_INLINE_BYTES", 0)
+    monkeypatch.setattr("locuslake.sources.files.PIECE_BYTES", piece_bytes)
+    records = [(n, "é" * (n % 40) or None) for n in range(150)]
+    table = tsv("n¦text", *(f"{n}¦{text or ''}" for n, text in records)).replace(b"\n", b"\r\n")
+    packed = block_gzip(table)
+    damaged = packed[:3000] + bytes(40) + packed[3040:]
+    contents = {"blocks.gz": packed, "one_stream.gz": gzip.compress(table), "damaged.gz": damaged}
+
+    delivery = open_files(spark, write_files(tmp_path, contents), file_by_file=True)
+    assert_rows(read_text(delivery, TextFormat(), {"n": "int"}).drop(SOURCE), records * 2)
+    assert_rows(delivery.broken_files().select(base_name("file_path")), [("damaged.gz",)])
+    assert len(delivery.scan().inputFiles()) > len(contents)
+
+
 def test_lines_are_whole_and_numbered_across_unpacked_blocks(spark):
     count = BLOCK_BYTES // 100
     content = "\r\n".join(f"{n} " + "é" * 120 for n in range(1, count + 1)).encode()
     files = spark.createDataFrame([("a.tar", tar({"big": content}))], ["file_path", "file_bytes"])
-    intact = unpack_lines(files).selectExpr("line_text = concat(line_no, ' ', repeat('é', 120)) AS ok")
+    as_written = "line_text = concat(line_no, ' ', repeat('é', 120)) AS ok"
+    intact = unpack_lines(files).selectExpr(as_written)
     assert_rows(intact.groupBy("ok").count(), [(True, count)])
     assert_rows(list_members(files).select("size_bytes", "line_feeds"), [(len(content), count - 1)])
