@@ -23,3 +23,7 @@ class TableExists(LocusLakeError):
 
 class LoadFailed(LocusLakeError):
     """Some of a dataset's tables weren't written."""
+
+
+class NotATable(LocusLakeError):
+    """A write would have replaced something that isn't a Parquet table."""

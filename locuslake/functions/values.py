@@ -4,6 +4,7 @@ Text that isn't of the wanted type, or is beyond its range, is null. The pattern
 Spark's casts, which accept ``NaN``, ``1d`` or ``2024`` as a date, and which depend on ANSI mode.
 """
 
+from locuslake.errors import SchemaError
 from locuslake.functions.sqltext import literal
 
 WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
@@ -42,7 +43,8 @@ def typed_value(text: str, type_name: str, nan_marker: str | None = None) -> str
             return _cast_if(text, TIMESTAMP, type_name)
         case "boolean":
             return _cast_if(text, BOOLEAN, type_name)
-    raise ValueError(f"text can't be read as {type_name!r}")
+    readable = "string, int, bigint, float, double, date, timestamp or boolean"
+    raise SchemaError(f"text can't be read as {type_name!r}, only as {readable}")
 
 
 def narrowest_type(text: str) -> str:

@@ -36,7 +36,7 @@ def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An inner or left join in which the hot keys of ``rows`` are spread over many tasks.
+    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     Only ``table``'s rows for those keys are copied, in proportion to the key's share. The sample
     just decides which keys to spread; the result is the same whatever it finds. The salt depends on

@@ -1,23 +1,38 @@
-"""Parquet writers. Each returns the table as it now lies in storage."""
+"""Parquet writers. Each returns the table as it now lies in storage.
+
+A writer replaces only an earlier Parquet table. It refuses a path that holds anything else.
+"""
 
 import logging
 import posixpath
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from locuslake.errors import TableExists
+from locuslake.errors import NotATable, TableExists
+from locuslake.runtime import filesystem
 from locuslake.runtime.parallel import map_concurrently
 from locuslake.sources.stored import scan_parquet
 
 logger = logging.getLogger(__name__)
 
-# One task writes a single file, so only a table of at most this many rows gets one.
-MAX_SINGLE_FILE_ROWS = 20_000_000
-# A task that reads one huge compressed shard starts a new file after this many rows.
+# A task that reads one huge compressed shard starts a new file after this many rows. It is also the
+# most that is ever sent through one task to get a single file.
 MAX_ROWS_PER_FILE = 20_000_000
 
+# What Spark leaves in a table's folder: data files, partition folders and its own bookkeeping.
+TABLE_ENTRY = re.compile(
+    r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|_(common_)?metadata|\.spark-staging-.*|\..*\.crc"
+)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    for name in filesystem.list_names(spark, path):
+        if not TABLE_ENTRY.fullmatch(name):
+            raise NotATable(f"{path} holds {name!r}, which isn't part of a Parquet table")
+
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
     return scan_parquet(df.sparkSession, path, schema=df.schema)
@@ -25,11 +40,12 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write in parallel, replacing an earlier table."""
+    _require_replaceable(df.sparkSession, path)
     df.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path, mode="overwrite")
     return _stored(df, path)
 
 
-def write_single_file(df: DataFrame, path: str, max_rows: int = MAX_SINGLE_FILE_ROWS) -> DataFrame:
+def write_single_file(df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Write one part file, replacing an earlier table. The rows are still computed in parallel.
 
     A table of more than ``max_rows`` rows is written whole, but in parallel and with a warning.
@@ -38,11 +54,11 @@ def write_single_file(df: DataFrame, path: str, max_rows: int = MAX_SINGLE_FILE_
     if rows > max_rows:
         logger.warning("%s has %d rows, too many for one file; writing several", path, rows)
         return write_parquet(df, path)
-    df.repartition(1).write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
-    return _stored(df, path)
+    return write_parquet(df.repartition(1), path)
 
 
 def _write_folders(df: DataFrame, path: str, by: str, replacement: str) -> DataFrame:
+    _require_replaceable(df.sparkSession, path)
     writer = df.write.options(
         partitionOverwriteMode=replacement, maxRecordsPerFile=MAX_ROWS_PER_FILE
     )

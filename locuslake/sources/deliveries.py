@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from locuslake.errors import MissingInput
+from locuslake.errors import LocusLakeError, MissingInput
 from locuslake.functions.paths import base_name, decoded_uri, matches_glob
 from locuslake.operators.joins import lookup
 from locuslake.runtime.parallel import leaves_cores_idle
@@ -146,7 +146,7 @@ class NumberedLines(Delivery):
 
     def fields(self, text: TextFormat, files: str = "*", names: Sequence[str] = ()) -> DataFrame:
         if text.multiline:
-            raise ValueError("records that span lines must be read from plain, whole files")
+            raise LocusLakeError("records that span lines must be read from plain, whole files")
         chosen = matches_glob(base_name(SOURCE), files)
         lines = self._lines.where(chosen & text.is_significant("line"))
         if not text.header:
@@ -182,7 +182,7 @@ class PackedFiles(NumberedLines):
         intact = self._unpacked.where("damage IS NULL")
         if is_split(files):
             # The task that finds damage can't hold back the lines of the file's other pieces.
-            intact = intact.join(self.broken_files(), "file_path", "left_anti")
+            intact = lookup(intact, self.broken_files(), ["file_path"], "left_anti")
         super().__init__(intact.selectExpr("member_path AS file_path", "line_no", "line_text"))
 
     def scan(self) -> DataFrame:

@@ -23,6 +23,13 @@ def test_convert_prefers_the_file_and_keeps_names(spark, tmp_path):
     assert len(data_files(tmp_path / "t")) == 1
 
 
+def test_an_output_path_with_other_files_is_left_alone(tmp_path):
+    write_files(tmp_path, {"a.csv": b"n\n1\n"})
+    for output in (tmp_path, tmp_path / "a.csv"):
+        assert run("convert", "-I", tmp_path / "a.csv", "-O", output) == 1
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"n\n1\n"]
+
+
 def test_load_takes_options_and_declared_types(spark, tmp_path):
     regions = tsv("#Chromosome¦Start¦End¦id", "chr1¦0¦9¦007")
     folder = write_files(tmp_path / "in", {"a.bed": regions})
@@ -30,6 +37,7 @@ def test_load_takes_options_and_declared_types(spark, tmp_path):
     assert run("load", "green_db", "-D", folder, "-O", tmp_path, *choices) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "green_db")), [("1", 1, 9, "007")])
     assert run("load", "green_db", "-D", folder, "-O", tmp_path, "--option", "unknown=1") == 1
+    assert run("load", "green_db", "-D", folder, "-O", tmp_path, "--type", "id=decimal") == 1
     assert run("load", "green_db", "-D", tmp_path / "absent", "-O", tmp_path) == 1
 
 

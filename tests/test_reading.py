@@ -16,7 +16,7 @@ from locuslake.sources.formats import TextFormat, resolve_separator
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.packed import BLOCK_BYTES, list_members, unpack_lines
 from locuslake.sources.tables import read_text, scan_delimited
-from tests.helpers import assert_rows, block_gzip, tar, tsv, write_files
+from tests.helpers import assert_rows, block_gzip, executed_plan, tar, tsv, write_files
 
 # For each way a file can arrive: how it is packed, and whether files are read one by one.
 PACKINGS = {
@@ -155,7 +155,9 @@ def test_a_large_block_gzip_file_is_unpacked_in_pieces(spark, tmp_path, monkeypa
     contents = {"blocks.gz": packed, "one_stream.gz": gzip.compress(table), "damaged.gz": damaged}
 
     delivery = open_files(spark, write_files(tmp_path, contents), file_by_file=True)
-    assert_rows(read_text(delivery, TextFormat(), {"n": "int"}).drop(SOURCE), records * 2)
+    rows = read_text(delivery, TextFormat(), {"n": "int"}).drop(SOURCE)
+    assert "hashpartitioning" not in executed_plan(rows)
+    assert_rows(rows, records * 2)
     assert_rows(delivery.broken_files().select(base_name("file_path")), [("damaged.gz",)])
     assert len(delivery.scan().inputFiles()) > len(contents)
 
