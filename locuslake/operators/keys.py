@@ -59,9 +59,11 @@ def share_out(rows: DataFrame, scan: DataFrame, by: str = "chromosome") -> DataF
     """Spread rows over all cores, by locus, if the ``scan`` that they come from has too few tasks.
 
     A gzip shard is read by one task, so a release of 24 shards would leave most of a cluster idle
-    while it is voted on and encoded. A scan with enough tasks isn't shuffled.
+    while it is voted on and encoded. A scan with enough tasks isn't shuffled. Rows of different
+    input tasks are kept apart, so a crowded locus is never gathered in one place.
     """
     if not leaves_cores_idle(scan):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by, F.shiftright("start", LOCUS_WINDOW_BITS))
+    window = F.shiftright("start", LOCUS_WINDOW_BITS)
+    return rows.repartition(cores, by, window, F.spark_partition_id())

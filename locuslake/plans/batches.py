@@ -188,6 +188,7 @@ def publish_releases(records: DataFrame, output: str) -> DataFrame:
             status = "refused"
         return _labelled(count_rows(_rows_at(spark, path)), release_date=day, status=status)
 
+    # One date per table to publish.
     days = sorted(day for (day,) in records.select("release_date").distinct().collect())
     if not days:
         return spark.createDataFrame([], "release_date date, status string, row_count bigint")

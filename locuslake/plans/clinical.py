@@ -122,6 +122,7 @@ def upsert_by_month(records: DataFrame, path: str) -> DataFrame:
     table = MergedTable(spark, path, records.schema, _current_record)
 
     dated = records.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
+    # One row per calendar month.
     months = dated.groupBy("month").count().collect()
     batches = {f"{month:%Y-%m}/{rows}": month for month, rows in months}
     pending = sorted(batches.keys() - table.merged_batches())

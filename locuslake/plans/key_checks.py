@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from locuslake.functions.genomic import SPAN_KEY, VARIANT_KEY, is_bases, on_primary_chromosome
 from locuslake.functions.sqltext import literal_array
 from locuslake.operators.filters import filter_complete_keys, filter_primary_chromosomes
+from locuslake.operators.joins import lookup
 from locuslake.operators.keys import harmonize_key
 from locuslake.operators.labels import LabelSet
 from locuslake.operators.values import nullify_marker
@@ -61,8 +62,9 @@ def key_contract_audit(spark: SparkSession, folder: str, output: str | None = No
 def duplicate_variant_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Predictor keys that occur more than once and would multiply rows in a join.
 
-    ``version_count`` tells plain copies (1) from conflicts. Rows are compared by a SHA-256 of their
-    other fields, so the shuffle carries 32 bytes for each instead of the whole wide row.
+    ``version_count`` tells plain copies (1) from conflicts. The repeated keys are found from the
+    key columns alone. Their rows are then compared by a SHA-256 of the other fields, so no shuffle
+    carries a whole wide row.
     """
     landed = landing_table(spark, folder, "dbnsfp_variants")
     key_fields = list(views.VARIANT_SOURCES.values())
@@ -71,16 +73,15 @@ def duplicate_variant_keys(spark: SparkSession, folder: str) -> DataFrame:
         *key_fields, "genename", f"unhex(sha2(to_json(array({payload})), 256)) AS version"
     )
     keyed = filter_complete_keys(harmonize_key(nullify_marker(narrow, "."), views.VARIANT_SOURCES))
+    repeated = keyed.groupBy(*VARIANT_KEY).agg(F.count("*").alias("row_count"))
     return (
-        keyed.groupBy(*VARIANT_KEY, "genename", "version")
-        .count()
-        .groupBy(*VARIANT_KEY)
+        lookup(keyed, repeated.where("row_count > 1"), VARIANT_KEY, "inner")
+        .distinct()
+        .groupBy(*VARIANT_KEY, "row_count")
         .agg(
-            F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
             F.sort_array(F.collect_set("genename")).alias("genes"),
         )
-        .where("row_count > 1")
     )
 
 

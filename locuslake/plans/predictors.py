@@ -92,7 +92,7 @@ def predictor_agreement(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(
             f"{literal_array(predictors)}[a] AS predictor_a",
             f"{literal_array(predictors)}[b] AS predictor_b",
-            *("both_count", "agree_count", "both_damaging"),
+            "* EXCEPT (a, b)",
             "try_divide(agree_count, both_count) AS agreement",
         )
     )
@@ -121,7 +121,7 @@ def predictor_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         .agg(*counts)
         .selectExpr(
             f"{literal_array([*predictors, 'consensus'])}[place] AS predictor",
-            *("tp", "fp", "fn", "tn"),
+            "* EXCEPT (place)",
             "try_divide(tp, tp + fn) AS sensitivity",
             "try_divide(tn, tn + fp) AS specificity",
         )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from locuslake.datasets import generic, genes, hgmd, phenotypes, proteins, regions, variants
 from locuslake.datasets.spec import Dataset
 from locuslake.operators.counts import log_rows_per_chromosome
-from locuslake.operators.names import rename_columns
+from locuslake.operators.names import rename_columns, select_columns
 from locuslake.operators.unions import union_tagged
 from locuslake.operators.values import conform
 from locuslake.plans.loading import LoadOptions, load_dataset, load_release
@@ -252,10 +252,10 @@ def esm_scores(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
 
 def alphamissense_scores(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the gene-level and the two protein-level missense score tables."""
-    return _load(spark, folder, proteins.alphamissense_scores(), "table_name", **options).select(
-        *("table_name", "transcript_id", "uniprot_id", "protein_variant"),
-        *("mean_am_pathogenicity", "am_pathogenicity", "am_class"),
-    )
+    stored = _load(spark, folder, proteins.alphamissense_scores(), "table_name", **options)
+    identifiers = ["transcript_id", "uniprot_id", "protein_variant"]
+    scores = ["mean_am_pathogenicity", "am_pathogenicity", "am_class"]
+    return stored.select("table_name", *identifiers, *scores)
 
 
 def hpo_annotations(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
@@ -270,10 +270,9 @@ def hpo_tables(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
 
 def olida(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     """Load the seven tables of an oligogenic disease release."""
-    return _load(spark, folder, phenotypes.olida(), "table_name", **options).select(
-        *("table_name", "Entry_Id", "Associated_Variants", "Disease_Name", "Final_Score", "Genes"),
-        *("Title__Year", "Gene_Name", "chromosome", "start", "start_raw", "reference", "alternate"),
-    )
+    stored = _load(spark, folder, phenotypes.olida(), "table_name", **options)
+    location = ["chromosome", "start", "start_raw", "reference", "alternate"]
+    return select_columns(stored, [*stored.drop(*location).columns, *location])
 
 
 def generic_table(
@@ -287,6 +286,7 @@ def generic_table(
     files = landed_files(spark, folder, "generic").selectExpr(
         "*", "split_part(file_path, '/', 2) AS separator"
     )
+    # One name per folder, however many files it holds.
     separators = sorted(row.separator for row in files.select("separator").distinct().collect())
     root = table_path(spark, output, "generic")
 

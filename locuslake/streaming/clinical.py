@@ -31,8 +31,8 @@ def _arriving_records(spark: SparkSession, folder: str, files_per_batch: int) ->
 def append_annotated(records: DataFrame, frequencies: DataFrame, path: str) -> DataFrame:
     """Append each record of a stream once, with its ``gnomad_af``, and return the whole table.
 
-    A batch fills a folder of its own with the records that no earlier folder has. A batch that is
-    replayed after a stop therefore writes the same folder with the same rows again.
+    Records with the same id are copies. A batch fills a folder of its own with those that no
+    earlier folder has, so a batch that is replayed after a stop writes the same folder again.
     """
     spark = records.sparkSession
     records = records.select(*ANNOTATED_FIELDS)
