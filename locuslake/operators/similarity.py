@@ -1,10 +1,13 @@
 """An exact Jaccard similarity join by prefix filtering.
 
 Items are ordered from rare to common. Two sets that must share ``n`` items have their first ``k``
-shared items within their first ``size - n + k``, so only sets whose prefixes have ``k`` items in
-common are compared (Xiao et al., WWW 2008; Wang et al., SIGMOD 2012). Joining on pairs of items
-(``k = 2``) keeps the buckets small even where the vocabulary is small, and an item that very many
-sets have sorts last and so stays out of the prefixes.
+shared items within their first ``size - n + k`` (Wang, Li and Feng, SIGMOD 2012), so an item that
+very many sets have sorts last and stays out of the prefixes.
+
+With a small vocabulary even rare items are in many sets, so sets are matched on triples of items
+instead. Items are hashed into ``m`` groups; among any ``2m + 1`` shared items three fall into one
+group, so only triples within a group are needed (Wang et al., SIGMOD 2016). As ``m`` grows with a
+set's size class, the number of its triples grows only in proportion to its size.
 """
 
 import math
@@ -16,49 +19,47 @@ from pyspark.sql import functions as F
 from locuslake.operators.joins import SideTable, lookup
 from locuslake.runtime.workspace import materialize
 
-# A set with more items than this would have too many pairs, and is matched by single items.
-MAX_SIZE_FOR_PAIRS = 128
 
+def _share_of(size: str, share: Fraction) -> str:
+    """``size`` times ``share``, rounded up, in exact arithmetic."""
+    return f"int((({size}) * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator})"
 
-def _signatures(
-    sets: DataFrame, needed_share: Fraction, by_pairs: str, by_singles: str
-) -> DataFrame:
-    """Each set's signatures, given the share of its items that a partner must have.
 
-    ``at_most`` is the overlap that the set can reach if the signature's items are the first shared
-    ones. ``by_pairs`` and ``by_singles`` are conditions that say which sets get which kind.
+def _signatures(sets: DataFrame, threshold: Fraction, min_size: int, as_smaller: bool) -> DataFrame:
+    """The triples by which each set meets its partners, as the smaller or the larger of a pair.
+
+    A pair meets in the size class of its smaller set. A class is named by its least size, ``base``,
+    and reaches up to twice that.
     """
-    share = f"size * {needed_share.numerator}L"
-    spare = f"size - int(({share} + {needed_share.denominator - 1}) DIV {needed_share.denominator})"
-    singles = (
-        sets.where(by_singles)
-        .selectExpr("set_id", "size", f"posexplode(slice(items, 1, {spare} + 1)) AS (place, item)")
-        .selectExpr("set_id", "size", "xxhash64(item) AS signature", "size - place AS at_most")
-    )
-    pairs = (
-        sets.where(by_pairs)
-        .selectExpr("*", f"posexplode(slice(items, 1, {spare} + 2)) AS (place, item)")
-        .selectExpr("set_id", "size", "place", "item", "explode(slice(items, 1, place)) AS earlier")
-        .selectExpr("set_id", "size", "xxhash64(earlier, item)", "size - place + 1")
+    least_partner = "size" if as_smaller else _share_of("size", threshold)
+    bases = ", ".join(f"{min_size << doublings}L" for doublings in range(31))
+    classes = f"filter(array({bases}), base -> base <= size AND {least_partner} < 2 * base)"
+
+    overlap = threshold / (1 + threshold)
+    groups = f"int({_share_of('2 * base', overlap)} DIV 3)"
+    needed = _share_of(f"size + greatest(base, {least_partner})", overlap)
+    prefix = f"slice(items, 1, size - {needed} + 2 * {groups} + 1)"
+    return (
+        sets.selectExpr("*", f"explode({classes}) AS base")
+        .selectExpr("set_id", "size", "base", f"explode({prefix}) AS item")
+        .groupBy("set_id", "size", "base", F.expr(f"pmod(xxhash64(item), {groups}) AS group"))
+        .agg(F.collect_list(F.xxhash64("item")).alias("codes"))
+        .selectExpr("*", "posexplode(codes) AS (k, third)")
+        .selectExpr("*", "posexplode(slice(codes, 1, k)) AS (j, second)")
+        .selectExpr("*", "explode(slice(codes, 1, j)) AS first")
+        .selectExpr("set_id", "size", "xxhash64(base, first ^ second ^ third) AS signature")
     )
-    return singles.union(pairs)
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Pairs of different sets that may be similar enough; no pair that is gets lost."""
-    part, whole = threshold.numerator, threshold.denominator
-    large = f"size > {MAX_SIZE_FOR_PAIRS}"
-    as_smaller = _signatures(sets, 2 * threshold / (1 + threshold), f"NOT {large}", large)
-    as_larger = _signatures(sets, threshold, f"size <= {MAX_SIZE_FOR_PAIRS // threshold}", large)
+    smaller = _signatures(sets, threshold, min_size, as_smaller=True).alias("x")
+    larger = _signatures(sets, threshold, min_size, as_smaller=False).alias("y")
     return (
-        as_smaller.alias("x")
         # Size estimates don't see how many signatures a set has, so rule out a broadcast.
-        .join(as_larger.alias("y").hint("merge"), "signature")
-        .where(
-            f"""(x.size, x.set_id) < (y.size, y.set_id)
-            AND x.size * {whole}L >= y.size * {part}L
-            AND least(x.at_most, y.at_most) * {whole + part}L >= (x.size + y.size) * {part}L"""
-        )
+        smaller.join(larger.hint("merge"), "signature")
+        .where("(x.size, x.set_id) < (y.size, y.set_id)")
+        .where(f"x.size >= {_share_of('y.size', threshold)}")
         .selectExpr("x.set_id AS set_a", "y.set_id AS set_b")
         .distinct()
     )
@@ -73,8 +74,8 @@ def similar_sets(
     ``min_size`` different non-null items take no part. Owners with equal sets are searched for
     once. A set is held in one row, so the items must come from a bounded vocabulary.
     """
-    if not 0 < threshold <= 1 or math.ceil(2 * threshold / (1 + threshold) * min_size) < 2:
-        raise ValueError("threshold and min_size must make similar sets share at least two items")
+    if not 0 < threshold <= 1 or math.ceil(2 * threshold / (1 + threshold) * min_size) < 3:
+        raise ValueError("threshold and min_size must make similar sets share three items or more")
 
     memberships = df.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
     frequencies = memberships.groupBy("item").agg(F.count("*").alias("frequency"))
@@ -100,7 +101,7 @@ def similar_sets(
         return pairs
 
     verified = (
-        attach(_candidates(sets.rows, threshold), sets, "items")
+        attach(_candidates(sets.rows, threshold, min_size), sets, "items")
         .selectExpr("*", "size(array_intersect(items_a, items_b)) AS shared")
         .selectExpr("set_a", "set_b", "shared", "size(items_a) + size(items_b) AS sizes")
         .where(f"shared * {sum(threshold.as_integer_ratio())}L >= sizes * {threshold.numerator}L")

@@ -1,9 +1,10 @@
 """The distributed operators against brute force, on data that takes their multi-task paths."""
 
+import math
 import random
 import statistics
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def random_intervals(seed, count, span, lengths):
+def random_intervals(seed, number, span, lengths):
     generator = random.Random(seed)
-    starts = (generator.randrange(-span // 10, span) for _ in range(count))
+    starts = (generator.randrange(-span // 10, span) for _ in range(number))
     return [(generator.choice("12"), start, start + generator.choice(lengths)) for start in starts]
 
 
@@ -147,12 +148,17 @@ def test_components_without_edges(spark):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3), Fraction(4, 5)])
-def test_similarity_join_misses_no_pair(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "MAX_SIZE_FOR_PAIRS", 9)
+def test_similarity_join_misses_no_pair(spark, threshold):
     generator = random.Random(7)
     sets = [{0, *generator.sample(range(26), generator.randint(2, 24))} for _ in range(90)]
+    # The hardest pairs: just at the threshold, with all their shared items last in the order.
+    fresh = count(100)
+    for small in [*range(5, 42), 79, 80, 400]:
+        for large in {small, generator.randint(small, small // threshold), small // threshold}:
+            shared = list(islice(fresh, math.ceil((small + large) * threshold / (1 + threshold))))
+            sets += [{*shared, *islice(fresh, size - len(shared))} for size in (small, large)]
     sets += sets[:6] * 2
-    rows = [(owner, item) for owner, items in enumerate(sets) for item in [*items, None, 0]]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in [*items, None]] * 2
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
