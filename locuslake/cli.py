@@ -5,6 +5,7 @@ import inspect
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from locuslake.errors import LoadFailed, LocusLakeError
 from locuslake.jobs import EXAMPLES, JOBS
 from locuslake.operators.counts import preview
 from locuslake.plans import batches
+from locuslake.plans.intake import land_release
 from locuslake.plans.loading import LoadOptions, load_dataset
 from locuslake.runtime import filesystem
 from locuslake.runtime.session import build_session
@@ -118,6 +120,13 @@ def _import_hgmd(spark: SparkSession, args: argparse.Namespace) -> None:
     print("imported versions:", *sorted(batches.imported_hgmd_versions(spark, args.output)))
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a provider's files to the landing tables, from which the analyses read."""
+    dataset = find_dataset(args.dataset)
+    delivery = open_files(spark, args.path, dataset.file_by_file)
+    land_release(dataset, delivery, args.output, args.release_date)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on an input folder and store its result below the output folder."""
     job = (JOBS | EXAMPLES)[args.job]
@@ -187,6 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--version", required=True, help="for example HGMD2024Q1")
     add("--ending", default=".txt", help="what follows the table's name in a member's name")
 
+    add = command("land", _land, output)
+    add("dataset", choices=CATALOG, metavar="DATASET")
+    add("path", help="a file, archive, folder or glob")
+    add("--release-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
     command("run", _run, folder, options, output)("job", choices=JOBS | EXAMPLES, metavar="JOB")
 
     add = command("preview", _preview)

@@ -49,17 +49,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small bookkeeping file that readers see either whole or not at all."""
-    store, location = _locate(spark, path)
-    if store.exists(location):
-        raise FileExistsError(path)
-    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}"))
-    stream = store.create(draft)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    store, location = _locate(spark, draft)
+    stream = store.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not store.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path that isn't taken."""
+    store, destination = _locate(spark, target)
+    if store.exists(destination):
+        raise FileExistsError(target)
+    if not store.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

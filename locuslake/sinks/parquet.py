@@ -91,6 +91,22 @@ def write_if_absent(df: DataFrame, path: str) -> DataFrame:
     return _stored(df, path)
 
 
+def append_once(df: DataFrame, path: str, label: str) -> DataFrame:
+    """Add rows to a table unless rows with this label were added before.
+
+    They are written in full to a folder that readers ignore, and the files are then moved in. A
+    repeated call moves whatever a stop left behind and adds nothing else.
+    """
+    spark = df.sparkSession
+    incoming = posixpath.join(path, "_incoming", label)
+    if not filesystem.exists(spark, posixpath.join(incoming, "_SUCCESS")):
+        write_parquet(df, incoming)
+    for name in filesystem.list_names(spark, incoming):
+        if name.startswith("part-"):
+            filesystem.move(spark, posixpath.join(incoming, name), posixpath.join(path, name))
+    return _stored(df, path)
+
+
 def write_bundle(
     spark: SparkSession, tables: Mapping[str, DataFrame], root: str
 ) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from locuslake.functions.paths import has_ending, matches_glob
 from locuslake.functions.sqltext import literal, quoted
 from locuslake.runtime import filesystem
 from locuslake.sources.deliveries import Delivery, NumberedLines, PackedFiles, WholeFiles
-from locuslake.sources.files import open_files
+from locuslake.sources.files import list_files, open_files
 from locuslake.sources.formats import TextFormat
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.packed import GZIP_ENDINGS, TAR_ENDINGS
@@ -72,20 +72,26 @@ class FieldTable:
     Attributes:
         table: The landing table.
         columns: The landing column of each provider header that isn't just its lower-case form.
-        rows: The condition that selects the release's rows.
-        file_name: The expression that says which file a row came from.
+        tag_column: The column that says whose file, or which file, a row came from.
+        tags: The values of that column that belong to this release; all if none is named.
     """
 
     table: str
     columns: Mapping[str, str]
-    rows: str = "true"
-    file_name: str = "''"
+    tag_column: str | None = None
+    tags: tuple[str, ...] = ()
+
+    def column_of(self, header: str) -> str:
+        """The landing column that holds a provider's field."""
+        return self.columns.get(header, header.lower())
 
     def provider_fields(self, landed: DataFrame, headers: Sequence[str]) -> DataFrame:
         """The release's rows of the landing table, under the provider's headers."""
-        return landed.where(self.rows).selectExpr(
-            *(f"{self.columns.get(name, name.lower())} AS {quoted(name)}" for name in headers),
-            f"{self.file_name} AS {SOURCE}",
+        if self.tags:
+            landed = landed.where(landed[self.tag_column].isin(*self.tags))
+        return landed.selectExpr(
+            *(f"{self.column_of(header)} AS {quoted(header)}" for header in headers),
+            f"{self.tag_column or literal(self.table)} AS {SOURCE}",
         )
 
 
@@ -131,12 +137,12 @@ FIELD_TABLES = {
             "CLINVAR_CLNREVSTAT": "clnrevstat",
         },
     ),
-    "gnomad": FieldTable("allele_frequencies", _SPAN, rows="cohort = 'gnomad'"),
+    "gnomad": FieldTable("allele_frequencies", _SPAN, "cohort", ("gnomad",)),
     "allofus_regeneron": FieldTable(
-        "allele_frequencies", _SPAN, rows="cohort IN ('allofus', 'regeneron')", file_name="cohort"
+        "allele_frequencies", _SPAN, "cohort", ("allofus", "regeneron")
     ),
-    "alphamissense_hg38": FieldTable("missense_scores", _VARIANT, rows="file_set = 'hg38'"),
-    "alphamissense_isoforms": FieldTable("missense_scores", _VARIANT, rows="file_set = 'isoforms'"),
+    "alphamissense_hg38": FieldTable("missense_scores", _VARIANT, "file_set", ("hg38",)),
+    "alphamissense_isoforms": FieldTable("missense_scores", _VARIANT, "file_set", ("isoforms",)),
     "encode_hmm": FieldTable(
         "chromatin_segments",
         {
@@ -146,7 +152,7 @@ FIELD_TABLES = {
             "thickEnd": "thick_end",
             "itemRgb": "item_rgb",
         },
-        file_name="file_name",
+        tag_column="file_name",
     ),
     "encode_dnase": FieldTable(
         "dnase_clusters",
@@ -200,13 +206,24 @@ class LandedFields(Delivery):
         return self._landed
 
 
+def landing_types(name: str) -> dict[str, str]:
+    """A landing table's columns with their types."""
+    return dict(declaration.split() for declaration in SCHEMAS[name].split(","))
+
+
 def landing_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landing table. Its schema is declared, so planning opens no file."""
     return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
 def landed_files(spark: SparkSession, folder: str, release: str) -> DataFrame:
-    """The ``file_path`` and ``file_bytes`` of a release that landed as whole files."""
+    """A release's whole files as ``file_bytes`` and ``file_path``, from the input folder down."""
+    path = posixpath.join(folder, release)
+    if filesystem.exists(spark, path):
+        below = f"substring(path, {len(filesystem.qualified(spark, path)) + 1})"
+        return list_files(spark, path).selectExpr(
+            f"concat({literal(release)}, {below}) AS file_path", "content AS file_bytes"
+        )
     files = landing_table(spark, folder, "release_files")
     return files.where(f"dataset = {literal(release)}").drop("dataset")
 

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from locuslake.datasets import find_dataset
 from locuslake.datasets.spec import Table
-from locuslake.sources.landing import SCHEMAS
+from locuslake.sources.landing import SCHEMAS, landing_types
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -51,8 +51,7 @@ LINE_DATASETS = (
 
 def write_landing_table(folder: Path, name: str, rows: Sequence[dict], part: str = "0") -> None:
     """Add a part file to a landing table; fields that a row doesn't name are null."""
-    fields = (declaration.split() for declaration in SCHEMAS[name].split(","))
-    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in fields)
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in landing_types(name).items())
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"{part}.parquet")
@@ -89,7 +88,7 @@ class OddRows:
         def row() -> dict:
             transcripts = self.random.randint(1, 4)
             values = {"genename": self.pick(GENES), "hg19_pos": self.pick(POSITIONS), **self.key()}
-            for name in SCHEMAS["dbnsfp_variants"].split()[::2]:
+            for name in landing_types("dbnsfp_variants"):
                 count = self.random.choice([transcripts] * 4 + [1, 2, 5])
                 if name == "vep_canonical":
                     values[name] = self.listed(["YES", "YES", ".", "YESX", ""], transcripts, ";")
