@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locuslake.functions.sqltext import quoted
+from locuslake.operators.joins import salted_join
+
 # Each level of bins is 2**6 times coarser than the one below.
 LEVEL_BITS = 6
-# Ordered work is done within tiles of 2**16 bases; one row per tile carries it across them.
-TILE_BITS = 16
+# Ordered work is done within tiles of 2**20 bases; one row per tile carries it across them.
+TILE_BITS = 20
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
@@ -48,10 +51,10 @@ def overlap_join(
     The right side's bounds are returned as ``right_start`` and ``right_end``; its other columns
     must not clash with the left's. This is an equi-join on bins. A pair meets at the level of its
     longer interval, in the bin of the first shared base, so an interval of any length is copied to
-    a bounded number of bins.
+    a bounded number of bins. Both sides are read more than once, so pass stored tables.
 
     Args:
-        left: Intervals with any further columns.
+        left: Intervals with any further columns. A bin crowded with them is shared among tasks.
         right: Intervals with any further columns.
         bin_bits: The finest bins are ``2**bin_bits`` bases wide; about the typical length is best.
         keep_left: Also give each left interval one row in which the right's columns are null, so
@@ -75,10 +78,9 @@ def overlap_join(
 
     left_bins = _in_bins(left_rows, "start", "`end`", "left_level", right_levels)
     right_bins = _in_bins(right_rows, "right_start", "right_end", "right_level", left_levels)
-    # Size estimates don't see the copies that binning makes, so rule out a broadcast. Both sides
-    # are then plain shuffles, in which adaptive execution splits a crowded bin.
+    # Size estimates don't see the copies that binning makes, so rule out a broadcast.
     pairs = (
-        left_bins.join(right_bins.hint("merge"), ["chromosome", "level", "bin_no"])
+        salted_join(left_bins, right_bins.hint("merge"), ["chromosome", "level", "bin_no"], "inner")
         .where(
             """start <= right_end AND right_start <= `end`
             AND level = greatest(left_level, right_level)
@@ -109,6 +111,8 @@ def label_regions(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     local = (
         intervals.withColumn("tile", F.shiftright("start", TILE_BITS))
+        # The join would infer this for one of its sides only, and they could then share no shuffle.
+        .where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*group, "tile"]))
         .withColumn("reach", F.max("end").over(in_tile.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("opening", opening("start", "reach"))
         .withColumn("local_start", F.max("opening").over(in_tile))

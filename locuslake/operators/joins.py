@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 16 << 20
 # A key is hot if it holds this share of the rows, so there are never more than 500 of them.
 HOT_KEY_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.01
+# A key that is sampled less often than this is too small to matter, whatever its share.
+MIN_SAMPLED_ROWS = 20
 # Salts are hashed to tasks, so it takes several per task for the load to even out.
 SALTS_PER_TASK = 32
 
@@ -30,7 +32,8 @@ def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
     largest = sample.rollup("key_hash").count().orderBy(F.desc("count"))
     counts = dict(largest.take(1 + math.ceil(1 / HOT_KEY_SHARE)))
     total = counts.pop(None, 0)
-    return {key: count / total for key, count in counts.items() if count >= HOT_KEY_SHARE * total}
+    least = max(HOT_KEY_SHARE * total, MIN_SAMPLED_ROWS)
+    return {key: count / total for key, count in counts.items() if count >= least}
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from locuslake.operators.intervals import catchments, label_regions, merge_inter
 from locuslake.operators.joins import lookup
 from locuslake.operators.labels import LabelSet
 from locuslake.plans.loading import read_release
-from locuslake.runtime.workspace import materialize, materialize_all
+from locuslake.runtime.workspace import materialize_all
 from locuslake.sources import views
 
 IS_ENHANCER = "contains(state_name, 'Enhancer')"
@@ -121,8 +121,8 @@ def open_chromatin_mutations(spark: SparkSession, folder: str) -> DataFrame:
     )
     merged = merge_intervals(views.open_chromatin(spark, folder))
     return (
-        overlap_join(*materialize_all(merged, mutations))
-        .groupBy(*INTERVAL_KEY)
+        overlap_join(*materialize_all(mutations, merged))
+        .groupBy("chromosome", F.col("right_start").alias("start"), F.col("right_end").alias("end"))
         .agg(
             F.count_distinct("GENOMIC_MUTATION_ID").alias("mutation_count"),
             F.count_distinct("SAMPLE_NAME").alias("sample_count"),
@@ -144,8 +144,10 @@ def _transcription_starts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_gene(spark: SparkSession, folder: str) -> DataFrame:
     """Assign each open-chromatin cluster to the gene whose transcription start is nearest."""
-    clusters = views.open_chromatin(spark, folder).select(*INTERVAL_KEY).distinct()
-    reaches = materialize(catchments(_transcription_starts(spark, folder), "tss"))
+    clusters, reaches = materialize_all(
+        views.open_chromatin(spark, folder).select(*INTERVAL_KEY).distinct(),
+        catchments(_transcription_starts(spark, folder), "tss"),
+    )
     distance = "greatest(0, start - tss, tss - `end`)"
     candidate = f"IF(tss IS NULL, NULL, struct({distance} AS distance, gene_id, tss))"
     return (

@@ -14,6 +14,8 @@ NAMED_SEPARATORS = {"comma": ",", "tab": "\t", "semicolon": ";", "pipe": "|"}
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 # A record whose quoted fields may hold line feeds.
 MULTILINE_RECORD = r'(?:[^"\n]++|"[^"]*+"|")++'
+# What some editors put at the start of a UTF-8 file.
+BYTE_ORDER_MARK = "X'EFBBBF'"
 
 
 def resolve_separator(name: str) -> str:
@@ -73,12 +75,13 @@ class TextFormat:
 
     def significant_lines(self, content: str) -> Column:
         """The header and records of the whole file in column ``content``, without line ends."""
-        text = rf"regexp_replace(string({quoted(content)}), '^\\uFEFF', '')"
+        data = quoted(content)
+        text = f"string(IF(substr({data}, 1, 3) = {BYTE_ORDER_MARK}, substr({data}, 4), {data}))"
         if self.multiline:
             records = f"regexp_extract_all({text}, {literal(MULTILINE_RECORD)}, 0)"
             lines = rf"transform({records}, record -> regexp_replace(record, '\r\\z', ''))"
         else:
-            lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+            lines = rf"split({text}, IF(contains({text}, '\r'), '\r?\n', '\n'))"
         return F.expr(f"filter({lines}, line -> {self._significant('line')})")
 
     def split_fields(self, line: str) -> Column:

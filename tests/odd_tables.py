@@ -79,7 +79,7 @@ class OddRows:
         return dict(zip(names, map(self.pick, (CHROMOSOMES, POSITIONS, ALLELES, ALLELES))))
 
     def interval(self) -> dict:
-        start = self.pick([0, 99, 100, 4096, 65534, 65535, 65536, 69999, 131071, 400_000, 2**40])
+        start = self.pick([0, 99, 100, 4096, 65534, 65535, 65536, 69999, 2**20 - 1, 2**20, 2**40])
         length = self.random.choice([-5, 0, 1, 1, 2, 200, 200, 4464, 65536, 3_000_000])
         end = self.pick([(start or 0) + length])
         return {"chrom": self.pick(CHROMOSOMES), "chrom_start": start, "chrom_end": end}

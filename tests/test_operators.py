@@ -51,6 +51,18 @@ def test_overlap_join_finds_each_pair_once(spark, bin_bits):
     assert_rows(joined, pairs)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_overlap_join_shares_a_crowded_bin_among_tasks(spark):
+    def points(number, position):
+        rows = spark.range(number).selectExpr("id", "'1' AS chromosome", f"{position} AS start")
+        return rows.withColumn("end", F.col("start"))
+
+    crowded = points(30_000, "IF(id % 2 = 0, 0, id * 5000)")
+    joined = intervals.overlap_join(crowded, points(30_000, "id * 5000").drop("id"))
+    per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_merging_follows_chains_across_tiles(spark, monkeypatch, seed):
     monkeypatch.setattr(intervals, "TILE_BITS", 3)

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from locuslake.datasets.variants import dbnsfp_consensus, intervar
+from locuslake.operators.intervals import merge_intervals
 from locuslake.plans import key_checks, predictors, regulatory, stored_checks
 from locuslake.plans.loading import read_release
 from locuslake.runtime import workspace
 from locuslake.runtime.session import METHOD_LIMIT_SETTING, compilable_stages
+from locuslake.sources import views
 from tests.helpers import executed_plan
 
 
@@ -37,6 +39,13 @@ def test_interval_joins_are_equi_joins_on_bins(spark, folder, job):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_merging_intervals_scans_and_shuffles_its_input_once(spark, folder):
+    regions = merge_intervals(views.open_chromatin(spark, folder))
+    regions.collect()
+    final_plan = executed_plan(regions).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_top_variants_are_cut_before_the_shuffle_and_unused_columns_are_not_read(spark, folder):
     plan = executed_plan(predictors.top_variants_per_gene(spark, folder))
     assert re.search("WindowGroupLimit.*Partial", plan)
