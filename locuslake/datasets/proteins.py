@@ -1,8 +1,10 @@
 """Releases that score proteins and their amino-acid substitutions."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from locuslake.datasets.spec import Dataset, Table, typed
+from locuslake.functions.evaluation import computed_once
 from locuslake.functions.paths import key_from_filename
 from locuslake.functions.values import typed_value
 from locuslake.sources.deliveries import WholeFiles
@@ -39,22 +41,19 @@ def substitution_scores(files: DataFrame) -> DataFrame:
     long protein doesn't hold up one task.
     """
     records = WholeFiles(files).records(ESM_FORMAT).hint("rebalance")
+    split = computed_once(
+        uniprot_id=scored_protein(),
+        names=ESM_FORMAT.split_fields("header"),
+        cells=ESM_FORMAT.split_fields("line"),
+    )
     residue = "get(cells, int(array_position(names, 'residue')) - 1)"
+    score = computed_once(score=F.expr(typed_value("cell", "double")))
     return (
-        records.select(
-            scored_protein(),
-            ESM_FORMAT.split_fields("header").alias("names"),
-            ESM_FORMAT.split_fields("line").alias("cells"),
-        )
+        records.select(split)
         .selectExpr("*", f"nullif(nullif({residue}, ''), '{ESM_FORMAT.null_marker}') AS residue")
-        .selectExpr("uniprot_id", "residue", "inline(arrays_zip(names, cells)) AS (letter, cell)")
-        .where("letter <> 'residue'")
-        .selectExpr(
-            "uniprot_id",
-            "residue",
-            "letter AS new_amino_acid",
-            f"{typed_value('cell', 'double')} AS score",
-        )
+        .selectExpr("*", "inline(arrays_zip(names, cells)) AS (new_amino_acid, cell)")
+        .where("length(new_amino_acid) = 1")
+        .select("uniprot_id", "residue", "new_amino_acid", score)
         .where("score IS NOT NULL")
     )
 

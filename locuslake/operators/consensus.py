@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from locuslake.errors import SchemaError
 from locuslake.functions import votes
+from locuslake.functions.evaluation import computed_once
 from locuslake.functions.sqltext import quoted
 from locuslake.operators.names import names_matching
 
@@ -47,14 +48,11 @@ def with_verdicts(df: DataFrame, targets: Mapping[str, str], flags: str = FLAGS)
 def with_verdict_counts(df: DataFrame, flags: str = FLAGS) -> DataFrame:
     """Add ``damage_count`` and ``verdict_count``: predictors with a damaging and any verdict."""
     targets = {name: f"verdict_of_{index}" for index, name in enumerate(predictor_columns(df))}
-    counts = F.struct(
-        votes.count_matches_across(targets.values(), votes.DAMAGE).alias("damage_count"),
-        votes.count_non_null_across(targets.values()).alias("verdict_count"),
+    counts = computed_once(
+        damage_count=votes.count_matches_across(targets.values(), votes.DAMAGE),
+        verdict_count=votes.count_non_null_across(targets.values()),
     )
-    # Coming from a generator, the counts can be filtered on without Spark copying every vote
-    # into the filter.
-    counted = with_verdicts(df, targets, flags).select("*", F.inline(F.array(counts)))
-    return counted.drop(*targets.values())
+    return with_verdicts(df, targets, flags).select("*", counts).drop(*targets.values())
 
 
 def damage_consensus(df: DataFrame, flags: str = FLAGS) -> DataFrame:

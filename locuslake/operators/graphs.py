@@ -20,7 +20,9 @@ from locuslake.runtime.workspace import materialize
 # Ship the per-task helper with each task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# No task holds more edges than this, and idle cores are used for shares down to a fiftieth of it.
 EDGES_PER_TASK = 500_000
+SMALLEST_SHARE = 10_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     equal share of the edges; nodes that two tasks saw link their roots, which gives a smaller graph
     for the next pass. Shares are cut by range, so a hub's edges are split like any others.
     """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     passes: list[DataFrame] = []
     edges = materialize(edges.where("a <> b").select("a", "b"))
     while edge_count := edges.count():
-        tasks = math.ceil(2 * edge_count / edges_per_task)
+        directed = 2 * edge_count
+        tasks = max(math.ceil(directed / edges_per_task), min(cores, directed // SMALLEST_SHARE))
         shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
         contract = partial(_local_components, seed=len(passes))
         roots = materialize(shares.mapInArrow(contract, "node bigint, root bigint"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.datasets import find_dataset
+from locuslake.functions.evaluation import computed_once
 from locuslake.functions.genomic import normalized_gene_name
 from locuslake.functions.lists import split_list
 from locuslake.functions.sqltext import literal_array
@@ -25,7 +26,7 @@ def gene_names(genes: DataFrame) -> DataFrame:
     names = F.concat(F.array("symbol"), F.coalesce(split_list("synonyms", "|"), F.array()))
     return (
         genes.select("gene_id", F.posexplode(names).alias("place", "written"))
-        .withColumn("name", normalized_gene_name("written"))
+        .select("*", computed_once(name=normalized_gene_name("written")))
         .where("name IS NOT NULL")
         .selectExpr("gene_id", "name", "place = 0 AS is_symbol")
     )

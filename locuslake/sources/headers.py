@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.errors import SchemaError
+from locuslake.functions.evaluation import computed_once
 from locuslake.functions.sqltext import literal, quoted
 from locuslake.sources.formats import TextFormat
 
@@ -75,7 +76,7 @@ def summarize_headers(headers: DataFrame, text: TextFormat) -> HeaderSummary:
 
 def fields_by_position(records: DataFrame, text: TextFormat, names: Sequence[str]) -> DataFrame:
     """Name the fields of each ``line`` in order. Absent ones are null; surplus ones are ignored."""
-    return records.select(SOURCE, text.split_fields("line").alias("fields")).selectExpr(
+    return records.select(SOURCE, computed_once(fields=text.split_fields("line"))).selectExpr(
         *(f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(names)), SOURCE
     )
 
@@ -86,8 +87,8 @@ def fields_by_header(records: DataFrame, text: TextFormat, summary: HeaderSummar
         records = records.where("line <> header")
     if summary.uniform:
         return fields_by_position(records, text, summary.names)
-    arrays = {"fields": text.split_fields("line"), "names": text.header_names("header")}
-    return records.withColumns(arrays).selectExpr(
+    arrays = computed_once(fields=text.split_fields("line"), names=text.header_names("header"))
+    return records.select(SOURCE, arrays).selectExpr(
         *(
             f"get(fields, int(array_position(names, {literal(name)})) - 1) AS {quoted(name)}"
             for name in summary.names

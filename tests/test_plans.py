@@ -26,6 +26,10 @@ def test_loading_needs_neither_python_nor_a_shuffle(spark, folder, dataset):
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_a_filter_on_a_field_does_not_split_the_line_again(spark, folder):
+    assert executed_plan(read_release(spark, folder, intervar())).count("split(") == 1
+
+
 @pytest.mark.parametrize("job", [predictors.predictor_agreement, predictors.predictor_accuracy])
 def test_votes_are_not_repeated_in_filters(spark, folder, job):
     steps = executed_plan(job(spark, folder)).splitlines()
