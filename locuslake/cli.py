@@ -116,7 +116,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import_hgmd(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the three tables of one HGMD version beside any other versions."""
     archives = open_files(spark, args.archives, file_by_file=True)
-    batches.import_hgmd_version(archives, args.version, args.output, args.ending)
+    batches.import_hgmd_version(archives, args.version, args.output, args.ending, args.again)
     print("imported versions:", *sorted(batches.imported_hgmd_versions(spark, args.output)))
 
 
@@ -195,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     add("archives", help="an archive, or a folder of archives or unpacked files")
     add("--version", required=True, help="for example HGMD2024Q1")
     add("--ending", default=".txt", help="what follows the table's name in a member's name")
+    add("--again", action="store_true", help="import the version even if it is already there")
 
     add = command("land", _land, output)
     add("dataset", choices=CATALOG, metavar="DATASET")

@@ -21,6 +21,7 @@ from locuslake.sinks.parquet import replace_partition, write_if_absent, write_pa
 from locuslake.sources.deliveries import Delivery, PackedFiles
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.landing import open_delivery
+from locuslake.sources.packed import packed_file_of
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
     """Convert the requested files into one table, going on past missing and broken ones.
 
     Args:
-        requested: The ``file_path`` of each plain or compressed file to convert.
+        requested: The ``file_path`` of each file or archive to convert.
         files: The files that exist, as ``file_path`` and ``file_bytes``.
         table: How to read them. Each stored row also gets the ``file_path`` it came from.
         output: The folder for the table and for the report, ``<table>_report``.
@@ -52,10 +53,10 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
     present = files.join(requested, "file_path", "left_semi")
     delivery = PackedFiles(present.hint("rebalance"))
     try:
-        fields = delivery.fields(table.text, names=list(table.columns))
+        fields = delivery.fields(table.text, table.files, list(table.columns))
     except MissingInput:
         fields = empty_fields(spark, table)
-    rows = shape_table(table, fields).withColumnRenamed(SOURCE, "file_path")
+    rows = shape_table(table, fields).withColumn("file_path", packed_file_of(SOURCE)).drop(SOURCE)
     stored = write_parquet(rows, posixpath.join(output, table.name))
 
     facts = [
@@ -122,16 +123,24 @@ def build_catalog(
 
 def imported_hgmd_versions(spark: SparkSession, output: str) -> set[str]:
     """The versions whose three tables are all in ``output``. Readers should use no others."""
-    return {entry["version"] for entry in Ledger(spark, output).entries() if "version" in entry}
+    entries = Ledger(spark, output).entries()
+    is_whole = {entry["version"]: entry["whole"] for entry in entries if "version" in entry}
+    return {version for version, whole in is_whole.items() if whole}
 
 
 def import_hgmd_version(
-    archives: Delivery, version: str, output: str, ending: str = ".txt"
+    archives: Delivery, version: str, output: str, ending: str = ".txt", again: bool = False
 ) -> None:
-    """Import one version beside any others. Importing a finished version again changes nothing."""
-    if version not in imported_hgmd_versions(archives.spark, output):
+    """Import one version beside any others.
+
+    A finished version is left as it is, unless it is to be imported ``again``, for instance because
+    a broken archive has been replaced. It then doesn't count as imported until that is done.
+    """
+    ledger = Ledger(archives.spark, output)
+    if again or version not in imported_hgmd_versions(archives.spark, output):
+        ledger.append(version=version, whole=False)
         load_dataset(hgmd.hgmd_release(version, ending), archives, output)
-        Ledger(archives.spark, output).append(version=version)
+        ledger.append(version=version, whole=True)
 
 
 def hgmd_release(

@@ -23,7 +23,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
@@ -75,6 +75,12 @@ def unpack_lines(files: DataFrame) -> DataFrame:
     return files.select("file_path", "file_bytes", piece).mapInArrow(_line_batches, LINES_SCHEMA)
 
 
+def packed_file_of(member_path: str) -> Column:
+    """The ``file_path`` that the ``member_path`` in this column belongs to."""
+    archive = "|".join(map(re.escape, TAR_ENDINGS))
+    return F.regexp_replace(member_path, rf"(?s)({archive})/\d+/.*", "$1")
+
+
 def is_split(files: DataFrame) -> bool:
     """Whether a table of files can hold several pieces of one file."""
     return "piece" in files.columns

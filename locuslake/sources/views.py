@@ -30,6 +30,7 @@ SPAN_SOURCES = dict(zip(SPAN_KEY, ("chrom", "start_pos", "end_pos", "ref_allele"
 BED_SOURCES = {"chromosome": "chrom", "start": "chrom_start", "end": "chrom_end"}
 
 _NOT_A_COMMENT = "startswith(chrom, '#') IS NOT TRUE"
+_COHORT_MARKER = f"IF(cohort = '{GNOMAD}', '.', '')"
 
 
 def _typed(
@@ -38,10 +39,6 @@ def _typed(
     return cast_columns(harmonize_key(nullify_marker(landed, marker), key), types)
 
 
-def _without_dot(name: str, condition: str) -> str:
-    return f"IF({name} = '.' AND {condition}, NULL, {name})"
-
-
 def predictor_rows(spark: SparkSession, folder: str) -> DataFrame:
     """dbNSFP's coding substitutions with their scores and per-transcript lists."""
     landed = landing_table(spark, folder, "dbnsfp_variants")
@@ -64,7 +61,7 @@ def frequencies(spark: SparkSession, folder: str, cohort: str | None = None) ->
     if cohort:
         landed = landed.where(f"cohort = {literal(cohort)}")
     fields = [*SPAN_SOURCES.values(), "ac", "an", "af"]
-    unmarked = (f"{_without_dot(name, f'cohort = {literal(GNOMAD)}')} AS {name}" for name in fields)
+    unmarked = (f"nullif({name}, {_COHORT_MARKER}) AS {name}" for name in fields)
     rows = landed.selectExpr("cohort", *unmarked)
     return _typed(rows, None, SPAN_SOURCES, ac="bigint", an="bigint", af="double")
 
@@ -76,31 +73,32 @@ def missense_rows(spark: SparkSession, folder: str, file_set: str = "hg38") -> D
     return _typed(rows, None, VARIANT_SOURCES, am_pathogenicity="double")
 
 
+def _key_fields(
+    landed: DataFrame, source: str, marker: str = "''", fields: Mapping[str, str] = VARIANT_SOURCES
+) -> DataFrame:
+    """One table's part of :func:`source_keys`; ``source`` and ``marker`` are SQL expressions."""
+    raw = {name: fields.get(name, "string(NULL)") for name in SPAN_KEY}
+    return landed.selectExpr(
+        f"{source} AS source",
+        f"{'end' in fields} AS has_end",
+        *(f"nullif({field}, {marker}) AS `{name}`" for name, field in raw.items()),
+        *(f"{field} AS raw_{name}" for name, field in raw.items()),
+    )
+
+
 def source_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key of every row of every variant source.
 
     ``source`` is the provider or cohort, ``has_end`` says whether it states an ``end``, and the
     ``raw_`` columns hold the key's fields as delivered.
     """
-
-    def keys(table: str, source: str, fields: Mapping[str, str], dotted: str, rows: str = "true"):
-        raw = {name: fields.get(name, "string(NULL)") for name in SPAN_KEY}
-        return (
-            landing_table(spark, folder, table)
-            .where(rows)
-            .selectExpr(
-                f"{source} AS source",
-                f"{'end' in fields} AS has_end",
-                *(f"{_without_dot(field, dotted)} AS `{name}`" for name, field in raw.items()),
-                *(f"{field} AS raw_{name}" for name, field in raw.items()),
-            )
-        )
-
+    missense = landing_table(spark, folder, "missense_scores").where(_NOT_A_COMMENT)
+    cohorts = landing_table(spark, folder, "allele_frequencies")
     parts = [
-        keys("dbnsfp_variants", "'dbnsfp'", VARIANT_SOURCES, dotted="true"),
-        keys("clinvar_records", "'clinvar'", VARIANT_SOURCES, dotted="false"),
-        keys("missense_scores", "'missense'", VARIANT_SOURCES, dotted="false", rows=_NOT_A_COMMENT),
-        keys("allele_frequencies", "cohort", SPAN_SOURCES, dotted=f"cohort = {literal(GNOMAD)}"),
+        _key_fields(landing_table(spark, folder, "dbnsfp_variants"), "'dbnsfp'", marker="'.'"),
+        _key_fields(landing_table(spark, folder, "clinvar_records"), "'clinvar'"),
+        _key_fields(missense, "'missense'"),
+        _key_fields(cohorts, "cohort", _COHORT_MARKER, SPAN_SOURCES),
     ]
     return _typed(union_by_name(parts), None, dict(zip(SPAN_KEY, SPAN_KEY)))
 

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from locuslake.cli import main
-from tests.helpers import assert_rows, data_files, tsv, write_files
+from tests.helpers import assert_rows, data_files, tar, tsv, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -66,6 +66,14 @@ def test_ingest_finishes_the_good_files_and_then_fails(spark, tmp_path):
     assert run("ingest", "green_db", tmp_path / "absent.gz", "-O", tmp_path / "none") == 1
 
 
+def test_ingest_counts_the_rows_of_an_archive_together(spark, tmp_path):
+    panel = tsv("Position Chromosome¦Position GRCh38 Start¦Position GRCh38 End", "1¦5¦9")
+    write_files(tmp_path, {"p.tar": tar({"a.tsv": panel, "x/b.tsv": panel, "NOTICE": b"a\nb\n"})})
+    assert run("ingest", "panelapp", tmp_path / "p.tar", "-O", tmp_path) == 0
+    report = spark.read.parquet(str(tmp_path / "panelapp_report"))
+    assert_rows(report.select("status", "row_count"), [("ok", 2)])
+
+
 def test_build_run_and_preview(data_root, tmp_path, capsys):
     folders = ["-D", data_root / "sf0.001", "-O", tmp_path]
     assert run("build", "rvis", *folders) == 0

@@ -204,3 +204,8 @@ def test_a_version_counts_as_imported_only_when_whole(spark, tmp_path, monkeypat
     assert_rows(totals, [("V1", 4, 3), ("V2", 4, 3), ("V3", 0, 0)])
     assert first_version.items() <= data_files(output).items()
     assert "DM?" in scan_parquet(spark, f"{output}/hg38_V2_gene_sorted").columns
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(parquet, "write_parquet", stop_at_variants)
+        batches.import_hgmd_version(delivery, "V2", output, again=True)
+    assert batches.imported_hgmd_versions(spark, output) == {"V1"}
