@@ -70,6 +70,11 @@ class Dataset:
     file_by_file: bool = False
     tolerated: tuple[type[Exception], ...] = (MissingInput,)
 
+    @property
+    def is_all_or_nothing(self) -> bool:
+        """Whether its tables belong together so closely that none is written without the others."""
+        return not self.tolerated
+
     @classmethod
     def of(cls, table: Table, file_by_file: bool = False) -> "Dataset":
         """A release of one table, delivered under the table's name."""

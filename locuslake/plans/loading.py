@@ -28,7 +28,7 @@ from locuslake.sources.tables import type_fields
 
 logger = logging.getLogger(__name__)
 
-LOGGED_BROKEN_FILES = 20
+LOGGED_PROBLEMS = 20
 
 
 @dataclass(frozen=True)
@@ -146,15 +146,22 @@ def _write(table: Table, rows: DataFrame, path: str, options: LoadOptions) -> Da
     return parquet.write_parquet(rows, path)
 
 
-def report_broken_files(delivery: Delivery) -> DataFrame | None:
+def _report_broken_files(delivery: Delivery) -> DataFrame | None:
     """Log the first of a delivery's broken files and return the table of all of them."""
     broken = delivery.broken_files()
     if broken is not None:
-        for row in broken.orderBy("file_path").take(LOGGED_BROKEN_FILES):
+        for row in broken.orderBy("file_path").take(LOGGED_PROBLEMS):
             logger.warning("set aside broken file %s (%s)", row.file_path, row.reason)
     return broken
 
 
+def _report_incomplete_volumes(dataset: Dataset, delivery: Delivery) -> None:
+    """Warn only: a provider may split a long table over more volumes than a short one."""
+    volumes = delivery.incomplete_volumes([table.files for table in dataset.tables])
+    for row in volumes.orderBy("volume").take(LOGGED_PROBLEMS):
+        logger.warning("%s has no %s", row.volume, ", ".join(row.missing))
+
+
 def load_dataset(
     dataset: Dataset, delivery: Delivery, output: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> Loaded:
@@ -178,7 +185,9 @@ def load_dataset(
 
         return dict(zip(paths, map_concurrently(spark, attempt, dataset.tables)))
 
-    broken = report_broken_files(delivery)
+    broken = _report_broken_files(delivery)
+    if dataset.is_all_or_nothing:
+        _report_incomplete_volumes(dataset, delivery)
     with compilable_stages(spark):
         rows = for_each_table(lambda table: _prepare(table, delivery, paths[table.name], options))
         stored = for_each_table(

@@ -19,7 +19,7 @@ from locuslake.sources.headers import (
     fields_by_position,
     summarize_headers,
 )
-from locuslake.sources.packed import is_split, unpack_lines
+from locuslake.sources.packed import is_split, packed_file_of, unpack_lines
 
 # Up to this many lines aren't worth a shuffle to share their parsing among tasks.
 FEW_LINES = 20_000
@@ -52,6 +52,25 @@ class Delivery(ABC):
     def scan(self) -> DataFrame:
         """The scan that all reading starts from, which decides how many tasks share it."""
 
+    @abstractmethod
+    def file_paths(self) -> DataFrame:
+        """The ``SOURCE`` of every readable file and archive member, at least once each."""
+
+    def incomplete_volumes(self, expected: Sequence[str]) -> DataFrame:
+        """Each ``volume`` (folder or archive) that has some of these files ``missing``."""
+        archive = packed_file_of(SOURCE)
+        folder = F.regexp_replace(SOURCE, "/[^/]*$", "")
+        volume = F.when(archive != F.col(SOURCE), archive).otherwise(folder)
+        absent = (F.when(~F.bool_or(matches_glob("name", glob)), glob) for glob in expected)
+        return (
+            self.file_paths()
+            .distinct()
+            .withColumn("name", base_name(SOURCE))
+            .groupBy(volume.alias("volume"))
+            .agg(F.array_compact(F.array(*absent)).alias("missing"))
+            .where(F.size("missing").between(1, len(expected) - 1))
+        )
+
     def broken_files(self) -> DataFrame | None:
         """``file_path`` and ``reason`` of files that were set aside, if this form can have any."""
         return None
@@ -83,6 +102,9 @@ class TextFiles(Delivery):
     def scan(self) -> DataFrame:
         return self._reader("*").text(self._path)
 
+    def file_paths(self) -> DataFrame:
+        return self._reader("*").load(self._path, format="binaryFile").select("path").toDF(SOURCE)
+
     def _reader(self, files: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=files)
 
@@ -114,6 +136,9 @@ class WholeFiles(Delivery):
     def scan(self) -> DataFrame:
         return self._files
 
+    def file_paths(self) -> DataFrame:
+        return self._files.select("file_path").toDF(SOURCE)
+
     def headers(self, text: TextFormat, files: str = "*") -> DataFrame:
         """Each file's ``header``, with its ``header_no`` and the file's ``line_count``."""
         return self._lines(text, files).selectExpr(
@@ -169,6 +194,9 @@ class NumberedLines(Delivery):
     def scan(self) -> DataFrame:
         return self._lines
 
+    def file_paths(self) -> DataFrame:
+        return self._lines.select(SOURCE)
+
 
 class PackedFiles(NumberedLines):
     """Archives and compressed files, one per row of ``file_path`` and ``file_bytes``.

@@ -205,6 +205,9 @@ class LandedFields(Delivery):
     def scan(self) -> DataFrame:
         return self._landed
 
+    def file_paths(self) -> DataFrame:
+        return self._layout.provider_fields(self._landed, headers=())
+
 
 def landing_types(name: str) -> dict[str, str]:
     """A landing table's columns with their types."""

@@ -119,6 +119,18 @@ def test_an_incomplete_bundle_writes_nothing(load, tmp_path):
     assert not data_files(tmp_path)
 
 
+def test_a_volume_that_lacks_a_file_is_reported(load, caplog):
+    archives = {
+        "whole.tar": hgmd_archive("HGMD2024Q1"),
+        "part.tar": hgmd_archive("HGMD2024Q1", ["gene_lite", "variant"]),
+        "older.tar": hgmd_archive("V1"),
+    }
+    loaded = load("hgmd_release", archives)
+    assert [rows.count() for rows in loaded.tables.values()] == [2, 1, 4]
+    (warning,) = caplog.messages
+    assert warning.endswith("/part.tar has no hg38_HGMD2024Q1_gene_sorted.txt")
+
+
 def test_a_delivery_of_only_broken_files_keeps_the_earlier_table(load, tmp_path):
     load("green_db", {"a.bed.gz": REGIONS_FILE})
     before = data_files(tmp_path)
