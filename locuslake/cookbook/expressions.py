@@ -7,6 +7,7 @@ from locuslake.datasets.hgmd import GENE_FIELD, hgmd_gene_sorted
 from locuslake.functions import genomic, lists, votes
 from locuslake.functions.genomic import VARIANT_KEY
 from locuslake.operators import consensus
+from locuslake.operators.values import nullify_marker
 from locuslake.plans.loading import raw_fields
 from locuslake.plans.predictors import predictor_verdicts
 from locuslake.sources import views
@@ -25,15 +26,19 @@ def condition_lists(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("record_id", lists.split_list("clndn", "|").alias("conditions"))
 
 
+def _catalogue_genes(spark: SparkSession, folder: str) -> DataFrame:
+    return nullify_marker(raw_fields(spark, folder, hgmd_gene_sorted()))
+
+
 def gene_ids_and_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """``12_ABC`` as gene id and symbol."""
-    genes = raw_fields(spark, folder, hgmd_gene_sorted()).select(GENE_FIELD).toDF("gene_key")
+    genes = _catalogue_genes(spark, folder).select(GENE_FIELD).toDF("gene_key")
     return genes.withColumns(genomic.parse_gene_key("gene_key"))
 
 
 def phenotypes_by_mutation_class(spark: SparkSession, folder: str) -> DataFrame:
     """``DM[a,b]~DM?[]`` as one list per class."""
-    packed = raw_fields(spark, folder, hgmd_gene_sorted()).select("Phenotypes")
+    packed = _catalogue_genes(spark, folder).select("Phenotypes")
     return packed.withColumns(lists.parse_class_lists("Phenotypes"))
 
 

@@ -37,6 +37,12 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def any_folder(request: pytest.FixtureRequest, data_root: Path, odd_folder: str) -> str:
+    """The largest sample tables, and then the odd ones."""
+    return odd_folder if request.param == "odd" else str(data_root / "sf0.1")
+
+
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
 def any_ansi_mode(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.ansi.enabled", request.param)

@@ -4,8 +4,10 @@ Values come from short lists, so keys collide across tables, and a third of each
 one key. Every field that may be null is null somewhere.
 """
 
+import gzip
 import random
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from locuslake.datasets import find_dataset
 from locuslake.datasets.spec import Table
 from locuslake.sources.landing import SCHEMAS, landing_types
+from tests.helpers import block_gzip, tar
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -222,6 +225,10 @@ class OddRows:
             values = [*REALS, "NA"]
         elif kind != "string" or any(word in lowered for word in ("start", "end", "stop", "pos")):
             values = [*POSITIONS, "3000000000", "5-9", "chr1"]
+        elif name.startswith("#Entrez"):
+            values = ["12_ABC", "12_AB_C", "12", "_", "."]
+        elif name == "Phenotypes":
+            values = ["DM[a,b]~DM?[]~DP[c", "DP[x]~~DP[ y,]~DFP~FP[]~R[é]~Z[z]", "DM, R,", "."]
         elif name == "vcf_id":
             values = ["chr1-100-A-G", "X-1.5--.", "-x-A", "2-7-A-G-extra", "7", "."]
         elif "chr" in lowered:
@@ -265,6 +272,28 @@ class OddRows:
                     ]
         return rows
 
+    def packed_files(self) -> dict[str, bytes]:
+        def content(table: Table) -> bytes:
+            unquoted = replace(table, text=replace(table.text, quoting=False))
+            return "\r\n".join(self.file_lines(unquoted, 25)).encode()
+
+        def archive(*tables: Table) -> bytes:
+            names = ("./" + table.files.replace("*", "é (1)") for table in tables)
+            return tar(dict(zip(names, map(content, tables))))
+
+        archives = {
+            "hgmd/old.tar": archive(*find_dataset("hgmd_release", version="HGMD2023Q3").tables),
+            "hgmd/new.tar": archive(*find_dataset("hgmd_release").tables),
+            "panelapp/a.tar": archive(*find_dataset("panelapp").tables),
+            "hpo/a.tar": archive(
+                *find_dataset("hpo_tables").tables, *find_dataset("hpo_annotations").tables
+            ),
+        }
+        compressed = {f"{path}.gz": gzip.compress(data) for path, data in archives.items()}
+        compressed["green_db/a.bed.bgz"] = block_gzip(content(find_dataset("green_db").tables[0]))
+        cut = {path.replace("/", "/cut_"): data[:-40] for path, data in compressed.items()}
+        return archives | compressed | cut
+
     def release_files(self) -> list[dict]:
         files = {"clinmave/v1/README.txt": ["not a table"]}
         for name in ("variants_AB1.csv", "variants_variants_é (1).csv", "other.csv"):
@@ -286,13 +315,13 @@ class OddRows:
             calls = [["S1", "AB1", "7", "1", "TRUE", "2024-02-29", note] for note in TEXTS]
             lines = [self.line(fields, separator) for fields in [header, *calls, ["S2"]]]
             files[f"generic/{folder}/calls.txt"] = [line.replace("¦", " ") for line in lines]
-        return [
-            {
-                "file_path": path,
-                "dataset": path.partition("/")[0],
-                "file_bytes": self.random.choice(["\n", "\r\n"]).join(lines).encode(),
-            }
+        plain = {
+            path: self.random.choice(["\n", "\r\n"]).join(lines).encode()
             for path, lines in files.items()
+        }
+        return [
+            {"file_path": path, "dataset": path.partition("/")[0], "file_bytes": data}
+            for path, data in (plain | self.packed_files()).items()
         ]
 
 

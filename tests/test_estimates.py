@@ -35,10 +35,10 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (ranks.sum() - positives * (positives + 1) / 2) / positives / (labels == 0).sum()
 
 
-def test_distinct_variant_estimates(spark, folder):
-    counted = run_sql(folder, key_checks_sql.EXACT_DISTINCT_VARIANTS).fetchall()
+def test_distinct_variant_estimates(spark, any_folder):
+    counted = run_sql(any_folder, key_checks_sql.EXACT_DISTINCT_VARIANTS).fetchall()
     exact = {row[:2]: row[2:] for row in counted}
-    found = rows_of(key_checks.approx_distinct_variants(spark, folder))
+    found = rows_of(key_checks.approx_distinct_variants(spark, any_folder))
     assert sorted(row[:2] for row in found) == sorted(exact)
     for source, chromosome, row_count, estimate in found:
         rows, distinct = exact[source, chromosome]
@@ -46,9 +46,9 @@ def test_distinct_variant_estimates(spark, folder):
         assert abs(estimate - distinct) <= max(0.05 * distinct, 3)
 
 
-def test_quantile_estimates(spark, folder):
-    scores = run_sql(folder, f"SELECT * FROM {PREDICTOR_ROWS}").df()
-    found = rows_of(predictors.approx_score_quantiles(spark, folder))
+def test_quantile_estimates(spark, any_folder):
+    scores = run_sql(any_folder, f"SELECT * FROM {PREDICTOR_ROWS}").df()
+    found = rows_of(predictors.approx_score_quantiles(spark, any_folder))
     assert len(found) == len(PREDICTOR_SCORES) * len(predictors.PERCENTS)
     for name, percent, count, estimate in found:
         values = np.sort(scores[name].dropna())

@@ -65,7 +65,11 @@ def integer(text):
 
 
 def real(text, precision=float):
-    return float(precision(text)) if re.fullmatch(r" *-?[\d.]*\d(e-?\d+)? *", text or "") else None
+    try:
+        number = float(precision(text or ""))
+    except ValueError:
+        return None
+    return number if np.isfinite(number) else None
 
 
 def interval(chromosome, start, end):
@@ -89,8 +93,8 @@ def class_lists(text):
 
 
 @pytest.fixture(scope="module")
-def unpacked(data_root):
-    return Unpacked(str(data_root / "sf0.1"))
+def unpacked(any_folder):
+    return Unpacked(any_folder)
 
 
 def test_green_db(spark, unpacked):
