@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from locuslake.functions.sizes import row_bytes
 from locuslake.functions.sqltext import quoted
-from locuslake.runtime import filesystem
 from locuslake.runtime.parallel import shuffle_tasks
-from locuslake.runtime.workspace import materialize, scratch_path
+from locuslake.runtime.workspace import materialize
 
-# The largest table, in bytes of Parquet, that is sent to every executor.
-MAX_BROADCAST_BYTES = 16 << 20
+# The largest table, in bytes of uncompressed rows, that is sent to every executor.
+MAX_BROADCAST_BYTES = 32 << 20
 
 # A key is hot if it holds this share of the rows, so there are never more than 500 of them.
 HOT_KEY_SHARE = 0.002
@@ -23,6 +24,8 @@ MIN_SAMPLED_ROWS = 20
 # Salts are hashed to tasks, so it takes several per task for the load to even out.
 SALTS_PER_TASK = 32
 
+UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 _SALT = "_salt"
 
 
@@ -55,7 +58,8 @@ def salted_join(
     salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     entries = ", ".join(f"{key}L, {math.ceil(share * salts)}" for key, share in shares.items())
     spread = f"coalesce(map({entries})[{key_hash}], 1)"
-    salt = f"pmod(xxhash64(spark_partition_id(), *), {spread})"
+    hashable = [quoted(name) for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind)]
+    salt = f"pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {spread})"
     salted = rows.selectExpr("*", f"int({salt}) AS {_SALT}")
     copied = table.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {_SALT}")
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
@@ -75,11 +79,10 @@ class SideTable:
 
     @classmethod
     def of(cls, df: DataFrame) -> "SideTable":
-        """Compute ``df`` into shared storage and measure it."""
-        spark = df.sparkSession
-        path = scratch_path(spark, "side")
-        rows = materialize(df, path)
-        return cls(rows, filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES)
+        """Compute ``df`` into shared storage, measuring its rows as they are written."""
+        written = Observation()
+        rows = materialize(df.observe(written, F.sum(row_bytes(df.schema)).alias("bytes")))
+        return cls(rows, (written.get["bytes"] or 0) <= MAX_BROADCAST_BYTES)
 
     def narrowed(self, view: Callable[[DataFrame], DataFrame]) -> "SideTable":
         """The same table through a filter or projection that doesn't enlarge it."""
