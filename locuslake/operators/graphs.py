@@ -81,7 +81,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while edge_count := edges.count():
         directed = 2 * edge_count
         tasks = max(math.ceil(directed / edges_per_task), min(cores, directed // SMALLEST_SHARE))
-        shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
+        both_ways = edges.union(edges.select("b", "a"))
+        shares = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         contract = partial(_local_components, seed=len(passes))
         roots = materialize(shares.mapInArrow(contract, "node bigint, root bigint"))
         if tasks == 1:

@@ -3,7 +3,7 @@
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,28 +35,36 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-_limit_lock = threading.Lock()
-_limit_users: Counter[SparkSession] = Counter()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 @contextmanager
-def compilable_stages(spark: SparkSession) -> Iterator[None]:
-    """Within this block, don't fuse a stage that the JVM would then have to interpret.
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within this block, give a setting this value unless the session has chosen its own.
 
-    That makes loading a wide table several times faster. A session's own choice is respected, and
-    the setting is withdrawn when the last concurrent block ends.
+    The value is withdrawn when the last concurrent block ends.
     """
-    with _limit_lock:
-        is_ours = spark in _limit_users or spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+    key = (spark, name)
+    with _settings_lock:
+        is_ours = key in _setting_users or spark.conf.get(name, None) is None
         if is_ours:
-            _limit_users[spark] += 1
-            spark.conf.set(METHOD_LIMIT_SETTING, COMPILABLE_METHOD_BYTES)
+            _setting_users[key] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
         if is_ours:
-            with _limit_lock:
-                _limit_users[spark] -= 1
-                if not _limit_users[spark]:
-                    del _limit_users[spark]
-                    spark.conf.unset(METHOD_LIMIT_SETTING)
+            with _settings_lock:
+                _setting_users[key] -= 1
+                if not _setting_users[key]:
+                    del _setting_users[key]
+                    spark.conf.unset(name)
+
+
+def compilable_stages(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, don't fuse a stage that the JVM would then have to interpret.
+
+    That makes loading a wide table several times faster.
+    """
+    return default_setting(spark, METHOD_LIMIT_SETTING, COMPILABLE_METHOD_BYTES)

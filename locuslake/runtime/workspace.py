@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.runtime import filesystem
 from locuslake.runtime.parallel import map_concurrently
+from locuslake.runtime.session import default_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,10 +49,12 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table, cutting the lineage.
 
     Unlike a checkpoint, the table is compressed, can be pruned and tells the optimizer its size.
+    The shuffles that led to it are never read again, so Spark may release them at once.
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "step")
-    df.write.parquet(path)
+    with default_setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
