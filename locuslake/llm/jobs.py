@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from locuslake.llm import byte_pairs
 from locuslake.llm.decontamination import mark_contamination
+from locuslake.llm.minhash import MinHasher
+from locuslake.llm.near_duplicates import group_near_duplicates
 from locuslake.llm.pretokens import vocabulary_path
+from locuslake.llm.quality_classifier import CompressionClassifier, fit_classifier, score_quality
 from locuslake.llm.quality_rules import apply_quality_rules
+from locuslake.llm.substrings import remove_repeated_passages
 from locuslake.llm.token_counts import TokenCounter, count_tokens
+from locuslake.llm.web_archives import locate_records, read_records, write_archives
+from locuslake.runtime.workspace import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -49,6 +55,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(docs).drop("text", "source", "clean_text")
 
 
+def _held_out() -> Column:
+    """The quarter of the documents whose labels are kept back to measure the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def trained_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> CompressionClassifier:
+    """A quality classifier fitted on the folder's labels of ``docs``, less the held-out ones."""
+    return fit_classifier(docs, read_table(spark, folder, "labels").where(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out."""
+    docs = _texts(spark, folder)
+    scored = score_quality(docs, trained_classifier(spark, docs, folder))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str, percent: int = 85) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return group_near_duplicates(_texts(spark, folder), MinHasher(percent))
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of them and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(vocabulary_path(RANK_FILE, tokenizer_dir))
@@ -70,6 +98,15 @@ def token_round_trip(
     return encode_and_decode(_texts(spark, folder), tokenizer_dir).drop("token_ids")
 
 
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the pages as web archives with each payload once, and report what those then hold."""
+    archives = write_archives(read_table(spark, folder, "pages"), table_path(spark, output, "pages"))
+    digest = F.coalesce(F.sha1("payload"), F.substring_index("stated_digest", ":", -1))
+    return read_records(locate_records(archives)).select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of what."""
     marked = mark_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark"))
@@ -81,3 +118,10 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str, min_words: int = 35) -> DataFrame:
+    """How many words each document loses to passages that recur, and a digest of the rest."""
+    return remove_repeated_passages(_texts(spark, folder), min_words).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
