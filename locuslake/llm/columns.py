@@ -1,6 +1,6 @@
 """Adding results to a table whose other columns may have any names."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +66,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     wider = rows.withColumn(name, struct)
     fields = wider.schema[name].dataType.names
     return with_results(rows, wider, **{field: F.col(name)[field] for field in fields})
+
+
+def with_extras_set_aside(
+    docs: DataFrame, step: Callable[[DataFrame], DataFrame], used: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
+    """Apply a step that filters rows or changes the ``used`` columns, and restore the layout.
+
+    The other columns pass through unseen, so no result column of the step can replace one of them.
+    """
+    extras = unused_name(docs, "extras")
+    shown = [name for name in docs.columns if name in used]
+    hidden = [column(name) for name in docs.columns if name not in used]
+    result = step(docs.select(*map(column, shown), F.struct(F.lit(0), *hidden).alias(extras)))
+    return result.select(
+        *(column(name) if name in used else F.col(extras)[name].alias(name) for name in docs.columns)
+    )

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from locuslake.llm import byte_pairs
 from locuslake.llm.decontamination import mark_contamination
+from locuslake.llm.main_text import extract_main_text, fit_labeller
 from locuslake.llm.minhash import MinHasher
 from locuslake.llm.near_duplicates import group_near_duplicates
+from locuslake.llm.personal_data import PATTERNS, fit_tagger, mask_personal_data
 from locuslake.llm.pretokens import vocabulary_path
 from locuslake.llm.quality_classifier import CompressionClassifier, fit_classifier, score_quality
 from locuslake.llm.quality_rules import apply_quality_rules
@@ -107,6 +109,34 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of the patterns."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", each)
+
+    def number_of(kind: str) -> Column:
+        return _count(F.filter(by_pattern, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    docs = _texts(spark, folder)
+    by_pattern = F.filter("spans", lambda span: span.by_pattern)
+    return mask_personal_data(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *map(number_of, PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text, without what the site puts around it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_labeller(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of what."""
     marked = mark_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark"))
