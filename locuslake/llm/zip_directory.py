@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-from locuslake.errors import LocusLakeError
-
 # The signatures and layouts of the format's records. Unused fields are skipped.
 END = b"PK\x05\x06", "<4s8xIIH"
 END64_LOCATOR = b"PK\x06\x07", "<4s4xQ4x"
@@ -21,7 +19,7 @@ ENCRYPTED_FLAG, UTF8_NAME_FLAG = 0x0001, 0x0800
 STORED, DEFLATED = 0, 8
 
 
-class BrokenArchive(LocusLakeError):
+class BrokenArchive(ValueError):
     """An archive is cut short, malformed, or packed so that it can't be read in ranges."""
 
 
