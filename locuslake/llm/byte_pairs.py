@@ -1,28 +1,31 @@
 """Byte-level BPE encoding and decoding by a table of ranks.
 
 Pending merges wait in one bucket for each rank, and a hierarchy of bitmaps finds the lowest rank in
-use. A merge thus costs the same however long the pre-token is.
+use. A merge thus costs the same however long the pre-token is, so all new pre-tokens of a batch are
+laid end to end and merged as one linked list.
 """
 
 import base64
-from array import array
+import itertools
 from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from locuslake.functions.sqltext import column
 from locuslake.llm.columns import text_of, with_results
-from locuslake.llm.pretokens import SPLIT_PATTERN, Memo
+from locuslake.llm.pretokens import SPLIT_PATTERN, Pretokenizer
 from locuslake.llm.tasks import map_arrays, share
 
+# In the linked list, what stands between pre-tokens and in the place of a merged-away symbol.
+BOUNDARY, GONE = -1, -2
+
 
 class RankQueue:
-    """Positions by rank: the lowest rank comes out first, and within it the lowest position.
+    """A bucket of positions for each rank, and a way to find the lowest rank in use.
 
     A bit of the first level tells whether a rank's bucket is in use, and a bit of each further
     level whether a 64-bit word of the level below is non-zero.
@@ -30,47 +33,36 @@ class RankQueue:
 
     def __init__(self, ranks: int) -> None:
         self.buckets: dict[int, list[int]] = {}
-        self.unsorted: set[int] = set()
         self.levels: list[list[int]] = []
         while not self.levels or ranks > 1:
             ranks = (ranks + 63) >> 6
             self.levels.append([0] * ranks)
 
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of its rank."""
-        if rank in self.buckets:
-            self.buckets[rank].append(position)
-            self.unsorted.add(rank)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int) -> list[int]:
+        """Put the empty bucket of a rank to use."""
         index = rank
         for words in self.levels:
-            word = words[index >> 6]
-            words[index >> 6] = word | 1 << (index & 63)
-            if word:
-                break
+            words[index >> 6] |= 1 << (index & 63)
+            index >>= 6
+        return self.buckets.setdefault(rank, [])
+
+    def close(self, rank: int) -> None:
+        """Take the bucket of a rank out of use."""
+        del self.buckets[rank]
+        index = rank
+        for words in self.levels:
+            words[index >> 6] &= ~(1 << (index & 63))
             index >>= 6
+            if words[index]:
+                break
 
-    def pop(self) -> tuple[int, int]:
-        """Take out the first rank and position. ``buckets`` must not be empty."""
-        rank = 0
+    def lowest(self) -> int:
+        """The lowest rank in use, by one find-first-set on each level. There must be one."""
+        index = 0
         for words in reversed(self.levels):
-            word = words[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        if rank in self.unsorted:
-            self.unsorted.remove(rank)
-            bucket.sort(reverse=True)
-        position = bucket.pop()
-        if not bucket:
-            del self.buckets[rank]
-            index = rank
-            for words in self.levels:
-                index >>= 6
-                words[index] &= words[index] - 1
-                if words[index]:
-                    break
-        return rank, position
+            word = words[index]
+            index = index << 6 | (word & -word).bit_length() - 1
+        return index
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,50 +78,71 @@ class Encoder:
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks = dict(ranks)
-        self.splitter = regex.compile(pattern)
-        self.queue = RankQueue(max(ranks.values()) + 1)
-        self.packed_ids = Memo(self._pack)
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        # For each left id, the id that it makes with each right one. The last is for BOUNDARY.
+        self.merges: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 2)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self.merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+        self.pretokenizer = Pretokenizer(pattern, self._packed_ids)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        known = self.packed_ids.__getitem__
-        packed = [b"".join(map(known, self.splitter.findall(text))) for text in texts]
+        packed = list(map(b"".join, self.pretokenizer.results(texts)))
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    def _pack(self, pretoken: str) -> bytes:
-        data = pretoken.encode()
-        return array("i", [self.ranks[data]] if data in self.ranks else self._merge(data)).tobytes()
-
-    def _merge(self, data: bytes) -> list[int]:
-        rank_of, queue, size = self.ranks.get, self.queue, len(data)
-        # A symbol is known by the position of its first byte, and ends where the next one starts.
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        pending = [rank_of(data[at : at + 2]) for at in range(size - 1)] + [None]
+    def _packed_ids(self, pretokens: list[bytes]) -> list[bytes]:
+        """Each pre-token's ids as 32-bit integers. One that is itself a token is that token."""
+        byte_ids = self.byte_ids[np.frombuffer(b"".join(pretokens), np.uint8)]
+        symbols = np.insert(byte_ids, np.cumsum([0, *map(len, pretokens)]), BOUNDARY).tolist()
+        self._merge(symbols)
+        ids = np.array(symbols, np.int32)
+        ids = ids[ids != GONE]
+        packed, edges = ids.tobytes(), (np.flatnonzero(ids == BOUNDARY) * ids.itemsize).tolist()
+        return [
+            packed[start + ids.itemsize : end] if whole is None else np.int32(whole).tobytes()
+            for whole, (start, end) in zip(map(self.ranks.get, pretokens), itertools.pairwise(edges))
+        ]
+
+    def _merge(self, symbols: list[int]) -> None:
+        merges, queue = self.merges, RankQueue(len(self.merges))
+        bucket_of, sorted_ranks = queue.buckets.get, set()
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+        # The rank of the pair that starts at each position. A queued entry that differs is stale.
+        pending = list(map(dict.get, map(merges.__getitem__, symbols), symbols[1:]))
         for at, rank in enumerate(pending):
             if rank is not None:
-                queue.push(rank, at)
+                (bucket_of(rank) or queue.open(rank)).append(at)
 
         while queue.buckets:
-            rank, left = queue.pop()
-            if pending[left] != rank:
-                continue
-            right = after[left]
-            pending[left] = pending[right] = None
-            end = after[left] = after[right]
-            before[end] = left
-            for start, stop in ((before[left], end), (left, after[end])):
-                if start >= 0 and stop <= size:
-                    rank = pending[start] = rank_of(data[start:stop])
-                    if rank is not None:
-                        queue.push(rank, start)
-
-        ids, at = [], 0
-        while at < size:
-            ids.append(self.ranks[data[at : after[at]]])
-            at = after[at]
-        return ids
+            rank = queue.lowest()
+            bucket, onward, is_lowest = bucket_of(rank), merges[rank], True
+            # A merge makes only longer pairs, so a bucket that has been started gets no more.
+            if rank not in sorted_ranks:
+                sorted_ranks.add(rank)
+                bucket.sort(reverse=True)
+            while bucket and is_lowest:
+                left = bucket.pop()
+                if pending[left] != rank:
+                    continue
+                start, right = before[left], after[left]
+                end = after[left] = after[right]
+                before[end], pending[right] = left, None
+                symbols[left], symbols[right] = rank, GONE
+                made = pending[start] = merges[symbols[start]].get(rank)
+                if made is not None:
+                    (bucket_of(made) or queue.open(made)).append(start)
+                    is_lowest = made > rank
+                made = pending[left] = onward.get(symbols[end])
+                if made is not None:
+                    (bucket_of(made) or queue.open(made)).append(left)
+                    is_lowest &= made > rank
+            if not bucket:
+                queue.close(rank)
+                sorted_ranks.remove(rank)
 
 
 def encode(

@@ -1,12 +1,16 @@
 """What byte-level tokenizers have in common: the split into pre-tokens, and remembering those."""
 
+import itertools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from operator import not_
+
+import regex
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 650_000
 MEMO_PRETOKEN_CHARS = 32
 
 
@@ -15,6 +19,39 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Pretokenizer:
+    """Splits texts, and applies a function to the pre-tokens whose result it doesn't remember.
+
+    When its memory is full, the latest entries go: frequent pre-tokens turn up early.
+    """
+
+    def __init__(self, pattern: str, function: Callable[[list[bytes]], Iterable]) -> None:
+        self.splitter, self.function, self.memo = regex.compile(pattern), function, {}
+
+    def results(self, texts: Iterable[str]) -> list[list]:
+        """For each text, the function's results for its pre-tokens in order."""
+        memo, results, gaps, unknown = self.memo, [], [], []
+        for text in texts:
+            pretokens = self.splitter.findall(text, concurrent=False)
+            results.append(list(map(memo.get, pretokens)))
+            gaps.append(list(itertools.compress(itertools.count(), map(not_, results[-1]))))
+            unknown += map(pretokens.__getitem__, gaps[-1])
+
+        new = list(set(unknown))
+        memo.update(zip(new, self.function(list(map(str.encode, new)))))
+        computed = map(memo.__getitem__, unknown)
+        for found, places in zip(results, gaps):
+            for place, result in zip(places, computed):
+                found[place] = result
+
+        for pretoken in new:
+            if len(pretoken) > MEMO_PRETOKEN_CHARS:
+                del memo[pretoken]
+        while len(memo) > MEMO_ENTRIES:
+            memo.popitem()
+        return results
+
+
 class Memo(dict):
     """The results of a function of pre-tokens, computed on first use and bounded in size.
 
