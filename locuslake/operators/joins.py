@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.sizes import row_bytes
 from locuslake.functions.sqltext import quoted
+from locuslake.operators.names import unused_name
 from locuslake.runtime.parallel import shuffle_tasks
 from locuslake.runtime.workspace import materialize
 
@@ -26,8 +27,6 @@ SALTS_PER_TASK = 32
 
 UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
-_SALT = "_salt"
-
 
 def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
     """The share of the rows that each hot key holds, by the key's hash, going by a sample."""
@@ -60,9 +59,10 @@ def salted_join(
     spread = f"coalesce(map({entries})[{key_hash}], 1)"
     hashable = [quoted(name) for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind)]
     salt = f"pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {spread})"
-    salted = rows.selectExpr("*", f"int({salt}) AS {_SALT}")
-    copied = table.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {_SALT}")
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    name = unused_name(rows, "salt")
+    salted = rows.selectExpr("*", f"int({salt}) AS {name}")
+    copied = table.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {name}")
+    return salted.join(copied, [*keys, name], how).drop(name)
 
 
 @dataclass(frozen=True)

@@ -72,6 +72,15 @@ def sanitize_dots(df: DataFrame) -> DataFrame:
     return rename_with(df, lambda name: name.replace(".", "_"))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that ``rows`` doesn't have."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Fail unless the table has all of these columns."""
     absent = [name for name in names if name not in df.columns]
