@@ -64,10 +64,11 @@ class _BlockParser(HTMLParser):
             self.pieces, self.linked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS and self.stack[-1].is_seen:
-            self.end_block()
+        if tag in BLOCK_TAGS:
             while self.stack[-1].block_tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self.handle_endtag(self.stack[-1].block_tag)
+            if self.stack[-1].is_seen:
+                self.end_block()
         if tag in VOID_TAGS:
             return self.handle_data(" " if tag == "br" else "")
 
@@ -76,6 +77,8 @@ class _BlockParser(HTMLParser):
         if tag in BLOCK_TAGS and tag != "body":
             names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
             block_tag, path = tag, path | {tag, *(f".{n.lower()}" for n in NAME_PART.findall(names))}
+        elif tag in UNSEEN_TAGS:
+            block_tag = tag
         is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
         is_seen = is_seen and not is_hidden and tag not in UNSEEN_TAGS
         self.stack.append(_Element(tag, block_tag, path, is_seen))

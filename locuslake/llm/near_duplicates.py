@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.sqltext import column
-from locuslake.llm.columns import attach, row_key, text_of, unused_name, with_fields, with_results
+from locuslake.llm.columns import attach, row_key, text_of, with_fields, with_results
 from locuslake.llm.minhash import Member, MinHasher
 from locuslake.llm.tasks import arrow_schema, batches_of, map_texts, rows_in
 from locuslake.operators.graphs import connected_components
 from locuslake.operators.joins import SideTable, lookup
+from locuslake.operators.names import unused_name
 from locuslake.runtime.workspace import materialize
 
 # A tile has one or two blocks. A block's members weigh about this much, each counting for its

@@ -5,8 +5,9 @@ lengths. Each window is decoded by Viterbi. The windows' paths are then joined w
 spans are read from the one path through the whole text.
 """
 
+import itertools
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -151,11 +152,14 @@ class SpanTagger:
         paths = np.concatenate([viterbi(scores, self.transitions).T for scores in scored])
         own_paths = np.split(paths, np.cumsum([len(own) for own in per_text])[:-1])
         return [
-            self._spans(reconcile(own)[: len(text)]) if own.any() else []
+            list(self._spans(text, reconcile(own)[: len(text)])) if own.any() else []
             for text, own in zip(texts, own_paths)
         ]
 
-    def _spans(self, tags: np.ndarray) -> list[Span]:
+    def _spans(self, text: str, tags: np.ndarray) -> Iterator[Span]:
+        """The runs of one tag, without white space at their ends."""
         edges = np.flatnonzero(np.diff(tags, prepend=OUTSIDE, append=OUTSIDE)).tolist()
-        runs = ((int(tags[start]), start, end) for start, end in zip(edges, edges[1:]))
-        return [Span(self.kinds[tag - 1], start, end) for tag, start, end in runs if tag]
+        for start, end in itertools.pairwise(edges):
+            if tags[start] != OUTSIDE and (value := text[start:end].strip()):
+                first = text.index(value, start)
+                yield Span(self.kinds[tags[start] - 1], first, first + len(value))

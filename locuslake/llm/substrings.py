@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.columns import attach, text_of, unused_name, with_results
+from locuslake.llm.columns import attach, text_of, with_results
 from locuslake.llm.passages import shard_passages
 from locuslake.llm.suffix_automaton import SuffixAutomaton
 from locuslake.llm.tasks import arrow_schema, batches_of, map_texts, rows_in, share
 from locuslake.operators.joins import lookup
+from locuslake.operators.names import unused_name
 from locuslake.runtime.workspace import materialize
 
 # The most reference text, and the most shards, whose automata are broadcast. An automaton takes
