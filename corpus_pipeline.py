@@ -47,7 +47,7 @@ def mask_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
     if "n_chars" not in docs.columns:
         return masked
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
