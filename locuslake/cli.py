@@ -5,6 +5,7 @@ import inspect
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from locuslake.jobs import EXAMPLES, JOBS
 from locuslake.operators.counts import preview
 from locuslake.plans import batches
 from locuslake.plans.intake import land_release
-from locuslake.plans.loading import LoadOptions, load_dataset
+from locuslake.plans.loading import LoadOptions, load_files
 from locuslake.runtime import filesystem
 from locuslake.runtime.session import build_session
 from locuslake.sinks.parquet import write_parquet
@@ -67,16 +68,20 @@ def _load_files(
     path = args.input_file or args.input_dir
     if not path:
         raise LocusLakeError("name an input with --input-file or --input-dir")
-    options = LoadOptions(args.single_file, args.chromosomes, dict(args.type), not args.no_infer)
+    options = LoadOptions(
+        single_file=args.single_file,
+        chromosomes=args.chromosomes,
+        replace_all=args.replace_all,
+        types=dict(args.type),
+        infer_types=not args.no_infer,
+        strict=True,
+    )
+    dataset = dataset.delivered_as(args.separator, args.null_marker, args.table)
     dataset = dataset.by_chromosome() if args.by_chromosome else dataset
-    delivery = open_files(spark, path, dataset.file_by_file or args.file_by_file)
-    loaded = load_dataset(dataset, delivery, output, options)
+    dataset = replace(dataset, file_by_file=dataset.file_by_file or args.file_by_file)
+    loaded = load_files(spark, dataset, path, output, options, args.streamed)
     for name, stored in loaded.tables.items():
-        if name not in loaded.failures:
-            print(f"{posixpath.join(output, name)}: {stored.count()} rows")
-    loaded.raise_on_failure()
-    if loaded.broken_files is not None and (broken := loaded.broken_files.count()):
-        raise LoadFailed(f"{broken} broken files were left out")
+        print(f"{posixpath.join(output, name)}: {stored.count()} rows")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,8 +93,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert any delimited file or folder to one table, with names and values unchanged."""
     parent, name = posixpath.split(args.output.rstrip("/"))
-    options = {"name": name, "separator": args.separator, "null_marker": args.null_marker}
-    _load_files(spark, find_dataset("generic_table", **options), parent, args)
+    _load_files(spark, find_dataset("generic_table", name=name), parent, args)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +109,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = sorted({filesystem.qualified(spark, path) for path in args.files})
     existing = [path for path in paths if filesystem.exists(spark, path)]
     requested = spark.createDataFrame([(path,) for path in paths], "file_path string")
-    files = files_to_unpack(list_files(spark, existing))
+    files = files_to_unpack(list_files(spark, existing), args.streamed)
     report = batches.ingest_files(requested, files, tables[0], args.output)
     problems = report.where("status <> 'ok'")
     if count := problems.count():
@@ -115,7 +119,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_hgmd(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the three tables of one HGMD version beside any other versions."""
-    archives = open_files(spark, args.archives, file_by_file=True)
+    archives = open_files(spark, args.archives, file_by_file=True, streamed=args.streamed)
     batches.import_hgmd_version(archives, args.version, args.output, args.ending, args.again)
     print("imported versions:", *sorted(batches.imported_hgmd_versions(spark, args.output)))
 
@@ -123,15 +127,17 @@ def _import_hgmd(spark: SparkSession, args: argparse.Namespace) -> None:
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a provider's files to the landing tables, from which the analyses read."""
     dataset = find_dataset(args.dataset)
-    delivery = open_files(spark, args.path, dataset.file_by_file)
+    delivery = open_files(spark, args.path, dataset.file_by_file, dataset.members, args.streamed)
     land_release(dataset, delivery, args.output, args.release_date)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on an input folder and store its result below the output folder."""
     job = (JOBS | EXAMPLES)[args.job]
-    options = _options(job, args.option)
-    if inspect.signature(job).parameters.keys() & {"output", "options"}:
+    options, parameters = _options(job, args.option), inspect.signature(job).parameters.keys()
+    if parameters & {"strict", "options"}:
+        options = {"strict": True, **options}
+    if parameters & {"output", "options"}:
         _show(job(spark, args.input_dir, output=args.output, **options))
     else:
         result = job(spark, args.input_dir, **options)
@@ -164,7 +170,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     repeatable = {"type": _assignment, "action": "append", "default": []}
-    output, folder, options, files = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    output, folder, options, files, access = shared
+    access.add_argument(
+        "--streamed", action="store_true", help="read packed files with pyarrow, at any size"
+    )
     output.add_argument("-O", "--output", required=True, help="where to write")
     folder.add_argument("-D", "--input-dir", required=True, help="the input folder")
     options.add_argument("--option", metavar="NAME=VALUE", help="a parameter", **repeatable)
@@ -172,32 +182,35 @@ def _parser() -> argparse.ArgumentParser:
     add = files.add_argument
     add("-I", "--input-file", help="a file, archive or glob; wins over --input-dir")
     add("-D", "--input-dir", help="a folder of files")
-    add("--single-file", action="store_true", help="write each table as one file")
+    add("-S", "--separator", help="comma, tab, semicolon, pipe or the text itself")
+    add("--null-marker", help="text that means a missing value")
+    add("--table", help="the files hold only this table of the dataset")
+    add("--single-file", action=argparse.BooleanOptionalAction, help="write each table as one file")
     add("--by-chromosome", action="store_true", help="write one folder per chromosome")
     add("--chromosomes", nargs="+", help="load and replace only these")
+    add("--replace-all", action="store_true", help="drop stored chromosomes that the input lacks")
     add("--type", metavar="HEADER=TYPE", help="declare a column's type", **repeatable)
     add("--no-infer", action="store_true", help="keep undeclared columns as text")
     add("--file-by-file", action="store_true", help="match headers by name; set broken files aside")
 
-    command("load", _load, files, options, output)("dataset", choices=CATALOG, metavar="DATASET")
+    add = command("load", _load, files, access, options, output)
+    add("dataset", choices=CATALOG, metavar="DATASET")
 
-    add = command("convert", _convert, files, output)
-    add("-S", "--separator", default="comma", help="comma, tab, semicolon, pipe or the text itself")
-    add("--null-marker", default="", help="text that means a missing value")
+    command("convert", _convert, files, access, output)
 
     command("build", _build, folder, output)("datasets", nargs="+", metavar="DATASET")
 
-    add = command("ingest", _ingest, output)
+    add = command("ingest", _ingest, access, output)
     add("dataset", choices=CATALOG, metavar="DATASET")
     add("files", nargs="+", metavar="FILE")
 
-    add = command("import-hgmd", _import_hgmd, output)
+    add = command("import-hgmd", _import_hgmd, access, output)
     add("archives", help="an archive, or a folder of archives or unpacked files")
     add("--version", required=True, help="for example HGMD2024Q1")
     add("--ending", default=".txt", help="what follows the table's name in a member's name")
     add("--again", action="store_true", help="import the version even if it is already there")
 
-    add = command("land", _land, output)
+    add = command("land", _land, access, output)
     add("dataset", choices=CATALOG, metavar="DATASET")
     add("path", help="a file, archive, folder or glob")
     add("--release-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

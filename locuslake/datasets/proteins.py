@@ -40,16 +40,13 @@ def substitution_scores(files: DataFrame) -> DataFrame:
     ``files`` can be a stream. Lines are shared out before they become twenty rows each, so a very
     long protein doesn't hold up one task.
     """
-    records = WholeFiles(files).records(ESM_FORMAT).hint("rebalance")
-    split = computed_once(
-        uniprot_id=scored_protein(),
-        names=ESM_FORMAT.split_fields("header"),
-        cells=ESM_FORMAT.split_fields("line"),
-    )
+    names = ESM_FORMAT.split_fields("header").alias("names")
+    records = WholeFiles(files).records(ESM_FORMAT, [names]).hint("rebalance")
+    split = computed_once(uniprot_id=scored_protein(), cells=ESM_FORMAT.split_fields("line"))
     residue = "get(cells, int(array_position(names, 'residue')) - 1)"
     score = computed_once(score=F.expr(typed_value("cell", "double")))
     return (
-        records.select(split)
+        records.select("names", split)
         .selectExpr("*", f"nullif(nullif({residue}, ''), '{ESM_FORMAT.null_marker}') AS residue")
         .selectExpr("*", "inline(arrays_zip(names, cells)) AS (new_amino_acid, cell)")
         .where("length(new_amino_acid) = 1")

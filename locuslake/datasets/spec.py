@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
-from locuslake.errors import MissingInput, SchemaError
-from locuslake.sources.formats import TextFormat
+from locuslake.errors import MissingInput, SchemaError, UnknownDataset
+from locuslake.functions.genomic import KEY_TYPES
+from locuslake.sources.formats import TextFormat, resolve_separator
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -47,6 +49,11 @@ class Table:
     files: str = "*"
     layout: Layout = Layout.PLAIN
 
+    @property
+    def field_types(self) -> dict[str, str]:
+        """The type as which each known provider column is read, as a key column or as itself."""
+        return {**self.columns, **{source: KEY_TYPES[name] for name, source in self.key.items()}}
+
     @property
     def is_located(self) -> bool:
         """Whether its rows have a chromosome and a start."""
@@ -63,12 +70,24 @@ class Dataset:
         file_by_file: Whether each file stands for itself; see ``sources.files.open_files``.
         tolerated: Failures of one table that are reported while the other tables go on. Any other
             failure is raised; if a file is missing, before anything is written.
+        names_decide: Whether every file must match the glob of exactly one table.
     """
 
     delivery: str
     tables: Sequence[Table]
     file_by_file: bool = False
     tolerated: tuple[type[Exception], ...] = (MissingInput,)
+    names_decide: bool = False
+
+    @property
+    def name(self) -> str:
+        """What the names of its tables have in common, or else the name of its delivery."""
+        return commonprefix([table.name for table in self.tables]).rstrip("_") or self.delivery
+
+    @property
+    def members(self) -> list[str]:
+        """The globs of all the files that it is made from."""
+        return [table.files for table in self.tables]
 
     @property
     def is_all_or_nothing(self) -> bool:
@@ -80,6 +99,25 @@ class Dataset:
         """A release of one table, delivered under the table's name."""
         return cls(table.name, [table], file_by_file)
 
+    def delivered_as(
+        self,
+        separator: str | None = None,
+        null_marker: str | None = None,
+        only_table: str | None = None,
+    ) -> "Dataset":
+        """The same release and steps for files with another separator or marker.
+
+        With ``only_table``, the delivery is that table alone, whatever its files are called.
+        """
+        tables = self.tables
+        if only_table:
+            tables = [replace(table, files="*") for table in tables if table.name == only_table]
+            if not tables:
+                raise UnknownDataset(f"{self.delivery} has no table {only_table!r}")
+        given = {"separator": separator and resolve_separator(separator), "null_marker": null_marker}
+        dialect = {name: value for name, value in given.items() if value is not None}
+        return replace(self, tables=[replace(t, text=replace(t.text, **dialect)) for t in tables])
+
     def by_chromosome(self) -> "Dataset":
         """The same release, with every table stored in one folder per chromosome."""
         if not all(table.is_located for table in self.tables):

@@ -133,20 +133,25 @@ def _with_cohort(df: DataFrame, cohort: str) -> DataFrame:
     return df.select(F.lit(cohort).alias("cohort"), "*")
 
 
-def allofus_regeneron() -> Dataset:
-    """Two biobanks' allele frequencies on the primary chromosomes, one table per cohort."""
+def allofus_regeneron(cohort: str = "") -> Dataset:
+    """Two biobanks' allele frequencies on the primary chromosomes, one table per cohort.
+
+    If a ``cohort`` is stated, all files are its files. Otherwise a file's name must hold the name of
+    its cohort, and not that of the other.
+    """
+    globs = {cohort: "*"} if cohort else {name: f"*{name}*" for name in BIOBANK_COHORTS}
     tables = [
         Table(
-            cohort,
+            name,
             TextFormat(),
             FREQUENCY_COLUMNS,
             ANNOVAR_KEY,
-            steps=[filter_primary_chromosomes, partial(_with_cohort, cohort=cohort)],
-            files=f"*{cohort}*",
+            steps=[filter_primary_chromosomes, partial(_with_cohort, cohort=name)],
+            files=glob,
         )
-        for cohort in BIOBANK_COHORTS
+        for name, glob in globs.items()
     ]
-    return Dataset("allofus_regeneron", tables)
+    return Dataset("allofus_regeneron", tables, names_decide=not cohort)
 
 
 def annovar_genome() -> Dataset:

@@ -1,7 +1,11 @@
 """Finding column types from all of a release's values, never from a sample."""
 
-from collections.abc import Mapping, Sequence, Set
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +14,25 @@ from locuslake.functions.sqltext import literal_array, quoted
 from locuslake.functions.values import narrowest_type, typed_value
 from locuslake.operators.unions import one_row
 
-# The kinds of value that each type holds, narrowest type first. A string holds anything.
-HELD_KINDS = {
-    "int": {"int"},
-    "bigint": {"int", "bigint"},
-    "double": {"int", "bigint", "double"},
-    "boolean": {"boolean"},
-    "date": {"date"},
-    "timestamp": {"date", "timestamp"},
+# Ship the per-task helper with each task, so that executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])?"
+
+# The texts that each type holds without loss, narrowest type first. An identifier such as 007, a
+# padded number and an integer with more digits than the type keeps are text.
+LOSSLESS_TEXTS = {
+    "int": "-?(0|[1-9][0-9]{0,9})",
+    "bigint": "-?(0|[1-9][0-9]{0,18})",
+    "double": r"-?(0|[1-9][0-9]{0,14})|[+-]?((0|[1-9][0-9]*)\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    "|[+-]?[0-9][eE][+-]?[0-9]+",
+    "boolean": "(?i:true|false)",
+    "date": _DAY,
+    "timestamp": f"{_DAY}([T ]{_TIME})?",
 }
+# A column's state has one bit for each of these types that it can have, and one while it is empty.
+_NO_VALUES = (2 << len(LOSSLESS_TEXTS)) - 1
 
 
 def count_value_kinds(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -57,7 +71,7 @@ def profile_numbers(df: DataFrame) -> DataFrame:
 def unreadable_values(
     df: DataFrame, types: Mapping[str, str], nan_marker: str | None = None
 ) -> DataFrame:
-    """Count the texts that can't be read as their column's ``wanted_type``, in one pass."""
+    """A row for each ``value`` that can't be read as its column's ``wanted_type``."""
 
     def rejected(name: str) -> str:
         value = typed_value(f"string({quoted(name)})", types[name], nan_marker)
@@ -67,39 +81,61 @@ def unreadable_values(
     return (
         df.selectExpr(f"posexplode(array({', '.join(map(rejected, names))})) AS (place, value)")
         .where("value IS NOT NULL")
-        .groupBy("place", "value")
-        .agg(F.count("*").alias("row_count"))
         .selectExpr(
             f"{literal_array(names)}[place] AS column_name",
             f"{literal_array(types[name] for name in names)}[place] AS wanted_type",
             "value",
-            "row_count",
         )
     )
 
 
-def _holds(type_name: str, kinds: Set[str]) -> bool:
-    return type_name == "string" or kinds <= HELD_KINDS.get(type_name, set())
+def _holds(type_name: str, texts: pa.Array) -> bool:
+    pattern = f"^(?:{LOSSLESS_TEXTS[type_name]})$"
+    if not pc.all(pc.match_substring_regex(texts, pattern)).as_py():
+        return False
+    try:
+        if type_name in ("int", "bigint"):
+            texts.cast(pa.int32() if type_name == "int" else pa.int64())
+        elif type_name in ("date", "timestamp"):
+            pc.utf8_slice_codeunits(texts, 0, 10).cast(pa.date32())
+        return type_name != "double" or pc.all(pc.is_finite(texts.cast(pa.float64()))).as_py()
+    except pa.ArrowInvalid:
+        return False
+
+
+def _possible_types(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The state of each column over one task's rows. One that can only be text is looked at no more."""
+    states: dict[int, int] = {}
+    for batch in batches:
+        for place, texts in enumerate(batch["texts"].flatten()):
+            state = states.setdefault(place, _NO_VALUES)
+            if state and texts.null_count < len(texts):
+                different = texts.unique()
+                possible = (item for item in enumerate(LOSSLESS_TEXTS) if state >> item[0] & 1)
+                states[place] = sum(1 << bit for bit, kind in possible if _holds(kind, different))
+    if states:
+        yield pa.record_batch({"place": list(states), "state": list(states.values())})
 
 
 def infer_types(
     df: DataFrame, names: Sequence[str], fixed: Mapping[str, str] | None = None
 ) -> dict[str, str]:
-    """The narrowest type for each of these text columns; ``string`` for one without values.
+    """The narrowest lossless type for each of these text columns; ``string`` for one without values.
 
-    A column in ``fixed`` keeps that type, and it is an error if one of its values doesn't fit.
+    Tasks check whole columns at a time and return one number for each, so width costs little. A
+    column in ``fixed`` keeps that type, and it is an error if one of its values doesn't fit.
     """
-    kinds: dict[str, set[str]] = {name: set() for name in names}
-    for row in count_value_kinds(df, names).where("kind IS NOT NULL").collect():
-        kinds[row.column_name].add(row.kind)
-
-    def choose(name: str) -> str:
-        if fixed and name in fixed:
-            if not _holds(fixed[name], kinds[name]):
-                found = ", ".join(sorted(kinds[name]))
-                raise SchemaError(f"column {name!r} is stored as {fixed[name]} but holds {found}")
-            return fixed[name]
-        fitting = (kind for kind in HELD_KINDS if kinds[name] and _holds(kind, kinds[name]))
-        return next(fitting, "string")
-
-    return {name: choose(name) for name in names}
+    texts = df.selectExpr(f"struct({', '.join(map(quoted, names))}) AS texts")
+    per_task = texts.mapInArrow(_possible_types, "place long, state long")
+    states = dict(per_task.groupBy("place").agg(F.bit_and("state")).collect())
+
+    def choose(place: int, name: str) -> str:
+        state = states.get(place, _NO_VALUES)
+        fitting = [*(kind for bit, kind in enumerate(LOSSLESS_TEXTS) if state >> bit & 1), "string"]
+        if not fixed or name not in fixed:
+            return "string" if state == _NO_VALUES else fitting[0]
+        if fixed[name] not in fitting:
+            raise SchemaError(f"column {name!r} is stored as {fixed[name]} but needs {fitting[0]}")
+        return fixed[name]
+
+    return {name: choose(place, name) for place, name in enumerate(names)}

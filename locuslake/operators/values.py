@@ -39,15 +39,21 @@ def nullify_marker(
 
 
 def cast_columns(
-    df: DataFrame, types: Mapping[str, str], nan_marker: str | None = None
+    df: DataFrame,
+    types: Mapping[str, str],
+    nan_marker: str | None = None,
+    inferred: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Give columns their types; unreadable values become null, with ANSI mode on or off.
 
-    ``nan_marker`` is read as NaN in real columns. Names that the table lacks are ignored.
+    ``nan_marker`` is read as NaN in real columns. Names that the table lacks are ignored. Columns
+    with ``inferred`` types get a plain cast, since all their values have been checked.
     """
     expressions = {}
     for name, kind in df.dtypes:
-        if types.get(name, kind) != kind:
+        if inferred and inferred.get(name, kind) != kind:
+            expressions[name] = f"try_cast({quoted(name)} AS {inferred[name]})"
+        elif types.get(name, kind) != kind:
             text = quoted(name) if kind == "string" else f"string({quoted(name)})"
             expressions[name] = typed_value(text, types[name], nan_marker)
     return _replace(df, expressions)

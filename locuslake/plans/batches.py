@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from locuslake.datasets import find_dataset, hgmd
 from locuslake.datasets.spec import Dataset, Table
-from locuslake.errors import MissingInput, TableExists
+from locuslake.errors import LoadFailed, MissingInput, TableExists
 from locuslake.operators.counts import count_rows
 from locuslake.operators.unions import union_by_name
 from locuslake.plans.loading import empty_fields, load_dataset, open_dataset, shape_table
@@ -19,7 +19,7 @@ from locuslake.runtime.workspace import table_path
 from locuslake.sinks.ledger import Ledger
 from locuslake.sinks.parquet import replace_partition, write_if_absent, write_parquet
 from locuslake.sources.deliveries import Delivery, PackedFiles
-from locuslake.sources.headers import SOURCE
+from locuslake.sources.headers import SOURCE, header_problem
 from locuslake.sources.landing import open_delivery
 from locuslake.sources.packed import packed_file_of
 
@@ -38,6 +38,8 @@ def _labelled(df: DataFrame, **labels: object) -> DataFrame:
 def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: str) -> DataFrame:
     """Convert the requested files into one table, going on past missing and broken ones.
 
+    A file whose header lacks the key or repeats a name fails like a broken one, and on its own.
+
     Args:
         requested: The ``file_path`` of each file or archive to convert.
         files: The files that exist, as ``file_path`` and ``file_bytes``.
@@ -51,7 +53,11 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
     spark = files.sparkSession
     requested = requested.select("file_path").distinct()
     present = files.join(requested, "file_path", "left_semi")
-    delivery = PackedFiles(present.hint("rebalance"))
+    delivery = PackedFiles(present.hint("rebalance"), [table.files])
+    if table.text.header:
+        problem = header_problem(table.text, list(table.key.values())).alias("reason")
+        headers = delivery.headers(table.text, table.files)
+        delivery.set_aside(headers.select(packed_file_of(SOURCE).alias("file_path"), problem).dropna())
     try:
         fields = delivery.fields(table.text, table.files, list(table.columns))
     except MissingInput:
@@ -62,7 +68,7 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
     facts = [
         requested,
         present.selectExpr("file_path", "true AS found"),
-        delivery.broken_files(),
+        *filter(None, [delivery.broken_files()]),
         stored.groupBy("file_path").agg(F.count("*").alias("stored_rows")),
     ]
     status = "IF(found, IF(reason IS NULL, 'ok', 'failed'), 'missing')"
@@ -148,20 +154,24 @@ def hgmd_release(
     folder: str,
     output: str | None = None,
     versions: Sequence[str] = hgmd.VERSIONS,
+    ending: str = ".txt",
+    strict: bool = False,
 ) -> DataFrame:
     """Import whole versions of the mutation catalogue, and count each table's rows.
 
     ``located_rows`` have a chromosome and a start. A version that isn't fully delivered is logged,
-    isn't imported, and counts 0.
+    isn't imported, and counts 0. With ``strict``, that or a broken archive fails the job at its end.
     """
     root = table_path(spark, output, hgmd.DELIVERY)
     archives = open_delivery(spark, folder, hgmd.DELIVERY, file_by_file=True)
     for version in versions:
         try:
-            import_hgmd_version(archives, version, root)
+            import_hgmd_version(archives, version, root, ending)
         except MissingInput as error:
             logger.error("%s was not imported: %s", version, error)
     imported = imported_hgmd_versions(spark, root)
+    if strict and (set(versions) - imported or archives.broken_files() is not None):
+        raise LoadFailed("a version is missing or an archive is broken")
 
     def summary(version: str, table: Table) -> DataFrame:
         if version in imported:

@@ -59,7 +59,7 @@ def _rejected(dataset: str, rows: str, marker: str, integers: dict, reals: dict)
     )
 
 
-REJECTED_VALUES = " UNION ALL ".join(
+REJECTED_IN_THE_LARGEST_TABLES = " UNION ALL ".join(
     [
         _rejected(
             "dbnsfp_variant",

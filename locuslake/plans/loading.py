@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.datasets.spec import Dataset, Layout, Table
-from locuslake.errors import LoadFailed, SchemaError
+from locuslake.errors import LoadFailed, MissingInput, SchemaError, TableExists
+from locuslake.functions.paths import base_name, matches_glob
 from locuslake.functions.sqltext import quoted
 from locuslake.operators.inference import infer_types
 from locuslake.operators.keys import harmonize_key, share_out
@@ -21,14 +22,16 @@ from locuslake.runtime.session import compilable_stages
 from locuslake.runtime.workspace import scratch_path
 from locuslake.sinks import parquet
 from locuslake.sources.deliveries import Delivery
+from locuslake.sources.files import open_files
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.landing import open_delivery
-from locuslake.sources.stored import scan_parquet
+from locuslake.sources.stored import list_partitions, scan_parquet
 from locuslake.sources.tables import type_fields
 
 logger = logging.getLogger(__name__)
 
-LOGGED_PROBLEMS = 20
+# The folder, beside the tables, that holds a table of each dataset's broken files.
+REPORTS = "broken_files"
 
 
 @dataclass(frozen=True)
@@ -36,18 +39,23 @@ class LoadOptions:
     """What a user can choose for one run.
 
     Attributes:
-        single_file: Write each unpartitioned table as one file.
+        single_file: Whether to write each unpartitioned table as one file or in parallel; by
+            default, as the dataset's description says.
         chromosomes: Load only these chromosomes and replace only their folders. Rows are chosen
             by their own chromosome, so a stray record in a shard can't wipe another folder.
+        replace_all: Let a load without ``chromosomes`` drop stored chromosomes that it lacks.
         types: Column types, by provider header, that add to or override the declared ones.
         infer_types: Infer the types of undeclared columns. If not, they stay text, which saves a
             pass over the release.
+        strict: Raise ``LoadFailed`` at the end if any file was broken or any table is missing.
     """
 
-    single_file: bool = False
+    single_file: bool | None = None
     chromosomes: Sequence[str] | None = None
+    replace_all: bool = False
     types: Mapping[str, str] = field(default_factory=dict)
     infer_types: bool = True
+    strict: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -60,7 +68,7 @@ class Loaded:
     Attributes:
         tables: Each of the dataset's tables, read back from storage; empty if it failed.
         failures: The reason for each table that wasn't written.
-        broken_files: ``file_path`` and ``reason`` of packed files that were set aside.
+        broken_files: ``file_path`` and ``reason`` of packed files that were set aside, if any.
     """
 
     tables: Mapping[str, DataFrame]
@@ -118,21 +126,36 @@ def _fit_to_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     if not differing:
         return rows
     as_text = cast_columns(rows, dict.fromkeys(differing, "string"))
-    return cast_columns(as_text, infer_types(as_text, differing, fixed=wanted))
+    return cast_columns(as_text, {}, inferred=infer_types(as_text, differing, fixed=wanted))
 
 
-def _prepare(table: Table, delivery: Delivery, path: str, options: LoadOptions) -> DataFrame:
-    spark, fields = delivery.spark, _fields(table, delivery)
+def _shaped(table: Table, delivery: Delivery, options: LoadOptions) -> DataFrame:
+    fields = _fields(table, delivery)
+    is_read_twice = options.infer_types and {*fields.columns} - {*table.columns, *options.types, SOURCE}
+    shared = is_read_twice and delivery.shared_fields(table.text, table.files, list(table.columns))
+    if shared:
+        return shape_table(table, shared, options).drop(SOURCE)
     scan = delivery.scan() if table.layout is Layout.BY_CHROMOSOME else None
+    return shape_table(table, fields, options, scan).drop(SOURCE)
+
+
+def _prepare(table: Table, delivery: Delivery, path: str, options: LoadOptions) -> DataFrame:
+    spark = delivery.spark
+    is_reload = any(name.startswith("chromosome=") for name in filesystem.list_names(spark, path))
     if options.chromosomes is None:
-        return shape_table(table, fields, options, scan).drop(SOURCE)
+        rows = _shaped(table, delivery, options)
+        if is_reload and not options.replace_all:
+            if lost := list_partitions(spark, path).subtract(rows.select("chromosome")).first():
+                raise TableExists(
+                    f"the delivery lacks chromosome {lost.chromosome} of {path}; name the "
+                    "chromosomes to reload, or ask to replace all"
+                )
+        return rows
     if table.layout is not Layout.BY_CHROMOSOME:
         raise SchemaError(f"{table.name} isn't stored by chromosome; load all of it")
 
-    is_reload = any(name.startswith("chromosome=") for name in filesystem.list_names(spark, path))
     options = replace(options, infer_types=options.infer_types and not is_reload)
-    rows = shape_table(table, fields, options, scan).drop(SOURCE)
-    rows = rows.where(F.col("chromosome").isin(list(options.chromosomes)))
+    rows = _shaped(table, delivery, options).where(F.col("chromosome").isin(*options.chromosomes))
     return _fit_to_stored(rows, scan_parquet(spark, path)) if is_reload else rows
 
 
@@ -141,25 +164,31 @@ def _write(table: Table, rows: DataFrame, path: str, options: LoadOptions) -> Da
         if options.chromosomes is None:
             return parquet.write_partitioned(rows, path)
         return parquet.replace_partition(rows, path)
-    if table.layout is Layout.SINGLE_FILE or options.single_file:
+    if options.single_file or options.single_file is None and table.layout is Layout.SINGLE_FILE:
         return parquet.write_single_file(rows, path)
     return parquet.write_parquet(rows, path)
 
 
-def _report_broken_files(delivery: Delivery) -> DataFrame | None:
-    """Log the first of a delivery's broken files and return the table of all of them."""
-    broken = delivery.broken_files()
+def report_broken_files(delivery: Delivery, output: str, name: str) -> DataFrame | None:
+    """Store all of a delivery's broken files beside its tables, or clear an earlier report."""
+    spark, broken = delivery.spark, delivery.broken_files()
+    path = posixpath.join(output, REPORTS, name)
     if broken is not None:
-        for row in broken.orderBy("file_path").take(LOGGED_PROBLEMS):
-            logger.warning("set aside broken file %s (%s)", row.file_path, row.reason)
-    return broken
+        logger.warning("broken files were set aside; they are listed in %s", path)
+        return parquet.write_parquet(broken, path)
+    if filesystem.exists(spark, path):
+        parquet.write_parquet(spark.createDataFrame([], "file_path string, reason string"), path)
+    return None
 
 
-def _report_incomplete_volumes(dataset: Dataset, delivery: Delivery) -> None:
-    """Warn only: a provider may split a long table over more volumes than a short one."""
-    volumes = delivery.incomplete_volumes([table.files for table in dataset.tables])
-    for row in volumes.orderBy("volume").take(LOGGED_PROBLEMS):
-        logger.warning("%s has no %s", row.volume, ", ".join(row.missing))
+def _check_files(dataset: Dataset, delivery: Delivery) -> None:
+    if dataset.is_all_or_nothing and len(dataset.tables) > 1:
+        if row := delivery.incomplete_volumes(dataset.members).orderBy("volume").first():
+            raise MissingInput(f"{row.volume} has no {', '.join(row.missing)}")
+    if dataset.names_decide:
+        matches = sum(matches_glob(base_name(SOURCE), glob).cast("int") for glob in dataset.members)
+        if row := delivery.file_paths().where(matches != 1).first():
+            raise SchemaError(f"the name of {row[0]} must match exactly one of {dataset.members}")
 
 
 def load_dataset(
@@ -167,7 +196,9 @@ def load_dataset(
 ) -> Loaded:
     """Write each of a dataset's tables to ``<output>/<table name>``, replacing earlier ones.
 
-    The files and headers of all tables are checked before the first of them is written.
+    The files and headers of all tables are checked before the first of them is written. A delivery
+    of intact files of which none belongs to the dataset raises ``MissingInput``. One that is empty or
+    broken writes nothing and gives no rows.
     """
     spark = delivery.spark
     paths = {table.name: posixpath.join(output, table.name) for table in dataset.tables}
@@ -185,20 +216,40 @@ def load_dataset(
 
         return dict(zip(paths, map_concurrently(spark, attempt, dataset.tables)))
 
-    broken = _report_broken_files(delivery)
-    if dataset.is_all_or_nothing:
-        _report_incomplete_volumes(dataset, delivery)
+    broken = report_broken_files(delivery, output, dataset.name)
+    _check_files(dataset, delivery)
     with compilable_stages(spark):
         rows = for_each_table(lambda table: _prepare(table, delivery, paths[table.name], options))
         stored = for_each_table(
             lambda table: _write(table, rows[table.name], paths[table.name], options)
         )
-    return Loaded(stored, failures, broken)
+    if len(failures) == len(paths) and broken is None and not delivery.is_empty():
+        raise MissingInput("; ".join(sorted(failures.values())))
+    loaded = Loaded(stored, failures, broken)
+    if options.strict:
+        loaded.raise_on_failure()
+        if broken is not None:
+            raise LoadFailed(f"{broken.count()} broken files were left out")
+    return loaded
 
 
 def open_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> Delivery:
     """A dataset's delivery in an input folder."""
-    return open_delivery(spark, folder, dataset.delivery, dataset.file_by_file)
+    return open_delivery(spark, folder, dataset.delivery, dataset.file_by_file, dataset.members)
+
+
+def load_files(
+    spark: SparkSession,
+    dataset: Dataset,
+    path: str,
+    output: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    streamed: bool = False,
+) -> Loaded:
+    """Load a dataset from a file, archive, folder or glob; see ``sources.files.open_files``."""
+    by_file = dataset.file_by_file and not any(table.text.multiline for table in dataset.tables)
+    delivery = open_files(spark, path, by_file, dataset.members, streamed)
+    return load_dataset(dataset, delivery, output, options)
 
 
 def load_release(

@@ -8,22 +8,30 @@ Stored tables keep the cleaned provider names, such as ``GERP++_RS``. In the ret
 names that SQL would need to quote are plain.
 """
 
+import posixpath
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.datasets import generic, genes, hgmd, phenotypes, proteins, regions, variants
+from locuslake.datasets import genes, hgmd, phenotypes, proteins, regions, variants
 from locuslake.datasets.spec import Dataset
+from locuslake.errors import LoadFailed, MissingInput
 from locuslake.operators.counts import log_rows_per_chromosome
+from locuslake.operators.inference import infer_types
 from locuslake.operators.names import rename_columns, select_columns
-from locuslake.operators.unions import union_tagged
-from locuslake.operators.values import conform
-from locuslake.plans.loading import LoadOptions, load_dataset, load_release
+from locuslake.operators.unions import union_by_name, union_tagged
+from locuslake.operators.values import cast_columns, conform
+from locuslake.plans.loading import LoadOptions, load_release, report_broken_files
+from locuslake.runtime import filesystem
 from locuslake.runtime.parallel import map_concurrently
 from locuslake.runtime.workspace import table_path
+from locuslake.sinks.parquet import write_parquet, write_single_file
+from locuslake.sources.formats import TextFormat, resolve_separator
+from locuslake.sources.headers import SOURCE
 from locuslake.sources.landing import file_delivery, landed_files
+from locuslake.sources.tables import clean_fields
 
 PLAIN_NAMES = {
     "hg19_pos[1-based]": "hg19_pos",
@@ -38,17 +46,6 @@ PLAIN_NAMES = {
     "allele fraction": "allele_fraction",
 }
 
-# The one schema under which the separately converted folders of sample calls are returned.
-SAMPLE_CALL_TYPES = {
-    "sample_id": "string",
-    "gene": "string",
-    "read_depth": "int",
-    "allele_fraction": "double",
-    "passed": "boolean",
-    "collected": "date",
-    "note": "string",
-}
-
 
 def _load(
     spark: SparkSession,
@@ -87,9 +84,13 @@ def gnomad(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
     return _load(spark, folder, variants.gnomad(), **options)
 
 
-def allofus_regeneron(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
-    """Load the two biobank frequency releases."""
-    return _load(spark, folder, variants.allofus_regeneron(), **options)
+def allofus_regeneron(
+    spark: SparkSession, folder: str, cohort: str = "", **options: Any
+) -> DataFrame:
+    """Load the two biobank frequency releases, or the files of one stated ``cohort``."""
+    if cohort and not filesystem.exists(spark, posixpath.join(folder, "allofus_regeneron")):
+        raise MissingInput("a cohort can be stated only for files; landed rows carry their own")
+    return _load(spark, folder, variants.allofus_regeneron(cohort), **options)
 
 
 def annovar_genome(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
@@ -177,24 +178,36 @@ def panelapp_folder(spark: SparkSession, folder: str, **options: Any) -> DataFra
 
 
 def hgmd_variant(
-    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+    spark: SparkSession,
+    folder: str,
+    version: str = hgmd.CURRENT_VERSION,
+    ending: str = ".txt",
+    **options: Any,
 ) -> DataFrame:
     """Load the mutations of the current catalogue version from its archives."""
-    return _load(spark, folder, hgmd.hgmd_variant(version), **options)
+    return _load(spark, folder, hgmd.hgmd_variant(version, ending), **options)
 
 
 def hgmd_gene_lite(
-    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+    spark: SparkSession,
+    folder: str,
+    version: str = hgmd.CURRENT_VERSION,
+    ending: str = ".txt",
+    **options: Any,
 ) -> DataFrame:
     """Load each gene's mutation classes from the current catalogue version."""
-    return _load(spark, folder, hgmd.hgmd_gene_lite(version), **options)
+    return _load(spark, folder, hgmd.hgmd_gene_lite(version, ending), **options)
 
 
 def hgmd_gene_sorted(
-    spark: SparkSession, folder: str, version: str = hgmd.CURRENT_VERSION, **options: Any
+    spark: SparkSession,
+    folder: str,
+    version: str = hgmd.CURRENT_VERSION,
+    ending: str = ".txt",
+    **options: Any,
 ) -> DataFrame:
     """Load each gene's phenotypes by mutation class from the current catalogue version."""
-    return _load(spark, folder, hgmd.hgmd_gene_sorted(version), **options)
+    return _load(spark, folder, hgmd.hgmd_gene_sorted(version, ending), **options)
 
 
 def dbnsfp_gene(spark: SparkSession, folder: str, **options: Any) -> DataFrame:
@@ -280,21 +293,39 @@ def generic_table(
 ) -> DataFrame:
     """Convert each landed folder ``generic/<separator>/`` to a table of its own.
 
-    The stored tables take their names and types from the files alone. The returned rows are the
-    sample calls of all folders, each with the name of its folder.
+    Names and types come from the files alone. Types are inferred over all folders together, so the
+    same records give the same values under any separator. The returned rows are those of all
+    folders, matched by column name, each with the name of its folder.
     """
     files = landed_files(spark, folder, "generic").selectExpr(
         "*", "split_part(file_path, '/', 2) AS separator"
     )
     # One name per folder, however many files it holds.
     separators = sorted(row.separator for row in files.select("separator").distinct().collect())
+    if not separators:
+        return files.select("separator")
     root = table_path(spark, output, "generic")
+    choices = LoadOptions(**options)
+    write = write_single_file if choices.single_file else write_parquet
 
-    def convert(separator: str) -> DataFrame:
-        dataset = generic.generic_table(f"by_{quote(separator, safe='')}", separator)
+    def table_name(separator: str) -> str:
+        return f"by_{quote(separator, safe='')}"
+
+    def read(separator: str) -> DataFrame:
+        text = TextFormat(resolve_separator(separator))
         delivery = file_delivery(files.where(F.col("separator") == separator))
-        stored = load_dataset(dataset, delivery, root, LoadOptions(**options)).rows()
-        return conform(rename_columns(stored, PLAIN_NAMES), SAMPLE_CALL_TYPES)
+        if report_broken_files(delivery, root, table_name(separator)) and choices.strict:
+            raise LoadFailed(f"generic/{separator} has broken files")
+        return clean_fields(delivery.fields(text), text).drop(SOURCE)
+
+    texts = dict(zip(separators, map_concurrently(spark, read, separators)))
+    stacked = union_by_name(texts.values())
+    undeclared = [name for name in stacked.columns if name not in choices.types]
+    inferred = infer_types(stacked, undeclared) if choices.infer_types and undeclared else None
+
+    def convert(separator: str) -> DataFrame:
+        rows = cast_columns(texts[separator], choices.types, inferred=inferred)
+        return rename_columns(write(rows, posixpath.join(root, table_name(separator))), PLAIN_NAMES)
 
     tables = map_concurrently(spark, convert, separators)
     return union_tagged(dict(zip(separators, tables)), "separator")

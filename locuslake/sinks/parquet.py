@@ -3,12 +3,11 @@
 A writer replaces only an earlier Parquet table. It refuses a path that holds anything else.
 """
 
-import logging
 import posixpath
 import re
+import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.errors import NotATable, TableExists
@@ -16,10 +15,7 @@ from locuslake.runtime import filesystem
 from locuslake.runtime.parallel import map_concurrently
 from locuslake.sources.stored import scan_parquet
 
-logger = logging.getLogger(__name__)
-
-# A task that reads one huge compressed shard starts a new file after this many rows. It is also the
-# most that is ever sent through one task to get a single file.
+# A task that reads one huge compressed shard starts a new file after this many rows.
 MAX_ROWS_PER_FILE = 20_000_000
 
 # What Spark leaves in a table's folder: data files, partition folders and its own bookkeeping.
@@ -38,23 +34,24 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return scan_parquet(df.sparkSession, path, schema=df.schema)
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write in parallel, replacing an earlier table."""
+def _write_files(df: DataFrame, path: str, rows_per_file: int) -> DataFrame:
     _require_replaceable(df.sparkSession, path)
-    df.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path, mode="overwrite")
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
     return _stored(df, path)
 
 
-def write_single_file(df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Write one part file, replacing an earlier table. The rows are still computed in parallel.
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write in parallel, replacing an earlier table."""
+    return _write_files(df, path, MAX_ROWS_PER_FILE)
+
+
+def write_single_file(df: DataFrame, path: str) -> DataFrame:
+    """Write one part file of any size, replacing an earlier table.
 
-    A table of more than ``max_rows`` rows is written whole, but in parallel and with a warning.
+    The rows are computed in parallel, but one task encodes them all, so this suits the tables that
+    other tools download whole.
     """
-    rows = df.count()
-    if rows > max_rows:
-        logger.warning("%s has %d rows, too many for one file; writing several", path, rows)
-        return write_parquet(df, path)
-    return write_parquet(df.repartition(1), path)
+    return _write_files(df.repartition(1), path, rows_per_file=0)
 
 
 def _write_folders(df: DataFrame, path: str, by: str, replacement: str) -> DataFrame:
@@ -80,14 +77,27 @@ def replace_partition(df: DataFrame, path: str, by: str = "chromosome") -> DataF
     return _write_folders(df, path, by, "dynamic")
 
 
+def _require_absent(spark: SparkSession, path: str) -> None:
+    names = filesystem.list_names(spark, path)
+    if any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names):
+        raise TableExists(path)
+
+
 def write_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Write a new table; raise ``TableExists``, before reading any row, if the path is taken."""
-    try:
-        df.write.parquet(path, mode="errorifexists")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_ALREADY_EXISTS":
-            raise TableExists(path) from error
-        raise
+    """Write a new table; raise ``TableExists``, before reading any row, if the path is taken.
+
+    The table is written beside the path and then renamed, so it appears whole or not at all. A
+    folder that holds no data, such as one left by a stopped writer, doesn't take the path.
+    """
+    spark = df.sparkSession
+    _require_absent(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    draft = posixpath.join(parent, f"_draft-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(draft)
+    _require_absent(spark, path)
+    if filesystem.exists(spark, path):
+        filesystem.move(spark, path, posixpath.join(draft, "_unfinished"))
+    filesystem.move(spark, draft, path)
     return _stored(df, path)
 
 

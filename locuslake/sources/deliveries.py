@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from locuslake.errors import LocusLakeError, MissingInput
+from locuslake.errors import LocusLakeError, MissingInput, SchemaError
 from locuslake.functions.paths import base_name, decoded_uri, matches_glob
-from locuslake.operators.joins import lookup
+from locuslake.functions.sqltext import quoted
+from locuslake.operators.joins import SideTable, lookup
 from locuslake.runtime.parallel import leaves_cores_idle
 from locuslake.runtime.workspace import materialize
 from locuslake.sources.formats import TextFormat
@@ -17,12 +18,15 @@ from locuslake.sources.headers import (
     SOURCE,
     fields_by_header,
     fields_by_position,
+    header_facts,
     summarize_headers,
 )
-from locuslake.sources.packed import is_split, packed_file_of, unpack_lines
+from locuslake.sources.packed import packed_file_of, unpack_lines
 
 # Up to this many lines aren't worth a shuffle to share their parsing among tasks.
 FEW_LINES = 20_000
+# Lines are shared out in runs of 2**8, which keeps neighbouring positions together.
+RUN_BITS = 8
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -48,6 +52,16 @@ class Delivery(ABC):
         of a format without header. Raises ``MissingInput`` if there is no such file.
         """
 
+    def shared_fields(
+        self, text: TextFormat, files: str = "*", names: Sequence[str] = ()
+    ) -> DataFrame | None:
+        """:meth:`fields` for repeated reading by all cores, if this form has a better way to it."""
+        return None
+
+    def is_empty(self) -> bool:
+        """Whether nothing at all was delivered."""
+        return self.file_paths().isEmpty()
+
     @abstractmethod
     def scan(self) -> DataFrame:
         """The scan that all reading starts from, which decides how many tasks share it."""
@@ -72,7 +86,7 @@ class Delivery(ABC):
         )
 
     def broken_files(self) -> DataFrame | None:
-        """``file_path`` and ``reason`` of files that were set aside, if this form can have any."""
+        """``file_path`` and ``reason`` of files that were set aside, if there are any."""
         return None
 
     @staticmethod
@@ -93,12 +107,41 @@ class TextFiles(Delivery):
         self._path = path
 
     def fields(self, text: TextFormat, files: str = "*", names: Sequence[str] = ()) -> DataFrame:
-        if not self._reader(files).text(self._path).inputFiles():
-            raise _missing(files)
+        self._require_any(self._reader(files).load(self._path, format="binaryFile"), files)
         reader = self._reader(files).options(**text.csv_options())
         rows = reader.csv(self._path, schema=None if text.header else text_schema(names))
+        if text.multiline:
+            rows = rows.where(f"coalesce({', '.join(map(quoted, rows.columns))}) IS NOT NULL")
         return rows.withColumn(SOURCE, decoded_uri(F.col("_metadata.file_path")))
 
+    def shared_fields(
+        self, text: TextFormat, files: str = "*", names: Sequence[str] = ()
+    ) -> DataFrame | None:
+        """Inflate a few large shards once, store their lines in shares, and parse those alike."""
+        if text.multiline or not leaves_cores_idle(self.scan()):
+            return None
+        schema = self.fields(text, files, names).drop(SOURCE).schema
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+        source = decoded_uri(F.col("_metadata.file_path")).alias(SOURCE)
+        lines = materialize(
+            self._reader(files)
+            .text(self._path)
+            .where(text.is_significant("value"))
+            .select(source, place.alias("place"), "value")
+            .repartition(self.spark.sparkContext.defaultParallelism, F.shiftright("place.row", RUN_BITS))
+        )
+        options = {name: str(value) for name, value in text.csv_options().items()}
+        record = F.from_csv("value", schema.toDDL(), options)
+        if text.header:
+            # There are fewer files than cores.
+            first = lines.groupBy(SOURCE).agg(F.min(F.struct("place", "value")).alias("line"))
+            headers = first.selectExpr("line.place.row", "line.value AS header")
+            rows, spellings = zip(*headers.select("row", text.header_names("header")).collect())
+            if len(set(map(tuple, spellings))) > 1:
+                raise SchemaError(f"the files at {self._path} differ in their headers")
+            lines = lines.where(~F.col("place.row").isin(*rows))
+        return lines.select(F.inline(F.array(record)), SOURCE)
+
     def scan(self) -> DataFrame:
         return self._reader("*").text(self._path)
 
@@ -126,7 +169,7 @@ class WholeFiles(Delivery):
         summary = summarize_headers(self.headers(text, files), text)
         if not summary.names:
             raise _missing(files)
-        records = self.records(text, files)
+        records = self.records(text, header_facts(text, summary), files)
         if summary.longest_file > FEW_LINES or (
             summary.lines > FEW_LINES and leaves_cores_idle(self.scan())
         ):
@@ -145,12 +188,13 @@ class WholeFiles(Delivery):
             SOURCE, "get(lines, 0) AS header", "1 AS header_no", "size(lines) AS line_count"
         )
 
-    def records(self, text: TextFormat, files: str = "*") -> DataFrame:
-        """Each record's ``line`` beside its file's ``header``. Works on a stream of files too."""
+    def records(self, text: TextFormat, per_file: Sequence[Column], files: str = "*") -> DataFrame:
+        """Each record's ``line`` beside columns made from its file's ``header``. Streams work too."""
         return (
             self._lines(text, files)
             .selectExpr(SOURCE, "get(lines, 0) AS header", "lines")
-            .selectExpr(SOURCE, "header", "explode(slice(lines, 2, size(lines))) AS line")
+            .select(SOURCE, *per_file, "lines")
+            .selectExpr("* EXCEPT (lines)", "explode(slice(lines, 2, size(lines))) AS line")
         )
 
     def _lines(self, text: TextFormat, files: str) -> DataFrame:
@@ -170,27 +214,36 @@ class NumberedLines(Delivery):
         self._lines = lines.selectExpr(f"file_path AS {SOURCE}", "line_no", "line_text AS line")
 
     def fields(self, text: TextFormat, files: str = "*", names: Sequence[str] = ()) -> DataFrame:
-        if text.multiline:
-            raise LocusLakeError("records that span lines must be read from plain, whole files")
-        chosen = matches_glob(base_name(SOURCE), files)
-        lines = self._lines.where(chosen & text.is_significant("line"))
+        lines = self._significant(text, files)
         if not text.header:
             return fields_by_position(self._require_any(lines, files), text, names)
 
-        headers = lines.groupBy(SOURCE).agg(
-            F.expr("min_by(line, line_no) AS header"),
-            F.expr("min(line_no) AS header_no"),
-            F.expr("count(*) AS line_count"),
-        )
+        headers = self.headers(text, files)
         summary = summarize_headers(headers, text)
         if not summary.names:
             raise _missing(files)
         if summary.uniform and summary.line_no is not None and not text.verbatim:
             records = lines.where(f"line_no > {summary.line_no}")
         else:
-            records = lookup(lines, headers, [SOURCE], "inner").where("line_no > header_no")
+            facts = headers.select(SOURCE, "header_no", *header_facts(text, summary))
+            records = lookup(lines, facts, [SOURCE], "inner").where("line_no > header_no")
         return fields_by_header(records, text, summary)
 
+    def headers(self, text: TextFormat, files: str = "*") -> DataFrame:
+        """Each file's ``header``, with its ``header_no`` and the file's ``line_count``."""
+        by_file = self._significant(text, files).groupBy(SOURCE)
+        return by_file.agg(
+            F.expr("min_by(line, line_no) AS header"),
+            F.expr("min(line_no) AS header_no"),
+            F.expr("count(*) AS line_count"),
+        )
+
+    def _significant(self, text: TextFormat, files: str) -> DataFrame:
+        if text.multiline:
+            raise LocusLakeError("records that span lines must be read from plain or gzip files")
+        chosen = matches_glob(base_name(SOURCE), files)
+        return self._lines.where(chosen & text.is_significant("line"))
+
     def scan(self) -> DataFrame:
         return self._lines
 
@@ -201,21 +254,35 @@ class NumberedLines(Delivery):
 class PackedFiles(NumberedLines):
     """Archives and compressed files, one per row of ``file_path`` and ``file_bytes``.
 
-    They are unpacked once into a scratch table. Every table of the release is then parsed from
-    there, in as many tasks as its size deserves rather than one per archive.
+    The wanted ``members`` are unpacked once into a scratch table. Every table of the release is then
+    parsed from there, in as many tasks as its size deserves rather than one per archive.
     """
 
-    def __init__(self, files: DataFrame) -> None:
-        self._unpacked = materialize(unpack_lines(files))
-        intact = self._unpacked.where("damage IS NULL")
-        if is_split(files):
-            # The task that finds damage can't hold back the lines of the file's other pieces.
-            intact = lookup(intact, self.broken_files(), ["file_path"], "left_anti")
-        super().__init__(intact.selectExpr("member_path AS file_path", "line_no", "line_text"))
+    def __init__(self, files: DataFrame, members: Sequence[str] = ("*",)) -> None:
+        self._files, seen = files, Observation()
+        unpacked = unpack_lines(files, members).observe(seen, F.count("damage").alias("broken"))
+        self._unpacked = materialize(unpacked)
+        self._intact, self._broken = self._unpacked, None
+        super().__init__(self._member_lines())
+        if seen.get["broken"]:
+            damaged = self._unpacked.where("damage IS NOT NULL")
+            self.set_aside(damaged.selectExpr("file_path", "damage AS reason"))
+
+    def set_aside(self, problems: DataFrame) -> None:
+        """Count each ``file_path`` as broken for its ``reason``, and read none of its lines."""
+        table = SideTable.of(problems)
+        self._broken = table.rows if self._broken is None else self._broken.union(table.rows)
+        self._intact = table.join_to(self._intact, ["file_path"], "left_anti")
+        super().__init__(self._member_lines())
+
+    def is_empty(self) -> bool:
+        return self._files.isEmpty()
 
     def scan(self) -> DataFrame:
         return self._unpacked
 
-    def broken_files(self) -> DataFrame:
-        damaged = self._unpacked.where("damage IS NOT NULL")
-        return damaged.groupBy("file_path").agg(F.min("damage").alias("reason"))
+    def broken_files(self) -> DataFrame | None:
+        return self._broken
+
+    def _member_lines(self) -> DataFrame:
+        return self._intact.selectExpr("member_path AS file_path", "line_no", "line_text")

@@ -6,16 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.errors import MissingInput
+from locuslake.functions.paths import has_ending
 from locuslake.sources.deliveries import Delivery, PackedFiles, TextFiles, WholeFiles
 from locuslake.sources.packed import GZIP_ENDINGS, TAR_ENDINGS
 
-# Larger files aren't loaded into a row. Tasks read them by path, in pieces if they are block gzip.
-MAX_INLINE_BYTES = 64 << 20
-PIECE_BYTES = 8 << 20
-
-# A plain file up to this size can be split into its lines within one row.
-MAX_WHOLE_FILE_BYTES = 256 << 20
-
 # Packings that Spark's own text readers don't recognise.
 FOREIGN_ENDINGS = (*TAR_ENDINGS, ".bgz")
 
@@ -30,32 +24,33 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         raise
 
 
-def files_to_unpack(listing: DataFrame) -> DataFrame:
-    """A listing as input for unpacking: small files with their bytes, large ones as pieces."""
-    small = listing.where(f"length <= {MAX_INLINE_BYTES}").selectExpr("path", "content", "NULL")
-    pieces = (
-        listing.where(f"length > {MAX_INLINE_BYTES}")
-        .selectExpr("path", f"explode(sequence(0L, length - 1, {PIECE_BYTES}L)) AS offset")
-        .selectExpr("path", "binary(NULL)", f"array(offset, offset + {PIECE_BYTES})")
-        .repartition(listing.sparkSession.sparkContext.defaultParallelism)
-    )
-    return small.union(pieces).toDF("file_path", "file_bytes", "piece")
-
-
-def open_files(spark: SparkSession, path: str, file_by_file: bool = False) -> Delivery:
-    """Open a file, a folder with its subfolders, or a glob.
-
-    With ``file_by_file``, each file stands for itself: its own header names its fields, a damaged
-    one is set aside, and a large block-gzip file is shared among tasks. Without, the files are
-    shards of one table and go straight through Spark's CSV reader, one task per gzip file, unless
-    they are packed in a way that it can't read.
+def files_to_unpack(listing: DataFrame, streamed: bool = False) -> DataFrame:
+    """A listing as ``file_path`` and ``file_bytes``, which are null if files are ``streamed``."""
+    content = "binary(NULL)" if streamed else "content"
+    return listing.selectExpr("path AS file_path", f"{content} AS file_bytes")
+
+
+def open_files(
+    spark: SparkSession,
+    path: str,
+    file_by_file: bool = False,
+    members: Sequence[str] = ("*",),
+    streamed: bool = False,
+) -> Delivery:
+    """Open a file, a folder with its subfolders, or a glob. Sizes play no part in how.
+
+    Args:
+        spark: The session.
+        path: Where the files are.
+        file_by_file: Each file stands for itself: its own header names its fields, and a damaged
+            one is set aside. Otherwise the files are shards of one table and go straight through
+            Spark's CSV reader, unless they are packed in a way that it can't read.
+        members: Globs for the base names of the files and archive members that will be read.
+        streamed: Tasks read packed and separate files with pyarrow, which needs its own access to
+            the storage, instead of getting each as one value from Spark, which allows 2 GB.
     """
     listing = list_files(spark, path)
-    needs_unpacking = FOREIGN_ENDINGS + (GZIP_ENDINGS if file_by_file else ())
-    if any(name.endswith(needs_unpacking) for name in listing.inputFiles()):
-        return PackedFiles(files_to_unpack(listing))
-    if not file_by_file:
-        return TextFiles(spark, path)
-    if listing.where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return WholeFiles(listing.selectExpr("path AS file_path", "content AS file_bytes"))
-    return PackedFiles(files_to_unpack(listing))
+    endings = FOREIGN_ENDINGS + (GZIP_ENDINGS if file_by_file else ())
+    if streamed and file_by_file or not listing.where(has_ending("path", endings)).isEmpty():
+        return PackedFiles(files_to_unpack(listing, streamed), members)
+    return WholeFiles(files_to_unpack(listing)) if file_by_file else TextFiles(spark, path)

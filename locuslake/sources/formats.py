@@ -39,7 +39,8 @@ class TextFormat:
         comment: Lines that start with this character are skipped.
         quoting: Whether double quotes enclose fields. If not, they are data.
         trim: Whether spaces around a field are padding.
-        multiline: Whether a quoted field can hold line breaks.
+        multiline: Whether a quoted field can hold line breaks. In such files, white space after an
+            unquoted field is dropped, and a line of only separators is blank.
         verbatim: Keep empty fields as empty text, and skip every line that repeats the header.
     """
 
@@ -67,6 +68,9 @@ class TextFormat:
             # Fail on a file with another header instead of putting its values in wrong columns.
             "enforceSchema": False,
         }
+        if self.multiline:
+            # Left to detect line ends, the reader would turn a quoted CRLF into LF.
+            options |= {"lineSep": "\n", "ignoreTrailingWhiteSpace": True, "nullValue": "\0"}
         return {**options, "comment": self.comment} if self.comment else options
 
     def is_significant(self, line: str) -> Column:

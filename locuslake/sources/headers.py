@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.errors import SchemaError
 from locuslake.functions.evaluation import computed_once
-from locuslake.functions.sqltext import literal, quoted
+from locuslake.functions.sqltext import quoted
 from locuslake.sources.formats import TextFormat
 
 # The column in which every reader says which file a row came from. No style of cleaning names
@@ -81,17 +82,37 @@ def fields_by_position(records: DataFrame, text: TextFormat, names: Sequence[str
     )
 
 
+def header_facts(text: TextFormat, summary: HeaderSummary) -> list[Column]:
+    """What records need to know of their file's ``header``, to be worked out once for each file."""
+    facts = [F.col("header")] if text.verbatim else []
+    if not summary.uniform:
+        own_names, wanted = F.array(text.header_names("header")), F.lit(list(summary.names))
+        places = F.transform(own_names, lambda own: F.transform(wanted, partial(_place, own)))
+        facts.append(places[0].alias("places"))
+    return facts
+
+
+def _place(names: Column, name: Column) -> Column:
+    return F.array_position(names, name).cast("int") - 1
+
+
 def fields_by_header(records: DataFrame, text: TextFormat, summary: HeaderSummary) -> DataFrame:
-    """Name the fields of each ``line`` by its file's ``header``; columns it lacks are null."""
+    """Name the fields of each ``line`` by its :func:`header_facts`; columns it lacks are null."""
     if text.verbatim:
         records = records.where("line <> header")
     if summary.uniform:
         return fields_by_position(records, text, summary.names)
-    arrays = computed_once(fields=text.split_fields("line"), names=text.header_names("header"))
-    return records.select(SOURCE, arrays).selectExpr(
-        *(
-            f"get(fields, int(array_position(names, {literal(name)})) - 1) AS {quoted(name)}"
-            for name in summary.names
-        ),
-        SOURCE,
+    numbered = enumerate(summary.names)
+    return records.select(SOURCE, "places", computed_once(fields=text.split_fields("line"))).selectExpr(
+        *(f"get(fields, places[{number}]) AS {quoted(name)}" for number, name in numbered), SOURCE
     )
+
+
+def header_problem(text: TextFormat, required: Sequence[str]) -> Column:
+    """Why a file can't be read by its ``header``; null if it can."""
+    names = text.header_names("header")
+    lacking = F.array_except(F.lit(list(required)).cast("array<string>"), names)
+    different = F.array_distinct(F.transform(names, lambda name: F.lower(name)))
+    return F.when(
+        F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))
+    ).when(F.size(different) < F.size(names), "the header repeats a name")

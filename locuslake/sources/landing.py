@@ -58,6 +58,9 @@ SCHEMAS = {
         gene_id bigint, taxon bigint, refseq_status string, rna_accession string,
         protein_accession string, genomic_accession string, start_pos string, end_pos string,
         orientation string, assembly string, symbol string""",
+    "reference_sequence": "chrom string, seq_start bigint, bases string",
+    "indel_calls": """
+        laboratory string, chrom string, pos string, ref_allele string, alt_allele string""",
     "phenotype_terms": "term_id string, term_name string, parent_ids string",
     "gene_phenotypes": """
         gene_id bigint, gene_symbol string, term_id string, term_name string, frequency string,
@@ -231,25 +234,29 @@ def landed_files(spark: SparkSession, folder: str, release: str) -> DataFrame:
     return files.where(f"dataset = {literal(release)}").drop("dataset")
 
 
-def file_delivery(files: DataFrame) -> Delivery:
+def file_delivery(files: DataFrame, members: Sequence[str] = ("*",)) -> Delivery:
     """Rows of ``file_path`` and ``file_bytes`` as a delivery, unpacked if any of them needs it."""
     if files.where(has_ending("file_path", GZIP_ENDINGS + TAR_ENDINGS)).isEmpty():
         return WholeFiles(files)
     # Compressed bytes are cheap to move and dear to unpack, so share them evenly first.
-    return PackedFiles(files.hint("rebalance"))
+    return PackedFiles(files.hint("rebalance"), members)
 
 
 def open_delivery(
-    spark: SparkSession, folder: str, release: str, file_by_file: bool = False
+    spark: SparkSession,
+    folder: str,
+    release: str,
+    file_by_file: bool = False,
+    members: Sequence[str] = ("*",),
 ) -> Delivery:
     """The release of this name in an input folder."""
     path = posixpath.join(folder, release)
     if filesystem.exists(spark, path):
-        return open_files(spark, path, file_by_file)
+        return open_files(spark, path, file_by_file, members)
     if release in FIELD_TABLES:
         layout = FIELD_TABLES[release]
         return LandedFields(landing_table(spark, folder, layout.table), layout)
     if release in WHOLE_FILE_RELEASES:
-        return file_delivery(landed_files(spark, folder, release))
+        return file_delivery(landed_files(spark, folder, release), members)
     lines = landing_table(spark, folder, "release_lines")
     return NumberedLines(lines.where(f"dataset = {literal(release)}"))

@@ -4,9 +4,8 @@ Spark has no tar reader, and its gzip reader can't set aside a damaged file as a
 step runs in Python. Members are streamed in blocks and never extracted: a member's name is only
 ever data, and no name can make a job write anywhere.
 
-The input is a table of ``file_path`` and ``file_bytes``. Where the bytes are null, the file is too
-large for a row and is streamed from its path. Such a file can also be given as several rows, each
-with a byte range ``piece``; if it is block gzip, these are then unpacked by different tasks.
+The input is a table of ``file_path`` and ``file_bytes``. Where the bytes are null, the file is
+streamed from its path with pyarrow.
 """
 
 import gzip
@@ -16,7 +15,8 @@ import re
 import sys
 import tarfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
+from locuslake.functions.paths import glob_to_regex
+
 # Ship these functions with each task, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,12 +37,6 @@ GZIP_ENDINGS = (".gz", ".bgz", ".tgz")
 TAR_ENDINGS = (".tar", ".tar.gz", ".tgz")
 BLOCK_BYTES = 4 << 20
 
-# How every block of a BGZF file begins (SAM specification, section 4.1), and how long one can be.
-BGZF_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00", re.DOTALL)
-BGZF_MAX_BLOCK_BYTES = 1 << 16
-# Deflate can't pack more bytes, and so more lines, than this into one byte.
-MAX_LINES_PER_BYTE = 1032
-
 # Damage to the content. Storage errors are not among these: they fail the task, which is retried.
 DAMAGE = (gzip.BadGzipFile, EOFError, zlib.error, tarfile.TarError)
 
@@ -64,15 +60,16 @@ MANIFEST_SCHEMA = (
 )
 
 
-def unpack_lines(files: DataFrame) -> DataFrame:
-    """The numbered lines of every file and archive member.
+def unpack_lines(files: DataFrame, members: Sequence[str] = ("*",)) -> DataFrame:
+    """The numbered lines of the files and archive members whose base name matches one of ``members``.
 
-    A file that can't be unpacked to its end gives no lines, only one row with its ``damage``.
-    ``member_path`` is unique per member and ends in the member's name. For a file in pieces, damage
-    stops only its own piece, and line numbers rise but skip from one piece to the next.
+    Each file is inflated once. One that can't be unpacked to its end gets a last row with its
+    ``damage``, and its lines up to there must be discarded. ``member_path`` is unique per member and
+    ends in the member's name.
     """
-    piece = F.col("piece") if is_split(files) else F.lit(None).cast("array<bigint>")
-    return files.select("file_path", "file_bytes", piece).mapInArrow(_line_batches, LINES_SCHEMA)
+    wanted = re.compile("|".join(map(glob_to_regex, members)), re.DOTALL)
+    unpack = partial(_line_batches, wanted=wanted)
+    return files.select("file_path", "file_bytes").mapInArrow(unpack, LINES_SCHEMA)
 
 
 def packed_file_of(member_path: str) -> Column:
@@ -81,11 +78,6 @@ def packed_file_of(member_path: str) -> Column:
     return F.regexp_replace(member_path, rf"(?s)({archive})/\d+/.*", "$1")
 
 
-def is_split(files: DataFrame) -> bool:
-    """Whether a table of files can hold several pieces of one file."""
-    return "piece" in files.columns
-
-
 def list_members(files: DataFrame) -> DataFrame:
     """Each archive's regular files with size, line count and checksum; one row if it is broken."""
     return files.select("file_path", "file_bytes").mapInArrow(_manifest_batches, MANIFEST_SCHEMA)
@@ -110,7 +102,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
             yield [value.as_py() for value in values]
 
 
-def _open(path: str, content: bytes | None = None) -> BinaryIO:
+def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     uri = quote(path.replace("s3a://", "s3://", 1), safe=":/@")
@@ -151,72 +143,33 @@ def _line_blocks(stream: BinaryIO) -> Iterator[list[str]]:
         yield text.replace("\r\n", "\n").removesuffix("\n").split("\n")
 
 
-def _next_bgzf_block(stream: BinaryIO, offset: int) -> int:
-    """Where the first block at or after ``offset`` begins, or else the file's end."""
-    size = stream.seek(0, io.SEEK_END)
-    for start in range(offset, size, BGZF_MAX_BLOCK_BYTES):
-        stream.seek(start)
-        if header := BGZF_HEADER.search(stream.read(2 * BGZF_MAX_BLOCK_BYTES)):
-            return start + header.start()
-    return size
-
-
-def _bgzf_piece(path: str, start: int, end: int) -> BinaryIO:
-    """The text of the blocks that begin in a byte range.
-
-    As with any split of a text file, a piece reads on through the next line end, and leaves its own
-    first line to the piece before.
-    """
-    with _open(path) as stream:
-        first, last = _next_bgzf_block(stream, start), _next_bgzf_block(stream, end)
-        stream.seek(first)
-        own = gzip.GzipFile(fileobj=io.BytesIO(stream.read(last - first))).read()
-        text = io.BytesIO(own + gzip.GzipFile(fileobj=stream, mode="rb").readline())
-    if start > 0:
-        text.readline()
-    return text
-
-
-def _is_bgzf_text(path: str) -> bool:
-    if path.endswith(TAR_ENDINGS) or not path.endswith(GZIP_ENDINGS):
-        return False
-    with _open(path) as stream:
-        return bool(BGZF_HEADER.match(stream.read(BGZF_MAX_BLOCK_BYTES)))
-
-
-def _verified_members(
-    path: str, content: bytes | None, piece: list[int] | None
-) -> Iterable[tuple[str | None, BinaryIO]]:
-    """The members that one input row stands for. Any damage is raised before the first is read."""
-    if piece and _is_bgzf_text(path):
-        return [(None, _bgzf_piece(path, *piece))]
-    if piece and piece[0] > 0:
-        return []
-    # A first pass finds damage, so that the second can pass lines on without holding them.
-    for _ in _members(path, content):
-        pass
-    return _members(path, content)
-
-
-def _line_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_lines(
+    path: str, content: bytes | None, wanted: re.Pattern, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for member_no, (name, stream) in enumerate(_members(path, content), start=1):
+        member_path = path if name is None else f"{path}/{member_no}/{name}"
+        if not wanted.fullmatch(member_path.rpartition("/")[2]):
+            continue
+        first = 1
+        for lines in _line_blocks(stream):
+            count = len(lines)
+            paths = [pa.repeat(path, count), pa.repeat(member_path, count)]
+            numbers = pa.array(range(first, first + count), pa.int64())
+            texts = [pa.array(lines, pa.string()), pa.nulls(count, pa.string())]
+            yield pa.record_batch([*paths, numbers, *texts], schema=schema)
+            first += count
+
+
+def _line_batches(
+    batches: Iterable[pa.RecordBatch], wanted: re.Pattern
+) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(LINES_SCHEMA)
-    for path, content, piece in _rows(batches):
+    for path, content in _rows(batches):
         try:
-            members = _verified_members(path, content, piece)
+            yield from _file_lines(path, content, wanted, schema)
         except DAMAGE as error:
             damage = f"{type(error).__name__}: {error}"
             yield pa.RecordBatch.from_pylist([{"file_path": path, "damage": damage}], schema)
-            continue
-        for member_no, (name, stream) in enumerate(members, start=1):
-            member_path = path if name is None else f"{path}/{member_no}/{name}"
-            first = 1 + (piece[0] * MAX_LINES_PER_BYTE if piece else 0)
-            for lines in _line_blocks(stream):
-                count = len(lines)
-                paths = [pa.repeat(path, count), pa.repeat(member_path, count)]
-                numbers = pa.array(range(first, first + count), pa.int64())
-                texts = [pa.array(lines, pa.string()), pa.nulls(count, pa.string())]
-                yield pa.record_batch([*paths, numbers, *texts], schema=schema)
-                first += count
 
 
 def _describe(stream: BinaryIO) -> dict[str, object]:

@@ -32,9 +32,9 @@ def type_fields(
     """
     rows = clean_fields(fields, text)
     undeclared = [name for name in rows.columns if name not in types and name != SOURCE]
-    if infer and undeclared and not text.verbatim:
-        types = {**types, **infer_types(rows, undeclared)}
-    return cast_columns(rows, types, text.nan_marker)
+    needs_pass = infer and undeclared and not text.verbatim
+    inferred = infer_types(rows, undeclared) if needs_pass else None
+    return cast_columns(rows, types, text.nan_marker, inferred)
 
 
 def with_source_file(df: DataFrame, name: str) -> DataFrame:
@@ -74,9 +74,10 @@ def scan_delimited(
         types: Declared column types. For a format without header, all columns in file order.
         files: Only files and archive members whose base name matches this glob are read.
         infer: Whether to infer the types of undeclared columns instead of leaving them as text.
-        file_by_file: Match fields by each file's own header, and set damaged files aside.
+        file_by_file: Match fields by each file's own header, and set damaged files aside. It doesn't
+            apply to a multi-line format, whose files always go through the CSV reader.
         source_file: The name of a column to add with each row's file name.
     """
-    delivery = open_files(spark, path, file_by_file or text.verbatim)
+    delivery = open_files(spark, path, (file_by_file or text.verbatim) and not text.multiline, [files])
     rows = read_text(delivery, text, types, files, infer)
     return (with_source_file(rows, source_file) if source_file else rows).drop(SOURCE)

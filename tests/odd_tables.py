@@ -217,6 +217,27 @@ class OddRows:
             for _ in range(500)
         ]
 
+    def reference_sequence(self) -> list[dict]:
+        def piece(chrom: str, start: int, bases: str) -> dict:
+            return {"chrom": chrom, "seq_start": start, "bases": bases}
+
+        repeat = "ACGT" * 3000
+        return [
+            *(piece("chr1", 60_000 + at, repeat[at : at + 700]) for at in range(0, 12_000, 650)),
+            *(piece(chrom, -5, "a" * 106 + "CG" * 20) for chrom in ("1", "21", "chrX", "chr")),
+            *(piece("21", 90, bases) for bases in ("", "AAT", "AAAAAAAAAAACGNRé")),
+            piece("X", 65_530, "GGGGGGCGG"),
+        ]
+
+    def indel_calls(self) -> list[dict]:
+        def call() -> dict:
+            start = self.random.randrange(60_000, 72_010)
+            bases = ("ACGT" * 5)[start % 4 :]
+            alleles = [bases[: self.random.choice([0, 1, 1, 2, 5, 6, 9])] or "-" for _ in range(2)]
+            return dict(zip(self.key(), ("1", str(start), alleles[0].lower(), alleles[1])))
+
+        return [*(call() for _ in range(80)), *(self.key() for _ in range(80))]
+
     def field(self, name: str, kind: str) -> str:
         lowered = name.lower()
         if kind == "date":
@@ -312,7 +333,8 @@ class OddRows:
         ]
         for folder, separator in (("Comma", ","), ("pipe", "|"), ("~", "~")):
             header = "sample_id gene read¦depth allele¦fraction passed collected note".split()
-            calls = [["S1", "AB1", "7", "1", "TRUE", "2024-02-29", note] for note in TEXTS]
+            fraction = "1" if folder == "~" else "0.5"
+            calls = [["S1", "AB1", "7", fraction, "TRUE", "2024-02-29", note] for note in TEXTS]
             lines = [self.line(fields, separator) for fields in [header, *calls, ["S2"]]]
             files[f"generic/{folder}/calls.txt"] = [line.replace("¦", " ") for line in lines]
         plain = {

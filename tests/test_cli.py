@@ -45,6 +45,7 @@ def test_ingest_finishes_the_good_files_and_then_fails(spark, tmp_path):
     header = "#Chromosome¦Start¦End"
     good = gzip.compress(tsv(header, "chr1¦5¦9", "", "chr1¦5¦9"))
     files = {"good 1.gz": good, "empty.gz": gzip.compress(tsv(header)), "cut.gz": good[:-6]}
+    files |= {"headless.gz": gzip.compress(tsv("1¦5¦5¦r")), "twice": tsv(f"{header}¦end")}
     write_files(tmp_path, files)
     paths = [tmp_path / name for name in [*files, "absent.gz", "good 1.gz"]]
 
@@ -58,6 +59,8 @@ def test_ingest_finishes_the_good_files_and_then_fails(spark, tmp_path):
             ("good 1.gz", "ok", 2, False),
             ("empty.gz", "ok", 0, False),
             ("cut.gz", "failed", None, True),
+            ("headless.gz", "failed", None, True),
+            ("twice", "failed", None, True),
             ("absent.gz", "missing", None, True),
         ],
     )
@@ -83,6 +86,13 @@ def test_build_run_and_preview(data_root, tmp_path, capsys):
     assert "cadd_phred" in capsys.readouterr().out
 
 
+def test_run_fails_on_a_release_that_is_not_there(data_root, tmp_path):
+    folders = ["-D", data_root / "sf0.001", "-O", tmp_path]
+    assert run("run", "hgmd_variant", *folders) == 0
+    assert run("run", "hgmd_variant", *folders, "--option", "version=HGMD2099Q9") == 1
+    assert run("run", "hgmd_release", *folders, "--option", "versions=HGMD2099Q9") == 1
+
+
 def test_list_names_datasets_and_jobs(capsys):
     assert run("list") == 0
     listed = capsys.readouterr().out

@@ -178,7 +178,7 @@ def test_indels_in_dashed_form(spark):
 
 def test_one_odd_value_changes_an_inferred_type(spark):
     columns = {
-        "int": ("1", " 2"),
+        "int": ("1", "-2"),
         "bigint": ("1", "3000000000"),
         "double": ("1", "12.0"),
         "boolean": ("TRUE", None),
@@ -192,3 +192,10 @@ def test_one_odd_value_changes_an_inferred_type(spark):
     assert infer_types(df, ["int"], fixed={"int": "double"}) == {"int": "double"}
     with pytest.raises(SchemaError, match="stored as bigint"):
         infer_types(df, ["double"], fixed={"double": "bigint"})
+
+
+def test_inference_never_changes_a_value(spark):
+    texts = ["007", " 12 ", "+1", "1" * 23, "1e999", "00.5", "12E3", "2023-02-29", "2024-01-08 25:00"]
+    columns = {**{f"c{n}": (text, None) for n, text in enumerate(texts)}, "mixed": ("9" * 17, "0.5")}
+    df = spark.createDataFrame(list(zip(*columns.values())), text_schema(list(columns)))
+    assert set(infer_types(df, list(columns)).values()) == {"string"}

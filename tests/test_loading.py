@@ -11,12 +11,13 @@ import pytest
 from locuslake.datasets import CATALOG, find_dataset
 from locuslake.errors import LoadFailed, MissingInput, SchemaError, TableExists, UnknownDataset
 from locuslake.functions.genomic import KEY_TYPES, VARIANT_KEY
-from locuslake.plans import batches
-from locuslake.plans.loading import LoadOptions, empty_fields, load_release, shape_table
+from locuslake.plans import batches, releases
+from locuslake.plans.loading import LoadOptions, empty_fields, load_files, load_release, shape_table
 from locuslake.sinks import parquet
 from locuslake.sources.files import open_files
+from locuslake.sources.formats import TextFormat
 from locuslake.sources.stored import list_partitions, scan_parquet
-from tests.helpers import assert_rows, data_files, tar, tsv, write_files
+from tests.helpers import assert_rows, data_files, executed_plan, tar, tsv, write_files
 
 DBNSFP_HEADER = "#chr¦pos(1-based)¦ref¦alt¦VEP_canonical¦new.1 (x) ¦New_pred¦Aloft_pred"
 GNOMAD_FILE = tsv("#Chr¦Start¦End¦Ref¦Alt¦af", "chr7¦12.0¦12¦A¦G¦0.5")
@@ -72,7 +73,7 @@ def test_gzip_shards_become_folders_and_unknown_columns_pass_through(spark, load
         "1.gz": shard("1¦5¦A¦C¦YES¦.¦D¦.", "1¦6¦A¦C¦.¦2¦D¦."),
         "2.gz": shard("2¦7¦G¦T¦YES¦0.5¦T¦."),
     }
-    load("dbnsfp_consensus", files)
+    load("dbnsfp_consensus", files, replace_all=True)
 
     path = str(tmp_path / "dbnsfp_consensus")
     assert_rows(list_partitions(spark, path), [("1",), ("2",)])
@@ -101,9 +102,80 @@ def test_stored_names_and_single_files(spark, load, tmp_path):
     assert len(data_files(tmp_path)) == 1
 
 
-def test_a_table_too_large_for_one_file_is_still_written_whole(spark, tmp_path):
-    stored = parquet.write_single_file(spark.range(0, 10, 1, 2), str(tmp_path), max_rows=9)
-    assert stored.count() == 10 and len(data_files(tmp_path)) == 2
+def test_the_caller_chooses_the_layout_whatever_the_size(load, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_ROWS_PER_FILE", 1)
+    files = {"a.tsv": tsv("GENE¦RVIS", "A¦1", "B¦2"), "b.tsv": tsv("GENE¦RVIS", "C¦3")}
+    assert load("rvis", files).rows().count() == 3 and len(data_files(tmp_path)) == 1
+    assert load("rvis", files, single_file=False).rows().count() == len(data_files(tmp_path)) == 3
+
+
+def test_records_that_span_lines_load_from_plain_and_gzip_files(load):
+    content = b'"uuid"\t"notes"\r\n"1"\t" a\r\nb\r"\r\n\r\n"2"\t\r\n'
+    files = {"a.tsv.gz": gzip.compress(content), "b.tsv": tsv("uuid¦notes", '3¦"c', 'd"')}
+    assert_rows(load("gencc", files).rows(), [("1", " a\r b\r"), ("2", None), ("3", "c d")])
+
+
+def test_converted_values_and_columns_survive_under_any_separator(spark, tmp_path):
+    long_id = "12345678901234567890123"
+    files = {
+        "generic/comma/a.txt": f"id,n,note,extra\n007,1, 12 ,x\n{long_id},2,,y\n".encode(),
+        "generic/pipe/a.txt": b"note|id|n\nTRUE|007|0.5\n",
+    }
+    result = releases.generic_table(spark, write_files(tmp_path, files))
+    expected = [
+        ("comma", "007", 1.0, " 12 ", "x"),
+        ("comma", long_id, 2.0, None, "y"),
+        ("pipe", "007", 0.5, "TRUE", None),
+    ]
+    assert_rows(result, expected)
+
+
+def test_a_wide_shard_is_inflated_once_and_typed_by_many_tasks(spark, load, tmp_path):
+    header = "¦".join([DBNSFP_HEADER, *(f"score{n}" for n in range(150))])
+    records = (f"1¦{n}¦A¦C¦YES¦.¦D¦." + f"¦{n}¦0.5¦a;b" * 50 for n in range(3000))
+    files = {"1.gz": gzip.compress(tsv(header, *records))}
+    delivery = open_files(spark, write_files(tmp_path / "in", files))
+    plan = executed_plan(delivery.shared_fields(TextFormat()))
+    assert "FileScan parquet" in plan and plan.count("from_csv") == 1
+
+    stored = load("dbnsfp_variant", files).rows()
+    assert stored.dtypes[-3:] == [("score147", "int"), ("score148", "double"), ("score149", "string")]
+    assert stored.where("start = score147").count() == 3000
+    assert len(data_files(tmp_path / "dbnsfp_variant")) > 1
+    with pytest.raises(SchemaError, match="differ in their headers"):
+        load("dbnsfp_variant", {**files, "2.gz": shard()})
+
+
+def test_a_partial_delivery_drops_no_chromosome_unasked(load):
+    second = {"2.txt": tsv("2¦7¦7¦A¦C¦1")}
+    load("cadd_splice", {"1.txt": tsv("1¦5¦5¦A¦C¦1"), **second})
+    with pytest.raises(TableExists, match="lacks chromosome 1"):
+        load("cadd_splice", second)
+    assert load("cadd_splice", second, chromosomes=["2"]).rows().count() == 2
+    assert load("cadd_splice", second, replace_all=True).rows().count() == 1
+    assert load("cadd_splice", second).rows().count() == 1
+
+
+def test_a_dataset_keeps_its_steps_under_another_dialect(spark, tmp_path):
+    path = write_files(tmp_path / "in", {"any.csv": b"ncbi_gene_id,gene_symbol,frequency\n7.0,-,.\n"})
+    dataset = find_dataset("hpo_tables").delivered_as("Comma", ".", "HPO_genes_to_phenotype")
+    assert_rows(load_files(spark, dataset, path, str(tmp_path)).rows(), [(7, "-", None)])
+
+
+def test_a_cohort_is_stated_or_named_unmistakably(spark, tmp_path):
+    folder = write_files(tmp_path, {"allofus_regeneron/allofus_regeneron.txt": GNOMAD_FILE})
+    stated = releases.allofus_regeneron(spark, folder, cohort="regeneron")
+    assert_rows(stated.select("cohort", "start"), [("regeneron", 12)])
+    with pytest.raises(SchemaError, match="exactly one"):
+        releases.allofus_regeneron(spark, folder)
+
+
+def test_a_version_or_ending_that_was_not_delivered_is_an_error(spark, tmp_path):
+    member = {"hg38_V1_variant.export.txt": tsv("#Chr¦Start¦End¦Ref¦Alt", "1¦5¦5¦A¦-")}
+    folder = write_files(tmp_path, {"hgmd/a.tar": tar(member)})
+    assert releases.hgmd_variant(spark, folder, "V1", ending=".export.txt").count() == 1
+    with pytest.raises(MissingInput):
+        releases.hgmd_variant(spark, folder, "V2", ending=".export.txt")
 
 
 def test_a_missing_cell_line_is_reported_and_the_others_are_written(load, tmp_path):
@@ -119,24 +191,26 @@ def test_an_incomplete_bundle_writes_nothing(load, tmp_path):
     assert not data_files(tmp_path)
 
 
-def test_a_volume_that_lacks_a_file_is_reported(load, caplog):
+def test_a_volume_that_lacks_a_file_stops_the_load(load, tmp_path):
     archives = {
         "whole.tar": hgmd_archive("HGMD2024Q1"),
         "part.tar": hgmd_archive("HGMD2024Q1", ["gene_lite", "variant"]),
         "older.tar": hgmd_archive("V1"),
     }
-    loaded = load("hgmd_release", archives)
-    assert [rows.count() for rows in loaded.tables.values()] == [2, 1, 4]
-    (warning,) = caplog.messages
-    assert warning.endswith("/part.tar has no hg38_HGMD2024Q1_gene_sorted.txt")
+    with pytest.raises(MissingInput, match="/part.tar has no hg38_HGMD2024Q1_gene_sorted.txt"):
+        load("hgmd_release", archives)
+    assert not data_files(tmp_path)
 
 
-def test_a_delivery_of_only_broken_files_keeps_the_earlier_table(load, tmp_path):
+def test_broken_files_are_all_reported_and_keep_the_earlier_table(spark, load, tmp_path):
     load("green_db", {"a.bed.gz": REGIONS_FILE})
-    before = data_files(tmp_path)
-    loaded = load("green_db", {"a.bed.gz": REGIONS_FILE[:-5]})
-    assert loaded.failures and loaded.broken_files.count() == 1
-    assert data_files(tmp_path) == before
+    before, report = data_files(tmp_path / "green_db"), str(tmp_path / "broken_files/green_db")
+    broken = {f"{n}.bed.gz": REGIONS_FILE[:-5] for n in range(25)}
+    assert load("green_db", broken).failures and scan_parquet(spark, report).count() == 25
+    assert data_files(tmp_path / "green_db") == before
+
+    load("green_db", {"a.bed.gz": REGIONS_FILE}, strict=True)
+    assert scan_parquet(spark, report).isEmpty()
 
 
 def test_reading_chosen_chromosomes_skips_the_other_folders(spark, tmp_path):
@@ -173,6 +247,15 @@ def test_a_published_release_is_never_overwritten(spark, tmp_path):
     assert published.items() <= data_files(tmp_path).items()
 
 
+def test_a_stopped_publish_can_be_finished(spark, tmp_path):
+    path = str(tmp_path / "release")
+    with pytest.raises(Exception, match="lost"):
+        parquet.write_if_absent(spark.range(1).selectExpr("int(raise_error('lost')) AS id"), path)
+    assert not (tmp_path / "release").exists()
+    (tmp_path / "release/_temporary").mkdir(parents=True)
+    assert parquet.write_if_absent(spark.range(3), path).count() == 3
+
+
 def test_a_stopped_build_resumes_without_redoing_or_doubling(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"gnomad/a.txt": GNOMAD_FILE}), tmp_path / "out"
     with pytest.raises(UnknownDataset):

@@ -9,13 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from locuslake.errors import MissingInput, SchemaError
-from locuslake.functions.paths import base_name
-from locuslake.sources.deliveries import NumberedLines, PackedFiles
-from locuslake.sources.files import files_to_unpack, list_files, open_files
+from locuslake.sources.deliveries import NumberedLines
+from locuslake.sources.files import open_files
 from locuslake.sources.formats import TextFormat, resolve_separator
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.packed import BLOCK_BYTES, list_members, unpack_lines
-from locuslake.sources.tables import read_text, scan_delimited
+from locuslake.sources.tables import scan_delimited
 from tests.helpers import assert_rows, block_gzip, executed_plan, tar, tsv, write_files
 
 # For each way a file can arrive: how it is packed, and whether files are read one by one.
@@ -124,9 +123,8 @@ def test_missing_files(spark, tmp_path, scan):
         scan({"a.tsv": tsv("x", "1")}, TextFormat(), files="b.*")
 
 
-@pytest.mark.parametrize("max_inline_bytes", [1 << 20, 0], ids=["in a row", "streamed"])
-def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, monkeypatch, max_inline_bytes):
-    monkeypatch.setattr("locuslake.sources.files.MAX_INLINE_BYTES", max_inline_bytes)
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, streamed):
     table = tsv("n", *map(str, range(100)))
     archive = tar({"a.tsv": table, "b.tsv": table})
     broken = {
@@ -137,29 +135,24 @@ def test_a_broken_file_gives_no_rows_at_all(spark, tmp_path, monkeypatch, max_in
         "cut_between_members.tar": archive[:1024],
     }
     path = write_files(tmp_path, {**broken, "good.tar": tar({"./../../c.tsv": tsv("n", "-1")})})
-    delivery = PackedFiles(files_to_unpack(list_files(spark, path)))
+    delivery = open_files(spark, path, streamed=streamed)
     assert_rows(delivery.fields(TextFormat()).drop(SOURCE), [("-1",)])
     reported = {row.file_path.rpartition("/")[2] for row in delivery.broken_files().collect()}
     assert reported == set(broken)
     assert not (tmp_path.parents[1] / "c.tsv").exists()
 
 
-@pytest.mark.parametrize("piece_bytes", [30, 700])
-def test_a_large_block_gzip_file_is_unpacked_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
-    monkeypatch.setattr("locuslake.sources.files.MAX_INLINE_BYTES", 0)
-    monkeypatch.setattr("locuslake.sources.files.PIECE_BYTES", piece_bytes)
-    records = [(n, "é" * (n % 40) or None) for n in range(150)]
-    table = tsv("n¦text", *(f"{n}¦{text or ''}" for n, text in records)).replace(b"\n", b"\r\n")
-    packed = block_gzip(table)
-    damaged = packed[:3000] + bytes(40) + packed[3040:]
-    contents = {"blocks.gz": packed, "one_stream.gz": gzip.compress(table), "damaged.gz": damaged}
-
-    delivery = open_files(spark, write_files(tmp_path, contents), file_by_file=True)
-    rows = read_text(delivery, TextFormat(), {"n": "int"}).drop(SOURCE)
-    assert "hashpartitioning" not in executed_plan(rows)
-    assert_rows(rows, records * 2)
-    assert_rows(delivery.broken_files().select(base_name("file_path")), [("damaged.gz",)])
-    assert len(delivery.scan().inputFiles()) > len(contents)
+def test_only_wanted_members_are_unpacked(spark, tmp_path):
+    path = write_files(tmp_path, {"a.tar": tar({"x/a.tsv": tsv("n", "1"), "b.tsv": tsv("m", "2")})})
+    stored = open_files(spark, path, members=["a.*"]).scan()
+    assert_rows(stored.select("line_text"), [("n",), ("1",)])
+
+
+def test_a_header_is_matched_once_for_its_file(spark, tmp_path):
+    path = write_files(tmp_path, {"a.tsv": tsv("x¦y", "1¦2"), "b.tsv": tsv("y¦x", "3¦4")})
+    plan = executed_plan(open_files(spark, path, file_by_file=True).fields(TextFormat()))
+    per_record, _, per_file = plan.partition("Generate explode")
+    assert "array_position" in per_file and "array_position" not in per_record
 
 
 def test_lines_are_whole_and_numbered_across_unpacked_blocks(spark):
