@@ -8,17 +8,31 @@ from pyspark.sql import functions as F
 from locuslake.functions.sqltext import quoted
 
 
+def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    others = [name for name in df.columns if name not in (*keys, *order)]
+    return F.struct(*map(quoted, [*order, *others]))
+
+
+def _unpacked(chosen: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return chosen.selectExpr(
+        *(quoted(name) if name in keys else f"chosen.{quoted(name)}" for name in columns)
+    )
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's one row that is greatest by the ``order`` columns.
 
     Remaining ties go by the other columns, so the choice never depends on the order of the rows.
     """
-    others = [name for name in df.columns if name not in (*keys, *order)]
-    ranked = ", ".join(map(quoted, [*order, *others]))
-    chosen = df.groupBy(*keys).agg(F.expr(f"max(struct({ranked})) AS chosen"))
-    return chosen.selectExpr(
-        *(quoted(name) if name in keys else f"chosen.{quoted(name)}" for name in df.columns)
-    )
+    chosen = df.groupBy(*keys).agg(F.max(_ranked(df, keys, order)).alias("chosen"))
+    return _unpacked(chosen, df.columns, keys)
+
+
+def first_and_latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`latest_per_key`, and also each key's least row if that is another."""
+    ranked = _ranked(df, keys, order)
+    ends = df.groupBy(*keys).agg(F.array(F.min(ranked), F.max(ranked)).alias("ends"))
+    return _unpacked(ends.withColumn("chosen", F.explode(F.array_distinct("ends"))), df.columns, keys)
 
 
 def top_per_group(

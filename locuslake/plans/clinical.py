@@ -108,23 +108,21 @@ def significance_periods(records: DataFrame) -> DataFrame:
     )
 
 
-def _current_record(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ["variation_id"], RECORD_ORDER)
-
-
 def upsert_by_month(records: DataFrame, path: str) -> DataFrame:
     """Merge records into the table of current assertions at ``path``, one month at a time.
 
-    Months that an earlier run merged are skipped, unless they have gained records since.
+    A batch is named by its month and an order-free hash of its records, and is skipped only if an
+    earlier run merged those very records.
     """
     spark = records.sparkSession
     records = records.select("variation_id", *RECORD_ORDER, *VARIANT_KEY, "clnsig")
-    table = MergedTable(spark, path, records.schema, _current_record)
+    table = MergedTable(spark, path, records.schema, ["variation_id"], RECORD_ORDER)
 
     dated = records.withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
     # One row per calendar month.
-    months = dated.groupBy("month").count().collect()
-    batches = {f"{month:%Y-%m}/{rows}": month for month, rows in months}
+    content = F.sum(F.xxhash64(*records.columns).cast("decimal(38)"))
+    months = dated.groupBy("month").agg(content).collect()
+    batches = {f"{month:%Y-%m}/{digest}": month for month, digest in months}
     pending = sorted(batches.keys() - table.merged_batches())
     if pending:
         # Sorting the input into months once spares every batch a scan of all of it.

@@ -1,12 +1,13 @@
-"""A stored table with one row per key, into which batches of rows are merged."""
+"""A stored table with the latest row of each key, into which batches of rows are merged."""
 
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from locuslake.operators.latest import first_and_latest_per_key, latest_per_key
 from locuslake.runtime import filesystem
 from locuslake.sinks.ledger import Entry, Ledger
 
@@ -35,8 +36,10 @@ class MergedTable:
         spark: The session.
         path: The table's folder.
         schema: The schema of both the batches and the table.
-        combine: Reduces rows to one per key. Neither their order, their grouping into calls nor
-            repeats may matter; that is what makes replaying a batch harmless.
+        keys: The columns that say which rows are versions of one another.
+        order: The columns by which those follow one another. Arrival plays no part, which is what
+            makes replaying a batch harmless.
+        keep_first: Keep each key's first row as well.
     """
 
     def __init__(
@@ -44,15 +47,25 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        order: Sequence[str],
+        keep_first: bool = False,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._combine = combine
+        self._rule = {"keys": list(keys), "order": list(order), "keep_first": keep_first}
         self._ledger = Ledger(spark, path)
         self._own_folders: set[str] = set()
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "MergedTable | None":
+        """The merged table at a path, as its ledger describes it; ``None`` if there isn't one."""
+        state = Ledger(spark, path).last()
+        if not state or "rule" not in state:
+            return None
+        return cls(spark, path, StructType.fromJson(state["schema"]), **state["rule"])
+
     def merged_batches(self) -> set[str]:
         """The names of the batches that have been merged."""
         return {entry["batch"] for entry in self._ledger.entries()}
@@ -70,7 +83,8 @@ class MergedTable:
         self._combine(rows).write.parquet(target, mode="overwrite")
 
         written = {"folder": folder, "bytes": filesystem.size_in_bytes(self._spark, target)}
-        self._ledger.append(batch=batch, parts=[*kept, written], replaced=replaced)
+        description = {"schema": self._schema.jsonValue(), "rule": self._rule}
+        self._ledger.append(batch=batch, parts=[*kept, written], replaced=replaced, **description)
 
     def read(self) -> DataFrame:
         """The table after the last finished merge."""
@@ -80,6 +94,10 @@ class MergedTable:
         rows = self._read(state["parts"])
         return rows if len(state["parts"]) == 1 else self._combine(rows)
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        choose = first_and_latest_per_key if self._rule["keep_first"] else latest_per_key
+        return choose(rows, self._rule["keys"], self._rule["order"])
+
     def _free_folder(self, in_use: Sequence[Entry]) -> str:
         """A folder that this run wrote and no reader can still need, or else a new one."""
         reusable = self._own_folders - {part["folder"] for part in in_use}

@@ -1,10 +1,11 @@
-"""Reading back tables that are stored with one folder per chromosome."""
+"""Reading back stored tables: plain ones, those with one folder per chromosome, and merged ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from locuslake.functions.paths import matches_glob
 from locuslake.operators.names import select_columns
+from locuslake.sinks.merged import MergedTable
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -23,10 +24,14 @@ def scan_parquet(
     """Read a whole table, one chromosome (``"X"``) or a pattern (``"2?"``, ``"{X,Y}"``).
 
     Folders of other chromosomes are pruned before any of their data is read. With ``schema``, no
-    file is opened for planning and the columns come in its order.
+    file is opened for planning and the columns come in its order. A merged table is read as its
+    last finished merge left it.
     """
-    schema = schema or stored_schema(spark, path)
-    rows = select_columns(spark.read.schema(schema).parquet(path), schema.names)
+    if schema is None and (merged := MergedTable.at(spark, path)):
+        rows = merged.read()
+    else:
+        schema = schema or stored_schema(spark, path)
+        rows = select_columns(spark.read.schema(schema).parquet(path), schema.names)
     return rows if chromosomes is None else rows.where(matches_glob("chromosome", chromosomes))
 
 

@@ -8,16 +8,20 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from locuslake.functions.genomic import VARIANT_KEY
 from locuslake.functions.lists import first_token
 from locuslake.operators.joins import SideTable
 from locuslake.plans.annotation import highest_frequency
 from locuslake.plans.clinical import RECORD_ORDER
+from locuslake.runtime import filesystem
 from locuslake.runtime.workspace import table_path
+from locuslake.sinks.ledger import Ledger
 from locuslake.sinks.merged import MergedTable
+from locuslake.sinks.parquet import write_parquet
 from locuslake.sources import views
+from locuslake.sources.stored import scan_parquet
 from locuslake.streaming.arrivals import FILES_PER_BATCH, catch_up, landing_stream
 
 ANNOTATED_FIELDS = ("record_id", "variation_id", "release_date", *VARIANT_KEY, "clnsig")
@@ -33,43 +37,39 @@ def append_annotated(records: DataFrame, frequencies: DataFrame, path: str) -> D
 
     Records with the same id are copies. A batch fills a folder of its own with those that no
     earlier folder has, so a batch that is replayed after a stop writes the same folder again.
+
+    Copies agree in their release and day of receipt. A ledger notes which of these each folder
+    holds, and a batch reads only the folders, and in them the rows, of the days that it has itself.
     """
     spark = records.sparkSession
-    records = records.select(*ANNOTATED_FIELDS)
+    day = F.concat_ws("/", "release_date", F.col("received_at").cast("date"))
+    records = records.select(*ANNOTATED_FIELDS, day.alias("day"))
     known = SideTable.of(highest_frequency(frequencies, "gnomad_af"))
-    fields = [*records.schema, known.rows.schema["gnomad_af"], StructField("batch", LongType())]
-
-    def stored(session: SparkSession) -> DataFrame:
-        return session.read.schema(StructType(fields)).parquet(path)
+    schema = StructType([*records.schema, known.rows.schema["gnomad_af"]])
+    ledger = Ledger(spark, path)
+    days_of = {entry["folder"]: set(entry["days"]) for entry in ledger.entries()}
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if batch_id > 0:
-            earlier = stored(batch.sparkSession).where(F.col("batch") < batch_id)
-            fresh = fresh.join(earlier, "record_id", "left_anti")
-        annotated = known.join_to(fresh, VARIANT_KEY).select(*ANNOTATED_FIELDS, "gnomad_af")
-        annotated.write.parquet(posixpath.join(path, f"batch={batch_id}"), mode="overwrite")
+        own_folder, fresh = f"batch={batch_id}", batch.distinct()
+        days = sorted(day for (day,) in batch.select("day").distinct().collect())
+        touched = {folder for folder, held in days_of.items() if not held.isdisjoint(days)}
+        if paths := [posixpath.join(path, folder) for folder in touched - {own_folder}]:
+            earlier = batch.sparkSession.read.schema(schema).parquet(*paths)
+            fresh = fresh.join(earlier.where(F.col("day").isin(days)), "record_id", "left_anti")
+        annotated = known.join_to(fresh, VARIANT_KEY).select(schema.names).sortWithinPartitions("day")
+        annotated.write.parquet(posixpath.join(path, own_folder), mode="overwrite")
+        ledger.append(folder=own_folder, days=days)
+        days_of[own_folder] = set(days)
 
     catch_up(records.writeStream.foreachBatch(append), path)
-    return stored(spark).drop("batch")
-
-
-def _first_and_last(spans: DataFrame) -> DataFrame:
-    ends = F.min("first").alias("first"), F.max("last").alias("last")
-    return spans.groupBy("variation_id").agg(*ends)
+    return spark.read.schema(schema).parquet(path).drop("batch", "day")
 
 
-def watch_reclassifications(records: DataFrame, path: str) -> DataFrame:
-    """Track each variation's first and last significance; return those in which the two differ."""
-    assertion = F.struct(*RECORD_ORDER, first_token("clnsig", "|").alias("significance"))
-    spans = records.where("clnsig IS NOT NULL").select(
-        "variation_id", assertion.alias("first"), assertion.alias("last")
-    )
-    table = MergedTable(records.sparkSession, path, spans.schema, _first_and_last)
-    writer = spans.writeStream.foreachBatch(lambda batch, number: table.merge(str(number), batch))
-    catch_up(writer, path)
+def _reclassified(ends: DataFrame) -> DataFrame:
+    assertion = F.struct(*RECORD_ORDER, "significance")
     return (
-        table.read()
+        ends.groupBy("variation_id")
+        .agg(F.min(assertion).alias("first"), F.max(assertion).alias("last"))
         .where("first.significance <> last.significance")
         .selectExpr(
             "variation_id",
@@ -81,6 +81,31 @@ def watch_reclassifications(records: DataFrame, path: str) -> DataFrame:
     )
 
 
+def watch_reclassifications(records: DataFrame, path: str) -> DataFrame:
+    """Keep a table at ``path`` of the variations whose first and last significance differ.
+
+    Each batch is merged into ``<path>_state``, which holds at most two records of a variation, and
+    the table is then published from there. After a stop the batch is replayed, to the same effect.
+    """
+    spark, state_path = records.sparkSession, f"{path}_state"
+    assertions = records.where("clnsig IS NOT NULL").select(
+        "variation_id", *RECORD_ORDER, first_token("clnsig", "|").alias("significance")
+    )
+    state = MergedTable(
+        spark, state_path, assertions.schema, ["variation_id"], RECORD_ORDER, keep_first=True
+    )
+
+    def merge_and_publish(batch: DataFrame, number: int) -> None:
+        state.merge(str(number), batch)
+        write_parquet(_reclassified(state.read()), path)
+
+    catch_up(assertions.writeStream.foreachBatch(merge_and_publish), state_path)
+    result = _reclassified(state.read())
+    if not filesystem.exists(spark, path):
+        return write_parquet(result, path)
+    return scan_parquet(spark, path, schema=result.schema)
+
+
 def stream_clinvar_annotated(
     spark: SparkSession,
     folder: str,
@@ -103,4 +128,4 @@ def stream_clinvar_reclassified(
 ) -> DataFrame:
     """Watch arriving clinical records for variations whose significance is no longer the first."""
     records = _arriving_records(spark, folder, files_per_batch)
-    return watch_reclassifications(records, table_path(spark, output, "clinvar_significance"))
+    return watch_reclassifications(records, table_path(spark, output, "clinvar_reclassified"))

@@ -1,17 +1,19 @@
 """Streams and merges give the batch result, however the input is split, repeated or interrupted."""
 
+import os
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from locuslake.datasets.variants import DBNSFP_COLUMNS
 from locuslake.plans import clinical, clinical_sql
 from locuslake.sinks import merged
 from locuslake.sinks.ledger import Ledger
 from locuslake.sinks.merged import MergedTable
+from locuslake.sources.stored import scan_parquet
 from locuslake.streaming.clinical import stream_clinvar_annotated, stream_clinvar_reclassified
 from locuslake.streaming.scores import stream_consensus, stream_protein_files
 from tests.helpers import assert_matches_sql, assert_rows, data_files, tsv, write_files
@@ -86,16 +88,60 @@ def test_a_stopped_upsert_goes_on_with_the_unfinished_month(
     assert attempts == ["2024-11", "2024-12", "2024-12", "2025-01"]
 
 
+def record(record_id, variation_id, day=1, clnsig="Benign"):
+    times = {"release_date": date(2024, 1, 1), "received_at": datetime(2024, 1, day)}
+    return {"record_id": record_id, "variation_id": variation_id, "clnsig": clnsig, **times}
+
+
+def test_deliveries_of_one_month_and_size_both_land(spark, tmp_path):
+    for number, variation in enumerate([10, 20, 10]):
+        write_landing_table(tmp_path / str(number), "clinvar_records", [record(variation, variation)])
+        clinical.clinvar_upsert(spark, str(tmp_path / str(number)), str(tmp_path))
+    path = str(tmp_path / "clinvar_current")
+    assert_rows(scan_parquet(spark, path).select("variation_id"), [(10,), (20,)])
+    assert len(Ledger(spark, path).entries()) == 2
+
+
+def test_reclassifications_are_stored_after_each_batch(spark, tmp_path, monkeypatch):
+    batches = [[record(1, 7), record(2, 7, clnsig="Pathogenic")], [record(3, 7)]]
+    for number, rows in enumerate(batches):
+        write_landing_table(tmp_path, "clinvar_records", rows, str(number))
+        os.utime(tmp_path / f"clinvar_records.parquet/{number}.parquet", (10**9 + number,) * 2)
+    path, between_batches, merge = str(tmp_path / "clinvar_reclassified"), [], MergedTable.merge
+
+    def look_and_merge(table, batch, rows):
+        if batch != "0":
+            between_batches.extend(spark.read.parquet(path).collect())
+        merge(table, batch, rows)
+
+    monkeypatch.setattr(MergedTable, "merge", look_and_merge)
+    stream_clinvar_reclassified(spark, str(tmp_path), str(tmp_path), files_per_batch=1)
+    assert between_batches == [(7, "Benign", date(2024, 1, 1), "Pathogenic", date(2024, 1, 1))]
+    assert spark.read.parquet(path).isEmpty()
+
+
+def test_a_batch_reads_only_the_folders_of_its_days(spark, tmp_path):
+    def arrive(part, *rows):
+        write_landing_table(tmp_path, "clinvar_records", rows, part)
+        return stream_clinvar_annotated(spark, str(tmp_path), str(tmp_path))
+
+    write_landing_table(tmp_path, "allele_frequencies", [])
+    arrive("0", record(1, 1, day=1))
+    arrive("1", record(2, 2, day=2))
+    for path in tmp_path.glob("*/batch=0/*.parquet"):
+        path.write_bytes(b"reading this would fail")
+    arrive("2", record(2, 2, day=2), record(3, 3, day=3))
+    added = scan_parquet(spark, f"{tmp_path}/clinvar_annotated/batch=2")
+    assert_rows(added.select("record_id"), [(3,)])
+
+
 def valued(ids, value):
     return ids.selectExpr("id", f"bigint({value}) AS value")
 
 
 @pytest.fixture
 def greatest_values(spark, tmp_path):
-    def combine(rows):
-        return rows.groupBy("id").agg(F.max("value").alias("value"))
-
-    return MergedTable(spark, str(tmp_path), valued(spark.range(0), "0").schema, combine)
+    return MergedTable(spark, str(tmp_path), valued(spark.range(0), "0").schema, ["id"], ["value"])
 
 
 def test_a_failed_merge_leaves_the_previous_state_readable(spark, greatest_values):
