@@ -1,8 +1,10 @@
 """Joining and merging closed intervals, given as ``chromosome``, ``start`` and ``end``.
 
-No step is partitioned by chromosome alone, so neither a large chromosome nor a very long interval
-concentrates work in one task. All functions expect ``start <= end`` and no nulls in these three
-columns or in those that they group by.
+No step is partitioned by chromosome alone, and the rows that a long interval or a crowded place
+brings together are cut into blocks of bounded size.
+
+All functions expect ``start <= end`` and no nulls in these three columns or in those that they group
+by.
 """
 
 from collections.abc import Sequence
@@ -11,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.functions.sqltext import quoted
-from locuslake.operators.joins import salted_join
+from locuslake.operators.joins import SideTable, blocked_join, lookup
 
 # Each level of bins is 2**6 times coarser than the one below.
 LEVEL_BITS = 6
 # Ordered work is done within tiles of 2**20 bases; one row per tile carries it across them.
 TILE_BITS = 20
 
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_BIN = ["chromosome", "level", "bin_no"]
 
 
 def _with_level(df: DataFrame, start: str, end: str, bin_bits: int, name: str) -> DataFrame:
@@ -43,6 +45,11 @@ def _in_bins(df: DataFrame, start: str, end: str, own: str, others: Sequence[int
     )
 
 
+def _coarse_bins(rows: DataFrame, start: str, end: str, own: str, finest: int) -> DataFrame:
+    """The bins that intervals above the ``finest`` level occupy at their own."""
+    return _in_bins(rows.where(f"{own} > {finest}"), start, end, own, ()).select(_BIN)
+
+
 def overlap_join(
     left: DataFrame, right: DataFrame, bin_bits: int = 10, keep_left: bool = False
 ) -> DataFrame:
@@ -51,10 +58,11 @@ def overlap_join(
     The right side's bounds are returned as ``right_start`` and ``right_end``; its other columns
     must not clash with the left's. This is an equi-join on bins. A pair meets at the level of its
     longer interval, in the bin of the first shared base, so an interval of any length is copied to
-    a bounded number of bins. Both sides are read more than once, so pass stored tables.
+    a bounded number of bins, and to a coarser bin only if a long interval lies in it. Both sides
+    are read more than once, so pass stored tables.
 
     Args:
-        left: Intervals with any further columns. A bin crowded with them is shared among tasks.
+        left: Intervals with any further columns.
         right: Intervals with any further columns.
         bin_bits: The finest bins are ``2**bin_bits`` bases wide; about the typical length is best.
         keep_left: Also give each left interval one row in which the right's columns are null, so
@@ -78,9 +86,17 @@ def overlap_join(
 
     left_bins = _in_bins(left_rows, "start", "`end`", "left_level", right_levels)
     right_bins = _in_bins(right_rows, "right_start", "right_end", "right_level", left_levels)
-    # Size estimates don't see the copies that binning makes, so rule out a broadcast.
+    if len(used := {*left_levels, *right_levels}) > 1:
+        occupied = _coarse_bins(left_rows, "start", "`end`", "left_level", min(used)).union(
+            _coarse_bins(right_rows, "right_start", "right_end", "right_level", min(used))
+        )
+        marks = SideTable.of(occupied.distinct().withColumn("occupied", F.lit(True)))
+        left_bins, right_bins = (
+            marks.join_to(bins, _BIN).where(f"level = {own} OR occupied").drop("occupied")
+            for bins, own in ((left_bins, "left_level"), (right_bins, "right_level"))
+        )
     pairs = (
-        salted_join(left_bins, right_bins.hint("merge"), ["chromosome", "level", "bin_no"], "inner")
+        blocked_join(left_bins, right_bins, _BIN)
         .where(
             """start <= right_end AND right_start <= `end`
             AND level = greatest(left_level, right_level)
@@ -146,9 +162,9 @@ def merge_intervals(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def catchments(sites: DataFrame, position: str) -> DataFrame:
     """Give each site an interval that holds every base to which it is a nearest site.
 
-    It runs from halfway to the previous site to halfway to the next, and is open-ended for a
-    chromosome's outermost sites. That turns a nearest-neighbour search without distance limit
-    into an overlap join. A chromosome must not have two sites at one position.
+    It runs from halfway to the previous site to halfway to the next, and stops at a chromosome's
+    outermost sites; see :func:`clamped_to_sites`. That turns a nearest-neighbour search without
+    distance limit into an overlap join. A chromosome must not have two sites at one position.
     """
     in_tile = Window.partitionBy("chromosome", F.shiftright(position, TILE_BITS)).orderBy(position)
     neighbours = sites.withColumns(
@@ -169,7 +185,16 @@ def catchments(sites: DataFrame, position: str) -> DataFrame:
         .unionByName(across_tiles)
         .selectExpr(
             "* EXCEPT (previous, next)",
-            f"coalesce({half} + shiftright(previous, 1), {_LOWEST}) AS start",
-            f"coalesce({half} + shiftright(next, 1) + 1, {_HIGHEST}) AS `end`",
+            f"coalesce({half} + shiftright(previous, 1), {position}) AS start",
+            f"coalesce({half} + shiftright(next, 1) + 1, {position}) AS `end`",
         )
     )
+
+
+def clamped_to_sites(intervals: DataFrame, sites: DataFrame, position: str) -> DataFrame:
+    """Move bounds that lie beyond a chromosome's outermost site onto it, which is their nearest."""
+    extents = sites.groupBy("chromosome").agg(
+        F.min(position).alias("first_site"), F.max(position).alias("last_site")
+    )
+    clamped = {end: F.least(F.greatest(end, "first_site"), "last_site") for end in ("start", "end")}
+    return lookup(intervals, extents, ["chromosome"]).withColumns(clamped).select(intervals.columns)

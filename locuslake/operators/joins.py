@@ -25,6 +25,11 @@ MIN_SAMPLED_ROWS = 20
 # Salts are hashed to tasks, so it takes several per task for the load to even out.
 SALTS_PER_TASK = 32
 
+# In a many-to-many join, about this many rows of each side share one join key at the most.
+BLOCK_ROWS = 4_000
+# Keys are counted on a sample that has about this many rows of a full block.
+SAMPLED_PER_BLOCK = 40
+
 UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
@@ -38,14 +43,19 @@ def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
     return {key: count / total for key, count in counts.items() if count >= least}
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """A hash of a row and its input partition alone, so a retried task finds the same."""
+    hashable = [quoted(name) for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind)]
+    return f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
     Only ``table``'s rows for those keys are copied, in proportion to the key's share. The sample
-    just decides which keys to spread; the result is the same whatever it finds. The salt depends on
-    a row and its input partition alone, so a retried task sends each row to the same place.
+    just decides which keys to spread; the result is the same whatever it finds.
     """
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys)
@@ -57,8 +67,7 @@ def salted_join(
     salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     entries = ", ".join(f"{key}L, {math.ceil(share * salts)}" for key, share in shares.items())
     spread = f"coalesce(map({entries})[{key_hash}], 1)"
-    hashable = [quoted(name) for name, kind in rows.dtypes if not UNHASHABLE_TYPE.search(kind)]
-    salt = f"pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {spread})"
+    salt = f"pmod({_row_hash(rows)}, {spread})"
     name = unused_name(rows, "salt")
     salted = rows.selectExpr("*", f"int({salt}) AS {name}")
     copied = table.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {name}")
@@ -71,30 +80,74 @@ class SideTable:
 
     Attributes:
         rows: The table.
-        small: Whether it was found small enough to broadcast.
+        size: Its bytes in memory.
     """
 
     rows: DataFrame
-    small: bool
+    size: int
 
     @classmethod
     def of(cls, df: DataFrame) -> "SideTable":
         """Compute ``df`` into shared storage, measuring its rows as they are written."""
         written = Observation()
         rows = materialize(df.observe(written, F.sum(row_bytes(df.schema)).alias("bytes")))
-        return cls(rows, (written.get["bytes"] or 0) <= MAX_BROADCAST_BYTES)
+        return cls(rows, written.get["bytes"] or 0)
 
     def narrowed(self, view: Callable[[DataFrame], DataFrame]) -> "SideTable":
         """The same table through a filter or projection that doesn't enlarge it."""
-        return SideTable(view(self.rows), self.small)
+        return SideTable(view(self.rows), self.size)
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join to ``rows``: without moving them if this table is small, else with salted keys."""
-        if self.small:
+        if self.size <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(rows, self.rows, keys, how)
+        # Left to itself, Spark would go by the table's compressed size.
+        return salted_join(rows, self.rows.hint("merge"), keys, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` whose keys may be skewed; see :class:`SideTable`."""
     return SideTable.of(table).join_to(rows, keys, how)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, for a table that grows with the rows and so is never broadcast."""
+    return salted_join(rows, materialize(table).hint("merge"), keys, how)
+
+
+def in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a many-to-many inner join so that no join key has many rows on either side.
+
+    A crowded key's rows are cut into blocks of about ``BLOCK_ROWS``, and each pair of a left and a
+    right block gets a join key of its own. Returns both sides and the columns to join them on.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    fraction = min(1.0, SAMPLED_PER_BLOCK / BLOCK_ROWS)
+    counts = (
+        F.expr(f"greatest(1, ceil(count_if({test}) / {fraction * BLOCK_ROWS}D)) AS {side}_blocks")
+        for side, test in (("left", "is_left"), ("right", "NOT is_left"))
+    )
+    counted = sides.sample(fraction=fraction, seed=0).groupBy(*keys).agg(*counts)
+    crowded = SideTable.of(counted.where("left_blocks * right_blocks > 1"))
+    if not crowded.size:
+        return left, right, list(keys)
+
+    def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return crowded.join_to(rows, keys).selectExpr(
+            *map(quoted, rows.columns),
+            f"pmod({_row_hash(rows)}, coalesce({own}_blocks, 1)) AS {own}_block",
+            f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
+        )
+
+    return cut(left, "left", "right"), cut(right, "right", "left"), [*keys, "left_block", "right_block"]
+
+
+def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may be crowded on a key; see :func:`in_blocks`."""
+    left, right, block_keys = in_blocks(left, right, keys)
+    # Size estimates don't see the copies that blocks and generators make, so rule out a broadcast.
+    return left.join(right.hint("merge"), block_keys).drop("left_block", "right_block")

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.operators.joins import SideTable, lookup
+from locuslake.operators.joins import SideTable, blocked_join, lookup
 from locuslake.runtime.workspace import materialize
 
 
@@ -53,14 +53,13 @@ def _signatures(sets: DataFrame, threshold: Fraction, min_size: int, as_smaller:
 
 def _candidates(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Pairs of different sets that may be similar enough; no pair that is gets lost."""
-    smaller = _signatures(sets, threshold, min_size, as_smaller=True).alias("x")
-    larger = _signatures(sets, threshold, min_size, as_smaller=False).alias("y")
+    smaller = _signatures(sets, threshold, min_size, True).toDF("set_a", "size_a", "signature")
+    larger = _signatures(sets, threshold, min_size, False).toDF("set_b", "size_b", "signature")
     return (
-        # Size estimates don't see how many signatures a set has, so rule out a broadcast.
-        smaller.join(larger.hint("merge"), "signature")
-        .where("(x.size, x.set_id) < (y.size, y.set_id)")
-        .where(f"x.size >= {_share_of('y.size', threshold)}")
-        .selectExpr("x.set_id AS set_a", "y.set_id AS set_b")
+        blocked_join(smaller, larger, ["signature"])
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(f"size_a >= {_share_of('size_b', threshold)}")
+        .select("set_a", "set_b")
         .distinct()
     )
 
@@ -96,7 +95,7 @@ def similar_sets(
     def attach(pairs: DataFrame, table: SideTable, value: str) -> DataFrame:
         for side in "ab":
             columns = f"set_id AS set_{side}", f"{value} AS {value}_{side}"
-            named = SideTable(table.rows.selectExpr(*columns), table.small)
+            named = SideTable(table.rows.selectExpr(*columns), table.size)
             pairs = named.join_to(pairs, [f"set_{side}"], "inner")
         return pairs
 

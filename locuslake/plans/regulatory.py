@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from locuslake.datasets.variants import cosmic_noncoding, remm
 from locuslake.functions.genomic import HUMAN_TAXON, INTERVAL_KEY, SPAN_KEY
 from locuslake.operators.filters import filter_complete_keys
-from locuslake.operators.intervals import catchments, label_regions, merge_intervals, overlap_join
+from locuslake.operators.intervals import (
+    catchments,
+    clamped_to_sites,
+    label_regions,
+    merge_intervals,
+    overlap_join,
+)
 from locuslake.operators.joins import lookup
 from locuslake.operators.labels import LabelSet
 from locuslake.plans.loading import read_release
@@ -148,11 +154,12 @@ def nearest_gene(spark: SparkSession, folder: str) -> DataFrame:
         views.open_chromatin(spark, folder).select(*INTERVAL_KEY).distinct(),
         catchments(_transcription_starts(spark, folder), "tss"),
     )
-    distance = "greatest(0, start - tss, tss - `end`)"
+    probes = clamped_to_sites(clusters.selectExpr("*", "struct(*) AS cluster"), reaches, "tss")
+    distance = "greatest(0, cluster.start - tss, tss - cluster.`end`)"
     candidate = f"IF(tss IS NULL, NULL, struct({distance} AS distance, gene_id, tss))"
     return (
-        overlap_join(clusters, reaches, bin_bits=12, keep_left=True)
-        .groupBy(*INTERVAL_KEY)
+        overlap_join(probes, reaches, bin_bits=12, keep_left=True)
+        .groupBy("cluster")
         .agg(F.expr(f"min({candidate}) AS nearest"))
-        .select(*INTERVAL_KEY, "nearest.gene_id", "nearest.tss", "nearest.distance")
+        .select("cluster.*", "nearest.gene_id", "nearest.tss", "nearest.distance")
     )

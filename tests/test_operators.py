@@ -9,7 +9,7 @@ from itertools import combinations, count, islice
 import pytest
 from pyspark.sql import functions as F
 
-from locuslake.operators import intervals, similarity
+from locuslake.operators import intervals, joins, similarity
 from locuslake.operators.graphs import connected_components, shortest_paths
 from locuslake.operators.joins import lookup
 from locuslake.operators.labels import LabelSet
@@ -51,7 +51,40 @@ def test_overlap_join_finds_each_pair_once(spark, bin_bits):
     assert_rows(joined, pairs)
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.fixture
+def joined_sides(monkeypatch):
+    """Makes blocks of 100 rows, and notes for each side of a join its rows and most rows per key."""
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 100)
+    sizes, in_blocks = [], joins.in_blocks
+
+    def measured(*arguments):
+        *sides, keys = in_blocks(*arguments)
+        per_key = (side.groupBy(keys).count() for side in sides)
+        sizes.extend(counts.agg(F.sum("count"), F.max("count")).first() for counts in per_key)
+        return *sides, keys
+
+    monkeypatch.setattr(joins, "in_blocks", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["long on the left", "long on the right"])
+def test_one_long_interval_neither_gathers_nor_doubles_the_other_side(spark, joined_sides, order):
+    long_one = spark.createDataFrame([("1", 1, 2 * 10**9)], INTERVALS)
+    points = spark.range(1, 20_001).selectExpr("string(id % 4) AS chromosome", "id * 999 AS start")
+    sides = [long_one, points.withColumn("end", F.col("start"))][::order]
+    assert intervals.overlap_join(*sides).count() == 5_000
+    assert max(rows for rows, _ in joined_sides) == 25_000
+    assert max(per_key for _, per_key in joined_sides) < 200
+
+
+def test_a_crowded_signature_is_cut_into_blocks(spark, joined_sides):
+    rows = [(owner, item) for owner in range(600) for item in (-1, -2, -3, -4, owner)]
+    df = spark.createDataFrame(rows, "owner long, item long")
+    assert similarity.similar_sets(df, "owner", "item", Fraction(1, 2), 5).count() == 600 * 599 / 2
+    assert max(per_key for _, per_key in joined_sides) < 200
+
+
+@pytest.mark.usefixtures("many_partitions", "joined_sides")
 def test_overlap_join_shares_a_crowded_bin_among_tasks(spark):
     def points(number, position):
         rows = spark.range(number).selectExpr("id", "'1' AS chromosome", f"{position} AS start")
@@ -79,7 +112,7 @@ def test_a_catchment_holds_every_base_that_its_site_is_nearest_to(spark, monkeyp
     sites = random.Random(4).sample(range(-60, 300), 45)
     df = spark.createDataFrame([("1", site) for site in sites], "chromosome string, site long")
     found = {row.site: (row.start, row.end) for row in intervals.catchments(df, "site").collect()}
-    for base in [*range(-100, 400), 10**15]:
+    for base in range(min(sites), max(sites) + 1):
         least = min(abs(site - base) for site in sites)
         holding = {site for site, (start, end) in found.items() if start <= base <= end}
         assert {site for site in sites if abs(site - base) == least} <= holding
@@ -107,6 +140,12 @@ def test_a_small_side_is_broadcast(spark):
     assert "BroadcastHashJoin" in executed_plan(lookup(spark.range(10), spark.range(5), ["id"]))
 
 
+def test_a_side_that_only_compresses_well_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1 << 20)
+    side = spark.range(0, 200, 1, 1).selectExpr("id", "array(struct(repeat('x', 10000))) AS text")
+    assert "Broadcast" not in executed_plan(lookup(spark.range(10**9), side, ["id"]))
+
+
 @pytest.mark.usefixtures("nothing_fits_in_memory", "many_partitions")
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_spread_when_the_side_is_large(spark, hot_key):
