@@ -27,7 +27,7 @@ def condition_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catalogue_genes(spark: SparkSession, folder: str) -> DataFrame:
-    return nullify_marker(raw_fields(spark, folder, hgmd_gene_sorted()))
+    return nullify_marker(raw_fields(spark, folder, hgmd_gene_sorted()), ".")
 
 
 def gene_ids_and_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def phenotypes_by_mutation_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def keys_from_variant_ids(spark: SparkSession, folder: str) -> DataFrame:
     """``7-12-A-G`` as the four key columns."""
-    ids = evidence_from_shards(spark, folder).select("vcf_id")
+    ids = nullify_marker(evidence_from_shards(spark, folder).select("vcf_id"), ".")
     return ids.withColumns(genomic.parse_variant_id("vcf_id"))
 
 

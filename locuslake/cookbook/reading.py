@@ -1,15 +1,18 @@
 """One example per text dialect and packing. Columns keep the provider's names."""
 
+import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.functions.genomic import KEY_TYPES
 from locuslake.functions.paths import key_from_filename
+from locuslake.operators.values import conform
+from locuslake.runtime import filesystem
 from locuslake.sources.formats import TextFormat, resolve_separator
 from locuslake.sources.headers import SOURCE
 from locuslake.sources.landing import open_delivery
-from locuslake.sources.tables import read_text, with_source_file
+from locuslake.sources.tables import read_text, scan_delimited, with_source_file
 
 
 def _read(
@@ -19,8 +22,16 @@ def _read(
     text: TextFormat,
     types: Mapping[str, str] | None = None,
     files: str = "*",
+    infer: bool = False,
+    file_by_file: bool = False,
 ) -> DataFrame:
-    return read_text(open_delivery(spark, folder, release), text, types, files).drop(SOURCE)
+    """``scan_delimited`` on the release's files, or the same reading of its landed form."""
+    path = posixpath.join(folder, release)
+    if filesystem.exists(spark, path):
+        options = {"files": files, "infer": infer, "file_by_file": file_by_file}
+        return scan_delimited(spark, path, text, types, **options)
+    landed = open_delivery(spark, folder, release, members=[files])
+    return read_text(landed, text, types, files, infer).drop(SOURCE)
 
 
 def tab_separated_genes(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +39,11 @@ def tab_separated_genes(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "dbnsfp_gene", TextFormat(), {"P(HI)": "double"})
 
 
+def classifications_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Undeclared columns get the narrowest type that holds every one of their values."""
+    return _read(spark, folder, "intervar", TextFormat(), infer=True)
+
+
 def comma_separated_census(spark: SparkSession, folder: str, separator: str = "Comma") -> DataFrame:
     """A separator chosen by name, as a user gives it; quoted fields keep theirs."""
     text = TextFormat(resolve_separator(separator))
@@ -57,15 +73,17 @@ def splice_scores_with_declared_types(spark: SparkSession, folder: str) -> DataF
     return _read(spark, folder, "cadd_splice", TextFormat(header=False), types)
 
 
-def gene_scores_without_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Comment lines are skipped wherever they stand; the first other line is the header."""
-    return _read(spark, folder, "alphamissense_scores", TextFormat(comment="#"), files="*_gene_*")
+def scores_without_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Comment lines are skipped wherever they stand; a file's first other line is its header."""
+    rows = _read(spark, folder, "alphamissense_scores", TextFormat(comment="#"), file_by_file=True)
+    per_gene = ["transcript_id", "mean_am_pathogenicity"]
+    per_change = ["uniprot_id", "protein_variant", "am_pathogenicity", "am_class"]
+    return conform(rows, dict.fromkeys([*per_gene, *per_change, *rows.columns], "string"))
 
 
 def verbatim_gene_names(spark: SparkSession, folder: str) -> DataFrame:
     """Verbatim reading interprets nothing: quotes stay, and an empty field is empty text."""
-    delivery = open_delivery(spark, folder, "hgnc", file_by_file=True)
-    return read_text(delivery, TextFormat(quoting=False, verbatim=True)).drop(SOURCE)
+    return _read(spark, folder, "hgnc", TextFormat(quoting=False, verbatim=True))
 
 
 def panels_with_stray_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +102,8 @@ def submissions_with_line_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compressed_regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Gzip and block gzip are recognised by their endings and need no option."""
-    return _read(spark, folder, "green_db", TextFormat())
+    """Gzip and block gzip are recognised by their endings; a broken file is set aside."""
+    return _read(spark, folder, "green_db", TextFormat(), file_by_file=True)
 
 
 def archived_mutations(spark: SparkSession, folder: str, version: str = "HGMD2023Q3") -> DataFrame:

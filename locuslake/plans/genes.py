@@ -103,12 +103,22 @@ def gene_annotation_table(spark: SparkSession, folder: str, output: str | None =
 
 
 def gene_disease_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Per gene symbol, what five curated lists say about its role in disease, side by side."""
+    """Per gene symbol, what five curated lists say about its role in disease, side by side.
+
+    ``validity`` is GenCC's strongest supporting verdict, and ``other_verdicts`` are those of its
+    submitters that don't support a link, such as ``Refuted``. A list's columns are null for a gene
+    that it doesn't name.
+    """
     validities = literal_array(SUPPORTING_VALIDITY)
     strongest = f"min(nullif(array_position({validities}, classification_title), 0))"
+    others = f"sort_array(array_except(collect_set(classification_title), {validities}))"
     # Per provider, the column that names the gene and what its records are reduced to.
     summaries = {
-        "gencc": ("gene_symbol", f"get({validities}, int({strongest}) - 1) AS validity"),
+        "gencc": (
+            "gene_symbol",
+            f"get({validities}, int({strongest}) - 1) AS validity",
+            f"{others} AS other_verdicts",
+        ),
         "midb": ("gene", "count(DISTINCT disease) AS inherited_diseases"),
         "morbid_genes": ("Gene_Symbol", "max(Morbid_Score) AS morbid_score"),
         "panelapp_folder": ("Gene_Symbol", "count(DISTINCT file_name) AS panel_count"),
@@ -116,9 +126,10 @@ def gene_disease_evidence(spark: SparkSession, folder: str) -> DataFrame:
     }
 
     def summarize(provider: str) -> DataFrame:
-        gene, summary = summaries[provider]
+        gene, *summary = summaries[provider]
         records = read_release(spark, folder, find_dataset(provider))
-        return records.groupBy(normalized_gene_name(gene).alias("symbol")).agg(F.expr(summary))
+        by_gene = records.groupBy(normalized_gene_name(gene).alias("symbol"))
+        return by_gene.agg(*map(F.expr, summary))
 
     stacked = union_by_name(map_concurrently(spark, summarize, summaries))
     statements = (F.max(name).alias(name) for name in stacked.columns if name != "symbol")

@@ -53,6 +53,8 @@ GENE_ALIAS_GROUPS = f"""
         UNION SELECT gene_id, b FROM reached JOIN links ON other = a)
     SELECT gene_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY gene_id"""
 
+_SUPPORTING = "['Definitive', 'Strong', 'Moderate', 'Supportive', 'Limited']"
+
 GENE_DISEASE_EVIDENCE = f"""
     WITH records AS (
         SELECT 1 AS provider, gene_symbol AS written, classification_title
@@ -65,9 +67,11 @@ GENE_DISEASE_EVIDENCE = f"""
         UNION ALL BY NAME SELECT 5 AS provider, Gene_Symbol AS written, Tier
             FROM ({releases_sql.COSMIC_GENE_CENSUS}))
     SELECT {_normalized("written")} AS symbol, count(DISTINCT provider) AS provider_count,
-        arg_min(classification_title, list_position(
-            ['Definitive', 'Strong', 'Moderate', 'Supportive', 'Limited'], classification_title)
-        ) AS validity,
+        arg_min(classification_title, list_position({_SUPPORTING}, classification_title))
+            AS validity,
+        CASE WHEN bool_or(provider = 1) THEN list_sort(list_filter(
+            list(DISTINCT classification_title), lambda title: title NOT IN {_SUPPORTING})
+        ) END AS other_verdicts,
         CASE WHEN bool_or(provider = 2) THEN count(DISTINCT disease) END AS inherited_diseases,
         max(score) AS morbid_score, nullif(count(DISTINCT file_name), 0) AS panel_count,
         min(Tier) AS cancer_tier
