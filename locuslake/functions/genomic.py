@@ -47,6 +47,12 @@ def is_bases(allele: Column | str) -> Column:
     return column(allele).rlike(r"^[ACGT]+\z")
 
 
+def is_anchored_indel() -> Column:
+    """Whether both alleles are bases and they differ in length."""
+    differ = F.length("reference") != F.length("alternate")
+    return differ & is_bases("reference") & is_bases("alternate")
+
+
 def parse_variant_id(name: str) -> dict[str, Column]:
     """The key columns of an id written ``chromosome-start-reference-alternate``.
 

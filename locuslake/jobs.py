@@ -15,6 +15,7 @@ from locuslake.plans import (
     batches,
     clinical,
     delivery_checks,
+    evidence,
     genes,
     key_checks,
     models,
@@ -22,6 +23,7 @@ from locuslake.plans import (
     predictors,
     regulatory,
     releases,
+    sequence,
     stored_checks,
 )
 from locuslake.streaming import clinical as clinical_streams
@@ -38,6 +40,8 @@ JOB_MODULES = (
     annotation,
     predictors,
     clinical,
+    evidence,
+    sequence,
     regulatory,
     genes,
     phenotypes,

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 
-def _common_prefix(first: str, second: str, limit: str) -> str:
-    """The number of equal leading bytes, looking at no more than ``limit`` (at least one)."""
-    equal = f"transform(sequence(1, {limit}), i -> substr({first}, i, 1) = substr({second}, i, 1))"
+def common_prefix(first: str, second: str) -> str:
+    """The number of equal leading letters of two texts, of which one must not be empty."""
+    equal = f"zip_with(split({first}, ''), split({second}, ''), (a, b) -> a <=> b)"
     return f"int(array_position(array_append({equal}, false), false)) - 1"
 
 
@@ -21,19 +21,11 @@ def with_dashed_alleles(df: DataFrame) -> DataFrame:
         kept = f"length({allele}) - prefix - suffix"
         return f"IF({kept} = 0, '-', substr({allele}, prefix + 1, {kept})) AS dashed_{allele}"
 
-    # Bytes are indexed in constant time and text is not, which matters for very long alleles.
-    as_bytes = df.selectExpr(
-        "*",
-        "least(length(reference), length(alternate)) AS shorter",
-        "binary(reference) AS old",
-        "binary(alternate) AS new",
-        "binary(reverse(reference)) AS old_reversed",
-        "binary(reverse(alternate)) AS new_reversed",
-    )
-    trimmed = as_bytes.selectExpr("*", f"{_common_prefix('old', 'new', 'shorter')} AS prefix")
-    suffix = _common_prefix("old_reversed", "new_reversed", "shorter")
-    return trimmed.selectExpr("*", f"least({suffix}, shorter - prefix) AS suffix").selectExpr(
-        "* EXCEPT (shorter, old, new, old_reversed, new_reversed, prefix, suffix)",
+    trimmed = df.selectExpr("*", f"{common_prefix('reference', 'alternate')} AS prefix")
+    suffix = common_prefix("reverse(reference)", "reverse(alternate)")
+    room = "least(length(reference), length(alternate)) - prefix"
+    return trimmed.selectExpr("*", f"least({suffix}, {room}) AS suffix").selectExpr(
+        "* EXCEPT (prefix, suffix)",
         "try_add(start, least(prefix, length(reference) - suffix - 1)) AS dashed_start",
         "try_add(start, length(reference) - suffix - 1) AS dashed_end",
         remainder("reference"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.datasets.proteins import substitution_scores
-from locuslake.functions.genomic import VARIANT_KEY, is_bases
+from locuslake.functions.genomic import VARIANT_KEY, is_anchored_indel
 from locuslake.functions.lists import split_list
 from locuslake.operators.alleles import with_dashed_alleles
 from locuslake.operators.consensus import with_verdict_counts
@@ -72,7 +72,7 @@ def harmonize_indels(spark: SparkSession, folder: str) -> DataFrame:
     is_indel = F.length("reference") != F.length("alternate")
     indels = (
         filter_complete_keys(views.clinical_records(spark, folder))
-        .where(is_indel & is_bases("reference") & is_bases("alternate"))
+        .where(is_anchored_indel())
         .select(*VARIANT_KEY)
         .distinct()
     )

@@ -73,6 +73,17 @@ def missense_rows(spark: SparkSession, folder: str, file_set: str = "hg38") -> D
     return _typed(rows, None, VARIANT_SOURCES, am_pathogenicity="double")
 
 
+def indel_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Insertions and deletions as laboratories report them."""
+    return _typed(landing_table(spark, folder, "indel_calls"), ".", VARIANT_SOURCES)
+
+
+def sequence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The genome in pieces of ``bases`` from ``start`` on, which may overlap or leave gaps."""
+    landed = landing_table(spark, folder, "reference_sequence")
+    return _typed(landed, None, {"chromosome": "chrom", "start": "seq_start"}).dropna()
+
+
 def _key_fields(
     landed: DataFrame, source: str, marker: str = "''", fields: Mapping[str, str] = VARIANT_SOURCES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from locuslake.cookbook import expressions, reading, shaping
-from locuslake.plans import batches, delivery_checks, releases
+from locuslake.plans import batches, delivery_checks, evidence, releases
 from tests.helpers import assert_rows
 
 CLASS_TAGS = ("DM", "DM?", "DP", "DFP", "FP", "R")
@@ -134,6 +134,24 @@ def test_hgmd_release(spark, unpacked):
     assert_rows(batches.hgmd_release(spark, unpacked.folder), expected)
 
 
+def test_hgmd_version_diff(spark, unpacked):
+    def mutations(version):
+        classes, places = {}, {}
+        for f in unpacked.records("hgmd", f"hg38_{version}_variant.txt", "."):
+            classes[f[5]] = sorted({*classes.get(f[5], ()), f[6]} - {None})
+            places.setdefault(f[5], []).append((*interval(*f[:3])[:2], f[3], f[4], f[7]))
+        return classes, places
+
+    (old, old_places), (new, new_places) = mutations("HGMD2023Q3"), mutations("HGMD2024Q1")
+    expected = []
+    for name, places in (old_places | new_places).items():
+        if name and old.get(name) != new.get(name):
+            change = "added" if name not in old else "withdrawn" if name not in new else "reclassified"
+            first = min(places, key=lambda place: [(field is None, field) for field in place])
+            expected.append((name, change, old.get(name), new.get(name), *first))
+    assert_rows(evidence.hgmd_version_diff(spark, unpacked.folder), expected)
+
+
 def test_panelapp(spark, unpacked):
     records = unpacked.records("panelapp", "*.tsv")
     trimmed = ([(field or "").strip(" ") or None for field in fields] for fields in records)
@@ -180,8 +198,8 @@ def test_archive_manifest(spark, unpacked):
 
 
 def test_worked_examples(spark, unpacked):
-    def fields(release, pattern):
-        return [record[:-1] for record in unpacked.records(release, pattern)]
+    def fields(release, pattern, marker=""):
+        return [record[:-1] for record in unpacked.records(release, pattern, marker)]
 
     folder = unpacked.folder
     assert_rows(reading.compressed_regions(spark, folder), fields("green_db", "*"))
@@ -192,7 +210,7 @@ def test_worked_examples(spark, unpacked):
     assert renamed.columns[5:8] == ["id", "variant_class", "symbol"]
     assert_rows(renamed, mutations)
 
-    genes = fields("hgmd", "hg38_HGMD2024Q1_gene_sorted.txt")
+    genes = fields("hgmd", "hg38_HGMD2024Q1_gene_sorted.txt", ".")
     keys = [(f[0], *id_and_symbol(f[0])) for f in genes]
     assert_rows(expressions.gene_ids_and_symbols(spark, folder), keys)
     classes = [(f[4], *class_lists(f[4])) for f in genes]
