@@ -102,9 +102,10 @@ class Encoder:
         ids = np.array(symbols, np.int32)
         ids = ids[ids != GONE]
         packed, edges = ids.tobytes(), (np.flatnonzero(ids == BOUNDARY) * ids.itemsize).tolist()
+        wholes = map(self.ranks.get, pretokens)
         return [
             packed[start + ids.itemsize : end] if whole is None else np.int32(whole).tobytes()
-            for whole, (start, end) in zip(map(self.ranks.get, pretokens), itertools.pairwise(edges))
+            for whole, (start, end) in zip(wholes, itertools.pairwise(edges))
         ]
 
     def _merge(self, symbols: list[int]) -> None:

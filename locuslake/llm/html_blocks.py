@@ -1,4 +1,4 @@
-"""A page as the sequence of its leaf blocks of text, each with the path of tags that leads to it."""
+"""A page as the sequence of its leaf blocks of text, each with its path of tags."""
 
 import re
 from collections import Counter
@@ -16,7 +16,9 @@ UNSEEN_TAGS = frozenset(
     "button iframe noscript object script select style svg template textarea title".split()
 )
 # Elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # For a start tag, the elements whose end it implies, besides that of a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -76,7 +78,8 @@ class _BlockParser(HTMLParser):
         attributes = dict(attrs)
         if tag in BLOCK_TAGS and tag != "body":
             names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-            block_tag, path = tag, path | {tag, *(f".{n.lower()}" for n in NAME_PART.findall(names))}
+            path |= {tag, *(f".{name.lower()}" for name in NAME_PART.findall(names))}
+            block_tag = tag
         elif tag in UNSEEN_TAGS:
             block_tag = tag
         is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")

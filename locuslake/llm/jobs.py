@@ -102,7 +102,8 @@ def token_round_trip(
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the pages as web archives with each payload once, and report what those then hold."""
-    archives = write_archives(read_table(spark, folder, "pages"), table_path(spark, output, "pages"))
+    pages = read_table(spark, folder, "pages")
+    archives = write_archives(pages, table_path(spark, output, "pages"))
     digest = F.coalesce(F.sha1("payload"), F.substring_index("stated_digest", ":", -1))
     return read_records(locate_records(archives)).select(
         "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"

@@ -28,6 +28,9 @@ WORD_BUCKETS = 1024
 MAX_PATH_TOKENS = 5000
 EXCERPT_CHARS = 2000
 
+# A page's blocks, and the texts of the main ones.
+LabelledPage = tuple[list[Block], set[str]]
+
 
 def _path_tokens(block: Block) -> Iterator[str]:
     """The tags and names that lead to a block, and tokens for its own tag, length and links."""
@@ -83,10 +86,11 @@ class BlockLabeller:
     def _bags(self, pages: Sequence[list[Block]]) -> tuple[_Bags, _Bags, np.ndarray]:
         """The bags of path tokens and of words, and which (page, step) holds a block."""
         blocks = list(itertools.chain.from_iterable(pages))
-        paths = _Bags.of([[0, *filter(None, map(self.tokens.get, _path_tokens(b)))] for b in blocks])
+        paths = [[0, *filter(None, map(self.tokens.get, _path_tokens(b)))] for b in blocks]
         hashes, sizes = _Bags.of([list(map(zlib.crc32, b.text.encode().split())) for b in blocks])
         lengths = np.array([len(page) for page in pages])
-        return paths, _Bags(hashes % WORD_BUCKETS, sizes), np.arange(lengths.max()) < lengths[:, None]
+        present = np.arange(lengths.max()) < lengths[:, None]
+        return _Bags.of(paths), _Bags(hashes % WORD_BUCKETS, sizes), present
 
     def _inputs(self, paths: _Bags, words: _Bags, present: np.ndarray) -> np.ndarray:
         vectors = [paths.sums(self.path_table), words.sums(self.word_table) / self._damped(words)]
@@ -99,7 +103,7 @@ class BlockLabeller:
         """What word sums are divided by. A block of a few words must not hang on any one."""
         return words.sizes + 16
 
-    def _train(self, batches: list[list[tuple[list[Block], set[str]]]], steps: int, seed: int) -> None:
+    def _train(self, batches: list[list[LabelledPage]], steps: int, seed: int) -> None:
         rng, prepared = random.Random(seed), []
         for pages in batches:
             labels = np.array([block.text in main for blocks, main in pages for block in blocks])
@@ -119,7 +123,7 @@ class BlockLabeller:
                 *d_network,
             ]
 
-        minimise([self.path_table, self.word_table, *self.network.parameters], gradients, steps, 0.02)
+        minimise([self.path_table, self.word_table, *self.network.parameters], gradients, steps)
 
     def main_texts(self, pages: Sequence[str]) -> list[str]:
         """The main text of each page's html. It doesn't depend on the other pages."""
@@ -149,8 +153,9 @@ def fit_labeller(
     """
     content = text_of(html)
     excerpt = F.substring(content, (F.length(content) / 2).cast("int"), EXCERPT_CHARS)
-    chosen = pages.select(excerpt.alias("excerpt")).orderBy(F.xxhash64("excerpt")).take(max_excerpts)
-    blocks = itertools.chain.from_iterable(leaf_blocks(row.excerpt) for row in dict.fromkeys(chosen))
+    by_hash = pages.select(excerpt.alias("excerpt")).orderBy(F.xxhash64("excerpt"))
+    chosen = dict.fromkeys(row.excerpt for row in by_hash.take(max_excerpts))
+    blocks = itertools.chain.from_iterable(map(leaf_blocks, chosen))
     return BlockLabeller(invent_pages([word for b in blocks for word in b.text.split()], examples))
 
 

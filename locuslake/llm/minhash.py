@@ -117,9 +117,9 @@ class MinHasher:
 
         for one in range(min(first_side, len(nodes) - 1)):
             rest = slice(first_side if first_side < len(nodes) else one + 1, None)
-            smaller, larger = np.minimum(sizes[rest], sizes[one]), np.maximum(sizes[rest], sizes[one])
-            possible = (component[rest] != component[one]) & (100 * smaller >= self.percent * larger)
-            others = rest.start + np.flatnonzero(possible)
+            smaller, larger = np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one])
+            fits = 100 * smaller >= self.percent * larger
+            others = rest.start + np.flatnonzero((fits & (component != component[one]))[rest])
             others = others[self.estimate(words[one], words[others]) >= self.least_estimate]
             others = others[(earlier_bands[others] != earlier_bands[one]).all(axis=1)]
             for other in others.tolist():

@@ -1,8 +1,8 @@
 """Finding and masking personal data.
 
 Patterns find the regular forms of e-mail addresses, IP addresses, card and phone numbers. A
-character tagger (:mod:`locuslake.llm.span_tagger`) reads every text in full and adds what they miss:
-other spellings of those, account numbers and credentials.
+character tagger (:mod:`locuslake.llm.span_tagger`) reads every text in full and adds what they
+miss: other spellings of those, account numbers and credentials.
 """
 
 import ipaddress
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.sqltext import column
 from locuslake.llm.columns import text_of, with_results
+from locuslake.llm.excerpts import sample_excerpts
 from locuslake.llm.personal_data_examples import invent_examples
 from locuslake.llm.span_tagger import Span, SpanTagger
 from locuslake.llm.tasks import map_arrays
@@ -106,15 +107,12 @@ def fit_tagger(
 ) -> SpanTagger:
     """Train a tagger on invented values set into excerpts of the corpus, which needs no labels.
 
-    The excerpts are ``EXCERPT_CHARS`` characters from each of at most ``max_excerpts`` texts, chosen
-    by hash. Those with a digit or an at sign might hold unlabelled values, and aren't used. With
-    hand-labelled spans, call ``SpanTagger(KINDS).fit`` instead.
+    The excerpts are ``EXCERPT_CHARS`` characters from each of at most ``max_excerpts`` texts,
+    chosen by hash. Those with a digit or an at sign might hold unlabelled values, and aren't used.
+    With hand-labelled spans, call ``SpanTagger(KINDS).fit`` instead.
     """
-    content = text_of(text)
-    start = F.pmod(F.hash(content), F.greatest(F.length(content) - EXCERPT_CHARS, F.lit(1))) + 1
-    excerpts = docs.select(F.substring(content, start, EXCERPT_CHARS).alias("excerpt"))
-    chosen = excerpts.orderBy(F.xxhash64("excerpt")).take(max_excerpts)
-    clean = sorted({excerpt for (excerpt,) in chosen if re.fullmatch("[^0-9@]+", excerpt)})
+    excerpts = sample_excerpts(docs, text, max_excerpts, EXCERPT_CHARS)
+    clean = [excerpt for excerpt in excerpts if re.fullmatch("[^0-9@]+", excerpt)]
     return SpanTagger(KINDS).fit(invent_examples(clean, examples))
 
 

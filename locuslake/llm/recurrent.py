@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 GATE_SLOPE = 0.25
+LEARNING_RATE = 0.02
 
 
 def random_weights(rng: np.random.Generator, scale: float, *shape: int) -> np.ndarray:
@@ -26,8 +27,9 @@ def _steps(
     fused[size:] *= GATE_SLOPE
     fused[size:, -1] += 0.5
     # The rows of ``joined`` are the previous output, the input, and ones for the bias.
-    joined, gates = np.ones((fused.shape[1], count), fused.dtype), np.empty((4 * size, count), fused.dtype)
+    joined = np.ones((fused.shape[1], count), fused.dtype)
     joined[:size] = 0
+    gates = np.empty((4 * size, count), fused.dtype)
     output, (cell, scratch) = joined[:size], np.zeros((2, size, count), fused.dtype)
     candidate, admit, keep, emit = np.split(gates, 4)
     for step, features in enumerate(inputs):
@@ -131,7 +133,7 @@ class BiLstm:
 
 
 def minimise(
-    parameters: list[np.ndarray], gradients: Callable[[], list[np.ndarray]], steps: int, rate: float
+    parameters: list[np.ndarray], gradients: Callable[[], list[np.ndarray]], steps: int
 ) -> None:
     """Update the parameters in place by Adam, with clipped gradients and a rate that falls to 0."""
     means = [np.zeros_like(values) for values in parameters]
@@ -139,7 +141,8 @@ def minimise(
     for step in range(1, steps + 1):
         batch = gradients()
         scale = 1 / max(1.0, sum(float(np.square(gradient).sum()) for gradient in batch) ** 0.5)
-        stride = rate * min(1, 2 * (1 - step / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate = LEARNING_RATE * min(1, 2 * (1 - step / steps))
+        stride = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for values, mean, square, gradient in zip(parameters, means, squares, batch):
             mean += 0.1 * (scale * gradient - mean)
             square += 0.01 * (np.square(scale * gradient) - square)

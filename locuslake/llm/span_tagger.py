@@ -135,7 +135,7 @@ class SpanTagger:
             d_embedding = [np.bincount(windows.T.ravel(), row, PADDING + 1) for row in by_feature]
             return [np.array(d_embedding), d_transitions, *d_network]
 
-        minimise([self.embedding, self.transitions, *self.network.parameters], gradients, steps, 0.02)
+        minimise([self.embedding, self.transitions, *self.network.parameters], gradients, steps)
         return self
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:

@@ -8,7 +8,9 @@ from locuslake.llm.zip_directory import BrokenArchive
 
 # Control characters can't stand in a header, so those in a URL are percent-encoded.
 URL_ESCAPES = {code: f"%{code:02X}" for code in (*range(0x21), 0x7F)}
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 
 class Record(NamedTuple):
@@ -29,7 +31,8 @@ class Record(NamedTuple):
 
 
 def _record_id(page_id: int | None, record: Record) -> str:
-    name = f"{record.url if page_id is None else page_id} {record.stated_digest} {record.captured_at}"
+    page = record.url if page_id is None else page_id
+    name = f"{page} {record.stated_digest} {record.captured_at}"
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
 
 

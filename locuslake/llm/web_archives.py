@@ -165,7 +165,7 @@ def _buffered(stream: pa.NativeFile, compressed: bool) -> io.BufferedReader:
 
 def _locations(file: pa.NativeFile) -> Iterator[tuple[str | None, int, int, bool]]:
     members = list(list_members(file))
-    warcs = {member: data_offset(file, member) for member in members if WARC_NAME.search(member.name)}
+    warcs = {warc: data_offset(file, warc) for warc in members if WARC_NAME.search(warc.name)}
     by_name = {posixpath.basename(member.name): member for member in warcs}
     if any(member.method != STORED for member in warcs):
         raise BrokenArchive("its WARC members must be stored, not compressed by ZIP")

@@ -110,4 +110,5 @@ def test_odd_texts_and_labels(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1), ([0, 0], 0), ([1, 1, 1, 0], 0.75)])
 def test_too_few_labels_give_the_share_of_good_ones(labels, score):
-    assert CompressionClassifier([(label, [b"text"]) for label in labels]).score([b"any"]) == [score]
+    classifier = CompressionClassifier([(label, [b"text"]) for label in labels])
+    assert classifier.score([b"any"]) == [score]

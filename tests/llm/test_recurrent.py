@@ -34,13 +34,15 @@ def test_the_network_s_gradients():
     inputs, weights = 3 * rng.normal(size=(2, 5, 2, 3))
     present = np.arange(5)[:, None] < [5, 3, 1]
 
+    def loss():
+        return (network.scores(inputs, present) * weights).sum()
+
     scores, backward = network.traced_scores(inputs, present)
     assert scores == pytest.approx(network.scores(inputs, present))
     assert scores[:3, :, 1:2] == pytest.approx(network.scores(inputs[:3, :, 1:2]))
     d_parameters, d_inputs = backward(weights)
     for values, gradient in zip([*network.parameters, inputs], [*d_parameters, d_inputs]):
-        slopes = finite_differences(lambda: (network.scores(inputs, present) * weights).sum(), values)
-        assert gradient == pytest.approx(slopes, abs=1e-5)
+        assert gradient == pytest.approx(finite_differences(loss, values), abs=1e-5)
 
 
 def test_the_chain_s_gradients():

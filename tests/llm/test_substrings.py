@@ -67,8 +67,8 @@ def test_crowded_periodic_and_odd_texts(spark, tmp_path, monkeypatch, width, bro
     base = random_words(rng, 200)
     texts = [edited(rng, base, rng.randint(0, 5)) for _ in range(30)]
     for length in (width - 1, width, width + 1):
-        passage = random_words(rng, length)
-        texts += [" ".join([f"before{n}", *passage, f"after{n}"]) for n in range(rng.choice((2, 6)))]
+        passage = " ".join(random_words(rng, length))
+        texts += [f"before{n} {passage} after{n}" for n in range(rng.choice((2, 6)))]
         texts.append(f"run{length} " * length)
     texts += ["up down " * 5_000, " ".join(rng.choices("ab", k=300)), " ".join(base[::-1] * 2)]
     rows = with_odd_rows(texts)

@@ -22,8 +22,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def foreign_record(url, body):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: {url}\r\nContent-Length: {len(body)}"
-    return f"{head}\r\n\r\n{body}\r\n\r\n".encode()
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: {url}"
+    return f"{head}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
 
 
 def zipped(members, deflated=(), comment=b""):
@@ -104,7 +104,8 @@ def test_a_comment_may_look_like_the_end_of_the_directory():
     data = zipped({"é.txt": b"content"}, comment=b"PK\x05\x06" + bytes(30))
     file = pa.BufferReader(data)
     (member,) = list_members(file)
-    assert (member.name, file.read_at(member.size, data_offset(file, member))) == ("é.txt", b"content")
+    assert member.name == "é.txt"
+    assert file.read_at(member.size, data_offset(file, member)) == b"content"
 
 
 @pytest.mark.parametrize("cut", [slice(0), slice(-3), slice(20, None)])
