@@ -42,9 +42,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders such as ``[EMAIL]``, and bring ``n_chars`` in line."""
     tagger = fit_tagger(docs)
-    masked = with_extras_set_aside(
-        docs, lambda texts: mask_personal_data(texts, tagger).withColumn("text", F.col("masked_text"))
-    )
+
+    def mask(texts: DataFrame) -> DataFrame:
+        return mask_personal_data(texts, tagger).withColumn("text", F.col("masked_text"))
+
+    masked = with_extras_set_aside(docs, mask)
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
