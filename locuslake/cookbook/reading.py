@@ -34,13 +34,8 @@ def _read(
     return read_text(landed, text, types, files, infer).drop(SOURCE)
 
 
-def tab_separated_genes(spark: SparkSession, folder: str) -> DataFrame:
-    """The default dialect: tabs, a header, and empty fields as the only missing values."""
-    return _read(spark, folder, "dbnsfp_gene", TextFormat(), {"P(HI)": "double"})
-
-
 def classifications_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Undeclared columns get the narrowest type that holds every one of their values."""
+    """The default dialect, with each column of the narrowest type that holds all its values."""
     return _read(spark, folder, "intervar", TextFormat(), infer=True)
 
 
@@ -98,7 +93,7 @@ def panels_without_padding(spark: SparkSession, folder: str) -> DataFrame:
 
 def submissions_with_line_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """In a multi-line format a record ends only at a line end outside quotes."""
-    return _read(spark, folder, "gencc", TextFormat(multiline=True))
+    return _read(spark, folder, "gencc", TextFormat(multiline=True, all_quoted=True))
 
 
 def compressed_regions(spark: SparkSession, folder: str) -> DataFrame:

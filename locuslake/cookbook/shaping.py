@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.cookbook import reading
-from locuslake.datasets.genes import CENSUS_MISSING_IDS, gene2refseq
+from locuslake.datasets.genes import CENSUS_MISSING_IDS, dbnsfp_gene, gene2refseq
 from locuslake.functions.genomic import HUMAN_TAXON
 from locuslake.operators import filters, keys, names, values
 from locuslake.operators.consensus import NON_VOTING_PREDICTORS, PREDICTOR_TAG
 from locuslake.plans.loading import raw_fields
+from locuslake.sources.headers import SOURCE
 from locuslake.sources.landing import landing_table
 from locuslake.sources.views import BED_SOURCES, VARIANT_SOURCES
 
@@ -37,7 +38,8 @@ def names_with_each_character_replaced(spark: SparkSession, folder: str) -> Data
 
 def names_with_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """``P(HI)`` becomes ``P[HI]``, and a header's final space leaves no trace."""
-    return names.sanitize_brackets(reading.tab_separated_genes(spark, folder), trim=True)
+    genes = values.nullify_marker(raw_fields(spark, folder, dbnsfp_gene()).drop(SOURCE))
+    return names.sanitize_brackets(values.cast_columns(genes, {"P(HI)": "double"}), trim=True)
 
 
 def names_without_dots(spark: SparkSession, folder: str) -> DataFrame:

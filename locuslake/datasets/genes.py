@@ -155,5 +155,5 @@ def gencc() -> Dataset:
         "submitted_as_date": "date",
         "notes": "string",
     }
-    table = Table("gencc", TextFormat(multiline=True), columns, steps=[flatten_newlines])
-    return Dataset.of(table)
+    text = TextFormat(multiline=True, all_quoted=True)
+    return Dataset.of(Table("gencc", text, columns, steps=[flatten_newlines]))

@@ -114,7 +114,8 @@ class Dataset:
             tables = [replace(table, files="*") for table in tables if table.name == only_table]
             if not tables:
                 raise UnknownDataset(f"{self.delivery} has no table {only_table!r}")
-        given = {"separator": separator and resolve_separator(separator), "null_marker": null_marker}
+        separator = resolve_separator(separator) if separator else None
+        given = {"separator": separator, "null_marker": null_marker}
         dialect = {name: value for name, value in given.items() if value is not None}
         return replace(self, tables=[replace(t, text=replace(t.text, **dialect)) for t in tables])
 

@@ -136,8 +136,8 @@ def _with_cohort(df: DataFrame, cohort: str) -> DataFrame:
 def allofus_regeneron(cohort: str = "") -> Dataset:
     """Two biobanks' allele frequencies on the primary chromosomes, one table per cohort.
 
-    If a ``cohort`` is stated, all files are its files. Otherwise a file's name must hold the name of
-    its cohort, and not that of the other.
+    If a ``cohort`` is stated, all files are its files. Otherwise a file's name must hold the name
+    of its cohort, and not that of the other.
     """
     globs = {cohort: "*"} if cohort else {name: f"*{name}*" for name in BIOBANK_COHORTS}
     tables = [

@@ -18,7 +18,8 @@ from locuslake.operators.unions import one_row
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])?"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
+_ZONE = "(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])?"
 
 # The texts that each type holds without loss, narrowest type first. An identifier such as 007, a
 # padded number and an integer with more digits than the type keeps are text.
@@ -29,7 +30,7 @@ LOSSLESS_TEXTS = {
     "|[+-]?[0-9][eE][+-]?[0-9]+",
     "boolean": "(?i:true|false)",
     "date": _DAY,
-    "timestamp": f"{_DAY}([T ]{_TIME})?",
+    "timestamp": f"{_DAY}([T ]{_TIME}{_ZONE})?",
 }
 # A column's state has one bit for each of these types that it can have, and one while it is empty.
 _NO_VALUES = (2 << len(LOSSLESS_TEXTS)) - 1
@@ -104,7 +105,7 @@ def _holds(type_name: str, texts: pa.Array) -> bool:
 
 
 def _possible_types(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The state of each column over one task's rows. One that can only be text is looked at no more."""
+    """The state of each column over one task's rows. One that must be text is then skipped."""
     states: dict[int, int] = {}
     for batch in batches:
         for place, texts in enumerate(batch["texts"].flatten()):
@@ -120,7 +121,7 @@ def _possible_types(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def infer_types(
     df: DataFrame, names: Sequence[str], fixed: Mapping[str, str] | None = None
 ) -> dict[str, str]:
-    """The narrowest lossless type for each of these text columns; ``string`` for one without values.
+    """The narrowest lossless type for each of these text columns; ``string`` for an empty one.
 
     Tasks check whole columns at a time and return one number for each, so width costs little. A
     column in ``fixed`` keeps that type, and it is an error if one of its values doesn't fit.

@@ -3,8 +3,8 @@
 No step is partitioned by chromosome alone, and the rows that a long interval or a crowded place
 brings together are cut into blocks of bounded size.
 
-All functions expect ``start <= end`` and no nulls in these three columns or in those that they group
-by.
+All functions expect ``start <= end`` and no nulls in these three columns or in those that they
+group by.
 """
 
 from collections.abc import Sequence

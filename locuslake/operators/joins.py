@@ -125,7 +125,8 @@ def in_blocks(
     A crowded key's rows are cut into blocks of about ``BLOCK_ROWS``, and each pair of a left and a
     right block gets a join key of its own. Returns both sides and the columns to join them on.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    left_keys = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = left_keys.union(right.select(*keys, F.lit(False)))
     fraction = min(1.0, SAMPLED_PER_BLOCK / BLOCK_ROWS)
     counts = (
         F.expr(f"greatest(1, ceil(count_if({test}) / {fraction * BLOCK_ROWS}D)) AS {side}_blocks")
@@ -143,11 +144,12 @@ def in_blocks(
             f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
         )
 
-    return cut(left, "left", "right"), cut(right, "right", "left"), [*keys, "left_block", "right_block"]
+    block_keys = [*keys, "left_block", "right_block"]
+    return cut(left, "left", "right"), cut(right, "right", "left"), block_keys
 
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side, or both, may be crowded on a key; see :func:`in_blocks`."""
+    """An inner join in which both sides may be crowded on a key; see :func:`in_blocks`."""
     left, right, block_keys = in_blocks(left, right, keys)
     # Size estimates don't see the copies that blocks and generators make, so rule out a broadcast.
     return left.join(right.hint("merge"), block_keys).drop("left_block", "right_block")

@@ -32,7 +32,8 @@ def first_and_latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence
     """Like :func:`latest_per_key`, and also each key's least row if that is another."""
     ranked = _ranked(df, keys, order)
     ends = df.groupBy(*keys).agg(F.array(F.min(ranked), F.max(ranked)).alias("ends"))
-    return _unpacked(ends.withColumn("chosen", F.explode(F.array_distinct("ends"))), df.columns, keys)
+    chosen = ends.withColumn("chosen", F.explode(F.array_distinct("ends")))
+    return _unpacked(chosen, df.columns, keys)
 
 
 def top_per_group(

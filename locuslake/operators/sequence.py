@@ -26,15 +26,12 @@ def genome_tiles(pieces: DataFrame) -> SideTable:
     """
     digits = "translate(regexp_replace(bases, '[^ACGTacgt]', 'F'), 'ACGTacgt', '12481248')"
     aligned = f"concat(repeat('0', int(start & {TILE_BASES - 1})), {digits})"
+    cut = f"regexp_extract_all({aligned}, '.{{1,{TILE_BASES}}}', 0)"
     words = (f"rpad(substr(digits, {at}, 16), 16, '0')" for at in range(1, TILE_BASES, 16))
     merged = ", ".join(f"lpad(hex(bit_or(bigint(conv({w}, 16, -10)))), 16, '0')" for w in words)
     letters = f"translate(concat({merged}), '1248035679ABCDEF', 'ACGT{UNKNOWN * 12}') AS letters"
     return SideTable.of(
-        pieces.selectExpr(
-            "chromosome",
-            "start",
-            f"posexplode(regexp_extract_all({aligned}, '.{{1,{TILE_BASES}}}', 0)) AS (step, digits)",
-        )
+        pieces.selectExpr("chromosome", "start", f"posexplode({cut}) AS (step, digits)")
         .groupBy("chromosome", F.expr(f"shiftright(start, {TILE_BITS}) + step AS tile"))
         .agg(F.expr(letters))
     )

@@ -57,7 +57,8 @@ def ingest_files(requested: DataFrame, files: DataFrame, table: Table, output: s
     if table.text.header:
         problem = header_problem(table.text, list(table.key.values())).alias("reason")
         headers = delivery.headers(table.text, table.files)
-        delivery.set_aside(headers.select(packed_file_of(SOURCE).alias("file_path"), problem).dropna())
+        problems = headers.select(packed_file_of(SOURCE).alias("file_path"), problem)
+        delivery.set_aside(problems.dropna())
     try:
         fields = delivery.fields(table.text, table.files, list(table.columns))
     except MissingInput:
@@ -160,7 +161,7 @@ def hgmd_release(
     """Import whole versions of the mutation catalogue, and count each table's rows.
 
     ``located_rows`` have a chromosome and a start. A version that isn't fully delivered is logged,
-    isn't imported, and counts 0. With ``strict``, that or a broken archive fails the job at its end.
+    isn't imported, and counts 0. With ``strict``, that or a broken archive fails the job.
     """
     root = table_path(spark, output, hgmd.DELIVERY)
     archives = open_delivery(spark, folder, hgmd.DELIVERY, file_by_file=True)

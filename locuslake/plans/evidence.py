@@ -1,4 +1,4 @@
-"""Weighing classifications against each other: across sources, versions and neighbouring changes."""
+"""Comparing classifications across sources, versions and neighbouring changes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def hgmd_version_diff(
             F.when(F.expr(f"any({in_new})"), _classes(in_new)).alias("new_classes"),
             F.expr(f"min(struct({in_old}, {nulls_last})) AS first"),
         )
-        .selectExpr("id", change, "old_classes", "new_classes", *(f"first.{name}" for name in place))
+        .selectExpr("id", change, "old_classes", "new_classes", *(f"first.{f}" for f in place))
         .where("change IS NOT NULL")
     )
 
@@ -95,7 +95,7 @@ def classification_concordance(spark: SparkSession, folder: str) -> DataFrame:
         filter_complete_keys(filter_primary_chromosomes(union_tagged(sources, "source")))
         .where("variant_class NOT IN ('', '.')")
         .groupBy(*VARIANT_KEY)
-        .agg(*(_classes(f"source = '{source}'").alias(name) for source, name in zip(sources, columns)))
+        .agg(*(_classes(f"source = '{source}'").alias(f"{source}_classes") for source in sources))
         .where(sum((F.size(name) > 0).cast("int") for name in columns) >= 2)
         .withColumn("pathogenic_sources", sources_with(PATHOGENIC_CLASSES))
         .withColumn("benign_sources", sources_with(BENIGN_CLASSES))
@@ -114,7 +114,8 @@ def pathogenic_residue_evidence(spark: SparkSession, folder: str) -> DataFrame:
     pathogenic = pathogenicity_labels(views.clinical_records(spark, folder)).where("label = 1")
     made_by_variant = (
         filter_complete_keys(views.missense_rows(spark, folder))
-        .where(F.col("uniprot_id").isNotNull() & F.col("protein_variant").rlike(r"^[A-Z][0-9]+[A-Z]\z"))
+        .where("uniprot_id IS NOT NULL")
+        .where(F.col("protein_variant").rlike(r"^[A-Z][0-9]+[A-Z]\z"))
         .withColumn("residue", F.expr("left(protein_variant, length(protein_variant) - 1)"))
         .groupBy(*VARIANT_KEY, *residue)
         .agg(F.sort_array(F.collect_set("protein_variant")).alias("made"))
@@ -130,9 +131,8 @@ def pathogenic_residue_evidence(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*residue)
         .agg(F.collect_list(F.struct("made", "count")).alias("kinds"))
     )
-    others = """filter(
-        transform(kinds, k -> named_struct('made', k.made, 'count', k.count - IF(k.made = made, own, 0))),
-        k -> k.count > 0)"""
+    less_own = "named_struct('made', k.made, 'count', k.count - IF(k.made = made, own, 0))"
+    others = f"filter(transform(kinds, k -> {less_own}), k -> k.count > 0)"
 
     def variants_with(test: str) -> str:
         return f"aggregate(others, 0L, (n, k) -> n + IF(exists(k.made, c -> {test}), k.count, 0))"

@@ -131,10 +131,10 @@ def _fit_to_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _shaped(table: Table, delivery: Delivery, options: LoadOptions) -> DataFrame:
     fields = _fields(table, delivery)
-    is_read_twice = options.infer_types and {*fields.columns} - {*table.columns, *options.types, SOURCE}
-    shared = is_read_twice and delivery.shared_fields(table.text, table.files, list(table.columns))
-    if shared:
-        return shape_table(table, shared, options).drop(SOURCE)
+    if options.infer_types and {*fields.columns} - {*table.columns, *options.types, SOURCE}:
+        shared = delivery.shared_fields(table.text, table.files, list(table.columns))
+        if shared is not None:
+            return shape_table(table, shared, options).drop(SOURCE)
     scan = delivery.scan() if table.layout is Layout.BY_CHROMOSOME else None
     return shape_table(table, fields, options, scan).drop(SOURCE)
 
@@ -197,8 +197,8 @@ def load_dataset(
     """Write each of a dataset's tables to ``<output>/<table name>``, replacing earlier ones.
 
     The files and headers of all tables are checked before the first of them is written. A delivery
-    of intact files of which none belongs to the dataset raises ``MissingInput``. One that is empty or
-    broken writes nothing and gives no rows.
+    of intact files of which none belongs to the dataset raises ``MissingInput``. One that is empty
+    or wholly broken writes nothing and gives no rows.
     """
     spark = delivery.spark
     paths = {table.name: posixpath.join(output, table.name) for table in dataset.tables}

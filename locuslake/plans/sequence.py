@@ -38,8 +38,8 @@ def reference_allele_check(spark: SparkSession, folder: str) -> DataFrame:
             "source",
             *VARIANT_KEY,
             f"IF({is_unknown}, NULL, bases) AS genome_allele",
-            f"""CASE WHEN {is_unknown} THEN 'no_sequence' WHEN bases = upper(alternate) THEN 'swapped'
-                ELSE 'mismatch' END AS problem""",
+            f"""CASE WHEN {is_unknown} THEN 'no_sequence'
+                WHEN bases = upper(alternate) THEN 'swapped' ELSE 'mismatch' END AS problem""",
             "row_count",
         )
     )
@@ -53,8 +53,9 @@ def _reported_indels(spark: SparkSession, folder: str) -> DataFrame:
         return letters.when(F.col(allele) == "-", "")
 
     sources = (views.clinical_records, views.frequencies, views.indel_calls)
+    keys = union_by_name(view(spark, folder).select(*VARIANT_KEY) for view in sources)
     return (
-        filter_complete_keys(union_by_name(view(spark, folder).select(*VARIANT_KEY) for view in sources))
+        filter_complete_keys(keys)
         .select("*", computed_once(old=bases("reference"), new=bases("alternate")))
         .where("length(old) <> length(new)")
         .distinct()

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -110,8 +111,12 @@ class TextFiles(Delivery):
         self._require_any(self._reader(files).load(self._path, format="binaryFile"), files)
         reader = self._reader(files).options(**text.csv_options())
         rows = reader.csv(self._path, schema=None if text.header else text_schema(names))
+        if text.all_quoted and rows.columns[-1].endswith("\r"):
+            # The header isn't quoted after all, so the reader has to find the line ends itself.
+            return self.fields(replace(text, all_quoted=False), files, names)
         if text.multiline:
-            rows = rows.where(f"coalesce({', '.join(map(quoted, rows.columns))}) IS NOT NULL")
+            cells = F.array(*map(quoted, rows.columns))
+            rows = rows.where(F.exists(cells, lambda cell: cell.rlike(r"^\z|\S")))
         return rows.withColumn(SOURCE, decoded_uri(F.col("_metadata.file_path")))
 
     def shared_fields(
@@ -123,12 +128,13 @@ class TextFiles(Delivery):
         schema = self.fields(text, files, names).drop(SOURCE).schema
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
         source = decoded_uri(F.col("_metadata.file_path")).alias(SOURCE)
+        cores = self.spark.sparkContext.defaultParallelism
         lines = materialize(
             self._reader(files)
             .text(self._path)
             .where(text.is_significant("value"))
             .select(source, place.alias("place"), "value")
-            .repartition(self.spark.sparkContext.defaultParallelism, F.shiftright("place.row", RUN_BITS))
+            .repartition(cores, F.shiftright("place.row", RUN_BITS))
         )
         options = {name: str(value) for name, value in text.csv_options().items()}
         record = F.from_csv("value", schema.toDDL(), options)
@@ -189,7 +195,7 @@ class WholeFiles(Delivery):
         )
 
     def records(self, text: TextFormat, per_file: Sequence[Column], files: str = "*") -> DataFrame:
-        """Each record's ``line`` beside columns made from its file's ``header``. Streams work too."""
+        """Each record's ``line`` beside columns made from its file's ``header``; streams too."""
         return (
             self._lines(text, files)
             .selectExpr(SOURCE, "get(lines, 0) AS header", "lines")
@@ -254,8 +260,8 @@ class NumberedLines(Delivery):
 class PackedFiles(NumberedLines):
     """Archives and compressed files, one per row of ``file_path`` and ``file_bytes``.
 
-    The wanted ``members`` are unpacked once into a scratch table. Every table of the release is then
-    parsed from there, in as many tasks as its size deserves rather than one per archive.
+    The wanted ``members`` are unpacked once into a scratch table. Every table of the release is
+    then parsed from there, in as many tasks as its size deserves rather than one per archive.
     """
 
     def __init__(self, files: DataFrame, members: Sequence[str] = ("*",)) -> None:

@@ -39,8 +39,9 @@ class TextFormat:
         comment: Lines that start with this character are skipped.
         quoting: Whether double quotes enclose fields. If not, they are data.
         trim: Whether spaces around a field are padding.
-        multiline: Whether a quoted field can hold line breaks. In such files, white space after an
-            unquoted field is dropped, and a line of only separators is blank.
+        multiline: Whether a quoted field can hold line breaks.
+        all_quoted: Whether every field is quoted. Only then does Spark's CSV reader keep the CR of
+            a quoted line break in a file whose records end in CRLF.
         verbatim: Keep empty fields as empty text, and skip every line that repeats the header.
     """
 
@@ -53,6 +54,7 @@ class TextFormat:
     quoting: bool = True
     trim: bool = False
     multiline: bool = False
+    all_quoted: bool = False
     verbatim: bool = False
 
     def csv_options(self) -> dict[str, str | bool]:
@@ -69,8 +71,10 @@ class TextFormat:
             "enforceSchema": False,
         }
         if self.multiline:
-            # Left to detect line ends, the reader would turn a quoted CRLF into LF.
-            options |= {"lineSep": "\n", "ignoreTrailingWhiteSpace": True, "nullValue": "\0"}
+            # This keeps a quoted empty field apart from the fields of a blank line.
+            options["nullValue"] = "\0"
+        if self.all_quoted:
+            options["lineSep"] = "\n"
         return {**options, "comment": self.comment} if self.comment else options
 
     def is_significant(self, line: str) -> Column:

@@ -102,8 +102,8 @@ def fields_by_header(records: DataFrame, text: TextFormat, summary: HeaderSummar
         records = records.where("line <> header")
     if summary.uniform:
         return fields_by_position(records, text, summary.names)
-    numbered = enumerate(summary.names)
-    return records.select(SOURCE, "places", computed_once(fields=text.split_fields("line"))).selectExpr(
+    numbered, split = enumerate(summary.names), computed_once(fields=text.split_fields("line"))
+    return records.select(SOURCE, "places", split).selectExpr(
         *(f"get(fields, places[{number}]) AS {quoted(name)}" for number, name in numbered), SOURCE
     )
 

@@ -61,11 +61,11 @@ MANIFEST_SCHEMA = (
 
 
 def unpack_lines(files: DataFrame, members: Sequence[str] = ("*",)) -> DataFrame:
-    """The numbered lines of the files and archive members whose base name matches one of ``members``.
+    """The numbered lines of the files and archive members whose base names match these globs.
 
     Each file is inflated once. One that can't be unpacked to its end gets a last row with its
-    ``damage``, and its lines up to there must be discarded. ``member_path`` is unique per member and
-    ends in the member's name.
+    ``damage``, and its lines up to there must be discarded. ``member_path`` is unique per member
+    and ends in the member's name.
     """
     wanted = re.compile("|".join(map(glob_to_regex, members)), re.DOTALL)
     unpack = partial(_line_batches, wanted=wanted)

@@ -74,10 +74,11 @@ def scan_delimited(
         types: Declared column types. For a format without header, all columns in file order.
         files: Only files and archive members whose base name matches this glob are read.
         infer: Whether to infer the types of undeclared columns instead of leaving them as text.
-        file_by_file: Match fields by each file's own header, and set damaged files aside. It doesn't
-            apply to a multi-line format, whose files always go through the CSV reader.
+        file_by_file: Match fields by each file's own header, and set damaged files aside. Files of
+            a multi-line format always go through the CSV reader instead.
         source_file: The name of a column to add with each row's file name.
     """
-    delivery = open_files(spark, path, (file_by_file or text.verbatim) and not text.multiline, [files])
+    by_file = (file_by_file or text.verbatim) and not text.multiline
+    delivery = open_files(spark, path, by_file, [files])
     rows = read_text(delivery, text, types, files, infer)
     return (with_source_file(rows, source_file) if source_file else rows).drop(SOURCE)

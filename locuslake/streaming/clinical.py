@@ -56,8 +56,9 @@ def append_annotated(records: DataFrame, frequencies: DataFrame, path: str) -> D
         if paths := [posixpath.join(path, folder) for folder in touched - {own_folder}]:
             earlier = batch.sparkSession.read.schema(schema).parquet(*paths)
             fresh = fresh.join(earlier.where(F.col("day").isin(days)), "record_id", "left_anti")
-        annotated = known.join_to(fresh, VARIANT_KEY).select(schema.names).sortWithinPartitions("day")
-        annotated.write.parquet(posixpath.join(path, own_folder), mode="overwrite")
+        annotated = known.join_to(fresh, VARIANT_KEY).select(schema.names)
+        by_day = annotated.sortWithinPartitions("day")
+        by_day.write.parquet(posixpath.join(path, own_folder), mode="overwrite")
         ledger.append(folder=own_folder, days=days)
         days_of[own_folder] = set(days)
 

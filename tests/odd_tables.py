@@ -4,7 +4,9 @@ Values come from short lists, so keys collide across tables, and a third of each
 one key. Every field that may be null is null somewhere.
 """
 
+import csv
 import gzip
+import io
 import random
 from collections.abc import Sequence
 from dataclasses import replace
@@ -327,10 +329,17 @@ class OddRows:
             files[f"esm_scores/{protein}_LLR.csv"] = [header, *records, "M 1", "M 1,1,2,3,4,5"]
         (submissions,) = find_dataset("gencc").tables
         notes = ["two\nlines", "cr\r\nlf\r", '""\n\n\t"', "\n", ""]
-        files["gencc/s.tsv"] = [
+        partly_quoted = [
             *self.file_lines(submissions, 10),
             *(self.line(["u", "g", "d", "c", "s", "2020-01-02", note], "\t") for note in notes),
         ]
+        all_quoted = io.StringIO()
+        writer = csv.writer(all_quoted, delimiter="\t", quoting=csv.QUOTE_ALL)
+        writer.writerows([submissions.columns, *([*"ugdcs", "2020-01-02", note] for note in notes)])
+        multiline = {
+            "gencc/lf.tsv": "\n".join(partly_quoted).encode(),
+            "gencc/crlf.tsv": all_quoted.getvalue().encode(),
+        }
         for folder, separator in (("Comma", ","), ("pipe", "|"), ("~", "~")):
             header = "sample_id gene read¦depth allele¦fraction passed collected note".split()
             fraction = "1" if folder == "~" else "0.5"
@@ -343,7 +352,7 @@ class OddRows:
         }
         return [
             {"file_path": path, "dataset": path.partition("/")[0], "file_bytes": data}
-            for path, data in (plain | self.packed_files()).items()
+            for path, data in (plain | multiline | self.packed_files()).items()
         ]
 
 

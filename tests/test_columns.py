@@ -195,7 +195,8 @@ def test_one_odd_value_changes_an_inferred_type(spark):
 
 
 def test_inference_never_changes_a_value(spark):
-    texts = ["007", " 12 ", "+1", "1" * 23, "1e999", "00.5", "12E3", "2023-02-29", "2024-01-08 25:00"]
-    columns = {**{f"c{n}": (text, None) for n, text in enumerate(texts)}, "mixed": ("9" * 17, "0.5")}
+    texts = ["007", " 12 ", "+1", "1" * 23, "1e999", "00.5", "12E3"]
+    texts += ["2023-02-29", "2024-01-08 25:00"]
+    columns = {f"c{n}": (text, None) for n, text in enumerate(texts)} | {"mix": ("9" * 17, "0.5")}
     df = spark.createDataFrame(list(zip(*columns.values())), text_schema(list(columns)))
     assert set(infer_types(df, list(columns)).values()) == {"string"}

@@ -95,8 +95,9 @@ def record(record_id, variation_id, day=1, clnsig="Benign"):
 
 def test_deliveries_of_one_month_and_size_both_land(spark, tmp_path):
     for number, variation in enumerate([10, 20, 10]):
-        write_landing_table(tmp_path / str(number), "clinvar_records", [record(variation, variation)])
-        clinical.clinvar_upsert(spark, str(tmp_path / str(number)), str(tmp_path))
+        folder = tmp_path / str(number)
+        write_landing_table(folder, "clinvar_records", [record(variation, variation)])
+        clinical.clinvar_upsert(spark, str(folder), str(tmp_path))
     path = str(tmp_path / "clinvar_current")
     assert_rows(scan_parquet(spark, path).select("variation_id"), [(10,), (20,)])
     assert len(Ledger(spark, path).entries()) == 2

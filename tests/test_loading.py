@@ -110,9 +110,10 @@ def test_the_caller_chooses_the_layout_whatever_the_size(load, tmp_path, monkeyp
 
 
 def test_records_that_span_lines_load_from_plain_and_gzip_files(load):
-    content = b'"uuid"\t"notes"\r\n"1"\t" a\r\nb\r"\r\n\r\n"2"\t\r\n'
+    content = b'"uuid"\t"notes"\r\n"1"\t" a\r\nb\r"\r\n\r\n"2"\t""\r\n'
     files = {"a.tsv.gz": gzip.compress(content), "b.tsv": tsv("uuid¦notes", '3¦"c', 'd"')}
     assert_rows(load("gencc", files).rows(), [("1", " a\r b\r"), ("2", None), ("3", "c d")])
+    assert_rows(load("gencc", {"unquoted": b"uuid\tnotes\r\n4\te \r\n"}).rows(), [("4", "e ")])
 
 
 def test_converted_values_and_columns_survive_under_any_separator(spark, tmp_path):
@@ -139,7 +140,7 @@ def test_a_wide_shard_is_inflated_once_and_typed_by_many_tasks(spark, load, tmp_
     assert "FileScan parquet" in plan and plan.count("from_csv") == 1
 
     stored = load("dbnsfp_variant", files).rows()
-    assert stored.dtypes[-3:] == [("score147", "int"), ("score148", "double"), ("score149", "string")]
+    assert [kind for _, kind in stored.dtypes[-3:]] == ["int", "double", "string"]
     assert stored.where("start = score147").count() == 3000
     assert len(data_files(tmp_path / "dbnsfp_variant")) > 1
     with pytest.raises(SchemaError, match="differ in their headers"):
@@ -157,7 +158,7 @@ def test_a_partial_delivery_drops_no_chromosome_unasked(load):
 
 
 def test_a_dataset_keeps_its_steps_under_another_dialect(spark, tmp_path):
-    path = write_files(tmp_path / "in", {"any.csv": b"ncbi_gene_id,gene_symbol,frequency\n7.0,-,.\n"})
+    path = write_files(tmp_path / "in", {"any": b"ncbi_gene_id,gene_symbol,frequency\n7.0,-,.\n"})
     dataset = find_dataset("hpo_tables").delivered_as("Comma", ".", "HPO_genes_to_phenotype")
     assert_rows(load_files(spark, dataset, path, str(tmp_path)).rows(), [(7, "-", None)])
 

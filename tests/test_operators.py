@@ -53,7 +53,7 @@ def test_overlap_join_finds_each_pair_once(spark, bin_bits):
 
 @pytest.fixture
 def joined_sides(monkeypatch):
-    """Makes blocks of 100 rows, and notes for each side of a join its rows and most rows per key."""
+    """Makes blocks of 100 rows, and notes each join side's rows and most rows per key."""
     monkeypatch.setattr(joins, "BLOCK_ROWS", 100)
     sizes, in_blocks = [], joins.in_blocks
 

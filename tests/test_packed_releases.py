@@ -146,7 +146,7 @@ def test_hgmd_version_diff(spark, unpacked):
     expected = []
     for name, places in (old_places | new_places).items():
         if name and old.get(name) != new.get(name):
-            change = "added" if name not in old else "withdrawn" if name not in new else "reclassified"
+            change = (None, "withdrawn", "added", "reclassified")[(name in old) + 2 * (name in new)]
             first = min(places, key=lambda place: [(field is None, field) for field in place])
             expected.append((name, change, old.get(name), new.get(name), *first))
     assert_rows(evidence.hgmd_version_diff(spark, unpacked.folder), expected)

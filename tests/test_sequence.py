@@ -7,12 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from locuslake.plans.sequence import left_align_indels
-from locuslake.sources.landing_sql import CLINICAL_RECORDS, COMPLETE, DOT, FREQUENCIES, KEY, variant_key
+from locuslake.sources.landing_sql import (
+    CLINICAL_RECORDS,
+    COMPLETE,
+    DOT,
+    FREQUENCIES,
+    KEY,
+    variant_key,
+)
 from tests.helpers import assert_rows, run_sql
 
 REPORTED_KEYS = f"""
     FROM (SELECT {KEY} FROM {CLINICAL_RECORDS} UNION SELECT {KEY} FROM {FREQUENCIES}
-        UNION SELECT {variant_key("chrom", "pos", "ref_allele", "alt_allele", DOT)} FROM indel_calls)
+        UNION SELECT {variant_key("chrom", "pos", "ref_allele", "alt_allele", DOT)}
+        FROM indel_calls)
     WHERE {COMPLETE}"""
 
 
@@ -49,7 +57,7 @@ def test_indels_move_to_their_leftmost_place(spark, data_root, odd_folder, table
     bases, rows = known_bases(folder), []
     for key in run_sql(folder, REPORTED_KEYS).fetchall():
         old, new = (allele.upper().strip("-") for allele in key[2:])
-        if len(old) != len(new) and all(re.fullmatch("-|[ACGTacgt]+", allele) for allele in key[2:]):
+        if len(old) != len(new) and all(re.fullmatch("-|[ACGTacgt]+", text) for text in key[2:]):
             rows.append((key, aligned(bases.get(key[0], {}), key[1], old, new)))
     spellings = Counter((key[0], result) for key, result in rows if result[0] == "ok")
     assert max(spellings.values()) > 1

@@ -72,7 +72,8 @@ def test_release_changes(spark, folder_with):
         (SUMMER, 2, "added", None, "Benign"),
         (SUMMER, 3, "moved", "Benign", "Pathogenic"),
     ]
-    assert_rows(clinical.clinvar_release_diff(spark, folder_with(clinvar_records=HISTORY)), expected)
+    folder = folder_with(clinvar_records=HISTORY)
+    assert_rows(clinical.clinvar_release_diff(spark, folder), expected)
 
 
 def test_validity_periods(spark, folder_with):
@@ -159,7 +160,8 @@ def test_a_refuted_gene_differs_from_an_unlisted_one(spark, folder_with):
 
 
 def test_transition_ratios(spark, folder_with):
-    keys = ("1 1 A G", "chr1 1 A G", "1 2 C T", "1 3 G A", "1 4 A C", "1 5 G T", "1 6 A AG", "M 7 A G")
+    keys = ("1 1 A G", "chr1 1 A G", "1 2 C T", "1 3 G A", "1 4 A C", "1 5 G T")
+    keys += ("1 6 A AG", "M 7 A G")
     folder = folder_with(dbnsfp_variants=list(map(variant, keys)))
     assert_rows(key_checks.transition_ratios(spark, folder), [("dbnsfp", 3, 2, 1.5)])
 
@@ -186,7 +188,7 @@ def test_mutations_in_open_chromatin(spark, folder_with):
 def test_classifications_meet_under_dashed_keys(spark, folder_with):
     span = "#Chr¦Start¦End¦Ref¦Alt"
     catalogue = tsv(f"{span}¦HGMD2024Q1_CLASS", "chr1¦6¦6¦G¦-¦DM", "1¦20¦20¦A¦G¦DP", "M¦1¦1¦A¦G¦DM")
-    automated = ("1¦6¦6¦G¦-¦Likely benign", "1¦20¦20¦A¦G¦Unsure", "1¦30¦30¦A¦G¦.", "M¦1¦1¦A¦G¦Benign")
+    automated = ("1¦6¦6¦G¦-¦Likely benign", "1¦20¦20¦A¦G¦Unsure", "1¦30¦30¦A¦G¦.", "M¦1¦1¦A¦G¦x")
     folder = folder_with(
         {
             "hgmd/a.tar": tar({"hg38_HGMD2024Q1_variant.txt": catalogue}),
