@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from locuslake.llm import byte_pairs, jobs
+from locuslake.llm.__main__ import main
 from locuslake.llm.pretokens import vocabulary_path
 from locuslake.llm.quality_rules import apply_quality_rules
 from locuslake.llm.substrings import remove_repeated_passages
@@ -88,7 +89,7 @@ def test_empty_tables_give_no_rows(spark, empty_folder, job):
 @pytest.mark.parametrize(
     ("operator", "result"),
     [
-        (lambda docs: count_tokens(docs, TokenCounter([(b"a", b" ")])), "n_tokens"),
+        (lambda docs: count_tokens(docs, TokenCounter([(b" ", b"b")])), "n_tokens"),
         (lambda docs: apply_quality_rules(docs, host="doc_id"), "n_words"),
         (lambda docs: remove_repeated_passages(docs, min_words=2), "n_removed"),
     ],
@@ -99,3 +100,9 @@ def test_results_replace_their_namesakes_and_other_columns_pass(spark, operator,
     rows = operator(docs.withColumn("tags", F.expr("map('k', 1)"))).collect()
     assert len(rows) == 30 and result.upper() not in rows[0]
     assert [rows[0][name] for name in (*INNER_NAMES, "tags", result)] == [*INNER_NAMES, {"k": 1}, 2]
+
+
+def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path):
+    main(["token_counts", "-D", str(data_root / "sf0.001"), "-O", str(tmp_path)])
+    ids = table_rows(data_root / "sf0.001", "documents", "doc_id")
+    assert_rows(spark.read.parquet(str(tmp_path)).select("doc_id"), ids)
