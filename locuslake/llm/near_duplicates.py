@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.functions.sqltext import column
 from locuslake.llm.columns import attach, row_key, text_of, with_fields, with_results
 from locuslake.llm.minhash import Member, MinHasher
 from locuslake.llm.tasks import arrow_schema, batches_of, map_texts, rows_in
 from locuslake.operators.graphs import connected_components
-from locuslake.operators.joins import SideTable, lookup
+from locuslake.operators.joins import lookup, salted_join
 from locuslake.operators.names import unused_name
 from locuslake.runtime.workspace import materialize
 
@@ -70,15 +69,14 @@ def _followers(nodes: DataFrame) -> DataFrame:
 def _full_sets(
     texts: DataFrame, nodes: DataFrame, followers: DataFrame, hasher: MinHasher
 ) -> DataFrame:
+    def sketch_with_set(text: bytes) -> tuple:
+        return *hasher.sketch(text), hasher.shingles(text).tobytes()
+
     involved = followers.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    wanted = nodes.join(involved, "node").select("document", "node", "bands", "signature")
-    shingles = map_texts(lambda text: hasher.shingles(text).tobytes(), "binary", F.col("text"))
-    return (
-        lookup(texts, wanted, ["document"], "inner")
-        .select("node", "bands", "signature", "text")
-        .distinct()
-        .select("node", "bands", "signature", shingles.alias("shingles"))
-    )
+    wanted = nodes.join(involved, "node").select("document", "node")
+    chosen = lookup(texts, wanted, ["document"], "inner").select("node", "text").distinct()
+    described = map_texts(sketch_with_set, f"{SKETCH}, shingles binary", F.col("text"))
+    return with_fields(chosen, described).select("node", "bands", "signature", "shingles")
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
@@ -130,7 +128,7 @@ def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _links(tiles: DataFrame, sets: SideTable, hasher: MinHasher) -> DataFrame:
+def _links(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
     columns = "a bigint, b bigint"
     schema = arrow_schema(columns)
 
@@ -140,8 +138,9 @@ def _links(tiles: DataFrame, sets: SideTable, hasher: MinHasher) -> DataFrame:
             if len(members) > 1:
                 yield from hasher.links(members, band)
 
+    # The sets grow with the corpus, so they are never broadcast.
     return (
-        sets.join_to(tiles, ["node"], "inner")
+        salted_join(tiles, sets.hint("merge"), ["node"], "inner")
         .select("tile", "band", *Member._fields)
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
@@ -157,7 +156,7 @@ def _grouped(docs: DataFrame, hasher: MinHasher, key: str, text: str) -> DataFra
     sketches = materialize(with_fields(texts, sketch).drop("text"))
     nodes = materialize(_nodes(sketches))
     followers = materialize(_followers(nodes))
-    sets = SideTable.of(_full_sets(texts, nodes, followers, hasher))
+    sets = materialize(_full_sets(texts, nodes, followers, hasher))
 
     led = materialize(connected_components(_links(_leader_tiles(followers), sets, hasher)))
     further = _links(_remaining_tiles(followers, led), sets, hasher)
