@@ -25,4 +25,5 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
         step = min(covered, width - covered)
         hashes = combine(hashes[:-step], hashes[step:])
         covered += step
-    return hashes
+    # Halves may overlap, so without the width "a b c" would hash like "a b b c".
+    return hashes + np.uint64(width)

@@ -39,7 +39,8 @@ def tangled_texts():
     cloud = [edited(rng, centre, rng.randint(1, 4)) for _ in range(90)]
     chain = [" ".join(line[at : at + 100]) for at in range(0, 300, 6)]
     at_threshold = [" ".join(words) for words in (pair, pair[:89], pair[16:])]
-    texts = [*cloud, *chain, *at_threshold, cloud[0].upper().replace(" ", "\n"), "a b c", "c b a"]
+    texts = [*cloud, *chain, *at_threshold, cloud[0].upper().replace(" ", "\n")]
+    texts += ["a b c", "c b a", "a b b c", *("z " * count for count in range(1, 8))]
     rng.shuffle(texts)
     return texts
 
