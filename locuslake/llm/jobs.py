@@ -62,15 +62,15 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def trained_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> CompressionClassifier:
-    """A quality classifier fitted on the folder's labels of ``docs``, less the held-out ones."""
-    return fit_classifier(docs, read_table(spark, folder, "labels").where(~_held_out()))
+def trained_classifier(spark: SparkSession, labelled_folder: str) -> CompressionClassifier:
+    """A quality classifier fitted on a folder's documents and labels, less the held-out ones."""
+    labels = read_table(spark, labelled_folder, "labels").where(~_held_out())
+    return fit_classifier(_texts(spark, labelled_folder), labels)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, and whether its label was held out."""
-    docs = _texts(spark, folder)
-    scored = score_quality(docs, trained_classifier(spark, docs, folder))
+    scored = score_quality(_texts(spark, folder), trained_classifier(spark, folder))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
