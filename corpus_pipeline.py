@@ -20,7 +20,7 @@ from locuslake.runtime.workspace import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include null and blank ones."""
-    classifier = trained_classifier(spark, docs, sf_dir)
+    classifier = trained_classifier(spark, sf_dir)
     return with_extras_set_aside(
         docs, lambda texts: score_quality(texts, classifier).where("predicted = 1")
     )
