@@ -33,7 +33,7 @@ def bind(rows: DataFrame, value: Column) -> tuple[DataFrame, Column]:
 
 
 def attach(
-    rows: DataFrame, key: Column, table: DataFrame, how: str = "left"
+    rows: DataFrame, key: Column, table: DataFrame, join: Callable[..., DataFrame] = lookup
 ) -> tuple[DataFrame, Column]:
     """Look up ``key``, which may be skewed, in the first column of ``table``.
 
@@ -42,7 +42,7 @@ def attach(
     key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
     first, *others = table.columns
     side = table.select(F.col(first).alias(key_name), F.struct(*others).alias(found))
-    joined = lookup(rows.withColumn(key_name, key), side, [key_name], how)
+    joined = join(rows.withColumn(key_name, key), side, [key_name])
     return joined.drop(key_name), F.col(found)
 
 

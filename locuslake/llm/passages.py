@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from locuslake.llm.hashing import combine, shingle_hashes
 from locuslake.llm.tasks import map_texts
-from locuslake.operators.joins import lookup
+from locuslake.operators.joins import shuffled_lookup
 from locuslake.runtime.workspace import materialize
 
 SECTION_WORDS = 1024
@@ -110,14 +110,14 @@ def _narrow(passages: DataFrame, fingerprinter: _Fingerprinter) -> DataFrame:
         .select(*ROUTE[:-1], (F.col("n") > MAX_OCCURRENCES).cast("bigint").alias("crowded"))
     )
     routes = (
-        lookup(occurrences.select("piece", "fingerprint"), shared, ["fingerprint"], "inner")
+        shuffled_lookup(occurrences.select("piece", "fingerprint"), shared, ["fingerprint"], "inner")
         .distinct()
         .groupBy("piece")
         .agg(F.flatten(F.sort_array(F.collect_list(F.array(*ROUTE)))).alias("routes"))
     )
     parts = map_texts(fingerprinter.cut, f"array<struct<{PASSAGE}>>", text, piece, F.col("routes"))
     return materialize(
-        lookup(pieces, routes, ["piece"], "inner")
+        shuffled_lookup(pieces, routes, ["piece"], "inner")
         .select("digest", "offset", "copies", parts.alias("parts"))
         .select("digest", "offset", "copies", F.inline("parts"))
         .groupBy("digest", F.expr("offset + shift AS offset"), "text", "shard", "is_reference")

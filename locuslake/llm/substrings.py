@@ -20,7 +20,7 @@ from locuslake.llm.columns import attach, text_of, with_results
 from locuslake.llm.passages import shard_passages
 from locuslake.llm.suffix_automaton import SuffixAutomaton
 from locuslake.llm.tasks import arrow_schema, batches_of, map_texts, rows_in, share
-from locuslake.operators.joins import lookup
+from locuslake.operators.joins import lookup, shuffled_lookup
 from locuslake.operators.names import unused_name
 from locuslake.runtime.workspace import materialize
 
@@ -138,7 +138,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, text: str = "
     digest = F.unhex(F.sha2(content, 256))
     spans = _repeated_spans(docs.select(digest.alias("digest"), content.alias("text")), min_words)
 
-    rows, found = attach(docs, digest, spans)
+    rows, found = attach(docs, digest, spans, shuffled_lookup)
     name = unused_name(rows, "result")
     returns = "n_words bigint, n_removed bigint, kept binary"
     rows = rows.withColumn(name, map_texts(_without, returns, content, found["spans"]))
