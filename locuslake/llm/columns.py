@@ -61,7 +61,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_extras_set_aside(
-    docs: DataFrame, step: Callable[[DataFrame], DataFrame], used: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    used: Sequence[str] = ("doc_id", "text"),
 ) -> DataFrame:
     """Apply a step that filters rows or changes the ``used`` columns, and restore the layout.
 
@@ -71,6 +73,5 @@ def with_extras_set_aside(
     shown = [name for name in docs.columns if name in used]
     hidden = [column(name) for name in docs.columns if name not in used]
     result = step(docs.select(*map(column, shown), F.struct(F.lit(0), *hidden).alias(extras)))
-    return result.select(
-        *(column(name) if name in used else F.col(extras)[name].alias(name) for name in docs.columns)
-    )
+    restored = (column(name) if name in used else F.col(extras)[name] for name in docs.columns)
+    return result.select(*restored).toDF(*docs.columns)

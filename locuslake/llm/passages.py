@@ -103,14 +103,15 @@ def _narrow(passages: DataFrame, fingerprinter: _Fingerprinter) -> DataFrame:
     occurrences = materialize(pieces.select("piece", "copies", found.alias("found"))).selectExpr(
         "piece", "copies", "inline(arrays_zip(found.fingerprint, found.label))"
     )
+    total = F.sum("copies")
     shared = (
         occurrences.groupBy("fingerprint")
-        .agg(F.min("label").alias("first"), F.max("label").alias("last"), F.sum("copies").alias("n"))
-        .where("n > 1")
-        .select(*ROUTE[:-1], (F.col("n") > MAX_OCCURRENCES).cast("bigint").alias("crowded"))
+        .agg(F.min("label").alias("first"), F.max("label").alias("last"), total.alias("total"))
+        .where("total > 1")
+        .select(*ROUTE[:-1], (F.col("total") > MAX_OCCURRENCES).cast("bigint").alias("crowded"))
     )
     routes = (
-        shuffled_lookup(occurrences.select("piece", "fingerprint"), shared, ["fingerprint"], "inner")
+        shuffled_lookup(occurrences.drop("copies", "label"), shared, ["fingerprint"], "inner")
         .distinct()
         .groupBy("piece")
         .agg(F.flatten(F.sort_array(F.collect_list(F.array(*ROUTE)))).alias("routes"))

@@ -96,7 +96,7 @@ def _match_by_shuffle(passages: DataFrame, loads: DataFrame, min_words: int) ->
 
 
 def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
-    """For each ``digest`` of a text with repeats, the sorted ``spans`` of words, which may overlap."""
+    """For each ``digest`` of a text with repeats, its sorted ``spans``, which may overlap."""
     passages = shard_passages(texts, min_words)
     size, is_reference = F.octet_length("text"), F.col("is_reference")
     loads = materialize(
