@@ -146,7 +146,7 @@ def import_hgmd_version(
     ledger = Ledger(archives.spark, output)
     if again or version not in imported_hgmd_versions(archives.spark, output):
         ledger.append(version=version, whole=False)
-        load_dataset(hgmd.hgmd_release(version, ending), archives, output)
+        load_dataset(hgmd.hgmd_release(version, ending), archives, output).raise_on_failure()
         ledger.append(version=version, whole=True)
 
 
@@ -168,7 +168,7 @@ def hgmd_release(
     for version in versions:
         try:
             import_hgmd_version(archives, version, root, ending)
-        except MissingInput as error:
+        except (MissingInput, LoadFailed) as error:
             logger.error("%s was not imported: %s", version, error)
     imported = imported_hgmd_versions(spark, root)
     if strict and (set(versions) - imported or archives.broken_files() is not None):

@@ -14,7 +14,8 @@ from locuslake.operators.joins import lookup
 from locuslake.operators.unions import union_tagged
 from locuslake.plans.clinical import BENIGN, PATHOGENIC, newest_release, pathogenicity_labels
 from locuslake.plans.loading import LoadOptions, load_release, read_release
-from locuslake.runtime.workspace import materialize
+from locuslake.runtime.workspace import materialize, table_path
+from locuslake.sinks.parquet import write_parquet
 from locuslake.sources import views
 
 # The classes that take a side, as ClinVar, InterVar and HGMD spell them.
@@ -34,7 +35,7 @@ def hgmd_version_diff(
     output: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The mutations that one catalogue version added, withdrew or reclassified against another.
+    """Store the mutations that a catalogue version added, withdrew or reclassified.
 
     Both versions are loaded from one pass over the archives, and broken ones are reported as in any
     load. A mutation is located by the first record, nulls last, of the latest version that has it.
@@ -47,7 +48,7 @@ def hgmd_version_diff(
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in place)
     change = """CASE WHEN old_classes IS NULL THEN 'added' WHEN new_classes IS NULL THEN 'withdrawn'
         WHEN old_classes <> new_classes THEN 'reclassified' END AS change"""
-    return (
+    changes = (
         records.where("id IS NOT NULL")
         .groupBy("id")
         .agg(
@@ -58,6 +59,7 @@ def hgmd_version_diff(
         .selectExpr("id", change, "old_classes", "new_classes", *(f"first.{f}" for f in place))
         .where("change IS NOT NULL")
     )
+    return write_parquet(changes, table_path(spark, output, f"hgmd_{older}_to_{newer}"))
 
 
 def _clinical_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,7 +209,9 @@ def load_dataset(
             if table.name not in failures:
                 try:
                     return work(table)
-                except dataset.tolerated as error:
+                except (MissingInput, *dataset.tolerated) as error:
+                    if dataset.is_all_or_nothing and not delivery.is_empty():
+                        raise
                     logger.error("%s was not written: %s", table.name, error)
                     failures[table.name] = str(error)
             return shape_table(table, empty_fields(spark, table)).drop(SOURCE)

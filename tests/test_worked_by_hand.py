@@ -6,6 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from locuslake.cookbook import expressions, reading
+from locuslake.errors import MissingInput
+from locuslake.jobs import JOBS
 from locuslake.plans import (
     annotation,
     clinical,
@@ -237,3 +239,20 @@ def test_the_plain_scan_infers_types(spark, folder_with):
     folder = folder_with({"intervar": tsv("#Chr¦Start¦PVS1", "1¦5¦1", "X¦3000000000¦")})
     scanned = reading.classifications_with_inferred_types(spark, folder)
     assert scanned.dtypes == [("#Chr", "string"), ("Start", "bigint"), ("PVS1", "int")]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("hgmd_variant", "olida", "encode_hmm", "allofus_regeneron", "generic_table"),
+        *("hgmd_version_diff", "left_align_indels", "nearest_gene"),
+        *("stream_clinvar_annotated", "stream_clinvar_reclassified"),
+    ],
+)
+def test_empty_landing_tables_give_no_rows(spark, folder_with, name):
+    assert JOBS[name](spark, folder_with()).collect() == []
+
+
+def test_an_analysis_does_not_go_on_without_one_of_its_releases(spark, folder_with):
+    with pytest.raises(MissingInput):
+        evidence.classification_concordance(spark, folder_with())
