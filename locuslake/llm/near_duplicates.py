@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents by b-bit MinHash.
 
 1. Each text is sketched where it lies. Texts with equal shingle sets become one *node*.
-2. Nodes with an equal band share a *bucket*. Full sets are made only for nodes that share one.
+2. Nodes with an equal band share a *BUCKET*. Full sets are made only for nodes that share one.
 3. Each member of a bucket is compared with its *leader*. That takes linear time, and settles a
    group of near copies however large it is.
 4. Where a bucket still holds several components, those are compared with each other in *tiles* of
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.llm.columns import attach, row_key, text_of, with_fields, with_results
@@ -29,6 +29,7 @@ from locuslake.runtime.workspace import materialize
 BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 1_000
 
+BUCKET = ["band", "bucket"]
 SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, signature binary"
 
 
@@ -51,19 +52,26 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    """The members of shared buckets other than their leaders, who are the lowest nodes."""
+    """The members of shared buckets other than their leaders.
+
+    A bucket's leader is the member whose buckets are largest in total. Among edited copies that is
+    the original, which each of them resembles more than they resemble one another.
+    """
     members = nodes.select(
         "node",
         (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight"),
-        F.posexplode("bands").alias("band", "bucket"),
+        F.posexplode("bands").alias(*BUCKET),
+    )
+    buckets = members.groupBy(BUCKET).agg(
+        F.count("*").alias("size"), _blocks(F.sum("weight")).alias("blocks")
     )
-    buckets = members.groupBy("band", "bucket").agg(
-        F.min("node").alias("leader"),
-        F.count("*").alias("size"),
-        _blocks(F.sum("weight")).alias("blocks"),
+    sharing = materialize(lookup(members, buckets.where("size > 1"), BUCKET, "inner"))
+    leaders = (
+        sharing.withColumn("reach", F.sum("size").over(Window.partitionBy("node")))
+        .groupBy(BUCKET)
+        .agg(F.max(F.struct("reach", "node"))["node"].alias("leader"))
     )
-    shared = buckets.where("size > 1").drop("size")
-    return lookup(members, shared, ["band", "bucket"], "inner").where("node <> leader")
+    return lookup(sharing, leaders, BUCKET, "inner").where("node <> leader")
 
 
 def _full_sets(
@@ -95,14 +103,13 @@ def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
 
     The bucket's heaviest component gets blocks of its own, and those needn't meet each other.
     """
-    bucket = ["band", "bucket"]
     members = followers.join(components, "node", "left").select(
-        *bucket, "node", "weight", F.coalesce("component", "node").alias("component")
+        *BUCKET, "node", "weight", F.coalesce("component", "node").alias("component")
     )
     mixed = (
-        members.groupBy(*bucket, "component")
+        members.groupBy(*BUCKET, "component")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*bucket)
+        .groupBy(*BUCKET)
         .agg(
             F.max_by("component", "weight").alias("main"),
             _blocks(F.max("weight")).alias("main_blocks"),
@@ -115,7 +122,7 @@ def _remaining_tiles(followers: DataFrame, components: DataFrame) -> DataFrame:
     block = F.when(in_main, other_blocks + F.pmod(spread, main_blocks))
     partners = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
     return (
-        lookup(members, mixed, bucket, "inner")
+        lookup(members, mixed, BUCKET, "inner")
         .withColumn("block", block.otherwise(F.pmod(spread, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(

@@ -59,6 +59,16 @@ def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, monkeypatch):
     assert_rows(result, all_pairs_groups(rows, 85))
 
 
+def test_the_original_leads_its_edited_copies(spark):
+    rng, hasher = random.Random(11), MinHasher()
+    original = random_words(rng, 150)
+    texts = [edited(rng, original, 0 if node == 77 else 3) for node in range(200)]
+    rows = [(n, 146, hasher.sketch(text.encode())[2].tolist()) for n, text in enumerate(texts)]
+    nodes = spark.createDataFrame(rows, "node long, n_shingles long, bands array<long>")
+    led = near_duplicates._followers(nodes).where("leader = 77")
+    assert led.select("node").distinct().count() == 199
+
+
 def test_a_settled_group_is_not_compared_with_itself(spark):
     followers = spark.range(100_000).selectExpr("0 AS band", "7L AS bucket", "id AS node")
     weighted = followers.withColumn("weight", F.lit(near_duplicates.BLOCK_WEIGHT // 500))
