@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from locuslake.functions.sqltext import column
-from locuslake.llm.columns import text_of, with_results
+from locuslake.llm.columns import text_of, with_fields, with_results
 from locuslake.llm.pretokens import SPLIT_PATTERN, Pretokenizer
 from locuslake.llm.tasks import map_arrays, share
 
@@ -85,11 +85,11 @@ class Encoder:
             for cut in range(1, len(token)):
                 if token[:cut] in ranks and token[cut:] in ranks:
                     self.merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
-        self.pretokenizer = Pretokenizer(pattern, self._packed_ids)
+        self.pretokenizer = Pretokenizer(pattern)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        packed = list(map(b"".join, self.pretokenizer.results(texts)))
+        packed = list(map(b"".join, self.pretokenizer.results(texts, self._packed_ids)))
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
@@ -146,36 +146,49 @@ class Encoder:
                 sorted_ranks.remove(rank)
 
 
+class Decoder:
+    """Turns ids into bytes, which needn't be whole UTF-8 characters."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.unknown = max(by_id) + 1
+        self.tokens = pa.array(map(by_id.get, range(self.unknown + 1)), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list; null for a null list or one with a null or unknown id."""
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        tokens = self.tokens.take(np.where((ids < 0) | (ids > self.unknown), self.unknown, ids))
+        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
+
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    text: str = "text",
+    decode_too: bool = False,
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text, encoding each match of ``pattern`` on its own.
 
     A null or empty text has none. Of pairs with equal rank the leftmost merges first. Nothing is
-    shuffled, and time is close to linear even for a pre-token of megabytes.
+    shuffled, and time is close to linear even for a pre-token of megabytes. ``decode_too`` has the
+    effect of a following :func:`decode`, without a second Python worker for each task.
     """
-    shared = share(docs.sparkSession, Encoder(ranks, pattern))
+    shared = share(docs.sparkSession, (Encoder(ranks, pattern), Decoder(ranks)))
 
-    def ids_of(texts: pa.Array) -> pa.Array:
-        return shared.value.encode([data.decode(errors="replace") for data in texts.to_pylist()])
+    def coded(texts: pa.Array) -> pa.Array:
+        encoder, decoder = shared.value
+        ids = encoder.encode([data.decode(errors="replace") for data in texts.to_pylist()])
+        decoded = {"decoded": decoder.decode(ids)} if decode_too else {}
+        return pa.record_batch({"token_ids": ids, **decoded}).to_struct_array()
 
-    ids = map_arrays(ids_of, "array<int>", text_of(text).cast("binary"))
-    return with_results(docs, docs, token_ids=ids)
+    fields = "token_ids array<int>, decoded binary" if decode_too else "token_ids array<int>"
+    return with_fields(docs, map_arrays(coded, fields, text_of(text).cast("binary")))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids") -> DataFrame:
-    """Add the ``decoded`` bytes of each list of ids. They needn't be whole UTF-8 characters.
-
-    The result is null for a null list, and for one that holds a null or an unknown id.
-    """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    shared = share(rows.sparkSession, pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
-
-    def bytes_of(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = shared.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
-
-    return with_results(rows, rows, decoded=map_arrays(bytes_of, "binary", column(ids)))
+    """Add the ``decoded`` bytes of each list of ids, as :meth:`Decoder.decode` gives them."""
+    shared = share(rows.sparkSession, Decoder(ranks))
+    decoded = map_arrays(lambda lists: shared.value.decode(lists), "binary", column(ids))
+    return with_results(rows, rows, decoded=decoded)

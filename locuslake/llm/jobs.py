@@ -82,9 +82,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str, percent: int = 85) -
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of them and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(vocabulary_path(RANK_FILE, tokenizer_dir))
-    encoded = byte_pairs.encode(docs, ranks).select("doc_id", "token_ids")
     decimal_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return byte_pairs.decode(encoded, ranks).select(
+    return byte_pairs.encode(docs, ranks, decode_too=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

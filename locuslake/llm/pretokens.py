@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterable
 from operator import not_
 
@@ -10,7 +11,19 @@ import regex
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_ENTRIES = 650_000
+# Letters and numbers that are newer than Unicode 16. The tokenizer libraries take them for symbols.
+NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_CLASS = re.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
+# The one wide range is quick to scan for, which the many narrow ones are not.
+NEWER_CHARACTER = re.compile(f"[{_NEWER_CLASS[0]}-{_NEWER_CLASS[-1]}](?<=[{_NEWER_CLASS}])")
+
+MEMO_ENTRIES = 500_000
 MEMO_PRETOKEN_CHARS = 32
 
 
@@ -25,20 +38,27 @@ class Pretokenizer:
     When its memory is full, the latest entries go: frequent pre-tokens turn up early.
     """
 
-    def __init__(self, pattern: str, function: Callable[[list[bytes]], Iterable]) -> None:
-        self.splitter, self.function, self.memo = regex.compile(pattern), function, {}
+    def __init__(self, pattern: str) -> None:
+        self.splitter, self.memo = regex.compile(pattern), {}
 
-    def results(self, texts: Iterable[str]) -> list[list]:
-        """For each text, the function's results for its pre-tokens in order."""
+    def split(self, text: str) -> list[str]:
+        """The pattern's matches in a text."""
+        masked, newer = NEWER_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", text)
+        if newer:
+            return [text[match.start() : match.end()] for match in self.splitter.finditer(masked)]
+        return self.splitter.findall(text, concurrent=False)
+
+    def results(self, texts: Iterable[str], function: Callable[[list[bytes]], Iterable]) -> list:
+        """For each text, the function's results for its pre-tokens. Always pass the same one."""
         memo, results, gaps, unknown = self.memo, [], [], []
         for text in texts:
-            pretokens = self.splitter.findall(text, concurrent=False)
+            pretokens = self.split(text)
             results.append(list(map(memo.get, pretokens)))
             gaps.append(list(itertools.compress(itertools.count(), map(not_, results[-1]))))
             unknown += map(pretokens.__getitem__, gaps[-1])
 
         new = list(set(unknown))
-        memo.update(zip(new, self.function(list(map(str.encode, new)))))
+        memo.update(zip(new, function(list(map(str.encode, new)))))
         computed = map(memo.__getitem__, unknown)
         for found, places in zip(results, gaps):
             for place, result in zip(places, computed):
@@ -50,23 +70,3 @@ class Pretokenizer:
         while len(memo) > MEMO_ENTRIES:
             memo.popitem()
         return results
-
-
-class Memo(dict):
-    """The results of a function of pre-tokens, computed on first use and bounded in size.
-
-    When it is full, the later half of the entries goes: frequent pre-tokens turn up early.
-    """
-
-    def __init__(self, function: Callable[[str], object]) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, pretoken: str) -> object:
-        result = self.function(pretoken)
-        if len(pretoken) <= MEMO_PRETOKEN_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                for _ in range(len(self) // 2):
-                    self.popitem()
-            self[pretoken] = result
-        return result

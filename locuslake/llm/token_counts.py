@@ -4,17 +4,19 @@ A pre-token starts as a linked list of its bytes. A heap yields the adjacent pai
 rank until none is left, and the count is the number of bytes less the number of merges.
 """
 
-import heapq
+import itertools
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from locuslake.llm.columns import text_of, with_fields
-from locuslake.llm.pretokens import SPLIT_PATTERN, Memo
-from locuslake.llm.tasks import map_texts, share
+from locuslake.llm.pretokens import SPLIT_PATTERN, Pretokenizer
+from locuslake.llm.tasks import map_arrays, share
 
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and up, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -23,6 +25,11 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
+# The symbol beyond a pre-token's ends, which merges with nothing. Bytes are the symbols below it.
+EDGE = 256
+# A heap entry is one integer: the rank above this many bits, and the position in them.
+POSITION_BITS = 32
+
 
 class TokenCounter:
     """Counts the tokens of a byte-level BPE.
@@ -33,11 +40,19 @@ class TokenCounter:
     """
 
     def __init__(self, merges: Iterable[tuple[bytes, bytes]], added_tokens: Iterable[str] = ()):
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.splitter = regex.compile(SPLIT_PATTERN)
+        numbers = {bytes([byte]): byte for byte in range(256)} | {b"": EDGE}
+        # For each left symbol, the heap key of its pair with each right one; and what a key makes.
+        self.keys: list[dict[int, int]] = [{} for _ in numbers]
+        self.merged: dict[int, int] = {}
+        for rank, pair in enumerate(merges, start=1):
+            symbols = *pair, b"".join(pair)
+            left, right, both = (numbers.setdefault(symbol, len(numbers)) for symbol in symbols)
+            self.keys += [{} for _ in range(len(numbers) - len(self.keys))]
+            self.keys[left][right] = rank << POSITION_BITS
+            self.merged[rank << POSITION_BITS] = both
         longest_first = sorted(added_tokens, key=len, reverse=True)
         self.added = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self.counts = Memo(self._count_pretoken)
+        self.pretokenizer = Pretokenizer(SPLIT_PATTERN)
 
     @classmethod
     def from_file(cls, path: str) -> "TokenCounter":
@@ -59,37 +74,38 @@ class TokenCounter:
         merges = (tuple(s.translate(unescaped).encode("latin-1") for s in pair) for pair in pairs)
         return cls(merges, [token["content"] for token in added])
 
-    def count(self, text: str) -> int:
-        """The number of tokens in a text, with none added at its ends."""
-        parts = self.added.split(text)
-        known = self.counts.__getitem__
-        return len(parts) - 1 + sum(sum(map(known, self.splitter.findall(p))) for p in parts)
-
-    def _count_pretoken(self, pretoken: str) -> int:
-        data, rank_of = pretoken.encode(), self.ranks.get
-        size = len(data)
-        # The last slot is the neighbour of both ends. It and merged-away slots hold None.
-        symbols = [data[at : at + 1] for at in range(size)] + [None]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        ranks = map(rank_of, zip(symbols, symbols[1:]))
-        heap = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-        heapq.heapify(heap)
-
-        merges = 0
-        while heap:
-            rank, left = heapq.heappop(heap)
-            right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
-                continue
-            symbols[left] += symbols[right]
-            symbols[right] = None
-            after[left] = after[right]
-            before[after[left]] = left
-            merges += 1
-            for at in (before[left], left):
-                if at >= 0 and (rank := rank_of((symbols[at], symbols[after[at]]))) is not None:
-                    heapq.heappush(heap, (rank, at))
-        return size - merges
+    def count(self, texts: Iterable[str]) -> list[int]:
+        """The number of tokens in each text, with none added at its ends."""
+        parts = [self.added.split(text) for text in texts]
+        counts = map(sum, self.pretokenizer.results(itertools.chain(*parts), self._count_pretokens))
+        return [sum(itertools.islice(counts, len(own))) + len(own) - 1 for own in parts]
+
+    def _count_pretokens(self, pretokens: list[bytes]) -> Iterator[int]:
+        keys, merged, position_mask = self.keys, self.merged, (1 << POSITION_BITS) - 1
+        for data in pretokens:
+            count, symbols = len(data), [*data, EDGE]
+            after, before = [*range(1, count + 2)], [*range(-1, count)]
+            # The key of the pair that starts at each position. A heap entry that differs is stale.
+            pending = [*map(dict.get, map(keys.__getitem__, data), data[1:]), None, None]
+            heap = [key + at for at, key in enumerate(pending) if key]
+            heapify(heap)
+            while heap:
+                entry = heappop(heap)
+                left = entry & position_mask
+                if pending[left] != (key := entry - left):
+                    continue
+                count -= 1
+                start, right = before[left], after[left]
+                end = after[left] = after[right]
+                before[end], pending[right] = left, None
+                symbol = symbols[left] = merged[key]
+                key = pending[start] = keys[symbols[start]].get(symbol)
+                if key:
+                    heappush(heap, key + start)
+                key = pending[left] = keys[symbol].get(symbols[end])
+                if key:
+                    heappush(heap, key + left)
+            yield count
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, text: str = "text") -> DataFrame:
@@ -100,7 +116,10 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, text: str = "text") ->
     """
     shared = share(docs.sparkSession, counter)
 
-    def measure(data: bytes) -> tuple[int, int]:
-        return len(data), shared.value.count(data.decode(errors="replace"))
+    def measure(texts: pa.Array) -> list[tuple[int, int]]:
+        encoded = texts.to_pylist()
+        counts = shared.value.count(data.decode(errors="replace") for data in encoded)
+        return list(zip(map(len, encoded), counts))
 
-    return with_fields(docs, map_texts(measure, "n_bytes bigint, n_tokens bigint", text_of(text)))
+    sizes = map_arrays(measure, "n_bytes bigint, n_tokens bigint", text_of(text).cast("binary"))
+    return with_fields(docs, sizes)
