@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locuslake.llm.columns import text_of, with_results
+from locuslake.llm.excerpts import sample_excerpts
 from locuslake.llm.html_blocks import Block, leaf_blocks
 from locuslake.llm.page_examples import invent_pages
 from locuslake.llm.recurrent import BiLstm, minimise, random_weights
@@ -148,14 +148,11 @@ def fit_labeller(
 ) -> BlockLabeller:
     """Train a labeller on invented layouts filled with the corpus's words, which needs no labels.
 
-    The words come from ``EXCERPT_CHARS`` characters in the middle of each of at most
-    ``max_excerpts`` pages, chosen by hash. With labelled pages, make a :class:`BlockLabeller`.
+    The words come from ``EXCERPT_CHARS`` characters of each of at most ``max_excerpts`` pages,
+    chosen by hash. With labelled pages, make a :class:`BlockLabeller` instead.
     """
-    content = text_of(html)
-    excerpt = F.substring(content, (F.length(content) / 2).cast("int"), EXCERPT_CHARS)
-    by_hash = pages.select(excerpt.alias("excerpt")).orderBy(F.xxhash64("excerpt"))
-    chosen = dict.fromkeys(row.excerpt for row in by_hash.take(max_excerpts))
-    blocks = itertools.chain.from_iterable(map(leaf_blocks, chosen))
+    excerpts = sample_excerpts(pages, html, max_excerpts, EXCERPT_CHARS)
+    blocks = itertools.chain.from_iterable(map(leaf_blocks, excerpts))
     return BlockLabeller(invent_pages([word for b in blocks for word in b.text.split()], examples))
 
 
