@@ -30,17 +30,27 @@ IMPLIED_ENDS = {
 }
 NAMING_ATTRIBUTES = ("class", "id", "role")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as has-sidebar or tag-cookies don't say what their element is.
+INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none")
 
 
 class Block(NamedTuple):
-    """A block's ``text``, its own ``tag``, the tags and ``.names`` on its ``path``, and the share
-    of its text that is ``linked``."""
+    """A run of text between the edges of block elements.
+
+    Attributes:
+        text: What a reader sees of it.
+        tag: The innermost block element that it lies in.
+        path: The tags and ``.names`` of all of those, and ``titled`` if one has had a main heading.
+        linked: The share of its text that is in links.
+        climb: How many elements that held the block before it have ended since.
+    """
 
     text: str
     tag: str
     path: frozenset[str]
     linked: float
+    climb: int
 
 
 class _Element(NamedTuple):
@@ -48,21 +58,25 @@ class _Element(NamedTuple):
     block_tag: str
     path: frozenset[str]
     is_seen: bool
+    depth: int
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.stack, self.open_tags = [_Element("", "body", frozenset(), True)], Counter()
+        self.stack, self.open_tags = [_Element("", "body", frozenset(), True, 0)], Counter()
         self.pieces: list[str] = []
-        self.linked_chars = 0
+        self.linked_chars, self.last_depth, self.least_depth = 0, 0, 0
 
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                _, tag, path, _ = self.stack[-1]
-                self.blocks.append(Block(text, tag, path, min(1, self.linked_chars / len(text))))
+                _, tag, path, _, depth = self.stack[-1]
+                linked = min(1, self.linked_chars / len(text))
+                climb = self.last_depth - self.least_depth
+                self.blocks.append(Block(text, tag, path, linked, climb))
+                self.last_depth = self.least_depth = depth
             self.pieces, self.linked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,17 +88,20 @@ class _BlockParser(HTMLParser):
         if tag in VOID_TAGS:
             return self.handle_data(" " if tag == "br" else "")
 
-        _, block_tag, path, is_seen = self.stack[-1]
+        if tag == "h1":
+            self.stack[-1] = self.stack[-1]._replace(path=self.stack[-1].path | {"titled"})
+        _, block_tag, path, is_seen, depth = self.stack[-1]
         attributes = dict(attrs)
         if tag in BLOCK_TAGS and tag != "body":
             names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-            path |= {tag, *(f".{name.lower()}" for name in NAME_PART.findall(names))}
-            block_tag = tag
+            parts = NAME_PART.findall(INCIDENTAL_NAME.sub("", names))
+            path |= {tag, *(f".{part.lower()}" for part in parts)}
+            block_tag, depth = tag, depth + 1
         elif tag in UNSEEN_TAGS:
             block_tag = tag
         is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or "")
         is_seen = is_seen and not is_hidden and tag not in UNSEEN_TAGS
-        self.stack.append(_Element(tag, block_tag, path, is_seen))
+        self.stack.append(_Element(tag, block_tag, path, is_seen, depth))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -93,6 +110,7 @@ class _BlockParser(HTMLParser):
                 self.end_block()
             closed = self.stack.pop().tag
             self.open_tags[closed] -= 1
+            self.least_depth = min(self.least_depth, self.stack[-1].depth)
             if closed == tag:
                 break
 

@@ -25,7 +25,8 @@ from locuslake.llm.tasks import map_arrays
 
 PATH_FEATURES, WORD_FEATURES, HIDDEN = 24, 4, 16
 WORD_BUCKETS = 1024
-MAX_PATH_TOKENS = 5000
+# A path token gets a vector if this many training blocks have it.
+MIN_TOKEN_BLOCKS = 12
 EXCERPT_CHARS = 2000
 
 # A page's blocks, and the texts of the main ones.
@@ -33,11 +34,13 @@ LabelledPage = tuple[list[Block], set[str]]
 
 
 def _path_tokens(block: Block) -> Iterator[str]:
-    """The tags and names that lead to a block, and tokens for its own tag, length and links."""
+    """The tags and names that lead to a block, and tokens for what it is like itself."""
     yield from sorted(block.path)
     yield f"leaf:{block.tag}"
     yield f"length:{min(len(block.text).bit_length(), 10)}"
     yield f"linked:{round(3 * block.linked)}"
+    yield f"climb:{min(block.climb, 4)}"
+    yield f"first:{block.text.lstrip('0123456789 ').partition(' ')[0].lower()}"
 
 
 class _Bags(NamedTuple):
@@ -68,15 +71,16 @@ class BlockLabeller:
     """
 
     def __init__(
-        self, examples: Sequence[tuple[str, str]], steps: int = 300, batch: int = 24, seed: int = 0
+        self, examples: Sequence[tuple[str, str]], steps: int = 450, batch: int = 24, seed: int = 0
     ) -> None:
         parsed = ((leaf_blocks(html), set(main.split("\n"))) for html, main in examples)
         pages = sorted((page for page in parsed if page[0]), key=lambda page: len(page[0]))
         if not pages:
             raise ValueError("no example has any text")
         counts = Counter(t for blocks, _ in pages for block in blocks for t in _path_tokens(block))
-        # Row 0 is in every bag. Tokens that weren't seen in training are left out.
-        self.tokens = {t: row for row, (t, _) in enumerate(counts.most_common(MAX_PATH_TOKENS), 1)}
+        common = (token for token, blocks in counts.items() if blocks >= MIN_TOKEN_BLOCKS)
+        # Row 0 is in every bag, so that none is empty.
+        self.tokens = {token: row for row, token in enumerate(common, start=1)}
         rng = np.random.default_rng(seed)
         self.path_table = random_weights(rng, 0.05, PATH_FEATURES, len(self.tokens) + 1)
         self.word_table = np.zeros((WORD_FEATURES, WORD_BUCKETS), np.float32)
@@ -144,7 +148,7 @@ class BlockLabeller:
 
 
 def fit_labeller(
-    pages: DataFrame, max_excerpts: int = 200, examples: int = 1200, html: str = "html"
+    pages: DataFrame, max_excerpts: int = 200, examples: int = 2000, html: str = "html"
 ) -> BlockLabeller:
     """Train a labeller on invented layouts filled with the corpus's words, which needs no labels.
 

@@ -20,6 +20,14 @@ FURNITURE = {
     "form": ("form", "newsletter subscribe signup search login"),
     "comments": ("", "comments comment replies reply discussion responses"),
 }
+# How the text of some kinds tends to begin.
+OPENINGS = {
+    "footer": ("©", "©", "Copyright"),
+    "sidebar": ("Related", "Popular"),
+    "advert": ("Advertisement", "Sponsored"),
+    "form": ("Subscribe",),
+    "comments": ("Comments", "3 comments", "Responses"),
+}
 BEFORE_ARTICLE = ("notice", "header", "menu", "advert", "form", "sidebar", "advert")
 WITHIN_ARTICLE = ("advert", "advert", "sidebar", "sharing", "form", "notice")
 AFTER_ARTICLE = ("sharing", "advert", "comments", "sidebar", "form", "menu", "footer", "notice")
@@ -54,7 +62,8 @@ class _PageMaker:
     def element(self, tag: str, content: str, name: str = "") -> str:
         if self.sometimes(0.2):
             name += " " + self.rng.choice(NEUTRAL_NAMES + ARTICLE_NAMES * bool(name))
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        whole = f'<{tag} class="{name}">{content}</{tag}>'
+        return f"<table><tr>{whole}</table>" if tag in ("tr", "td") else whole
 
     def several(self, tag: str, most: int, longest: int, is_main: bool = False) -> str:
         texts = (self.text(longest, is_main) for _ in range(self.rng.randint(1, most)))
@@ -64,23 +73,29 @@ class _PageMaker:
         links = [f'<a href="/">{self.text(6)}</a>' for _ in range(self.rng.randint(1, 7))]
         return " | ".join(links) if self.sometimes(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
-    def furniture(self, kind: str, may_be_unnamed: bool = True) -> str:
+    def furniture(self, kind: str, unnamed_share: float = 0.0) -> str:
         tag, names = FURNITURE[kind]
+        opening = self.rng.choice(OPENINGS.get(kind, [""])) if self.sometimes(0.4) else ""
         if kind in ("menu", "sharing") or kind != "comments" and self.sometimes(0.25):
             content = self.links()
-            if may_be_unnamed and self.sometimes(0.3):
-                return self.element("div", content)
         elif kind == "comments":
-            wrapper = self.rng.choice(("div", "article", "li", "blockquote"))
-            content = "".join(self.element(wrapper, self.several("p", 2, 150)) for _ in range(2))
+            wrapper = self.rng.choice(("div", "div", "article", "li", "blockquote"))
+            posts = (self.text(2) * self.sometimes(0.5) + self.several("p", 2, 150) for _ in "ab")
+            content = "".join(self.element(wrapper, post) for post in posts)
+        elif self.sometimes(0.5):
+            content, opening = f"{opening} {self.text(15 if kind == 'header' else 100)}", ""
         else:
-            longest = 15 if kind == "header" else 100
-            content = self.text(longest) if self.sometimes(0.5) else self.several("p", 3, longest)
-        if self.sometimes(0.3):
-            content = self.several("h1" if kind == "header" else self.heading(), 1, 6) + content
+            content = self.several("p", 3, 15 if kind == "header" else 100)
+        is_unnamed = self.sometimes(unnamed_share)
+        if opening or self.sometimes(0.25):
+            heading = "h1" if kind == "header" and not is_unnamed else self.heading()
+            content = self.element(heading, opening or self.text(6)) + content
+
+        wrapper = self.rng.choice(("div", "div", "section"))
+        if is_unnamed:
+            return self.element(self.rng.choice((wrapper, wrapper, "td")), content)
         if tag and self.sometimes(0.45):
             return self.element(tag, content)
-        wrapper = self.rng.choice(("div", "div", "section", tag or "div"))
         return self.element(wrapper, content, self.rng.choice(names.split()))
 
     def heading(self) -> str:
@@ -90,7 +105,7 @@ class _PageMaker:
         if self.sometimes(0.7):
             return self.several(paragraph_tag, 1, 300, True)
         if self.sometimes(0.25):
-            return self.furniture(self.rng.choice(WITHIN_ARTICLE), may_be_unnamed=False)
+            return self.furniture(self.rng.choice(WITHIN_ARTICLE))
         outer, inner = self.rng.choice(
             [("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("tr", "td"), ("tr", "th")]
             + [("section", "p"), ("div", "p"), ("dl", "dd"), ("figure", "figcaption")]
@@ -98,38 +113,47 @@ class _PageMaker:
         )
         if not outer:
             return self.several(inner, 1, 30, True)
-        content = self.element(outer, self.several(inner, 4, 60, True))
-        return f"<table>{content}</table>" if outer == "tr" else content
+        return self.element(outer, self.several(inner, 4, 60, True))
 
-    def article(self) -> str:
-        tag = self.rng.choice(("article", "article", "article", "main", "div", "div", "td"))
-        content = self.several(self.rng.choice(("h1", "h1", "h2")), 1, 16, True)
+    def article(self) -> tuple[str, bool]:
+        """An article, and whether a title or its element sets it apart from unnamed furniture."""
+        tag = self.rng.choice(("article", "article", "article", "main", "div", "div", "td", "span"))
+        title_tag = self.rng.choice(("h1", "h1", "h1", "h1", "h2", ""))
+        content = title_tag and self.several(title_tag, 1, 16, True)
         if tag == "article" and self.sometimes(0.2):
             content = self.element("header", content)
-        if self.sometimes(0.15):
-            content, self.main = "", []
         paragraph_tag = "div" if self.sometimes(0.15) else "p"
         content += "".join(self.passage(paragraph_tag) for _ in range(int(30 ** self.rng.random())))
         if self.sometimes(0.1):
             content += self.text(200, True)
         for kind in ("footer", "comments"):
-            content += self.furniture(kind, may_be_unnamed=False) if self.sometimes(0.12) else ""
+            content += self.furniture(kind) if self.sometimes(0.12) else ""
         is_named = self.sometimes(0.25 if tag in ("article", "main") else 0.75)
-        return self.element(tag, content, self.rng.choice(ARTICLE_NAMES) if is_named else "")
-
-    def page(self) -> tuple[str, str]:
-        before = [self.furniture(kind) for kind in BEFORE_ARTICLE if self.sometimes(0.35)]
-        after = [self.furniture(kind) for kind in AFTER_ARTICLE if self.sometimes(0.35)]
-        middle = self.article() if self.sometimes(0.95) else ""
+        name = self.rng.choice(ARTICLE_NAMES) if is_named else ""
+        stands_out = tag == "article" or title_tag == "h1" and tag != "span"
+        return self.element(tag, content, name), stands_out
+
+    def page(self, unnamed_share: float) -> tuple[str, str]:
+        middle, stands_out = self.article() if self.sometimes(0.95) else ("", False)
+        unnamed_share *= stands_out
+        before, after = (
+            [self.furniture(kind, unnamed_share) for kind in kinds if self.sometimes(0.35)]
+            for kinds in (BEFORE_ARTICLE, AFTER_ARTICLE)
+        )
         while self.sometimes(0.4):
             beside = [side.pop(end) if side else "" for side, end in ((before, -1), (after, 0))]
-            wrapper = self.rng.choice(("div", "div", "main", "section", "table"))
+            wrapper = self.rng.choice(("div", "div", "div", "main", "section", "td", "form"))
             name = self.rng.choice(ARTICLE_NAMES) if self.sometimes(0.2) else ""
             middle = self.element(wrapper, middle.join(beside), name)
         return f"<body>{''.join([*before, middle, *after])}</body>", "\n".join(self.main)
 
 
-def invent_pages(words: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, str]]:
-    """Pages filled with ``words``, each with its main text."""
+def invent_pages(
+    words: Sequence[str], count: int, seed: int = 0, unnamed_shares: Sequence[float] = (0, 0.3, 1)
+) -> list[tuple[str, str]]:
+    """Pages filled with ``words``, each with its main text.
+
+    On each, one of ``unnamed_shares`` of the furniture can be told only by its place and content.
+    """
     rng, words = random.Random(seed), [*words, *COMMON_WORDS]
-    return [_PageMaker(rng, words).page() for _ in range(count)]
+    return [_PageMaker(rng, words).page(rng.choice(unnamed_shares)) for _ in range(count)]

@@ -27,6 +27,10 @@ NEWS_PAGE = f"""<!doctype html><title>Flood</title><body class="has-sidebar">
   <form><label>Your address <input></label></form>
 </div><footer>All rights reserved.</footer>"""
 NEWS_TEXT = f"Flood & after\n{PARAGRAPH}\nNo one was hurt.\nRoads closed\nSchool open\nIt's over."
+UNNAMED_PAGE = f"""<div><a href=/>Home</a> | <a href=/news>News</a></div>
+<div><h1>Flood</h1><p>{PARAGRAPH}</p><p>So it ended.</p></div>
+<div><h3>2 comments</h3><div><p>I was there. {PARAGRAPH}</p></div></div>
+<div>© 2024 The Post</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -61,15 +65,18 @@ def test_the_sample_pages_give_their_articles(spark, data_root):
     assert_rows(jobs.main_texts(spark, str(data_root / "sf0.01")), expected)
 
 
-def test_held_out_layouts(labeller):
-    pages, expected = zip(*invent_pages(random_words(random.Random(10), 3000), 200, seed=99))
-    assert sum(map(str.__eq__, labeller.main_texts(pages), expected)) >= 0.95 * len(pages)
+@pytest.mark.parametrize(("unnamed_share", "wholly_right"), [(0, 0.95), (1, 0.8)])
+def test_held_out_layouts(labeller, unnamed_share, wholly_right):
+    words = random_words(random.Random(10), 3000)
+    pages, expected = zip(*invent_pages(words, 200, seed=99, unnamed_shares=[unnamed_share]))
+    assert sum(map(str.__eq__, labeller.main_texts(pages), expected)) >= wholly_right * len(pages)
 
 
 def test_a_hand_written_page_and_odd_ones(spark, labeller):
     cases = [
         (NEWS_PAGE, NEWS_TEXT),
         (NEWS_PAGE, NEWS_TEXT),
+        (UNNAMED_PAGE, f"Flood\n{PARAGRAPH}\nSo it ended."),
         (None, ""),
         ("", ""),
         ("<nav><a href=/>Home</a></nav>", ""),
