@@ -33,6 +33,8 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+# A value is written in at most so many parts, which these characters can't be in.
+MAX_PARTS, PART = 8, re.compile(r"[^\s,;|]+")
 EXCERPT_CHARS = 200
 FOUND = "spans array<struct<kind string, start int, end int, by_pattern boolean>>, masked string"
 
@@ -81,14 +83,37 @@ def pattern_spans(text: str) -> Iterator[Span]:
             yield from (Span(kind, *match.span()) for match in matches)
 
 
+def _kind_of(value: str, tagged: str) -> str | None:
+    """The tagged kind if the value fits it, or else a kind that the value shows by itself."""
+    evident = ("ip", "card", "phone") if value.startswith(("+", "(")) else ("ip", "card")
+    return next((kind for kind in (tagged, *evident) if _is_plausible(kind, value)), None)
+
+
+def _plausible_values(text: str, tagged: Span) -> Iterator[Span]:
+    """A tagged span if it is one plausible value, or else those that it runs together."""
+    if _is_plausible(tagged.kind, text[tagged.start : tagged.end]):
+        yield tagged
+        return
+    parts, resume = list(PART.finditer(text, tagged.start, tagged.end)), 0
+    for place, first in enumerate(parts):
+        if first.start() < resume:
+            continue
+        for last in parts[place : place + MAX_PARTS]:
+            if kind := _kind_of(text[first.start() : last.end()], tagged.kind):
+                yield Span(kind, first.start(), last.end())
+                resume = last.end()
+                break
+
+
 def _all_spans(text: str, tagged: Iterable[Span]) -> list[tuple[str, int, int, bool]]:
-    """The patterns' spans, and the tagger's that are plausible and lie mostly outside those."""
+    """The patterns' spans, and the tagger's of which those leave a digit or most exposed."""
     spans = [(*span, True) for span in pattern_spans(text)]
     covered = bytearray(len(text))
     for _, start, end, _ in spans:
         covered[start:end] = b"\x01" * (end - start)
-    for kind, start, end in tagged:
-        if 2 * covered.count(1, start, end) < end - start and _is_plausible(kind, text[start:end]):
+    for kind, start, end in (value for span in tagged for value in _plausible_values(text, span)):
+        exposed = "".join(text[at] for at in range(start, end) if not covered[at])
+        if 2 * len(exposed) > end - start or _digits(exposed):
             spans.append((kind, start, end, False))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -79,6 +79,8 @@ HARMLESS_SHAPES = (
     "@{l3-9}",
     "https://www.{l3-9}.com/{l2-8}",
 )
+# How often a value is directly followed by another, as in a list or a signature.
+NEIGHBOUR_CHANCE = 0.25
 
 
 def _value(rng: random.Random, shape: str) -> str:
@@ -99,22 +101,32 @@ def _prose(rng: random.Random, excerpts: Sequence[str], length: int) -> str:
     return text[start : start + length]
 
 
+def _example(rng: random.Random, excerpts: Sequence[str]) -> tuple[str, list[Span]]:
+    kind = rng.choice([*SHAPES, "secret", "harmless", "harmless", "harmless", "plain", "plain"])
+    if kind == "plain":
+        return _prose(rng, excerpts, rng.choice((15, 50, 90, 90))), []
+    text, spans = "", []
+    if rng.random() < 0.9:
+        text = _prose(rng, excerpts, 40) + rng.choice((" ", " ", " ", "\n", ": "))
+    while True:
+        value = _value(rng, rng.choice(SHAPES.get(kind, HARMLESS_SHAPES)))
+        before, value, after = re.split("[<>]", value) if "<" in value else ("", value, "")
+        text += before
+        if kind in SHAPES:
+            spans.append(Span(kind, len(text), len(text) + len(value)))
+        text += value + after
+        if rng.random() >= NEIGHBOUR_CHANCE:
+            break
+        text += rng.choice((" ", " ", " ", "\n", ", ", " | "))
+        kind = rng.choice((kind, rng.choice([*SHAPES, "harmless"])))
+    if rng.random() < 0.9:
+        text += rng.choice((" ", " ", " ", "\n", ". ", ", ")) + _prose(rng, excerpts, 40)
+    return text, spans
+
+
 def invent_examples(
     excerpts: Sequence[str], count: int, seed: int = 0
 ) -> list[tuple[str, list[Span]]]:
-    """Short texts with their spans: some with a value, some with a look-alike, some plain."""
-    rng, examples = random.Random(seed), []
-    for _ in range(count):
-        kind = rng.choice([*SHAPES, "secret", "harmless", "harmless", "harmless", "plain", "plain"])
-        if kind == "plain":
-            examples.append((_prose(rng, excerpts, rng.choice((15, 50, 90, 90))), []))
-            continue
-        value = _value(rng, rng.choice(SHAPES.get(kind, HARMLESS_SHAPES)))
-        before, value, after = re.split("[<>]", value) if "<" in value else ("", value, "")
-        if rng.random() < 0.9:
-            before = _prose(rng, excerpts, 40) + rng.choice((" ", " ", " ", "\n", ": ")) + before
-        if rng.random() < 0.9:
-            after += rng.choice((" ", " ", " ", "\n", ". ", ", ")) + _prose(rng, excerpts, 40)
-        spans = [Span(kind, len(before), len(before) + len(value))] if kind in SHAPES else []
-        examples.append((before + value + after, spans))
-    return examples
+    """Short texts with their spans: some with values, some with look-alikes, some plain."""
+    rng = random.Random(seed)
+    return [_example(rng, excerpts) for _ in range(count)]

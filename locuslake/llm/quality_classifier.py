@@ -5,6 +5,8 @@ be good, the more bytes the first saves over the second. That difference, per by
 calibrated into a probability on texts that the dictionaries haven't seen.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 from locuslake.functions.sqltext import column
 from locuslake.llm.columns import text_of, with_results
 from locuslake.llm.tasks import map_arrays, map_texts
+from locuslake.runtime.workspace import materialize
 
 # Texts are compressed in pieces. Further into a text, its own past would outweigh any dictionary.
 PIECE_BYTES = 256
 DICTIONARY_BYTES = 32 << 10
+# Both dictionaries also get this much of the lines, from this length up, that both classes have.
+COMMON_BYTES, MIN_COMMON_LINE_BYTES = 8 << 10, 24
 COMPRESSION_LEVEL = 3
 FRAME_HEADER_BYTES = 9
 # A text of this length gives half as much evidence, per byte, as a very long one.
@@ -49,6 +54,15 @@ def _dictionary(examples: Sequence[Example], label: int) -> bytes:
         return b"".join(pieces)[-DICTIONARY_BYTES:]
 
 
+def _common_lines(examples: Sequence[Example]) -> bytes:
+    """Boilerplate that good and bad texts share. In one dictionary alone, it would be evidence."""
+    by_class = Counter(), Counter()
+    for label, pieces in examples:
+        by_class[label].update(line for piece in pieces for line in piece.splitlines())
+    common = (line for line, _ in (by_class[0] & by_class[1]).most_common())
+    return b"\n".join(line for line in common if len(line) >= MIN_COMMON_LINE_BYTES)[:COMMON_BYTES]
+
+
 def _measure(good: bytes, bad: bytes, texts: Sequence[Sequence[bytes]]) -> np.ndarray:
     """The difference of each text's two compressed sizes, their mean and its length, normalised.
 
@@ -74,6 +88,10 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
 def _calibrate(measures: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """The slopes and intercept of a logistic regression, by Newton's method."""
     centre, spread = measures.mean(axis=0), measures.std(axis=0) + 1e-6
@@ -97,10 +115,15 @@ class _CalibratedPair:
     intercept: float
 
     @classmethod
-    def fit(cls, seen: Sequence[Example], unseen: Sequence[Example]) -> "_CalibratedPair":
-        good, bad = _dictionary(seen, 1), _dictionary(seen, 0)
+    def fit(
+        cls, seen: Sequence[Example], unseen: Sequence[Example], good_share: float
+    ) -> "_CalibratedPair":
+        common = _common_lines(seen)
+        good, bad = _dictionary(seen, 1) + common, _dictionary(seen, 0) + common
         labels, texts = zip(*unseen)
-        return cls(good, bad, *_calibrate(_measure(good, bad, texts), np.array(labels)))
+        slopes, intercept = _calibrate(_measure(good, bad, texts), np.array(labels))
+        sampling_bias = _log_odds(np.mean(labels)) - _log_odds(good_share)
+        return cls(good, bad, slopes, intercept - sampling_bias)
 
     def score(self, texts: Sequence[Sequence[bytes]]) -> np.ndarray:
         return _probability(_measure(self.good, self.bad, texts) @ self.slopes + self.intercept)
@@ -109,15 +132,19 @@ class _CalibratedPair:
 class CompressionClassifier:
     """Each half of the examples gives two dictionaries, which the other half calibrates.
 
-    That takes two examples of each class. With fewer, a text scores the share that aren't bad.
+    ``good_share`` is the share of good texts among those that the examples were drawn from, if that
+    differs from their own. With fewer than two examples of a class, every text scores that share.
     """
 
-    def __init__(self, examples: Sequence[Example]) -> None:
+    def __init__(self, examples: Sequence[Example], good_share: float | None = None) -> None:
         bad = sum(label == 0 for label, _ in examples)
-        self.good_share = 1 - bad / max(1, len(examples))
+        self.good_share = 1 - bad / max(1, len(examples)) if good_share is None else good_share
         by_class = sorted(examples, key=itemgetter(0))
         halves = [by_class[::2], by_class[1::2]] if min(bad, len(examples) - bad) >= 2 else []
-        self.pairs = list(map(_CalibratedPair.fit, halves, reversed(halves)))
+        self.pairs = [
+            _CalibratedPair.fit(seen, unseen, self.good_share)
+            for seen, unseen in zip(halves, reversed(halves))
+        ]
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each whole text is good; 0 for one of white space only."""
@@ -139,7 +166,9 @@ def fit_classifier(
 
     The sample has at most ``max_documents`` distinct texts of each class, chosen by hash, and of
     each at most ``max_pieces`` evenly spaced pieces. Empty texts, null ids, other labels and ids
-    whose labels disagree are left out. Only ids are shuffled.
+    whose labels disagree are left out. Scores are calibrated to the classes' shares among all
+    labelled documents, so they mean the same whether or not the bound is reached. Only ids are
+    shuffled.
     """
 
     def chosen(rows: DataFrame, value: int) -> DataFrame:
@@ -150,7 +179,7 @@ def fit_classifier(
         return pieces[:: -(-len(pieces) // max_pieces)]
 
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
-    agreed = (
+    agreed = materialize(
         labels.select(column(key).alias("id"), column(label).cast("int").alias("label"))
         .groupBy("id")
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
@@ -163,7 +192,8 @@ def fit_classifier(
         .distinct()
         .orderBy(F.xxhash64("pieces", "label"))
     )
-    return CompressionClassifier(list(map(tuple, sample.take(2 * max_documents))))
+    (good_share,) = agreed.where("label IN (0, 1)").agg(F.avg("label")).first()
+    return CompressionClassifier(list(map(tuple, sample.take(2 * max_documents))), good_share)
 
 
 def score_quality(

@@ -109,7 +109,7 @@ class SpanTagger:
         return np.ascontiguousarray(self.embedding.T).take(windows.T, axis=0).mT
 
     def fit(
-        self, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 400, batch: int = 32
+        self, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 900, batch: int = 32
     ) -> "SpanTagger":
         """Train on texts with all their spans labelled, showing mostly the spans' surroundings."""
         rng = random.Random(self.seed)
