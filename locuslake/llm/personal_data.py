@@ -33,7 +33,7 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-# A value is written in at most so many parts, which these characters can't be in.
+# The most parts that one value is written in, and what a part is.
 MAX_PARTS, PART = 8, re.compile(r"[^\s,;|]+")
 EXCERPT_CHARS = 200
 FOUND = "spans array<struct<kind string, start int, end int, by_pattern boolean>>, masked string"
@@ -106,7 +106,7 @@ def _plausible_values(text: str, tagged: Span) -> Iterator[Span]:
 
 
 def _all_spans(text: str, tagged: Iterable[Span]) -> list[tuple[str, int, int, bool]]:
-    """The patterns' spans, and the tagger's of which those leave a digit or most exposed."""
+    """The patterns' spans, and tagged values that have a digit or most of their length outside."""
     spans = [(*span, True) for span in pattern_spans(text)]
     covered = bytearray(len(text))
     for _, start, end, _ in spans:

@@ -5,6 +5,7 @@ Every address, number and credential here is made up for the tests.
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -84,6 +85,15 @@ def test_a_value_is_found_whole_wherever_windows_meet(tagger):
     assert found == [[Span("phone", at + 1, at + 1 + len(value))] for at in places]
 
 
+def test_values_side_by_side_leave_no_digit_exposed(spark, tagger):
+    values = ["+1 (202) 555-0143", "202-555-0187", "192.0.2.17", "4111111111111111"]
+    rows = [gap.join(pair) for gap in (" ", "\n", ", ") for pair in product(values, repeat=2)]
+    rows += [" ".join([value] * 40) for value in values]
+    docs = documents(spark, [(n, f"these are {row} and so on") for n, row in enumerate(rows)])
+    masked = mask_personal_data(docs, tagger).select("masked_text")
+    assert_rows(masked.where("masked_text NOT RLIKE '^these are [^0-9]+ and so on$'"), [])
+
+
 def test_masking(spark, tagger):
     long_text = "so it goes on and on. " * 30_000
     cases = [

@@ -98,6 +98,16 @@ def test_held_out_labels_and_partitioning_change_no_score(spark, data_root, tmp_
     assert_rows(jobs.quality_scores(spark, altered), jobs.quality_scores(spark, folder).collect())
 
 
+@pytest.mark.parametrize("max_documents", [200, 2000])
+def test_scores_follow_the_share_of_good_labels_whatever_the_sample(spark, max_documents):
+    rng = random.Random(3)
+    docs = documents(spark, [(n, " ".join(random_words(rng, 40))) for n in range(2500)])
+    unrelated = spark.range(2000).selectExpr("id AS doc_id", "int(id % 10 > 0) AS quality")
+    classifier = fit_classifier(docs, unrelated, max_documents)
+    unseen = score_quality(docs.where("doc_id >= 2000"), classifier)
+    assert unseen.agg(F.avg("score")).first()[0] == pytest.approx(0.9, abs=0.03)
+
+
 def test_odd_texts_and_labels(spark):
     rows = with_odd_rows(["good words", "more good words", "$$$ ###", "### &&&", "unsure"])
     known = [(0, 1), (0, 1), (1, 1), (2, 0), (3, 0), (4, 0), (4, 1), (5, 0), (8, None), (None, 1)]
