@@ -33,10 +33,10 @@ SAMPLED_PER_BLOCK = 40
 UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
-def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
-    """The share of the rows that each hot key holds, by the key's hash, going by a sample."""
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    largest = sample.rollup("key_hash").count().orderBy(F.desc("count"))
+def _hot_shares(weights: DataFrame) -> dict[int, float]:
+    """From rows of a key's hash and a weight, the share of the total that each hot key holds."""
+    totals = weights.toDF("key_hash", "weight").rollup("key_hash").agg(F.sum("weight").alias("sum"))
+    largest = totals.orderBy(F.desc("sum"))
     counts = dict(largest.take(1 + math.ceil(1 / HOT_KEY_SHARE)))
     total = counts.pop(None, 0)
     least = max(HOT_KEY_SHARE * total, MIN_SAMPLED_ROWS)
@@ -50,17 +50,25 @@ def _row_hash(rows: DataFrame) -> str:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
-    Only ``table``'s rows for those keys are copied, in proportion to the key's share. The sample
-    just decides which keys to spread; the result is the same whatever it finds.
+    Only ``table``'s rows for those keys are copied, in proportion to the key's share. If its column
+    ``counts`` tells how many of ``rows`` have each key, the hot ones are read from that. Otherwise
+    ``rows`` is computed once more for a sample. The result is the same whichever keys are spread.
     """
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"CAST({quoted(key)} AS {types[key]})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"
-    shares = _hot_shares(rows, key_hash)
+    if counts:
+        shares = _hot_shares(table.selectExpr(key_hash, quoted(counts)))
+    else:
+        shares = _hot_shares(rows.selectExpr(key_hash, "1").sample(fraction=HOT_KEY_SAMPLE, seed=0))
     if not shares:
         return rows.join(table, list(keys), how)
 
@@ -97,17 +105,25 @@ class SideTable:
         """The same table through a filter or projection that doesn't enlarge it."""
         return SideTable(view(self.rows), self.size)
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", counts: str | None = None
+    ) -> DataFrame:
         """Join to ``rows``: without moving them if this table is small, else with salted keys."""
         if self.size <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         # Left to itself, Spark would go by the table's compressed size.
-        return salted_join(rows, self.rows.hint("merge"), keys, how)
+        return salted_join(rows, self.rows.hint("merge"), keys, how, counts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows`` whose keys may be skewed; see :class:`SideTable`."""
-    return SideTable.of(table).join_to(rows, keys, how)
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: str | None = None,
+) -> DataFrame:
+    """Join ``table`` to ``rows`` with skewed keys; see :class:`SideTable`, :func:`salted_join`."""
+    return SideTable.of(table).join_to(rows, keys, how, counts)
 
 
 def shuffled_lookup(

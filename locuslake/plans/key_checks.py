@@ -75,7 +75,7 @@ def duplicate_variant_keys(spark: SparkSession, folder: str) -> DataFrame:
     keyed = filter_complete_keys(harmonize_key(nullify_marker(narrow, "."), views.VARIANT_SOURCES))
     repeated = keyed.groupBy(*VARIANT_KEY).agg(F.count("*").alias("row_count"))
     return (
-        lookup(keyed, repeated.where("row_count > 1"), VARIANT_KEY, "inner")
+        lookup(keyed, repeated.where("row_count > 1"), VARIANT_KEY, "inner", counts="row_count")
         .distinct()
         .groupBy(*VARIANT_KEY, "row_count")
         .agg(

@@ -157,6 +157,19 @@ def test_a_hot_key_is_spread_when_the_side_is_large(spark, hot_key):
     assert per_task.agg(F.max("count")).first()[0] < 8000 / 4
 
 
+@pytest.mark.usefixtures("nothing_fits_in_memory", "many_partitions")
+def test_known_counts_spread_a_hot_key_without_a_pass_over_the_rows(spark):
+    rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS k")
+    counted = rows.groupBy("k").count()
+    joined = lookup(rows, counted, ["k"], "inner", counts="count")
+    assert_rows(joined, [(k, n, 1 if k else 4000) for n, k in rows.collect()])
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"))
+    assert per_task.agg(F.max("rows")).first()[0] < 8000 / 4
+
+    unreadable = spark.range(8000).selectExpr("IF(id < 0, id, raise_error('read')) AS k")
+    assert lookup(unreadable, counted, ["k"], "inner", counts="count").columns == ["k", "count"]
+
+
 @pytest.mark.parametrize("label_count", [1, 63, 64])
 def test_label_sets_agree_in_both_representations(spark, label_count):
     labels = [f"it's {n:02d}" for n in range(label_count)]
