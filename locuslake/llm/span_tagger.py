@@ -55,16 +55,26 @@ def crf_gradients(
     return (marginals - true).astype(scores.dtype), expected_moves - true_moves
 
 
+def _greatest_gain(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each sequence, an upper bound on what any run of other tags gains over ``OUTSIDE``.
+
+    The run is given the best tag at each step, and the best transitions into, within and out of it.
+    """
+    moves = transitions - transitions[OUTSIDE, OUTSIDE]
+    enter, within, leave = moves[OUTSIDE, 1:].max(), moves[1:, 1:].max(), moves[1:, OUTSIDE].max()
+    gain = scores[:, 1:].max(axis=1) - scores[:, OUTSIDE]
+    for step in range(1, len(gain)):
+        gain[step] += np.maximum(gain[step - 1] + within, enter)
+    gain[:-1] += leave
+    return gain.max(axis=0)
+
+
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best tags, as (step, sequence).
 
-    Where no tag can gain on ``OUTSIDE`` at any step, even with the best transitions into it and
-    back, the best path is known without a search.
+    Where leaving ``OUTSIDE`` can only lose, the best path is known without a search.
     """
-    stay = transitions[OUTSIDE, OUTSIDE]
-    bonus = transitions.max(axis=0) - stay + np.maximum(transitions[:, OUTSIDE] - stay, 0)
-    lead = (scores[:, 1:] - scores[:, :1]).max(axis=0)
-    open_ones = np.flatnonzero((lead + bonus[1:, None] >= 0).any(axis=0))
+    open_ones = np.flatnonzero(_greatest_gain(scores, transitions) >= 0)
     tags = np.zeros((len(scores), scores.shape[2]), np.uint8)
     if len(open_ones):
         best = scores[:, :, open_ones]

@@ -74,3 +74,14 @@ def test_windows_are_joined_where_they_agree():
     whole = reconcile(paths)
     assert len(whole) == 2 * WINDOW - OVERLAP and set(whole) == {0, 2}
     assert np.flatnonzero(whole).tolist() == list(range(WINDOW - OVERLAP + 5, WINDOW + 9))
+
+
+def test_skipping_the_search_never_loses_a_span():
+    rng, steps, count = np.random.default_rng(7), 6, 400
+    scores = rng.normal(0, 2, (steps, 3, count)) + np.array([1.5, 0, 0])[:, None]
+    transitions = 4 * np.eye(3) + rng.normal(0, 1, (3, 3))
+    paths = np.array(list(itertools.product(range(3), repeat=steps)))
+    moves = transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1, keepdims=True)
+    best = paths[(scores[np.arange(steps), paths].sum(axis=1) + moves).argmax(axis=0)]
+    assert 0.1 < best.any(axis=1).mean() < 0.9
+    assert np.array_equal(viterbi(scores, transitions).T, best)
