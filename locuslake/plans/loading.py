@@ -132,7 +132,7 @@ def _fit_to_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def _shaped(table: Table, delivery: Delivery, options: LoadOptions) -> DataFrame:
     fields = _fields(table, delivery)
     if options.infer_types and {*fields.columns} - {*table.columns, *options.types, SOURCE}:
-        shared = delivery.shared_fields(table.text, table.files, list(table.columns))
+        shared = delivery.shared_fields(table.text, table.files, fields)
         if shared is not None:
             return shape_table(table, shared, options).drop(SOURCE)
     scan = delivery.scan() if table.layout is Layout.BY_CHROMOSOME else None

@@ -53,10 +53,8 @@ class Delivery(ABC):
         of a format without header. Raises ``MissingInput`` if there is no such file.
         """
 
-    def shared_fields(
-        self, text: TextFormat, files: str = "*", names: Sequence[str] = ()
-    ) -> DataFrame | None:
-        """:meth:`fields` for repeated reading by all cores, if this form has a better way to it."""
+    def shared_fields(self, text: TextFormat, files: str, fields: DataFrame) -> DataFrame | None:
+        """The rows that :meth:`fields` gave, if this form can let all cores read them cheaply."""
         return None
 
     def is_empty(self) -> bool:
@@ -119,13 +117,11 @@ class TextFiles(Delivery):
             rows = rows.where(F.exists(cells, lambda cell: cell.rlike(r"^\z|\S")))
         return rows.withColumn(SOURCE, decoded_uri(F.col("_metadata.file_path")))
 
-    def shared_fields(
-        self, text: TextFormat, files: str = "*", names: Sequence[str] = ()
-    ) -> DataFrame | None:
+    def shared_fields(self, text: TextFormat, files: str, fields: DataFrame) -> DataFrame | None:
         """Inflate a few large shards once, store their lines in shares, and parse those alike."""
         if text.multiline or not leaves_cores_idle(self.scan()):
             return None
-        schema = self.fields(text, files, names).drop(SOURCE).schema
+        schema = fields.drop(SOURCE).schema
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
         source = decoded_uri(F.col("_metadata.file_path")).alias(SOURCE)
         cores = self.spark.sparkContext.defaultParallelism

@@ -136,7 +136,7 @@ def test_a_wide_shard_is_inflated_once_and_typed_by_many_tasks(spark, load, tmp_
     records = (f"1¦{n}¦A¦C¦YES¦.¦D¦." + f"¦{n}¦0.5¦a;b" * 50 for n in range(3000))
     files = {"1.gz": gzip.compress(tsv(header, *records))}
     delivery = open_files(spark, write_files(tmp_path / "in", files))
-    plan = executed_plan(delivery.shared_fields(TextFormat()))
+    plan = executed_plan(delivery.shared_fields(TextFormat(), "*", delivery.fields(TextFormat())))
     assert "FileScan parquet" in plan and plan.count("from_csv") == 1
 
     stored = load("dbnsfp_variant", files).rows()
