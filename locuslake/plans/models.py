@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.functions.genomic import VARIANT_KEY
@@ -64,6 +64,17 @@ def _with_features(
     return variants.withColumn("features", features), training_rows
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The probability of label 1 that the model's weights give to ``features``.
+
+    ``model.transform`` would send the training summary to the tasks, and with it the session,
+    which Spark can't serialize once any job in it has used an ``Observation``.
+    """
+    features = vector_to_array("features")
+    terms = (features[n] * weight for n, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
+
+
 def classify(variants: DataFrame, scores: Sequence[str]) -> Scored:
     """Add ``probability`` by logistic regression of ``label``; the metric is the area under ROC."""
     training = "label IS NOT NULL AND NOT held_out"
@@ -72,9 +83,8 @@ def classify(variants: DataFrame, scores: Sequence[str]) -> Scored:
         return Scored(variants.withColumn("probability", F.lit(UNINFORMED)), None)
 
     learner = LogisticRegression(family="binomial", regParam=PRIOR_ROWS / training_rows, tol=1e-4)
-    predicted = learner.fit(featured.where(training)).transform(featured)
-    probability = vector_to_array("probability")[1].alias("probability")
-    rows = predicted.select(*variants.columns, probability)
+    model = learner.fit(featured.where(training))
+    rows = featured.select(*variants.columns, _probability(model).alias("probability"))
 
     held_out = rows.where("label IS NOT NULL AND held_out")
     if not held_out.agg(F.expr("min(label) < max(label)")).first()[0]:

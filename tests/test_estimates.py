@@ -3,6 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from locuslake.plans import key_checks, key_checks_sql, models, predictors
 from locuslake.plans.clinical_sql import PATHOGENICITY_LABELS
@@ -65,6 +68,34 @@ def test_classifier_beats_every_single_score(spark, folder):
     assert area_under_curve(test.probability, test.label) >= best_single
 
 
+@pytest.mark.parametrize(
+    "labels", [(0, 0, 1, 0, 1, 1), (0,) * 6, (1,) * 6], ids=["mixed", "benign", "pathogenic"]
+)
+def test_classifier_works_in_a_session_that_has_observed_metrics(spark, monkeypatch, labels):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+
+    fit, expected = LogisticRegression.fit, {}
+
+    def fit_and_predict(learner, rows):
+        model = fit(learner, rows)
+        for row in rows.collect():
+            expected[row.x] = model.predictProbability(row.features)[1]
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit_and_predict)
+    scores = [(0.1, 9.0), (0.2, None), (0.4, 6.0), (None, 5.0), (0.8, 4.0), (0.9, 1.0)]
+    rows = [(*pair, label, False) for pair, label in zip(scores, labels)]
+    rows += [(*scores[0], 0, True), (*scores[-1], 1, True), (*scores[2], None, False)]
+    variants = spark.createDataFrame(rows, "x double, y double, label int, held_out boolean")
+
+    scored = models.classify(variants.coalesce(1), ["x", "y"])
+    found = [row.probability for row in scored.rows.collect()]
+    assert found == pytest.approx([expected[x] for x, *_ in rows], abs=1e-12)
+    assert scored.held_out_metric == (1.0 if len(set(labels)) == 2 else 0.5)
+
+
 def test_imputation_beats_every_straight_line(spark, folder):
     variants = beside_features(models.score_imputation(spark, folder), folder, "revel_score")
     assert variants.predicted.between(0, 1).all()
