dnase_state_overlap: size the join's bins by the regions' length

Symptom: dnase_state_overlap wrote 40.7 MB of shuffle for about 5 MB of input (ten times sf0.1).
Evidence: The overlap join wrote 23.3 MB of it. Its bins were 1,024 bases wide whatever the data, so about 159,000 merged regions were copied into 828,000 rows.
Fix: Measure the regions' typical length while they are stored, with no extra scan, and join in bins about 16 times as wide, from 2**10 to 2**16 bases. Other callers keep their bins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 239 -> 202 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 155 -> 110 MB; at 6 GB of input CPU 646 -> 510 s, shuffle 3.32 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.82 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 370 -> 270 MB; with hot keys, at 1 GB of input CPU 274 -> 194 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 155 -> 110 MB.

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from locuslake.functions.sqltext import quoted
 from locuslake.operators.joins import SideTable, blocked_join, lookup
 
+# By default, the finest bins are 2**10 bases wide.
+BIN_BITS = 10
 # Each level of bins is 2**6 times coarser than the one below.
 LEVEL_BITS = 6
+# In bins of 16 times their length, only one interval in 16 is copied to a second bin.
+LENGTHS_PER_BIN = 16
 # Ordered work is done within tiles of 2**20 bases; one row per tile carries it across them.
 TILE_BITS = 20
 
@@ -50,8 +54,20 @@ def _coarse_bins(rows: DataFrame, start: str, end: str, own: str, finest: int) -
     return _in_bins(rows.where(f"{own} > {finest}"), start, end, own, ()).select(_BIN)
 
 
+def fitting_bin_bits() -> Column:
+    """An aggregate of intervals: ``bin_bits`` at which :func:`overlap_join` copies few of them.
+
+    It goes by the geometric mean of their lengths, which a few huge ones hardly move. Wider bins
+    trade copies for comparisons, so it suits merged regions, which can't pile up in a bin, and
+    stays between the default and one level above it.
+    """
+    typical_length = "exp(avg(ln(double(`end`) - start + 1)))"
+    bits = f"int(round(log2({LENGTHS_PER_BIN} * {typical_length})))"
+    return F.expr(f"least(greatest({bits}, {BIN_BITS}), {BIN_BITS + LEVEL_BITS}) AS bin_bits")
+
+
 def overlap_join(
-    left: DataFrame, right: DataFrame, bin_bits: int = 10, keep_left: bool = False
+    left: DataFrame, right: DataFrame, bin_bits: int = BIN_BITS, keep_left: bool = False
 ) -> DataFrame:
     """Each pair of intervals that share a base, once.
 
@@ -64,7 +80,8 @@ def overlap_join(
     Args:
         left: Intervals with any further columns.
         right: Intervals with any further columns.
-        bin_bits: The finest bins are ``2**bin_bits`` bases wide; about the typical length is best.
+        bin_bits: The finest bins are ``2**bin_bits`` bases wide; about the typical length is best,
+            or :func:`fitting_bin_bits` if both sides are merged.
         keep_left: Also give each left interval one row in which the right's columns are null, so
             that an aggregate over the pairs covers intervals without any.
     """

@@ -1,6 +1,6 @@
 """Variants and genes in their regulatory context: chromatin states, open chromatin, enhancers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.datasets.variants import cosmic_noncoding, remm
@@ -9,6 +9,7 @@ from locuslake.operators.filters import filter_complete_keys
 from locuslake.operators.intervals import (
     catchments,
     clamped_to_sites,
+    fitting_bin_bits,
     label_regions,
     merge_intervals,
     overlap_join,
@@ -81,12 +82,14 @@ def dnase_state_overlap(spark: SparkSession, folder: str) -> DataFrame:
     Both sides are merged into disjoint regions first, so overlaps can simply be added up.
     """
     segments = views.chromatin_segments(spark, folder).where("state_name IS NOT NULL")
+    measured = Observation()
     regions, open_regions = materialize_all(
-        merge_intervals(segments, TRACK), merge_intervals(views.open_chromatin(spark, folder))
+        merge_intervals(segments, TRACK).observe(measured, fitting_bin_bits()),
+        merge_intervals(views.open_chromatin(spark, folder)),
     )
     shared = "least(`end`, right_end) - greatest(start, right_start) + 1"
     return (
-        overlap_join(regions, open_regions, keep_left=True)
+        overlap_join(regions, open_regions, measured.get["bin_bits"], keep_left=True)
         .groupBy(*TRACK)
         .agg(
             F.expr("sum(IF(right_start IS NULL, `end` - start + 1, 0)) AS state_bases"),

@@ -14,7 +14,9 @@ from locuslake.operators.graphs import connected_components, shortest_paths
 from locuslake.operators.joins import lookup
 from locuslake.operators.labels import LabelSet
 from locuslake.operators.ranks import exact_median, with_rank_shares
+from locuslake.plans.regulatory import dnase_state_overlap
 from tests.helpers import assert_rows, executed_plan
+from tests.odd_tables import write_landing_table
 
 INTERVALS = "chromosome string, start long, end long"
 
@@ -77,6 +79,34 @@ def test_one_long_interval_neither_gathers_nor_doubles_the_other_side(spark, joi
     assert max(per_key for _, per_key in joined_sides) < 200
 
 
+@pytest.mark.parametrize(
+    ("bounds", "bits"),
+    [
+        ([], 10),
+        ([(5, 5)], 10),
+        ([(1, 256)], 12),
+        ([(1, 256)] * 200 + [(1, 10**13)], 12),
+        ([(-(2**63), 2**63 - 1)], 16),
+    ],
+    ids=["none", "point", "typical", "one outlier", "everything"],
+)
+def test_bins_follow_the_typical_length_within_bounds(spark, bounds, bits):
+    df = spark.createDataFrame([("1", *pair) for pair in bounds], INTERVALS)
+    assert_rows(df.agg(intervals.fitting_bin_bits()), [(bits,)])
+
+
+@pytest.mark.parametrize("length", [700, 9_000])
+def test_few_state_regions_are_copied_to_a_second_bin(spark, joined_sides, tmp_path, length):
+    starts = range(0, 400 * length, 2 * length)
+    spans = [{"chrom": "chr1", "chrom_start": n, "chrom_end": n + length} for n in starts]
+    segments = [{**span, "file_name": "a", "state_name": "Enhancer"} for span in spans]
+    write_landing_table(tmp_path, "chromatin_segments", segments)
+    write_landing_table(tmp_path, "dnase_clusters", spans[::2])
+    expected = [("a", "Enhancer", 200 * length, 100 * length, 0.5)]
+    assert_rows(dnase_state_overlap(spark, str(tmp_path)), expected)
+    assert max(rows for rows, _ in joined_sides) < 1.25 * len(segments)
+
+
 def test_a_crowded_signature_is_cut_into_blocks(spark, joined_sides):
     rows = [(owner, item) for owner in range(600) for item in (-1, -2, -3, -4, owner)]
     df = spark.createDataFrame(rows, "owner long, item long")

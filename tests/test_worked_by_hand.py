@@ -187,6 +187,41 @@ def test_mutations_in_open_chromatin(spark, folder_with):
     assert_rows(regulatory.open_chromatin_mutations(spark, folder), [("1", 11, 30, 2, 2)])
 
 
+def bed(*spans, **fields):
+    """Landing rows from chromosome, 0-based start and end."""
+    return [dict(zip(("chrom", "chrom_start", "chrom_end"), span), **fields) for span in spans]
+
+
+def test_open_bases_count_once_and_only_from_usable_rows(spark, folder_with):
+    unusable = [(None, 0, 99), ("chr1", None, 99), ("chr1", 0, None), ("1", 70, 70), ("1", 90, 0)]
+    pieces = [("chr1", 0, 10), ("chr1", 0, 10), ("1", 0, 4), ("1", 10, 20), ("chr2", 0, 20)]
+    folder = folder_with(
+        chromatin_segments=[
+            *bed(*pieces, *unusable, file_name="a", state_name="Enhancer"),
+            *bed(*unusable, file_name="a", state_name="Promoter"),
+            *bed(*pieces, file_name="a", state_name="."),
+            *bed(*pieces, file_name="a"),
+            *bed(*pieces, state_name="Enhancer"),
+            *bed(("chr3", 0, 5), file_name="b", state_name="Enhancer"),
+            *bed(("chr1", 0, 10**12), file_name="b", state_name="Repressed"),
+        ],
+        dnase_clusters=bed(*[("chr1", 5, 12)] * 2, ("1", 8, 15), ("1", 10**6, 10**7), *unusable),
+    )
+    expected = [
+        ("a", "Enhancer", 40, 10, 0.25),
+        ("b", "Enhancer", 5, 0, 0.0),
+        ("b", "Repressed", 10**12, 9_000_010, 9_000_010 / 10**12),
+    ]
+    assert_rows(regulatory.dnase_state_overlap(spark, folder), expected)
+
+
+@pytest.mark.parametrize("spans", [[], [("chr1", 0, 10)]], ids=["no segment", "one segment"])
+def test_no_state_is_open_without_clusters(spark, folder_with, spans):
+    folder = folder_with(chromatin_segments=bed(*spans, file_name="a", state_name="Enhancer"))
+    expected = [("a", "Enhancer", 10, 0, 0.0)] * len(spans)
+    assert_rows(regulatory.dnase_state_overlap(spark, folder), expected)
+
+
 def test_classifications_meet_under_dashed_keys(spark, folder_with):
     span = "#Chr¦Start¦End¦Ref¦Alt"
     catalogue = tsv(f"{span}¦HGMD2024Q1_CLASS", "chr1¦6¦6¦G¦-¦DM", "1¦20¦20¦A¦G¦DP", "M¦1¦1¦A¦G¦DM")
