dnase_state_overlap: merge intervals without a last shuffle

Symptom: With fitted bins, dnase_state_overlap still wrote 24.5 MB of shuffle for about 5 MB of input (ten times sf0.1), 17 MB of it in merge_intervals.
Evidence: After labelling each interval with its run, merge_intervals shuffled 220,000 rows (3.8 MB) only to find each run's end. That also undid their order, so they compressed worse in the join's shuffle.
Fix: label_regions gives a run's end to its last interval, from the sort it already does and the next tile's first start. merge_intervals keeps those rows instead of regrouping. Piled-up intervals are still reduced before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 239 -> 202 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 155 -> 110 MB; at 6 GB of input CPU 646 -> 510 s, shuffle 3.32 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.82 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 370 -> 270 MB; with hot keys, at 1 GB of input CPU 274 -> 194 s, shuffle 0.56 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 155 -> 110 MB.

@@ -130,6 +130,8 @@ def label_regions(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Intervals of one chromosome and ``by`` group that overlap or adjoin are in one run. Runs are
     found within each tile first. Only a tile's last run can reach into later tiles, so one row per
     tile is enough to join up chains of any length.
+
+    Exactly one interval of each run, its last, also gets the run's last base as ``region_end``.
     """
     group = [*by, "chromosome"]
     in_tile = Window.partitionBy(*group, "tile").orderBy("start")
@@ -147,21 +149,32 @@ def label_regions(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         # The join would infer this for one of its sides only, and they could then share no shuffle.
         .where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*group, "tile"]))
         .withColumn("reach", F.max("end").over(in_tile.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("next_start", F.lead("start").over(in_tile))
         .withColumn("opening", opening("start", "reach"))
         .withColumn("local_start", F.max("opening").over(in_tile))
-        .drop("reach", "opening")
+        .drop("opening")
     )
     incoming = (
         local.groupBy(*group, "tile")
-        .agg(F.max("local_start").alias("last_start"), F.max("end").alias("tile_end"))
+        .agg(
+            F.min("start").alias("first_start"),
+            F.max("local_start").alias("last_start"),
+            F.max("end").alias("tile_end"),
+        )
         .withColumn("incoming_end", F.max("tile_end").over(earlier_tiles))
+        .withColumn("next_tile_start", F.lead("first_start").over(tiles))
         .withColumn("opening", opening("last_start", "incoming_end"))
         .withColumn("incoming_start", F.max("opening").over(earlier_tiles))
-        .select(*group, "tile", "incoming_start", "incoming_end")
+        .select(*group, "tile", "incoming_start", "incoming_end", "next_tile_start")
     )
     region_start = f"IF({opens_run('local_start', 'incoming_end')}, local_start, incoming_start)"
+    following = "coalesce(next_start, next_tile_start)"
+    reach = "greatest(`end`, reach, incoming_end)"
+    region_end = f"IF({following} IS NULL OR {opens_run(following, reach)}, {reach}, NULL)"
     return local.join(incoming, [*group, "tile"]).select(
-        *intervals.columns, F.expr(region_start).alias("region_start")
+        *intervals.columns,
+        F.expr(region_start).alias("region_start"),
+        F.expr(region_end).alias("region_end"),
     )
 
 
@@ -171,8 +184,9 @@ def merge_intervals(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     longest = intervals.groupBy(*by, "chromosome", "start").agg(F.max("end").alias("end"))
     return (
         label_regions(longest, by)
-        .groupBy(*by, "chromosome", F.col("region_start").alias("start"))
-        .agg(F.max("end").alias("end"))
+        .where("region_end IS NOT NULL")
+        .select(*by, "chromosome", "region_start", "region_end")
+        .withColumnsRenamed({"region_start": "start", "region_end": "end"})
     )
 
 

@@ -137,6 +137,32 @@ def test_merging_follows_chains_across_tiles(spark, monkeypatch, seed):
     assert_rows(intervals.merge_intervals(spark.createDataFrame(rows * 2, INTERVALS)), expected)
 
 
+@pytest.mark.usefixtures("many_partitions", "nothing_fits_in_memory")
+@pytest.mark.parametrize("tile_bits", [1, 4, 20])
+def test_exactly_one_interval_of_a_run_has_its_end(spark, monkeypatch, tile_bits):
+    monkeypatch.setattr(intervals, "TILE_BITS", tile_bits)
+    rows = random_intervals(tile_bits, 300, 1500, [0, 0, 1, 2, 3, 7, 8, 70])
+    same_starts = [(name, start, start) for name, start, _ in rows]
+    df = spark.createDataFrame([*rows, *same_starts, *rows], INTERVALS)
+    runs = (
+        intervals.label_regions(df)
+        .groupBy("chromosome", "region_start")
+        .agg(F.max("end").alias("end"), F.collect_list("region_end").alias("marked"))
+        .collect()
+    )
+    assert len(runs) > 20 and all(run.marked == [run.end] for run in runs)
+
+
+@pytest.mark.usefixtures("any_ansi_mode")
+def test_merging_drops_null_keys_and_reaches_the_largest_position(spark):
+    last = 2**63 - 1
+    rows = [("a", "1", 5, last), ("a", "1", 9, 9), ("a", "1", last, last), ("a", "1", 1, 3)]
+    others = [("b", "1", 4, 4), (None, "1", 4, 4), ("a", None, 4, 4), ("a", "1", None, 4)]
+    df = spark.createDataFrame([*rows, *others] * 2, f"track string, {INTERVALS}")
+    expected = [("a", "1", 1, 3), ("a", "1", 5, last), ("b", "1", 4, 4)]
+    assert_rows(intervals.merge_intervals(df, ["track"]), expected)
+
+
 def test_a_catchment_holds_every_base_that_its_site_is_nearest_to(spark, monkeypatch):
     monkeypatch.setattr(intervals, "TILE_BITS", 4)
     sites = random.Random(4).sample(range(-60, 300), 45)

@@ -50,6 +50,17 @@ def test_merging_intervals_scans_and_shuffles_its_input_once(spark, folder):
     assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
 
 
+def test_merged_regions_are_not_gathered_by_a_further_shuffle(spark, folder):
+    plan = executed_plan(merge_intervals(views.open_chromatin(spark, folder)))
+    after_the_join, join, _ = plan.partition("Join")
+    assert join and "Exchange" not in after_the_join
+
+
+def test_piled_up_intervals_are_reduced_before_the_first_shuffle(spark, folder):
+    plan = executed_plan(merge_intervals(views.open_chromatin(spark, folder)))
+    assert "partial_max(end" in plan.rpartition("Exchange")[2]
+
+
 def test_top_variants_are_cut_before_the_shuffle_and_unused_columns_are_not_read(spark, folder):
     plan = executed_plan(predictors.top_variants_per_gene(spark, folder))
     assert re.search("WindowGroupLimit.*Partial", plan)
